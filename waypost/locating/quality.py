@@ -1,0 +1,65 @@
+"""Checks on the event log that show how far its positions can be trusted."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waypost.functions.clock import elapsed_hours, iana_zone, utc_day
+from waypost.functions.events import EVENT_TYPES
+from waypost.functions.geo import distance_between, has_position, lacks_position
+from waypost.operators.events import distinct_events
+from waypost.operators.timeline import Timeline, previous
+
+
+def event_quality_report(events: DataFrame) -> DataFrame:
+    """Per daily load: its rows, its distinct events, and how many of those show each kind of defect."""
+    no_position = F.col("latitude").isNull() & F.col("longitude").isNull()
+    days_late = F.greatest(F.datediff("load_date", utc_day()), F.lit(0))
+    defects = {
+        "no_position": no_position,
+        "bad_position": lacks_position() & ~no_position,
+        "unknown_type": ~F.col("event_type").isin(*EVENT_TYPES),
+        "bad_timezone": F.col("timezone").isNotNull() & iana_zone("timezone").isNull(),
+        "late": days_late > 0,
+    }
+    return (
+        events.withColumns({**defects, "days_late": days_late})
+        .groupBy("event_id", "load_date", "days_late", *defects)
+        .count()
+        .groupBy("load_date")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("events"),
+            *(F.count_if(name).alias(name) for name in defects),
+            F.max("days_late").alias("max_days_late"),
+        )
+    )
+
+
+def impossible_travel(events: DataFrame, min_km: float = 100.0, max_kmh: float = 1000.0) -> DataFrame:
+    """Events that lie far from their user's previous position and could not have been reached in time."""
+    columns = ("event_id", "time_utc", "latitude", "longitude")
+    # A copy follows its original at distance 0 and is never flagged, so copies need not be removed first.
+    steps = Timeline(events).scan(
+        events.where(has_position()).select("user_id", *columns),
+        **{f"previous_{name}": previous(name) for name in columns},
+    )
+    return (
+        steps.withColumn("distance_km", distance_between("previous_", ""))
+        .where(F.col("distance_km") > min_km)
+        .withColumn("speed_kmh", F.try_divide("distance_km", elapsed_hours("previous_time_utc", "time_utc")))
+        .where(F.coalesce(F.col("speed_kmh") > max_kmh, F.lit(True)))
+        .select("event_id", "user_id", "previous_event_id", "distance_km", "speed_kmh")
+    )
+
+
+def heavy_points(events: DataFrame, one_in: int = 5_000) -> DataFrame:
+    """Exact coordinates reported by at least one in ``one_in`` positioned events, as defaults and snapped fixes are.
+
+    The counts are exact: copies have to be removed anyway, and a sketch could not tell them from real repeats.
+    """
+    counts = (
+        distinct_events(events.where(has_position()), "latitude", "longitude")
+        .groupBy("latitude", "longitude")
+        .agg(F.count("*").alias("events_estimate"))
+    )
+    return counts.where(F.col("events_estimate") * one_in >= counts.agg(F.sum("events_estimate")).scalar())

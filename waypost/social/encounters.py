@@ -1,0 +1,75 @@
+"""Users who were in the same place at about the same time."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from waypost.functions.clock import duration, time_bucket, utc_day
+from waypost.functions.geo import KM_PER_DEGREE, distance_between, has_position
+from waypost.functions.keys import PAIR
+from waypost.operators.events import distinct_events
+from waypost.operators.grid import CELL, Grid, in_bounding_box
+from waypost.operators.skew import join_in_blocks
+from waypost.operators.spatial import as_side
+from waypost.social.positions import NEARBY_KM
+from waypost.sources.scratch import materialize
+
+ENCOUNTER_GAP = timedelta(minutes=30)
+
+# A visit is one user in one grid cell during one period. Longitudes 180 and -180 share a cell, hence `eastern`.
+_VISIT = ["user_right", "right_cell", "right_period", "right_eastern"]
+
+
+def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta = ENCOUNTER_GAP) -> DataFrame:
+    """Pairs of users with events at most ``radius_km`` and ``gap`` apart, described by the left user's such events.
+
+    Events are never matched with events wholesale, which would be quadratic in one busy account alone. An event first
+    finds the visits of other users that come close, and then needs just one witness from each.
+    """
+    grid, period = Grid(4.0 * radius_km), 2 * gap
+    positioned = distinct_events(events.where(has_position()), "user_id", "time_utc", "latitude", "longitude")
+    points = materialize(grid.place(positioned).withColumn("period", time_bucket("time_utc", period)), "points")
+    others = as_side(points.withColumn("eastern", F.col("longitude") > 0), "right")
+
+    # A period is two gaps long, so any time between `since` and `until` is within one gap of the first or last event.
+    span = [(F.min("right_time_utc") - duration(gap)).alias("since"), (F.max("right_time_utc") + duration(gap)).alias("until")]
+    in_span = F.col("left_time_utc").between(F.col("since"), F.col("until"))
+
+    visits = _with_enclosing_circle(others, span).withColumn(
+        "period", F.explode(F.sequence(time_bucket("since", period), time_bucket("until", period)))
+    )
+    matches = join_in_blocks(
+        grid.cover(visits, F.col("extent_km") + radius_km, "middle_"),
+        as_side(points, "left", keep=[CELL, "period"]),
+        [CELL, "period"],
+        spread_by=["left_event_id"],
+    ).where((F.col("user_left") < F.col("user_right")) & in_span)
+    candidates = in_bounding_box(matches, "middle_", "left_").drop("since", "until")
+
+    spots = others.groupBy(*_VISIT, "right_latitude", "right_longitude").agg(*span)
+    witnesses = spots.withColumnsRenamed({name: f"witness_{name}" for name in _VISIT})
+    same_visit = [F.col(name) == F.col(f"witness_{name}") for name in _VISIT]
+    return (
+        candidates.join(witnesses, [*same_visit, in_span, distance_between("left_", "right_") <= radius_km], "left_semi")
+        .select(*PAIR, "left_event_id", "left_time_utc")
+        .distinct()
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("left_events"),
+            F.count_distinct(utc_day("left_time_utc")).alias("encounter_days"),
+            F.min("left_time_utc").alias("first_at"),
+            F.max("left_time_utc").alias("last_at"),
+        )
+    )
+
+
+def _with_enclosing_circle(points: DataFrame, measures: list) -> DataFrame:
+    """One row per visit with ``measures`` and a circle, ``middle_*`` and ``extent_km``, that holds all its points."""
+    box = []
+    for name in ("latitude", "longitude"):
+        low, high = F.min(f"right_{name}"), F.max(f"right_{name}")
+        box += [((low + high) / 2).alias(f"middle_{name}"), ((high - low) / 2).alias(f"half_{name}")]
+    # Along the middle's parallel and then along a meridian reaches any point of the box.
+    extent = F.col("half_longitude") * F.cos(F.radians("middle_latitude")) + F.col("half_latitude")
+    return points.groupBy(*_VISIT).agg(*measures, *box).withColumn("extent_km", extent * KM_PER_DEGREE)
