@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import haversine_km, within_box
 from waypost.functions.keys import row_key
 from waypost.operators.events import distinct_events
+from waypost.operators.nearest_city import with_nearest_city
 
 BOX_DEG = 0.01
 _SQUARE = ["_row", "_column"]
@@ -63,3 +64,13 @@ def nearest_city_in_box(events: DataFrame, cities: DataFrame, box_deg: float = B
         .withColumn("closest", closest)
         .select("event_key", "event_id", "user_id", "closest.act_city", "closest.distance_km")
     )
+
+
+def box_coverage(events: DataFrame, cities: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
+    """Of the events nearest to each city, how many lie in its box: what the box rule keeps of the nearest-city rule."""
+    return (
+        with_nearest_city(distinct_events(events, "latitude", "longitude"), cities, keep_unplaced=False)
+        .select("nearest.city", _in_box(F.col("nearest"), box_deg).alias("in_box"))
+        .groupBy("city")
+        .agg(F.count("*").alias("events"), F.count_if("in_box").alias("events_in_box"))
+    )

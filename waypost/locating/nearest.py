@@ -32,3 +32,13 @@ def project_events(events: DataFrame, cities: DataFrame) -> DataFrame:
     return located(distinct_events(events, *PLACE_COLUMNS), cities).select(
         "event_id", "user_id", "time_utc", F.col("city").alias("act_city"), "latitude", "longitude", "timezone"
     )
+
+
+def city_spread(events: DataFrame, cities: DataFrame) -> DataFrame:
+    """The mean and greatest distance of each city's events from its centre. A wide spread hints at unlisted towns."""
+    return (
+        with_nearest_city(distinct_events(events, "latitude", "longitude"), cities, keep_unplaced=False)
+        .select("nearest.city", distance_between("", "nearest.").alias("km"))
+        .groupBy("city")
+        .agg(F.count("*").alias("events"), F.avg("km").alias("mean_km"), F.max("km").alias("max_km"))
+    )

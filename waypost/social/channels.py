@@ -67,13 +67,13 @@ def channel_pair_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def channel_overlap(events: DataFrame) -> DataFrame:
+def channel_overlap(members: DataFrame) -> DataFrame:
     """Every two channels with a common member: how many they share, and the Jaccard index of their audiences.
 
     Each match is part of a row of the result. A user with very many channels is split among tasks.
+    ``members``, the result of :func:`memberships`, is read several times.
     """
-    members, member_count = materialize_counted(memberships(events), "members")
-    sized = HotKeys.find(members, "channel_id", member_count).join(members, channel_sizes(members), "channel_id")
+    sized = HotKeys.find(members, "channel_id").join(members, channel_sizes(members), "channel_id")
     left, right = (
         sized.withColumnsRenamed({"channel_id": f"channel_{side}", "members": f"{side}_members"}) for side in ("left", "right")
     )

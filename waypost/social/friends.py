@@ -17,20 +17,10 @@ from waypost.operators.skew import HotKeys
 from waypost.operators.spatial import users_within
 from waypost.social.channels import channel_sizes, memberships, subscriptions
 from waypost.social.contacts import contact_pairs, direct_messages, uncontacted_pairs
-from waypost.social.positions import NEARBY_KM, last_positions
+from waypost.social.positions import NEARBY_KM, POSITION_COLUMNS, last_positions
 from waypost.sources.scratch import materialize, materialize_counted
 
-FRIEND_COLUMNS = (
-    "event_id",
-    "user_id",
-    "event_type",
-    "time_utc",
-    "latitude",
-    "longitude",
-    "timezone",
-    "channel_id",
-    "recipient_id",
-)
+FRIEND_COLUMNS = (*POSITION_COLUMNS, "channel_id", "recipient_id")
 _POINT = ("user_id", "latitude", "longitude")
 
 # The backtest counts pairs in this many of the largest channels by arithmetic instead of listing them.
@@ -68,6 +58,13 @@ def recommended_pairs(
     return uncontacted_pairs(pairs, events).select(*PAIR, "shared_channels", "distance_km")
 
 
+def pairs_involving(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that have one of ``users`` on either side, each once."""
+    left, right = (users.select(F.col("user_id").alias(side)) for side in PAIR)
+    by_right_only = pairs.join(right, "user_right", "left_semi").join(left, "user_left", "left_anti")
+    return pairs.join(left, "user_left", "left_semi").unionByName(by_right_only)
+
+
 def friend_recommendation(
     events: DataFrame, cities: DataFrame, radius_km: float = NEARBY_KM, min_events: int = 1, as_of: datetime | None = None
 ) -> DataFrame:

@@ -12,6 +12,8 @@ from waypost.operators.skew import HotKeys
 from waypost.operators.spatial import as_side, circle_join, users_within, with_search_radius
 from waypost.sources.scratch import materialize, materialize_counted
 
+POSITION_COLUMNS = ("user_id", "event_id", "event_type", "time_utc", "latitude", "longitude", "timezone")
+
 # How close two users must be to count as near each other.
 NEARBY_KM = 1.0
 
@@ -19,10 +21,13 @@ NEARBY_KM = 1.0
 SEARCH_EDGES_KM = tuple(0.004 * 8**level for level in range(8))
 
 
-def last_positions(events: DataFrame) -> DataFrame:
-    """Each user's position: the latest of their messages that has valid coordinates."""
-    messages = events_of_type(events, MESSAGE).where(has_position())
-    return latest_per_user(messages.select("user_id", "event_id", "time_utc", "latitude", "longitude", "timezone"))
+def last_positions(events: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each user's position: the latest of their messages that has valid coordinates.
+
+    ``known`` is an earlier result, whose rows stand unless ``events`` has a later message.
+    """
+    messages = events_of_type(events, MESSAGE).where(has_position()).select(*POSITION_COLUMNS).drop("event_type")
+    return latest_per_user(messages if known is None else messages.unionByName(known))
 
 
 def nearby_pairs(positions: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:

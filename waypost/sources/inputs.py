@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.sources import schemas
+from waypost.sources.lake import Lake
 from waypost.sources.readers import read_parquet
 
 
@@ -19,6 +20,12 @@ class Inputs:
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
+    def scratch_lake(self) -> Lake:
+        """An empty lake in scratch space that reads its source tables from this folder, without copying them."""
+        return Lake.scratch(
+            self.spark, events=self.path("geo_events"), cities=self.path("cities"), offers=self.path("partner_offers")
+        )
+
     @cached_property
     def events(self) -> DataFrame:
         return read_parquet(self.spark, self.path("geo_events"), schemas.EVENTS)
