@@ -1,13 +1,13 @@
 """A table that tells, for every patch of the globe, the few cities that can be nearest to a point in it.
 
-With it, finding an event's city takes one hash lookup and a dozen comparisons instead of a pass over the list.
+With it, finding an event's city takes a hash lookup and a handful of comparisons instead of a pass over the list.
 It is built from the city list alone, and only for lists of a checked size.
 
-Positions are counted in whole steps from latitude -90 and longitude -180. The globe is cut into tiles, and each tile
-into square patches, the smaller the more cities compete there. A patch is known by its south-west corner.
+The globe is cut into squares, and a square in which too many cities compete is cut again; those left whole are the
+patches. A position is a *place*: its whole steps north of latitude -90 in the high bits and east of longitude -180 in
+the low bits. A square is known by its south-west corner, so masking a place gives its square at any level.
 """
 
-import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +18,12 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import has_position, unit_vector
 from waypost.operators import limits
 
-STEPS_PER_DEGREE = 16
-TILE_BITS = 7
-TILE_STEPS = 2**TILE_BITS
-TILE_ROWS = 180 * STEPS_PER_DEGREE // TILE_STEPS + 1
-TILE_COLUMNS = 360 * STEPS_PER_DEGREE // TILE_STEPS + 1
-ROW_STEPS = TILE_COLUMNS * TILE_STEPS
+STEPS_PER_DEGREE = 512
+ROW = 2**18
+SPLIT = 4
 
-WANTED_CANDIDATES = 10
-MAX_CANDIDATES = 16
-MAX_MATRIX_SIZE = 10_000_000
+# Every candidate adds to the generated code, and the JVM does not compile a method that is too long.
+MAX_CANDIDATES = 8
 
 # Distances on the unit sphere that differ by less than this, some ten nanometres on Earth, are a tie.
 _TIE = 2e-15
@@ -35,121 +31,104 @@ _TIE = 2e-15
 
 @dataclass(frozen=True)
 class CityLookup:
-    """Each patch's candidates in name order, padded to ``slots``, and the edge of each tile's patches in steps."""
+    """Each patch's candidates in name order, and the corners of the squares that were cut, by their edge in steps."""
 
     patches: DataFrame
-    edges: list[int]
-    slots: int
+    cut_squares: dict[int, list[int]]
 
     @classmethod
     def build(cls, cities: DataFrame) -> "CityLookup | None":
         """Index a list of cities with valid centres; None if it is empty, too long or too densely packed."""
         longest = limits.LOOKUP_CITIES.of(cities)
-        listed = cities.orderBy("city").limit(longest + 1).toArrow().combine_chunks()
-        if not 0 < listed.num_rows <= longest:
+        listed = cities.limit(longest + 1).collect()
+        if not 0 < len(listed) <= longest:
             return None
-        vectors = _unit_vectors(listed["latitude"].to_numpy(), listed["longitude"].to_numpy())
-
-        tiles = _corners(0, TILE_ROWS, TILE_COLUMNS, TILE_STEPS)
-        in_tile = _can_be_nearest(tiles, TILE_STEPS, vectors)
-        crowded = in_tile.sum(axis=1) > WANTED_CANDIDATES
-        edges = [TILE_STEPS] * len(tiles)
-        corners, candidates = [tiles[~crowded]], [_padded(in_tile[~crowded])]
-        for tile in np.flatnonzero(crowded):
-            rivals = np.flatnonzero(in_tile[tile])
-            edges[tile], patches, in_patch = _split_tile(tiles[tile], vectors[rivals])
-            if in_patch.sum(axis=1).max() > MAX_CANDIDATES:
+        # Of cities that share a centre, only the lowest name can ever win.
+        by_centre = {(row.latitude, row.longitude): row for row in sorted(listed, key=lambda row: row.city, reverse=True)}
+        listed = sorted(by_centre.values(), key=lambda row: row.city)
+        vectors = _unit_vectors(*np.array([(row.latitude, row.longitude) for row in listed]).T)
+
+        most_patches = limits.BROADCAST_ROWS.of(cities) // MAX_CANDIDATES
+        patches, cut_squares, to_cut = {}, {}, [(0, ROW, np.arange(len(listed)))]
+        while to_cut:
+            corner, edge, rivals = to_cut.pop()
+            if edge == 1 or len(patches) > most_patches:
                 return None
-            corners.append(patches)
-            candidates.append(rivals[_padded(in_patch)])
-
-        corners, candidates = np.concatenate(corners), np.concatenate(candidates)
-        slots = max(2, 1 + int(np.count_nonzero(np.diff(candidates), axis=1).max()))
-        if len(corners) * slots > limits.BROADCAST_ROWS.of(cities):
-            return None
-        table = _as_table(corners, candidates[:, :slots], vectors, listed)
-        return cls(cities.sparkSession.createDataFrame(table), edges, slots)
+            cut_squares.setdefault(edge, []).append(corner)
+            for part, can_win in zip(*_cut(corner, edge, vectors[rivals])):
+                if len(candidates := rivals[can_win]) > MAX_CANDIDATES:
+                    to_cut.append((part, edge // SPLIT, candidates))
+                else:
+                    patches[part] = candidates.tolist()
+        return cls(cities.sparkSession.createDataFrame(_as_table(patches, vectors, listed)), cut_squares)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``nearest``, the nearest city's row as a struct, or null without a valid position. Nothing is shuffled.
 
         Candidates sit in columns because a lambda over an array would be interpreted. Coordinates are clamped so that
-        no step can be null: null checks would push the generated method past the size that the JVM compiles.
+        no step can be null, which halves the generated code.
         """
-        slots = range(self.slots)
-        tile = f"(_north >> {TILE_BITS}) * {TILE_COLUMNS} + (_east >> {TILE_BITS})"
-        edge = f"coalesce(get(from_json('{json.dumps(self.edges)}', 'array<int>'), {tile}), 1)"
-        squares = [" + ".join(f"(_{axis}{slot} - _{axis}) * (_{axis}{slot} - _{axis})" for axis in "xyz") for slot in slots]
+        slots = range(MAX_CANDIDATES)
+        place = f"floor((_lat + 90) * {STEPS_PER_DEGREE}) * {ROW} + floor((_lon + 180) * {STEPS_PER_DEGREE})"
+        squares = [" + ".join(f"(_{a}{slot} - _{a}) * (_{a}{slot} - _{a})" for a in "xyz") for slot in slots]
         shortest = f"sqrt(least({', '.join(f'_square{slot}' for slot in slots)}))"
         first_shortest = " ".join(f"WHEN _square{slot} <= _tied THEN {slot}" for slot in slots)
         nearest = F.expr(f"get(_cities, CASE {first_shortest} ELSE 0 END)")
+        vector = [F.coalesce(value, F.lit(0.0)).alias(f"_{axis}") for axis, value in unit_vector("_lat", "_lon").items()]
         return (
             rows.selectExpr("*", "least(greatest(latitude, -90), 90) _lat", "least(greatest(longitude, -180), 180) _lon")
-            .select("*", *(value.alias(f"_raw_{axis}") for axis, value in unit_vector("_lat", "_lon").items()))
-            .selectExpr(
-                "*",
-                *(f"coalesce(_raw_{axis}, 0) _{axis}" for axis in "xyz"),
-                f"coalesce(int((_lat + 90) * {STEPS_PER_DEGREE}), 0) _north",
-                f"coalesce(int((_lon + 180) * {STEPS_PER_DEGREE}), 0) _east",
-            )
-            .selectExpr("*", f"-{edge} _mask")
-            .selectExpr("*", f"(_north & _mask) * {ROW_STEPS} + (_east & _mask) _corner")
+            .select("*", *vector, F.expr(f"coalesce({place}, 0) _place"))
+            .selectExpr("*", f"{self._patch_of_place()} _corner")
             .join(F.broadcast(self.patches), "_corner")
-            .selectExpr("*", *(f"{squares[slot]} _square{slot}" for slot in slots))
-            .selectExpr("*", f"coalesce(pow({shortest} + {_TIE}D, 2), 0) _tied")
+            .selectExpr(*(f"`{name}`" for name in rows.columns), "_cities", *(f"{squares[slot]} _square{slot}" for slot in slots))
+            .selectExpr("*", f"pow({shortest} + {_TIE}D, 2) _tied")
             .select(*rows.columns, F.when(has_position(), nearest).alias("nearest"))
         )
 
+    def _patch_of_place(self) -> str:
+        """SQL for the corner of a place's patch, which is a part of the smallest square around it that was cut."""
+
+        def corner(edge: int) -> str:
+            return f"(_place & {(ROW - edge) * (ROW + 1)}L)"
+
+        levels = " ".join(
+            f"WHEN {corner(edge)} IN ({', '.join(f'{square}L' for square in squares)}) THEN {corner(edge // SPLIT)}"
+            for edge, squares in sorted(self.cut_squares.items())
+        )
+        return f"CASE {levels} ELSE 0 END"
+
 
 def _unit_vectors(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
     north, east = np.radians(latitude), np.radians(longitude)
     return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
 
 
-def _corners(first: int, rows: int, columns: int, edge: int) -> np.ndarray:
-    """The corners of a block of squares."""
-    return (first + edge * (np.arange(rows)[:, None] * ROW_STEPS + np.arange(columns))).ravel()
-
+def _cut(corner: int, edge: int, cities: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """The corners of a square's parts that lie on the globe, and for each part which cities can be nearest in it.
 
-def _can_be_nearest(corners: np.ndarray, edge: int, cities: np.ndarray) -> np.ndarray:
-    """A matrix of squares by cities: false where the city nearest to the square's middle wins on the whole square.
-
-    Moving a point by ``d`` changes one city's lead over another by at most ``d`` times the distance between the two.
+    A city is ruled out if the one nearest to the part's middle beats it everywhere in the part. Moving a point by
+    ``d`` changes one city's lead over another by at most ``d`` times the distance between the two.
     """
-    north, east = (np.array(np.divmod(corners, ROW_STEPS)) + edge / 2) / STEPS_PER_DEGREE
-    closeness = _unit_vectors(north - 90, east - 180) @ cities.T
+    part = edge // SPLIT
+    north, east = np.array(divmod(corner, ROW))[:, None] + part * np.array(np.divmod(np.arange(SPLIT**2), SPLIT))
+    on_globe = (north <= 180 * STEPS_PER_DEGREE) & (east <= 360 * STEPS_PER_DEGREE)
+    north, east = north[on_globe], east[on_globe]
+
+    middles = _unit_vectors((north + part / 2) / STEPS_PER_DEGREE - 90, (east + part / 2) / STEPS_PER_DEGREE - 180)
+    closeness = middles @ cities.T
     lead = closeness.max(axis=1, keepdims=True) - closeness
-    apart = np.sqrt(np.maximum(2 - 2 * cities[closeness.argmax(axis=1)] @ cities.T, 0) + 1e-14)
-    half_diagonal = np.radians(edge / STEPS_PER_DEGREE) / np.sqrt(2)
-    return lead <= half_diagonal * apart + 1e-14
-
-
-def _split_tile(corner: int, cities: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """Halve a tile's patches until each has few candidates. Returns their edge, corners and candidate matrix."""
-    split = 2
-    while True:
-        edge = TILE_STEPS // split
-        patches = _corners(corner, split, split, edge)
-        in_patch = _can_be_nearest(patches, edge, cities)
-        if edge == 1 or in_patch.sum(axis=1).max() <= WANTED_CANDIDATES or 4 * in_patch.size > MAX_MATRIX_SIZE:
-            return edge, patches, in_patch
-        split *= 2
-
-
-def _padded(is_candidate: np.ndarray) -> np.ndarray:
-    """Each row's true columns in order, the last one repeated to make ``MAX_CANDIDATES``."""
-    counts = is_candidate.sum(axis=1, keepdims=True)
-    starts = counts.cumsum(axis=0) - counts
-    return np.nonzero(is_candidate)[1][starts + np.minimum(np.arange(MAX_CANDIDATES), counts - 1)]
-
-
-def _as_table(corners: np.ndarray, candidates: np.ndarray, vectors: np.ndarray, listed: pa.Table) -> pa.Table:
-    is_new = np.diff(candidates, prepend=-1) > 0
-    offsets = np.concatenate([[0], is_new.sum(axis=1).cumsum()])
-    columns = {
-        "_corner": pa.array(corners, pa.int32()),
-        "_cities": pa.ListArray.from_arrays(offsets, listed.to_struct_array().chunk(0).take(candidates[is_new])),
-    }
-    for slot, numbers in enumerate(candidates.T):
+    apart = np.linalg.norm(cities[closeness.argmax(axis=1), None] - cities, axis=2)
+    half_diagonal = np.radians(part / STEPS_PER_DEGREE) / np.sqrt(2)
+    return (north * ROW + east).tolist(), lead <= half_diagonal * apart + 1e-14
+
+
+def _as_table(patches: dict[int, list[int]], vectors: np.ndarray, cities: list) -> pa.Table:
+    """One row per patch. Unused coordinate slots repeat the first candidate, which wins any tie with them."""
+    city = pa.struct({"city": pa.string(), "latitude": pa.float64(), "longitude": pa.float64(), "timezone": pa.string()})
+    candidates = pa.array(patches.values())
+    records = pa.array([row.asDict() for row in cities], city).take(candidates.values)
+    columns = {"_corner": pa.array(patches, pa.int64()), "_cities": pa.ListArray.from_arrays(candidates.offsets, records)}
+    padded = np.array([numbers + numbers[:1] * (MAX_CANDIDATES - len(numbers)) for numbers in patches.values()])
+    for slot, numbers in enumerate(padded.T):
         columns |= {f"_{axis}{slot}": pa.array(values) for axis, values in zip("xyz", vectors[numbers].T)}
-    return pa.table(columns, pa.schema(pa.field(name, values.type, nullable=False) for name, values in columns.items()))
+    return pa.table(columns, schema=pa.schema(pa.field(name, values.type, nullable=False) for name, values in columns.items()))

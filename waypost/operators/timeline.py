@@ -127,7 +127,7 @@ class Timeline:
         return (
             scanned.join(F.broadcast(carries), [self.key, SLICE], "left")
             .withColumns({name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()})
-            .drop(*carried.values())
+            .select(*scanned.columns)
         )
 
     def scan_distinct(self, rows: DataFrame, **scans: Scan) -> DataFrame:
