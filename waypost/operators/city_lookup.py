@@ -73,7 +73,6 @@ class CityLookup:
         squares = [" + ".join(f"(_{a}{slot} - _{a}) * (_{a}{slot} - _{a})" for a in "xyz") for slot in slots]
         shortest = f"sqrt(least({', '.join(f'_square{slot}' for slot in slots)}))"
         first_shortest = " ".join(f"WHEN _square{slot} <= _tied THEN {slot}" for slot in slots)
-        nearest = F.expr(f"get(_cities, CASE {first_shortest} ELSE 0 END)")
         vector = [F.coalesce(value, F.lit(0.0)).alias(f"_{axis}") for axis, value in unit_vector("_lat", "_lon").items()]
         return (
             rows.selectExpr("*", "least(greatest(latitude, -90), 90) _lat", "least(greatest(longitude, -180), 180) _lon")
@@ -82,7 +81,9 @@ class CityLookup:
             .join(F.broadcast(self.patches), "_corner")
             .selectExpr(*(f"`{name}`" for name in rows.columns), "_cities", *(f"{squares[slot]} _square{slot}" for slot in slots))
             .selectExpr("*", f"pow({shortest} + {_TIE}D, 2) _tied")
-            .select(*rows.columns, F.when(has_position(), nearest).alias("nearest"))
+            # Filters cannot pass a generator. One on the city would otherwise get its own copies of all the above.
+            .selectExpr("*", f"explode(array(CASE {first_shortest} ELSE 0 END)) _slot")
+            .select(*rows.columns, F.when(has_position(), F.expr("get(_cities, _slot)")).alias("nearest"))
         )
 
     def _patch_of_place(self) -> str:

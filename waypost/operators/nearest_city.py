@@ -41,8 +41,7 @@ def with_city(events: DataFrame, cities: DataFrame, keep_unplaced: bool = True)
 
 def located(events: DataFrame, cities: DataFrame) -> DataFrame:
     """:func:`with_city` for just the events that get a city."""
-    # Saying that the city is never null keeps the optimizer from copying the search into inferred filters.
-    return with_city(events, cities, keep_unplaced=False).withColumn("city", F.coalesce("city", F.lit("")))
+    return with_city(events, cities, keep_unplaced=False)
 
 
 def _search_outwards(rows: DataFrame, cities: DataFrame, how: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import lacks_position
 from waypost.operators.ranking import first_per_group
 from waypost.sources import schemas
+from waypost.sources.scratch import materialize
 
 # Spark's CSV parser repairs broken quoting and pads short lines without a word, so the shape is checked first.
 _FIELD = r' *+("(?:[^"]++|"")*+"|(?!")[^,]*+) *+'
@@ -41,7 +42,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(lacks_position(), "coordinates out of range")
     )
     typed = {name: number(name) if kind == "double" else value(name) for name, kind in schemas.CITIES.items()}
-    return lines.withColumn("fields", fields).withColumns(typed).withColumn("reason", reason).drop("fields")
+    checked = lines.withColumn("fields", fields).withColumns(typed).withColumn("reason", reason).drop("fields")
+    # Kept, or every filter on the result would parse each line again.
+    return materialize(checked, "city-lines")
 
 
 def listed_cities(checked: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypost.functions.events import EVENT_ORDER
 from waypost.operators.ranking import first_per_group
+from waypost.operators.skew import HotKeys
 from waypost.sources import filesystem, schemas
 from waypost.sources.lake import Lake
 from waypost.sources.readers import read_events
@@ -81,8 +83,16 @@ class EventStore:
         return versions.join(delivered, "event_id", "left_semi")
 
     def land(self, events: DataFrame) -> None:
-        """Replace the table with a log that has one row per event. Accepted loads still apply on top of it."""
-        self.table.overwrite(events, Contents(edition=uuid4().hex, loads=[]))
+        """Replace the table with a log, less its copies. Accepted loads still apply on top of it.
+
+        One shuffle by time both brings copies together and lays the files out by month.
+        """
+        # Grouping by a double would turn -0.0 into 0.0, and leaving out a string would force a sort.
+        identity = [name for name, kind in events.dtypes if kind != "double"]
+        if HotKeys.find(events, "event_id").values:
+            events = events.dropDuplicates(identity)
+        distinct = events.repartitionByRange(*EVENT_ORDER).dropDuplicates(identity)
+        self.table.overwrite(distinct, Contents(edition=uuid4().hex, loads=[]), clustered=True)
 
     def accept(self, records: DataFrame) -> None:
         """Store checked delivery records by load. Storing a load again replaces it."""

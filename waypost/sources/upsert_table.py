@@ -95,11 +95,14 @@ class UpsertTable:
             self._publish(note)
         return note.progress
 
-    def overwrite(self, rows: DataFrame, progress: Any) -> None:
-        """Replace the whole table with ``rows``, which must not be read from it."""
+    def overwrite(self, rows: DataFrame, progress: Any, clustered: bool = False) -> None:
+        """Replace the whole table with ``rows``, which must not be read from it.
+
+        ``clustered`` says that the rows of each partition are together already, which saves a shuffle.
+        """
         note = _Note(self.version + 1, progress, rows.schema.jsonValue(), self.partitioning.name)
         self._record(note)
-        self._write(self._arranged(rows), self.path, "static")
+        self._write(self._arranged(rows, clustered), self.path, "static")
         self._mark_finished(note)
 
     def upsert(
@@ -146,9 +149,9 @@ class UpsertTable:
                 staged.drop(note.partitioned_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{partition}")
         self._mark_finished(note)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        name, value = self.partitioning
-        return rows.withColumn(name, value).hint("rebalance", name)
+    def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        rows = rows.withColumn(*self.partitioning)
+        return rows if clustered else rows.hint("rebalance", self.partitioning.name)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(self.partitioning.name).parquet(path)

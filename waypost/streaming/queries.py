@@ -9,6 +9,17 @@ from waypost.streaming.source import read_event_stream
 from waypost.streaming.stays import CityStays
 from waypost.streaming.tables import CurrentCities, FirstContacts, LocatedEvents, OfferAlerts, ZoneCounts, ZoneSessions
 
+LIVE_TABLES = (
+    LocatedEvents,
+    ZoneCounts,
+    CurrentCities,
+    CityStays,
+    FirstContacts,
+    FriendSuggestions,
+    OfferAlerts,
+    ZoneSessions,
+)
+
 
 def _catch_up(table: type[LiveTable], inputs: Inputs) -> DataFrame:
     events = read_event_stream(inputs.spark, inputs.path("geo_events"))
