@@ -22,6 +22,9 @@ def session() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
+            # The tables are tiny, so the JVM's time is better spent on anything but optimizing compilation.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # With fewer examples than this of either outcome, a fit would be mostly noise.
 MIN_EXAMPLES = 15
 
+# K-means stops once no centre moves further than this. The cosine distance is about ten metres on Earth.
+_SETTLED = {"euclidean": 1e-3, "cosine": 1e-12}
+
 
 def fit_probability(examples: DataFrame, label: str, features: Mapping[str, Column], rule_of_thumb: Column) -> Column:
     """Fit a logistic regression, and return its probability of ``label`` as an expression over the same columns.
@@ -34,7 +37,7 @@ def fit_centres(
     """The centres of the best of several weighted k-means runs; fewer than ``count`` if the points are too few."""
     training = points.select(_vector(coordinates), F.col(weight).cast("double").alias("weight"))
     runs = (
-        KMeans(k=count, seed=seed, maxIter=60, tol=1e-3, weightCol="weight", distanceMeasure=distance).fit(training)
+        KMeans(k=count, seed=seed, maxIter=60, tol=_SETTLED[distance], weightCol="weight", distanceMeasure=distance).fit(training)
         for seed in range(attempts)
     )
     return np.array(min(runs, key=lambda model: model.summary.trainingCost).clusterCenters())

@@ -28,6 +28,8 @@ def with_nearest_city(rows: DataFrame, cities: DataFrame, keep_unplaced: bool =
     rows = rows if keep_unplaced else rows.where(has_position())
     if lookup := CityLookup.build(usable):
         return lookup.attach(rows)
+    if usable.isEmpty():
+        return rows.where(F.lit(keep_unplaced)).withColumn("nearest", F.lit(None).cast(usable.schema))
     return _search_outwards(rows, usable, "left" if keep_unplaced else "inner")
 
 

@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These two only take effect in a new session. Both save time on every query and cost the jobs nothing: they ship no
+# code to executors, and their tracebacks already name the failing line.
+STARTUP_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,8 +32,7 @@ def build_session(app_name: str = "waypost", settings: Mapping[str, str] | None
 
     No result depends on these settings, so the library also runs in a session made elsewhere.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not configured.contains(name):
