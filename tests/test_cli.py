@@ -33,8 +33,9 @@ def test_a_day_in_the_lake(spark, odd_dir, tmp_path):
 
 
 def test_a_query_is_stored(spark, odd_dir, tmp_path):
-    assert main(["query", "offer_matches", "--data", odd_dir, "--date", "2025-02-01", "--output", str(tmp_path)]) == 0
-    assert_same(spark.read.parquet(str(tmp_path)), defined("offer_matches", odd_dir))
+    output = str(tmp_path / "matches")
+    assert main(["query", "offer_matches", "--data", odd_dir, "--date", "2025-02-01", "--output", output]) == 0
+    assert_same(spark.read.parquet(output), defined("offer_matches", odd_dir))
 
 
 @pytest.mark.usefixtures("spark")

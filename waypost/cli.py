@@ -14,7 +14,7 @@ from waypost.plans.incremental import INCREMENTAL_TABLES
 from waypost.session import build_session
 from waypost.sources.city_csv import read_lines
 from waypost.sources.event_store import EventStore
-from waypost.sources.lake import Lake, check_apart, write_mart
+from waypost.sources.lake import Lake
 from waypost.sources.readers import read_cities
 from waypost.sources.schemas import SchemaError
 from waypost.sources.upsert_table import UnfinishedUpdate
@@ -87,8 +87,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of source tables, and show or store its result."""
     rows = all_queries()[args.name](spark, args.data, *([args.date] if args.date else []))
     if args.output:
-        check_apart(spark, args.output, args.data)
-        write_mart(rows, args.output)
+        rows.write.parquet(args.output)
     else:
         _show(rows)
 
@@ -132,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(query, data="the folder of source tables")
     options.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     options.add_argument("--date", type=date.fromisoformat, help="the cutoff or day, for a query that has one")
-    options.add_argument("--output", metavar="PATH", help="store the result as Parquet, replacing what is there")
+    options.add_argument("--output", metavar="PATH", help="a new folder for the result, as Parquet")
     return parser
 
 

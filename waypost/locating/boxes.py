@@ -13,36 +13,37 @@ from waypost.operators.events import distinct_events
 from waypost.operators.nearest_city import with_nearest_city
 
 BOX_DEG = 0.01
-_SQUARE = ["_row", "_column"]
 
 
-def _square(degrees: Column, box_deg: float) -> Column:
-    return F.floor(degrees / (4 * box_deg))
+def _in_box(centre: Column, box_deg: float) -> Column:
+    return within_box("latitude", "longitude", centre["latitude"], centre["longitude"], box_deg)
 
 
-def _with_square(events: DataFrame, box_deg: float) -> DataFrame:
-    return events.withColumns({"_row": _square(F.col("latitude"), box_deg), "_column": _square(F.col("longitude"), box_deg)})
+def _with_centres(events: DataFrame, cities: DataFrame, box_deg: float) -> DataFrame:
+    """Add ``centres``, the cities whose box holds the event; empty or null if there are none."""
 
+    def snapped(coordinate: str, boxes_away: float = 0) -> Column:
+        return F.floor((F.col(coordinate) + boxes_away * box_deg) / (4 * box_deg))
 
-def _boxes_by_square(cities: DataFrame, box_deg: float) -> DataFrame:
     def touched(coordinate: str) -> Column:
-        sides = [_square(F.col(coordinate) + offset * box_deg, box_deg) for offset in (-1.5, 1.5)]
-        return F.explode(F.array_distinct(F.array(*sides)))
-
-    squares = cities.withColumn("_row", touched("latitude")).withColumn("_column", touched("longitude"))
-    return squares.select(*_SQUARE, F.struct("city", "latitude", "longitude").alias("centre"))
-
+        return F.explode(F.array_distinct(F.array(snapped(coordinate, -1.5), snapped(coordinate, 1.5))))
 
-def _in_box(centre: Column, box_deg: float) -> Column:
-    return within_box("latitude", "longitude", centre["latitude"], centre["longitude"], box_deg)
+    squares = (
+        cities.withColumn("row", touched("latitude"))
+        .withColumn("column", touched("longitude"))
+        .groupBy(F.xxhash64("row", "column").alias("square"))
+        .agg(F.collect_list(F.struct("city", "latitude", "longitude")).alias("centres"))
+    )
+    placed = events.withColumn("square", F.xxhash64(snapped("latitude"), snapped("longitude")))
+    holding = F.filter("centres", lambda centre: _in_box(centre, box_deg))
+    return join_lookup(placed, squares, "square", "left").withColumn("centres", holding)
 
 
 def box_join(events: DataFrame, cities: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
     """One row per event and city whose box holds it, or one row with a null city."""
-    points = _with_square(distinct_events(events, "user_id", "latitude", "longitude"), box_deg)
-    boxes = _boxes_by_square(cities, box_deg)
-    matches = [*(points[name] == boxes[name] for name in _SQUARE), _in_box(F.col("centre"), box_deg)]
-    return points.join(boxes, matches, "left").select("event_id", "user_id", "centre.city")
+    points = distinct_events(events, "user_id", "latitude", "longitude")
+    city = F.explode_outer("centres.city").alias("city")
+    return _with_centres(points, cities, box_deg).select("event_id", "user_id", city)
 
 
 def nearest_city_in_box(events: DataFrame, cities: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
@@ -50,18 +51,15 @@ def nearest_city_in_box(events: DataFrame, cities: DataFrame, box_deg: float = B
 
     The choice is made within the row, so events are not regrouped.
     """
-    boxes = _boxes_by_square(cities, box_deg).groupBy(*_SQUARE).agg(F.collect_list("centre").alias("centres"))
 
     def measured(centre: Column) -> Column:
         distance = haversine_km("latitude", "longitude", centre["latitude"], centre["longitude"])
         return F.struct(distance.alias("distance_km"), centre["city"].alias("act_city"))
 
-    closest = F.array_min(F.transform(F.filter("centres", lambda centre: _in_box(centre, box_deg)), measured))
     keyed = events.select(row_key().alias("event_key"), "event_id", "user_id", "latitude", "longitude")
     return (
-        _with_square(keyed, box_deg)
-        .join(boxes, _SQUARE, "left")
-        .withColumn("closest", closest)
+        _with_centres(keyed, cities, box_deg)
+        .withColumn("closest", F.array_min(F.transform("centres", measured)))
         .select("event_key", "event_id", "user_id", "closest.act_city", "closest.distance_km")
     )
 

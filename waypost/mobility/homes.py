@@ -62,6 +62,7 @@ def home_city_history(trajectories: Trajectories) -> DataFrame:
 
 def resident_visitor_mix(trajectories: Trajectories) -> DataFrame:
     """Each city's monthly audience, split by whether the users' home is there, elsewhere or unknown."""
+    # At most one row per user, city and month, so no user can skew the join.
     audience = trajectories.points.select("user_id", "city", month_start().alias("month_start")).distinct()
     return (
         audience.join(home_city(trajectories), "user_id", "left")

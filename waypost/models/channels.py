@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.events import happened_before
 from waypost.operators.ranking import top_per_group
-from waypost.operators.skew import HotKeys
+from waypost.operators.skew import HotKeys, join_lookup
 from waypost.operators.timeline import Timeline, running_count
 from waypost.social.channels import channel_overlap, channel_sizes, memberships
 from waypost.sources.scratch import materialize, materialize_counted
@@ -18,6 +18,9 @@ RELATED_CHANNELS = 50
 # Added to a channel's size, so that a few members of a tiny channel do not pass for a strong trend.
 SHRINKAGE = 5
 
+# An account with more channels than this is treated as several users, so it cannot make all channels look related.
+BASKET_SIZE = 64
+
 
 def channel_recommendation(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For every member of a channel at ``cutoff``, the ``count`` best channels that they have not joined.
@@ -29,7 +32,7 @@ def channel_recommendation(events: DataFrame, cutoff: date, count: int = 10) ->
     both_ways = """inline(array(
         struct(channel_left AS channel_id, left_members AS members, channel_right AS related, right_members AS size),
         struct(channel_right AS channel_id, right_members AS members, channel_left AS related, left_members AS size)))"""
-    links = channel_overlap(members).selectExpr(both_ways, "shared_members")
+    links = channel_overlap(_baskets(members, member_count)).selectExpr(both_ways, "shared_members")
     model = top_per_group(links, ["channel_id"], [F.desc("shared_members"), F.desc("size"), "related"], RELATED_CHANNELS, "place")
     votes = (
         HotKeys.find(members, "channel_id", member_count)
@@ -46,6 +49,14 @@ def channel_recommendation(events: DataFrame, cutoff: date, count: int = 10) ->
     return best.select("user_id", "suggestion_rank", "channel_id")
 
 
+def _baskets(members: DataFrame, member_count: int) -> DataFrame:
+    """All memberships, with a basket of about ``BASKET_SIZE`` channels at most in place of each user."""
+    counts = members.groupBy("user_id").agg(F.ceil(F.count("*") / BASKET_SIZE).alias("baskets"))
+    basket = F.xxhash64("user_id", F.pmod(F.xxhash64("channel_id", "user_id"), F.col("baskets")))
+    joined = HotKeys.find(members, "user_id", member_count).join(members, counts, "user_id")
+    return materialize(joined.select("channel_id", basket.alias("user_id")), "baskets")
+
+
 def _largest_channels(members: DataFrame, count: int) -> DataFrame:
     """For each user, enough of the largest channels to leave ``count`` once their own are taken out."""
     sizes = materialize(channel_sizes(members, "size").selectExpr("*", "0 AS ranking", "-size AS smallness"), "channel-sizes")
@@ -53,4 +64,4 @@ def _largest_channels(members: DataFrame, count: int) -> DataFrame:
     needs = members.groupBy("user_id").agg((F.count("*") + count).alias("places"))
     wanted = needs.select("user_id", F.explode(F.sequence(F.lit(1), "places")).alias("place"))
     leading = ranked.where(F.col("place") <= needs.agg(F.max("places")).scalar())
-    return wanted.join(leading, "place").select("user_id", "channel_id", "size")
+    return join_lookup(wanted, leading, "place").select("user_id", "channel_id", "size")

@@ -28,6 +28,7 @@ def next_city_model(events: DataFrame, cities: DataFrame, cutoff: date) -> DataF
     """
     stays = Trajectories.of(events.where(happened_before(cutoff)), cities).stays
     freshness = F.pow(0.5, elapsed_days("ended_at", instant(cutoff)) / HALF_LIFE_DAYS)
+    # From here on a user has at most one row per two cities, however many events they had.
     legs = materialize(
         stays.groupBy("user_id", "previous_city", "city").agg(
             F.sum(freshness).alias("stays"),

@@ -92,6 +92,14 @@ class HotKeys:
         return self.salted(rows, keys[0]).join(self.replicated(lookup, keys[0]), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a table that is usually small: by broadcast if a count shows that it is, else by a salted shuffle."""
+    most = limits.BROADCAST_ROWS.of(rows)
+    if lookup.limit(most + 1).count() <= most:
+        return rows.join(F.broadcast(lookup), key, how)
+    return HotKeys.find(rows, key).join(rows, lookup, key, how)
+
+
 def join_in_blocks(probes: DataFrame, members: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """An inner many-to-many join in which no task has to match up a whole crowded group.
 

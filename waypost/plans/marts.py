@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from enum import Enum
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.mobility.profile import user_profile
@@ -98,7 +99,9 @@ def refresh_marts(spark: SparkSession, lake_root: str, run_date: date | None = N
         return Outcome(mart.name, status, row_count)
 
     with ThreadPoolExecutor() as pool:
-        outcomes = list(pool.map(refresh, (USER_PROFILE, ZONE_EVENTS), (lake.user_profile, lake.zone_events)))
+        first_marts = ((USER_PROFILE, lake.user_profile), (ZONE_EVENTS, lake.zone_events))
+        running = [pool.submit(inheritable_thread_target(spark)(refresh), *job) for job in first_marts]
+    outcomes = [job.result() for job in running]
     if any(outcome.error for outcome in outcomes):
         outcomes.append(Outcome(FRIEND_RECOMMENDATION.name, Status.BLOCKED))
     else:

@@ -82,11 +82,29 @@ def friend_recommendation(
 
 
 def described_pairs(events: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
-    """:func:`recommended_pairs` with ``mutual_contacts``, the number of third users in contact with both."""
+    """:func:`recommended_pairs` with ``mutual_contacts``, the number of third users in contact with both.
+
+    Channels and contacts are both things that two users can share, so one join on thing and grid cell counts both.
+    """
     contacts = materialize(contact_pairs(events), "contacts")
-    pairs = materialize(channel_pairs(events, radius_km=radius_km).join(contacts, PAIR, "left_anti"), "pairs")
-    links = both_directions(contacts, *PAIR).toDF("user_id", "contact_id")
-    return with_shared_count(pairs, links, "contact_id", "mutual_contacts")
+    things = (
+        memberships(events)
+        .selectExpr("user_id", "true AS is_channel", "channel_id AS thing")
+        .union(both_directions(contacts, *PAIR).selectExpr("user_left", "false", "user_right"))
+    )
+    involved = events.select(F.explode(F.array("user_id", "recipient_id")).alias("user_id"))
+    seats = HotKeys.find(involved, "user_id").join(things, last_positions(events).select(*_POINT), "user_id")
+    return (
+        users_within(materialize(seats, "seats"), radius_km, ["is_channel", "thing"])
+        .groupBy(*PAIR)
+        .agg(
+            F.count_if("is_channel").alias("shared_channels"),
+            F.count_if(~F.col("is_channel")).alias("mutual_contacts"),
+            F.min("distance_km").alias("distance_km"),
+        )
+        .where(F.col("shared_channels") > 0)
+        .join(contacts, PAIR, "left_anti")
+    )
 
 
 def friend_shortlist(events: DataFrame, count: int = 10, radius_km: float = NEARBY_KM) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.sources import filesystem, schemas
 
 # A backlog is worked off in batches of about this much Parquet.
-DEFAULT_BATCH_BYTES = 64 * 2**30
+DEFAULT_BATCH_BYTES = 16 * 2**30
 
 
 def read_event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
