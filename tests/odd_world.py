@@ -25,13 +25,39 @@ CITIES = [
     ("Nowhere", 95.0, 10.0, "UTC"),
     ("Unknown", math.nan, 10.0, "UTC"),
 ]
-HAUNTS = [(-33.8651, 151.2094), (-33.8613, 151.2187), (-34.9289, 138.6011), (-31.95, 115.86), (-16.5, 180.0), (-90.0, 0.0)]
-BAD_POSITIONS = [(None, None), (None, None), (None, 151.0), (math.nan, 151.0), (-999.0, -999.0), (151.2, -33.8), (math.inf, 0.0)]
-ZONES = [None, None, "Australia/Sydney", "Australia/Lord_Howe", "Asia/Kathmandu", "", "AEST", "australia/sydney", "+10:00"]
+HAUNTS = [
+    (-33.8651, 151.2094),
+    (-33.8613, 151.2187),
+    (-34.9289, 138.6011),
+    (-31.95, 115.86),
+    (-16.5, 180.0),
+    (-90.0, 0.0),
+]
+BAD_POSITIONS = [
+    (None, None),
+    (None, None),
+    (None, 151.0),
+    (math.nan, 151.0),
+    (-999.0, -999.0),
+    (151.2, -33.8),
+    (math.inf, 0.0),
+]
+ZONES = [
+    None,
+    None,
+    "Australia/Sydney",
+    "Australia/Lord_Howe",
+    "Asia/Kathmandu",
+    "",
+    "AEST",
+    "australia/sydney",
+    "+10:00",
+]
 TYPES = ["message"] * 10 + ["subscription"] * 5 + ["reaction"] * 3 + ["registration", "Message", "message "]
 MOMENTS = [datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 6, 16), datetime(2024, 11, 1), datetime(2024, 12, 30)]
 MOMENTS += [datetime(2023, 12, 5) + timedelta(days=27 * step) for step in range(16)]
-OFFSETS = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 10, 30, 60, -30, 1440, 4000)] + [timedelta(microseconds=-1)]
+OFFSETS = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 10, 30, 60, -30, 1440, 4000)]
+OFFSETS += [timedelta(microseconds=-1)]
 LOAD_DATES = [date(2025, 2, day) for day in (1, 2, 3)]
 CSV_LINES = [
     "city,latitude,longitude,timezone",
@@ -74,7 +100,11 @@ def _event(draw: random.Random, event_id: int) -> dict:
         "timezone": draw.choice(ZONES),
         "channel_id": draw.choice([None, 1, 1, draw.randrange(2, 6), draw.randrange(2, 6), draw.randrange(6, 24)]),
         "recipient_id": draw.choice(recipients),
-        **{f"{name}_id": event_id for name in ("reaction", "subscription", "registration") if (name == kind) ^ (draw.random() < 0.03)},
+        **{
+            f"{name}_id": event_id
+            for name in ("reaction", "subscription", "registration")
+            if (name == kind) ^ (draw.random() < 0.03)
+        },
         "load_date": time_utc.date() + timedelta(days=draw.choice([0, 0, 0, -1, 40])),
     }
 

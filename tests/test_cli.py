@@ -13,15 +13,16 @@ from waypost.sources.lake import Lake
 def test_a_day_in_the_lake(spark, odd_dir, tmp_path):
     lake, csv = Lake(tmp_path / "lake"), tmp_path / "geo.csv"
     csv.write_text("\n".join(line or "" for line in CSV_LINES), encoding="utf-8")
+    events, deliveries = f"{odd_dir}/geo_events.parquet", f"{odd_dir}/event_deliveries.parquet"
     commands = [
-        ["land-events", "--source", f"{odd_dir}/geo_events.parquet"],
+        ["land-events", "--source", events],
         ["ingest-cities", "--csv", str(csv)],
         ["rezone", "--csv", str(csv)],
         ["backfill", "--fixes", f"{odd_dir}/position_fixes.parquet"],
-        ["merge-loads", "--deliveries", f"{odd_dir}/event_deliveries.parquet", "--dates", "2025-02-01", "--accept-only"],
+        ["merge-loads", "--deliveries", deliveries, "--dates", "2025-02-01", "--accept-only"],
         ["catch-up", "user_profile"],
         ["refresh", "--date", "2025-02-02"],
-        ["stream", "zone_counts", "--inbox", f"{odd_dir}/geo_events.parquet"],
+        ["stream", "zone_counts", "--inbox", events],
     ]
     for command in commands:
         assert main([*command, "--lake", lake.root]) == 0

@@ -61,7 +61,9 @@ def test_audiences_far_larger_than_their_sketches(spark):
     assert_overlaps(values(reach.city_audience_overlap(events, cities_of(spark))), [("A", "B", 100_000, 500_000)])
     estimates = reach.zone_reach_estimate(reach.monthly_audience_sketches(events, cities_of(spark)))
     sizes = {"2024": 300_000, "2024-01": 150_000, "2024-02": 150_000, "all": 300_000}
-    assert_estimates(values(estimates.where(F.col("city") == "A")), [("A", name, size, size) for name, size in sizes.items()])
+    assert_estimates(
+        values(estimates.where(F.col("city") == "A")), [("A", name, size, size) for name, size in sizes.items()]
+    )
 
 
 def test_stay_quantiles(spark, odd_dir):

@@ -41,7 +41,13 @@ def test_influence_equals_dense_power_iteration(spark):
 
 
 def test_cities_spread_one_contact_at_a_time(spark):
-    sightings = [event(1, 0, "C"), event(1, 1, "B"), event(2, at="B"), event(3, at="A", event_type="reaction"), event(9)]
+    sightings = [
+        event(1, 0, "C"),
+        event(1, 1, "B"),
+        event(2, at="B"),
+        event(3, at="A", event_type="reaction"),
+        event(9),
+    ]
     contacts = [(4, 1), (2, 4), (4, 3), (3, 4), (4, 3), (5, 2), (5, 3), (5, 4), (6, 4), (6, 7), (10, 11)]
     found = infer_city_from_contacts(events_of(spark, sightings + messages(contacts)), cities_of(spark))
     assert values(found) == [
@@ -65,5 +71,7 @@ def test_planted_circles_survive_an_account_that_writes_to_everybody(spark):
     inside = [pair for circle in circles for pair in itertools.combinations(circle, 2) if draw.random() < 0.7]
     across = [tuple(draw.sample(range(120), 2)) for _ in range(40)]
     broadcast = [(999, user) for user in range(120)]
-    found = values(contact_communities(events_of(spark, messages(inside + across + broadcast))), "user_id", "community_id")
+    found = values(
+        contact_communities(events_of(spark, messages(inside + across + broadcast))), "user_id", "community_id"
+    )
     assert found[:-1] == [(user, circle[0]) for circle in circles for user in circle]

@@ -66,7 +66,9 @@ def test_fixes_in_any_order_and_twice(spark, inputs, lake, tmp_path):
     assert sorted(Path(lake.events).rglob("*.parquet")) == files
     assert_same(result, defined("backfill_coordinates", inputs.folder))
     position = ["latitude", "longitude"]
-    assert_same(EventStore(spark, lake).read().drop(*position), defined("distinct_events", inputs.folder).drop_columns(position))
+    assert_same(
+        EventStore(spark, lake).read().drop(*position), defined("distinct_events", inputs.folder).drop_columns(position)
+    )
     assert set(values(spark.read.parquet(lake.rejected_fixes), "reason")) == {("invalid position",), ("unknown event",)}
 
 

@@ -1,4 +1,4 @@
-"""Models beat simple baselines on held-out history, never see that history, and cope with having little to learn from."""
+"""Models beat simple baselines on held-out history, never see that history, and cope with little data."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -71,15 +71,20 @@ def test_inactivity_scores_rank_the_users_who_fall_silent(spark, folder):
 def test_channel_suggestions_beat_the_largest_channels(spark, folder):
     members = truth("channel_members", folder)
     joined = defaultdict(set)
-    for user, channel in members[members.first_subscribed_at < CUTOFF][["user_id", "channel_id"]].itertuples(index=False):
+    known = members[members.first_subscribed_at < CUTOFF]
+    for user, channel in zip(known.user_id, known.channel_id):
         joined[user].add(channel)
     sizes = Counter(channel for own in joined.values() for channel in own)
     largest = sorted(sizes, key=lambda channel: (-sizes[channel], channel))
-    baseline = {(user, channel) for user, own in joined.items() for channel in [c for c in largest if c not in own][:10]}
+    baseline = {
+        (user, channel) for user, own in joined.items() for channel in [c for c in largest if c not in own][:10]
+    }
 
     found = queries.channel_recommendation(spark, folder).toPandas()
     suggested, eventual = set(zip(found.user_id, found.channel_id)), set(zip(members.user_id, members.channel_id))
-    assert sorted(zip(found.user_id, found.suggestion_rank)) == [(user, rank) for user in sorted(joined) for rank in range(1, 11)]
+    assert sorted(zip(found.user_id, found.suggestion_rank)) == [
+        (user, rank) for user in sorted(joined) for rank in range(1, 11)
+    ]
     assert len(suggested) == len(found)
     assert all(channel in sizes and channel not in joined[user] for user, channel in suggested)
     assert len(suggested & eventual) >= 1.2 * len(baseline & eventual)
@@ -91,11 +96,15 @@ def test_forecast_beats_repeating_the_last_week(spark, folder):
     start = queries.FORECAST_START
     found = values(queries.zone_activity_forecast(spark, folder))
     known = sorted({city for city, day in daily if day < start})
-    assert [row[:2] for row in found] == [(city, start + timedelta(days=ahead)) for city in known for ahead in range(28)]
+    assert [row[:2] for row in found] == [
+        (city, start + timedelta(days=ahead)) for city in known for ahead in range(28)
+    ]
 
     predicted = np.array([users for _, _, users in found])
     actual = np.array([daily.get((city, day), 0) for city, day, _ in found])
-    repeated = np.array([daily.get((city, start + timedelta(days=(day - start).days % 7 - 7)), 0) for city, day, _ in found])
+    repeated = np.array(
+        [daily.get((city, start + timedelta(days=(day - start).days % 7 - 7)), 0) for city, day, _ in found]
+    )
     assert (predicted >= 0).all()
     assert ((predicted - actual) ** 2).sum() <= 0.85 * ((repeated - actual) ** 2).sum()
 

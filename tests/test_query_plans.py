@@ -33,7 +33,9 @@ def shuffles(plan: str) -> int:
 
 @pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
 def test_marts_need_neither_python_nor_nested_loops(inputs, plan_of, mart):
-    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan_of(mart.compute(inputs.events, inputs.cities)))
+    assert not re.search(
+        "Python|InPandas|InArrow|Cartesian|NestedLoop", plan_of(mart.compute(inputs.events, inputs.cities))
+    )
 
 
 def test_locating_events_does_not_shuffle_them(inputs, plan_of):

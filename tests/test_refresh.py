@@ -32,18 +32,28 @@ def summary(outcomes) -> list[tuple]:
 
 def test_a_restart_builds_only_what_is_unfinished_and_a_later_day_builds_all(spark, lake, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(marts.RefreshFailed) as failure:
-        patch.setattr(marts, "ZONE_EVENTS", marts.Mart("zone_events", (), lambda events, cities: events.select("nothing")))
+        patch.setattr(
+            marts, "ZONE_EVENTS", marts.Mart("zone_events", (), lambda events, cities: events.select("nothing"))
+        )
         marts.refresh_marts(spark, lake.root, MONDAY)
     assert summary(failure.value.outcomes) == [(Status.BUILT, 2), (Status.FAILED, None), (Status.BLOCKED, None)]
     assert not Path(lake.friend_recommendation).exists()
 
     finished = sorted(Path(lake.user_profile).iterdir())
-    assert summary(marts.refresh_marts(spark, lake.root, MONDAY)) == [(Status.KEPT, 2), (Status.BUILT, 2), (Status.BUILT, 1)]
+    assert summary(marts.refresh_marts(spark, lake.root, MONDAY)) == [
+        (Status.KEPT, 2),
+        (Status.BUILT, 2),
+        (Status.BUILT, 1),
+    ]
     assert sorted(Path(lake.user_profile).iterdir()) == finished
 
     late = [event(3, -40, "B", event_id=50), event(2, -40, "B", event_id=51, recipient_id=1)]
     rows.write(Path(lake.events, "late.parquet"), late, schemas.EVENTS)
-    assert summary(marts.refresh_marts(spark, lake.root, FRIDAY)) == [(Status.BUILT, 3), (Status.BUILT, 3), (Status.BUILT, 0)]
+    assert summary(marts.refresh_marts(spark, lake.root, FRIDAY)) == [
+        (Status.BUILT, 3),
+        (Status.BUILT, 3),
+        (Status.BUILT, 0),
+    ]
 
 
 def test_a_missing_column_stops_the_refresh_before_any_mart(spark, lake):

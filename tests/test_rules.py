@@ -14,11 +14,14 @@ from waypost.social.friends import friend_recommendation, recommended_pairs
 from waypost.zones.mart import zone_events, zone_running_totals
 
 
-def trajectories_of(spark, *histories: str, **options) -> Trajectories:
-    """One user per history, numbered from 0. 'A@30' is an event in city A on day 30."""
+def journeys(spark, *histories: str):
+    """The events of one user per history, numbered from 0. 'A@30' is an event in city A on day 30."""
     steps = [(user, *step.split("@")) for user, history in enumerate(histories) for step in history.split()]
-    events = events_of(spark, [event(user, float(day), city) for user, city, day in steps])
-    return Trajectories.of(events, cities_of(spark), **options)
+    return events_of(spark, [event(user, float(day), city) for user, city, day in steps])
+
+
+def trajectories_of(spark, *histories: str, **options) -> Trajectories:
+    return Trajectories.of(journeys(spark, *histories), cities_of(spark), **options)
 
 
 def test_home_and_current_city(spark):
@@ -32,7 +35,8 @@ def test_home_and_current_city(spark):
         "A@0": (None, "A", ["A"]),
         "B@5 A@5": (None, "A", ["A", "B"]),
     }
-    found = values(user_profile(trajectories_of(spark, *cases)), "user_id", "home_city", "act_city", "travel_array")
+    profiles = user_profile(journeys(spark, *cases), cities_of(spark))
+    found = values(profiles, "user_id", "home_city", "act_city", "travel_array")
     assert [row[1:] for row in found] == list(cases.values())
 
 
@@ -85,7 +89,11 @@ def subscribes(user: int, channel: int | None, **columns) -> dict:
 def couple(left: int, *further: dict) -> list[dict]:
     """Users ``left`` and ``left + 1``, in a channel of their own, who both last wrote to somebody else from city A."""
     users = (left, left + 1)
-    return [*(subscribes(user, left) for user in users), *(event(user, 1, "A", recipient_id=0) for user in users), *further]
+    return [
+        *(subscribes(user, left) for user in users),
+        *(event(user, 1, "A", recipient_id=0) for user in users),
+        *further,
+    ]
 
 
 def test_the_friend_rule(spark):

@@ -60,7 +60,9 @@ def test_a_hot_key_is_salted_evenly(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = spark.range(0, 400, 2).selectExpr("id AS user_id", "explode(array('a', 'b')) AS tag")
-    assert_same(HotKeys.find(skewed, "user_id").join(skewed, lookup, "user_id", how), skewed.join(lookup, "user_id", how))
+    assert_same(
+        HotKeys.find(skewed, "user_id").join(skewed, lookup, "user_id", how), skewed.join(lookup, "user_id", how)
+    )
 
 
 def test_a_crowded_group_is_joined_in_many_tasks(spark):

@@ -28,7 +28,10 @@ def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path):
 
 
 def test_narrow_types_instants_and_upper_case_names_are_accepted(spark, tmp_path):
-    stored = {"User_Id": ONE_EVENT["user_id"].cast(pa.int32()), "TIME_UTC": ONE_EVENT["time_utc"].cast(pa.timestamp("us", "UTC"))}
+    stored = {
+        "User_Id": ONE_EVENT["user_id"].cast(pa.int32()),
+        "TIME_UTC": ONE_EVENT["time_utc"].cast(pa.timestamp("us", "UTC")),
+    }
     pq.write_table(pa.table(stored), tmp_path / "log")
     events = read_events(spark, str(tmp_path / "log"), ["user_id", "time_utc"])
     assert events.dtypes == [("user_id", "bigint"), ("time_utc", "timestamp_ntz")]
@@ -36,9 +39,12 @@ def test_narrow_types_instants_and_upper_case_names_are_accepted(spark, tmp_path
 
 
 def test_a_city_csv_is_read_by_its_header(spark, tmp_path):
-    (tmp_path / "geo.csv").write_text('id,timezone,longitude,latitude,city\n1,UTC,2.5,-1,"Old ""A"", Upper"\n2,,x,3,B\n')
+    (tmp_path / "geo.csv").write_text(
+        'id,timezone,longitude,latitude,city\n1,UTC,2.5,-1,"Old ""A"", Upper"\n2,,x,3,B\n'
+    )
     expected = [("B", 3.0, None, None), ('Old "A", Upper', -1.0, 2.5, "UTC")]
-    assert values(read_cities(spark, str(tmp_path / "geo.csv"))) == values(read_cities(spark, str(tmp_path))) == expected
+    assert values(read_cities(spark, str(tmp_path / "geo.csv"))) == expected
+    assert values(read_cities(spark, str(tmp_path))) == expected
 
     (tmp_path / "short.csv").write_text("city,latitude,timezone\nA,1,UTC\n")
     with pytest.raises(schemas.SchemaError, match="longitude is missing"):
@@ -60,13 +66,20 @@ def test_ingest_keeps_good_lines_and_sets_the_others_aside(spark, tmp_path):
         '"B,1,2,UTC': "not four well-formed fields",
         '"B"x,1,2,UTC': "not four well-formed fields",
         '"",1,2,UTC': "no city name",
-        **{f"B,{number},2,UTC": "coordinates are not plain decimals" for number in ("1e1", "+1", ".5", "5.", "NaN", "1\t", "")},
+        **{
+            f"B,{number},2,UTC": "coordinates are not plain decimals"
+            for number in ("1e1", "+1", ".5", "5.", "NaN", "1\t", "")
+        },
     }
     (tmp_path / "geo.csv").write_text("\r\n".join(lines), encoding="utf-8")
     lake = Lake(tmp_path / "lake")
     for _ in range(2):
         cities = ingest_cities(read_lines(spark, str(tmp_path / "geo.csv")), lake)
-    assert values(cities) == [('#1 "Big" O\\Town', 0, 0, None), ("A", 3, 4, "Not/AZone"), ('Éa, "Upper"', -1.5, 180, None)]
+    assert values(cities) == [
+        ('#1 "Big" O\\Town', 0, 0, None),
+        ("A", 3, 4, "Not/AZone"),
+        ('Éa, "Upper"', -1.5, 180, None),
+    ]
     rejected = [(number, line, reason) for number, (line, reason) in enumerate(lines.items(), start=1) if reason]
     assert values(spark.read.parquet(lake.rejected_city_lines)) == rejected
 

@@ -48,10 +48,13 @@ def test_nearby_pairs_at_any_radius(spark, magnitude, seed):
 @pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
 def test_circles_of_mixed_sizes(spark, configure, broadcast_rows):
     configure(limits.BROADCAST_ROWS.setting, broadcast_rows)
-    centres, points = scattered(AWKWARD_PLACES, 6, 3), scattered(AWKWARD_PLACES, 20, 5, 1) + scattered([(0, 0)], 99, 9999)
+    centres = scattered(AWKWARD_PLACES, 6, 3)
+    points = scattered(AWKWARD_PLACES, 20, 5, 1) + scattered([(0, 0)], 99, 9999)
     radii = [0.5, 3.0, 9.0, 150.0, 2500.0, 25_000.0]
     circles = positions_of(spark, centres).withColumn("km", F.get(F.lit(radii), (F.col("user_id") % 6).cast("int")))
-    found = circle_join(as_side(circles, "left"), as_side(positions_of(spark, points), "right"), "left_km", (4, 64, 1024))
+    found = circle_join(
+        as_side(circles, "left"), as_side(positions_of(spark, points), "right"), "left_km", (4, 64, 1024)
+    )
     expected = np.argwhere(distances_km(centres, points) <= np.resize(radii, len(centres))[:, None])
     assert values(found, "user_left", "user_right") == [tuple(pair) for pair in expected]
 
@@ -60,8 +63,8 @@ def test_circles_of_mixed_sizes(spark, configure, broadcast_rows):
 def test_nearest_city(spark, configure, longest_list):
     configure(limits.LOOKUP_CITIES.setting, longest_list)
     centres = scattered(AWKWARD_PLACES, 20, 300) + scattered([(-33.9, 151.2)], 30, 4)
-    points = scattered(AWKWARD_PLACES, 200, 500, 1) + scattered([(-33.9, 151.2)], 500, 6, 2) + scattered([(0, 0)], 500, 30_000)
-    points += [*AWKWARD_PLACES, (90, 180), (-90, -180)]
+    points = scattered(AWKWARD_PLACES, 200, 500, 1) + scattered([(-33.9, 151.2)], 500, 6, 2)
+    points += scattered([(0, 0)], 500, 30_000) + [*AWKWARD_PLACES, (90, 180), (-90, -180)]
     cities = cities_of(spark, {f"{number:03d}": centre for number, centre in enumerate(centres)})
     assert (CityLookup.build(cities) is None) == (longest_list < len(centres))
     expected = [(user, f"{city:03d}") for user, city in enumerate(distances_km(points, centres).argmin(axis=1))]

@@ -60,7 +60,9 @@ def test_a_late_event_splits_a_stay_and_takes_the_home_away(spark, tmp_path):
             rows.write(inbox / f"{arrival['event_id']}.parquet", [arrival], schemas.EVENTS)
         return values(stays.catch_up(read_event_stream(spark, str(inbox))), "first_event_id", "city", "is_home")
 
-    assert arrive(event(1, 0, "A", event_id=1), event(1, 20, "A", event_id=2), event(1, 40, "A", event_id=3)) == [(1, "A", True)]
+    assert arrive(
+        event(1, 0, "A", event_id=1), event(1, 20, "A", event_id=2), event(1, 40, "A", event_id=3)
+    ) == [(1, "A", True)]
     assert arrive(event(1, 5, event_id=4)) == [(1, "A", True)]
     with stopped_at(UpsertTable, "_mark_finished"):
         arrive(event(1, 15, "B", event_id=5))

@@ -47,7 +47,12 @@ def test_an_addition_is_applied_once_wherever_it_was_stopped(spark, table, step)
     def add_five() -> None:
         if table.resume() == "first":
             key = ["shelf", "name"]
-            table.upsert(rows_of(spark, [(2, "a", 5)]), key, "second", lambda rows: rows.groupBy(key).agg(F.sum("amount").alias("amount")))
+            table.upsert(
+                rows_of(spark, [(2, "a", 5)]),
+                key,
+                "second",
+                lambda rows: rows.groupBy(key).agg(F.sum("amount").alias("amount")),
+            )
 
     with stopped_at(UpsertTable, step):
         add_five()

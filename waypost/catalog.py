@@ -26,7 +26,7 @@ _KILOMETRES = (
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the packages' ``queries`` modules. Each takes a session and a folder of source tables."""
+    """Every public function of the packages' ``queries`` modules. Each takes a session and a data folder."""
     modules = [importlib.import_module(f"waypost.{package}.queries") for package in PACKAGES]
     return {
         name: function

@@ -116,7 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command(refresh, lake=lake)
     options.add_argument("--date", type=date.fromisoformat, help="the day of the run (default: today in UTC)")
 
-    options = command(build, events="the event log, as Parquet", cities="the city list, as Parquet or CSV", output="the mart")
+    options = command(
+        build, events="the event log, as Parquet", cities="the city list, as Parquet or CSV", output="the mart"
+    )
     options.add_argument("mart", choices=MARTS)
 
     options = command(catch_up, lake=lake)

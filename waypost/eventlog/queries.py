@@ -26,7 +26,8 @@ def keyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose type is exactly 'subscription'."""
-    return distinct_events(events_of_type(Inputs(spark, data_dir).events, SUBSCRIPTION), "user_id", "time_utc", "channel_id")
+    events = events_of_type(Inputs(spark, data_dir).events, SUBSCRIPTION)
+    return distinct_events(events, "user_id", "time_utc", "channel_id")
 
 
 def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's wall-clock time in the zone that its device reported."""
-    return distinct_events(Inputs(spark, data_dir).events, "time_utc", "timezone").withColumn("local_time", local_time())
+    events = distinct_events(Inputs(spark, data_dir).events, "time_utc", "timezone")
+    return events.withColumn("local_time", local_time())
 
 
 def event_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from waypost.functions.geo import haversine_km, within_box
 from waypost.functions.keys import row_key
 from waypost.operators.events import distinct_events
 from waypost.operators.nearest_city import with_nearest_city
+from waypost.operators.skew import join_lookup
 
 BOX_DEG = 0.01
 

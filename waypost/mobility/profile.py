@@ -1,11 +1,13 @@
 """The user profile mart, and its parts for callers who need only one of them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import local_time
 from waypost.functions.geo import has_position
-from waypost.mobility.trajectories import TRAJECTORY_COLUMNS, Trajectories
+from waypost.mobility.trajectories import HOME_STAY, TRAJECTORY_COLUMNS, Trajectories
 from waypost.operators.nearest_city import located
 from waypost.operators.ranking import latest_per_user
 from waypost.operators.timeline import running_set
@@ -15,9 +17,9 @@ def count_of_travel_array() -> Column:
     return F.size("travel_array").cast("long").alias("travel_count")
 
 
-def user_profile(trajectories: Trajectories) -> DataFrame:
+def user_profile(events: DataFrame, cities: DataFrame, home_stay: timedelta = HOME_STAY) -> DataFrame:
     """One row per located user: current city, home, visited cities and the local time of the last event."""
-    return trajectories.users.select(
+    return Trajectories.of(events, cities, ["timezone"], home_stay).users.select(
         "user_id",
         F.col("last.city").alias("act_city"),
         "home_city",

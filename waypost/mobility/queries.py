@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waypost.functions.geo import POSITION
 from waypost.mobility import homes, profile, stays, travel
 from waypost.mobility.trajectories import Trajectories
 from waypost.operators.ranking import first_per_group
 from waypost.sources.inputs import Inputs
 
 
-def _trajectories(spark: SparkSession, data_dir: str) -> Trajectories:
+def _trajectories(spark: SparkSession, data_dir: str, *details: str) -> Trajectories:
     inputs = Inputs(spark, data_dir)
-    return Trajectories.of(inputs.events, inputs.cities)
+    return Trajectories.of(inputs.events, inputs.cities, details)
 
 
 def previous_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def city_change_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move from one city to another, with the distance covered."""
-    return stays.city_changes(_trajectories(spark, data_dir))
+    return stays.city_changes(_trajectories(spark, data_dir, *POSITION))
 
 
 def first_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def travel_array_running(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far each user travels."""
-    return travel.travel_frequency(_trajectories(spark, data_dir))
+    return travel.travel_frequency(_trajectories(spark, data_dir, *POSITION))
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:

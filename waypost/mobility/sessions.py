@@ -22,7 +22,11 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     Sessions that start within the same period of one gap's length always join, so they are merged by a plain
     aggregate first. The window then sees at most one row per period, however active the user is.
     """
-    totals = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("events").alias("events")]
+    totals = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("events").alias("events"),
+    ]
     in_order = Window.partitionBy(*SESSION_KEY).orderBy("started_at")
     silence = F.col("started_at") - F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -78,7 +78,9 @@ def city_daily_presence(trajectories: Trajectories) -> DataFrame:
     changes = (
         stays.select("user_id", "city", F.inline(ends))
         .groupBy("city", "day")
-        .agg(F.count_distinct("user_id").alias("at_an_end"), F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+        .agg(
+            F.count_distinct("user_id").alias("at_an_end"), F.sum("begun").alias("begun"), F.sum("ended").alias("ended")
+        )
     )
     calendar = Window.partitionBy("city").orderBy("day")
     on_change_day = F.col("staying_on") - F.col("begun") + F.col("at_an_end")
@@ -91,7 +93,10 @@ def city_daily_presence(trajectories: Trajectories) -> DataFrame:
         )
         .withColumn("presence_date", F.explode(F.sequence(F.unix_date("day"), F.unix_date("until"))))
         .withColumn("presence_date", F.date_from_unix_date("presence_date"))
-        .withColumn("present_users", F.when(F.col("presence_date") == F.col("day"), on_change_day).otherwise(F.col("staying_on")))
+        .withColumn(
+            "present_users",
+            F.when(F.col("presence_date") == F.col("day"), on_change_day).otherwise(F.col("staying_on")),
+        )
         .where(F.col("present_users") > 0)
         .select("city", "presence_date", "present_users")
     )

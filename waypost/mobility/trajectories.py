@@ -4,6 +4,7 @@ A *stay* is an unbroken run of events in one city. It lasts from its first event
 *open* stay lasts until the user's last event. A user's *home* is the city of their latest *long* stay.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import cached_property
 
@@ -18,7 +19,8 @@ from waypost.sources.scratch import materialize
 # The shortest stay that makes a city a home.
 HOME_STAY = timedelta(days=27)
 
-TRAJECTORY_COLUMNS = ("event_id", "user_id", "time_utc", "latitude", "longitude", "timezone")
+DETAILS = ("latitude", "longitude", "timezone")
+TRAJECTORY_COLUMNS = ("event_id", "user_id", "time_utc", *DETAILS)
 
 
 def home_of_stays() -> Column:
@@ -39,9 +41,16 @@ class Trajectories:
         self.home_stay = home_stay
 
     @classmethod
-    def of(cls, events: DataFrame, cities: DataFrame, home_stay: timedelta = HOME_STAY) -> "Trajectories":
-        """Locate the events of any type that have a valid position."""
-        return cls(located(events.select(*TRAJECTORY_COLUMNS), cities), Timeline(events), home_stay)
+    def of(
+        cls, events: DataFrame, cities: DataFrame, details: Sequence[str] = DETAILS, home_stay: timedelta = HOME_STAY
+    ) -> "Trajectories":
+        """Locate the events of any type that have a valid position.
+
+        ``details`` are the further columns that travel through the shuffle. Distances need the position and local
+        times the zone; most reports need none.
+        """
+        points = located(events, cities).select("event_id", "user_id", "time_utc", "city", *details)
+        return cls(points, Timeline(events), home_stay)
 
     @cached_property
     def milestones(self) -> DataFrame:
@@ -57,7 +66,10 @@ class Trajectories:
         marked = self.timeline.scan(
             points, next_event_id=following("event_id"), **{f"previous_{name}": previous(name) for name in looked_back}
         ).withColumns(
-            {"is_arrival": ~F.col("city").eqNullSafe(F.col("previous_city")), "is_last": F.col("next_event_id").isNull()}
+            {
+                "is_arrival": ~F.col("city").eqNullSafe(F.col("previous_city")),
+                "is_last": F.col("next_event_id").isNull(),
+            }
         )
         numbered = self.timeline.scan(
             marked.where(F.col("is_arrival") | F.col("is_last")),

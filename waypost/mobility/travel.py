@@ -38,7 +38,8 @@ def city_flows(trajectories: Trajectories) -> DataFrame:
     flows = trajectories.moves.groupBy(
         month_start().alias("month_start"), F.col("previous_city").alias("from_city"), F.col("city").alias("to_city")
     ).agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("travellers"))
-    return flows.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("month_start", "from_city")))
+    departures = F.sum("moves").over(Window.partitionBy("month_start", "from_city"))
+    return flows.withColumn("share", F.col("moves") / departures)
 
 
 def frequent_routes(trajectories: Trajectories, min_travellers: int = 2) -> DataFrame:

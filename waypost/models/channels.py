@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.events import happened_before
@@ -29,11 +29,7 @@ def channel_recommendation(events: DataFrame, cutoff: date, count: int = 10) ->
     of its members who are in them. All other channels follow in order of size, so every list is full.
     """
     members, member_count = materialize_counted(memberships(events.where(happened_before(cutoff))), "members")
-    both_ways = """inline(array(
-        struct(channel_left AS channel_id, left_members AS members, channel_right AS related, right_members AS size),
-        struct(channel_right AS channel_id, right_members AS members, channel_left AS related, left_members AS size)))"""
-    links = channel_overlap(_baskets(members, member_count)).selectExpr(both_ways, "shared_members")
-    model = top_per_group(links, ["channel_id"], [F.desc("shared_members"), F.desc("size"), "related"], RELATED_CHANNELS, "place")
+    model = _related_channels(_baskets(members, member_count))
     votes = (
         HotKeys.find(members, "channel_id", member_count)
         .join(members, model, "channel_id")
@@ -49,6 +45,23 @@ def channel_recommendation(events: DataFrame, cutoff: date, count: int = 10) ->
     return best.select("user_id", "suggestion_rank", "channel_id")
 
 
+def _related_channels(baskets: DataFrame) -> DataFrame:
+    """For each channel and its ``members``, the ``related`` channels that share most of them, and their ``size``."""
+
+    def seen_from(own: str, other: str) -> Column:
+        return F.struct(
+            F.col(f"channel_{own}").alias("channel_id"),
+            F.col(f"{own}_members").alias("members"),
+            F.col(f"channel_{other}").alias("related"),
+            F.col(f"{other}_members").alias("size"),
+        )
+
+    both_ways = F.inline(F.array(seen_from("left", "right"), seen_from("right", "left")))
+    links = channel_overlap(baskets).select(both_ways, "shared_members")
+    order = [F.desc("shared_members"), F.desc("size"), "related"]
+    return top_per_group(links, ["channel_id"], order, RELATED_CHANNELS, "place")
+
+
 def _baskets(members: DataFrame, member_count: int) -> DataFrame:
     """All memberships, with a basket of about ``BASKET_SIZE`` channels at most in place of each user."""
     counts = members.groupBy("user_id").agg(F.ceil(F.count("*") / BASKET_SIZE).alias("baskets"))
@@ -59,7 +72,9 @@ def _baskets(members: DataFrame, member_count: int) -> DataFrame:
 
 def _largest_channels(members: DataFrame, count: int) -> DataFrame:
     """For each user, enough of the largest channels to leave ``count`` once their own are taken out."""
-    sizes = materialize(channel_sizes(members, "size").selectExpr("*", "0 AS ranking", "-size AS smallness"), "channel-sizes")
+    sizes = materialize(
+        channel_sizes(members, "size").selectExpr("*", "0 AS ranking", "-size AS smallness"), "channel-sizes"
+    )
     ranked = Timeline(sizes, "ranking", ["smallness", "channel_id"]).scan(sizes, place=running_count(F.lit(True)))
     needs = members.groupBy("user_id").agg((F.count("*") + count).alias("places"))
     wanted = needs.select("user_id", F.explode(F.sequence(F.lit(1), "places")).alias("place"))

@@ -43,7 +43,9 @@ def zone_activity_forecast(events: DataFrame, cities: DataFrame, start: date, da
     # Weekdays are numbered from that of `start`.
     exposure = np.bincount(-ages % 7, weights=past * 0.5 ** (ages / HALF_LIFE_DAYS), minlength=7)
     weighted = F.col("users") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
-    by_weekday = [F.sum(F.when(F.pmod(-F.col("age"), F.lit(7)) == weekday, weighted).otherwise(0.0)) for weekday in range(7)]
+    by_weekday = [
+        F.sum(F.when(F.pmod(-F.col("age"), F.lit(7)) == weekday, weighted).otherwise(0.0)) for weekday in range(7)
+    ]
 
     def on_weekday(values: Column) -> Column:
         return F.get(values, F.col("ahead") % 7)

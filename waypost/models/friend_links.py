@@ -26,7 +26,9 @@ def friend_link_model(events: DataFrame, cutoff: date, horizon: timedelta = HORI
     """
     past = events.where(happened_before(cutoff))
     wrote = contact_pairs(past).withColumn("wrote", F.lit(True))
-    examples = materialize(_suggested_at(past, cutoff - horizon).join(wrote, PAIR, "left").fillna(False, ["wrote"]), "examples")
+    examples = materialize(
+        _suggested_at(past, cutoff - horizon).join(wrote, PAIR, "left").fillna(False, ["wrote"]), "examples"
+    )
 
     features = {
         "mutual_contacts": F.log1p("mutual_contacts"),
@@ -43,6 +45,12 @@ def friend_link_model(events: DataFrame, cutoff: date, horizon: timedelta = HORI
 def _suggested_at(events: DataFrame, day: date) -> DataFrame:
     """The suggestions as they stood on ``day``, with the days on which each of the two users was recently active."""
     known = events.where(happened_before(day))
-    activity = known.where(~happened_before(day - RECENT)).groupBy("user_id").agg(F.count_distinct(utc_day()).alias("active_days"))
+    activity = (
+        known.where(~happened_before(day - RECENT))
+        .groupBy("user_id")
+        .agg(F.count_distinct(utc_day()).alias("active_days"))
+    )
     # Nobody is in a large share of these pairs: whoever is near very many users, those are near each other too.
-    return with_both_sides(described_pairs(known), activity, HotKeys(), "left").fillna(0, ["left_active_days", "right_active_days"])
+    return with_both_sides(described_pairs(known), activity, HotKeys(), "left").fillna(
+        0, ["left_active_days", "right_active_days"]
+    )

@@ -18,9 +18,13 @@ SPANS_IN_DAYS = (14, 60, 180)
 def inactivity_model(events: DataFrame, cutoff: date, period: timedelta = PERIOD) -> DataFrame:
     """For each user active in the ``period`` before ``cutoff``, the chance of no event in the period after it.
 
-    A logistic regression learns from the same question asked one period earlier. One pass describes users at both times.
+    A logistic regression learns from the same question asked one period earlier.
     """
-    days = events.where(happened_before(cutoff)).groupBy("user_id", utc_day().alias("day")).agg(F.max("time_utc").alias("seen_at"))
+    days = (
+        events.where(happened_before(cutoff))
+        .groupBy("user_id", utc_day().alias("day"))
+        .agg(F.max("time_utc").alias("seen_at"))
+    )
     days_ago = F.datediff("as_of", "day")
     age = F.when(days_ago > 0, days_ago)
     snapshots = materialize(

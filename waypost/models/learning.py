@@ -32,12 +32,19 @@ def fit_probability(examples: DataFrame, label: str, features: Mapping[str, Colu
 
 
 def fit_centres(
-    points: DataFrame, coordinates: Sequence[Column], weight: str, count: int, attempts: int = 1, distance: str = "euclidean"
+    points: DataFrame,
+    coordinates: Sequence[Column],
+    weight: str,
+    count: int,
+    attempts: int = 1,
+    distance: str = "euclidean",
 ) -> np.ndarray:
     """The centres of the best of several weighted k-means runs; fewer than ``count`` if the points are too few."""
     training = points.select(_vector(coordinates), F.col(weight).cast("double").alias("weight"))
     runs = (
-        KMeans(k=count, seed=seed, maxIter=60, tol=_SETTLED[distance], weightCol="weight", distanceMeasure=distance).fit(training)
+        KMeans(
+            k=count, seed=seed, maxIter=60, tol=_SETTLED[distance], weightCol="weight", distanceMeasure=distance
+        ).fit(training)
         for seed in range(attempts)
     )
     return np.array(min(runs, key=lambda model: model.summary.trainingCost).clusterCenters())

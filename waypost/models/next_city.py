@@ -23,10 +23,10 @@ def next_city_model(events: DataFrame, cities: DataFrame, cutoff: date) -> DataF
     """Each located user's current city and the likeliest other city to come next.
 
     This is a personal Markov chain, smoothed with everybody's. A city scores by the user's moves to it from where they
-    are now, by their stays and share of time there, which pulls travellers home, and by the share of all travellers from
-    the current city who chose it. Older evidence counts less.
+    are now, by their stays and share of time there, which pulls travellers home, and by the share of all travellers
+    from the current city who chose it. Older evidence counts less.
     """
-    stays = Trajectories.of(events.where(happened_before(cutoff)), cities).stays
+    stays = Trajectories.of(events.where(happened_before(cutoff)), cities, details=()).stays
     freshness = F.pow(0.5, elapsed_days("ended_at", instant(cutoff)) / HALF_LIFE_DAYS)
     # From here on a user has at most one row per two cities, however many events they had.
     legs = materialize(
@@ -42,7 +42,9 @@ def next_city_model(events: DataFrame, cities: DataFrame, cutoff: date) -> DataF
         legs.where(F.col("previous_city").isNotNull())
         .groupBy(F.col("previous_city").alias("act_city"), "city")
         .count()
-        .select("act_city", "city", (F.col("count") / F.sum("count").over(Window.partitionBy("act_city"))).alias("share"))
+        .select(
+            "act_city", "city", (F.col("count") / F.sum("count").over(Window.partitionBy("act_city"))).alias("share")
+        )
     )
 
     from_here = F.when(F.col("previous_city") == F.col("act_city"), 1.0).otherwise(0.0)

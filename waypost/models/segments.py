@@ -1,10 +1,10 @@
 """Clusterings of the audience: by behaviour, and by place."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from waypost.functions.geo import distance_between, unit_vector
+from waypost.functions.geo import POSITION, distance_between, unit_vector
 from waypost.models.learning import fit_centres
 from waypost.operators.events import distinct_activity
 from waypost.operators.nearest_city import with_city, with_nearest_city
@@ -46,10 +46,11 @@ def learned_zones(positions: DataFrame, count: int = 20) -> DataFrame:
     Every region has a user, and there are ``count`` of them unless there are fewer distinct positions.
     """
     spark = positions.sparkSession
-    spot = ("latitude", "longitude")
-    spots, spot_count = materialize_counted(positions.groupBy(*spot).count().sortWithinPartitions(*spot), "spots")
+    spots, spot_count = materialize_counted(
+        positions.groupBy(*POSITION).count().sortWithinPartitions(*POSITION), "spots"
+    )
     if spot_count <= count:
-        centres = [tuple(row) for row in spots.select(*spot).collect()]
+        centres = [tuple(row) for row in spots.select(*POSITION).collect()]
     else:
         x, y, z = fit_centres(spots, list(unit_vector().values()), "count", count, distance="cosine").T
         centres = list(zip(np.degrees(np.arctan2(z, np.hypot(x, y))).tolist(), np.degrees(np.arctan2(y, x)).tolist()))
@@ -64,7 +65,7 @@ def learned_zones(positions: DataFrame, count: int = 20) -> DataFrame:
         centres = [(place.latitude, place.longitude) for place in (*zones, worst)]
 
 
-def _served_by(spots: DataFrame, centres: list[tuple[float, float]]) -> list:
+def _served_by(spots: DataFrame, centres: list[tuple[float, float]]) -> list[Row]:
     """One row per centre that is nearest to somebody, in the given order, with its users and its furthest position."""
     named = [(f"{number:09d}", *centre, None) for number, centre in enumerate(centres)]
     furthest = F.max(F.struct(distance_between("", "nearest.").alias("km"), "latitude", "longitude"))

@@ -31,13 +31,19 @@ def applying_offers(points: DataFrame, offers: DataFrame) -> DataFrame:
     points = points.withColumnsRenamed({"latitude": "right_latitude", "longitude": "right_longitude"})
     moment = F.col("time_utc")
     is_live = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))
-    return circle_join(circles, points, "radius_km", GRID_EDGES_KM).where(is_live).withColumn("distance_m", whole_metres("distance_km"))
+    return (
+        circle_join(circles, points, "radius_km", GRID_EDGES_KM)
+        .where(is_live)
+        .withColumn("distance_m", whole_metres("distance_km"))
+    )
 
 
 def offer_matches(events: DataFrame, offers: DataFrame, as_of: date | datetime, count: int = 3) -> DataFrame:
     """The nearest offers that are live at ``as_of`` where each user last wrote from."""
     positions = last_positions(events).select("user_id", "latitude", "longitude", instant(as_of).alias("time_utc"))
-    nearest = top_per_group(applying_offers(positions, offers), ["user_id"], ["distance_m", "offer_id"], count, "offer_rank")
+    nearest = top_per_group(
+        applying_offers(positions, offers), ["user_id"], ["distance_m", "offer_id"], count, "offer_rank"
+    )
     return nearest.select("user_id", "offer_id", "partner_id", "offer_rank", "distance_m")
 
 
@@ -47,7 +53,11 @@ def offer_reach(events: DataFrame, offers: DataFrame) -> DataFrame:
     reach = (
         applying_offers(points, offers)
         .groupBy("offer_id")
-        .agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"), F.min("time_utc").alias("first_at"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.min("time_utc").alias("first_at"),
+        )
     )
     return offers.select("offer_id", "partner_id").join(reach, "offer_id", "left").fillna(0, ["events", "users"])
 
@@ -57,7 +67,9 @@ def traveller_offers(trajectories: Trajectories, offers: DataFrame) -> DataFrame
     travellers = trajectories.users.select(
         "user_id", "home_city", F.col("last.city").alias("act_city"), "last.time_utc", "last.latitude", "last.longitude"
     ).where(F.col("act_city") != F.col("home_city"))
-    return applying_offers(travellers, offers).select("user_id", "offer_id", "home_city", "act_city", "category", "distance_km")
+    return applying_offers(travellers, offers).select(
+        "user_id", "offer_id", "home_city", "act_city", "category", "distance_km"
+    )
 
 
 def offer_alerts(events: DataFrame, offers: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waypost.functions.geo import POSITION
 from waypost.mobility.trajectories import Trajectories
 from waypost.offers import matching
 from waypost.sources.inputs import Inputs
@@ -24,4 +25,4 @@ def offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def traveller_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers for users who are away from home."""
     inputs = Inputs(spark, data_dir)
-    return matching.traveller_offers(Trajectories.of(inputs.events, inputs.cities), inputs.offers)
+    return matching.traveller_offers(Trajectories.of(inputs.events, inputs.cities, POSITION), inputs.offers)

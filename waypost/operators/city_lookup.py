@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from waypost.functions.geo import has_position, unit_vector
@@ -44,8 +44,10 @@ class CityLookup:
         if not 0 < len(listed) <= longest:
             return None
         # Of cities that share a centre, only the lowest name can ever win.
-        by_centre = {(row.latitude, row.longitude): row for row in sorted(listed, key=lambda row: row.city, reverse=True)}
-        listed = sorted(by_centre.values(), key=lambda row: row.city)
+        by_centre: dict[tuple, Row] = {}
+        for row in sorted(listed, key=lambda row: row.city):
+            by_centre.setdefault((row.latitude, row.longitude), row)
+        listed = list(by_centre.values())
         vectors = _unit_vectors(*np.array([(row.latitude, row.longitude) for row in listed]).T)
 
         most_patches = limits.BROADCAST_ROWS.of(cities) // MAX_CANDIDATES
@@ -68,22 +70,23 @@ class CityLookup:
         Candidates sit in columns because a lambda over an array would be interpreted. Coordinates are clamped so that
         no step can be null, which halves the generated code.
         """
-        slots = range(MAX_CANDIDATES)
+        vector = {f"_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in unit_vector("_lat", "_lon").items()}
         place = f"floor((_lat + 90) * {STEPS_PER_DEGREE}) * {ROW} + floor((_lon + 180) * {STEPS_PER_DEGREE})"
-        squares = [" + ".join(f"(_{a}{slot} - _{a}) * (_{a}{slot} - _{a})" for a in "xyz") for slot in slots]
-        shortest = f"sqrt(least({', '.join(f'_square{slot}' for slot in slots)}))"
-        first_shortest = " ".join(f"WHEN _square{slot} <= _tied THEN {slot}" for slot in slots)
-        vector = [F.coalesce(value, F.lit(0.0)).alias(f"_{axis}") for axis, value in unit_vector("_lat", "_lon").items()]
-        return (
-            rows.selectExpr("*", "least(greatest(latitude, -90), 90) _lat", "least(greatest(longitude, -180), 180) _lon")
-            .select("*", *vector, F.expr(f"coalesce({place}, 0) _place"))
-            .selectExpr("*", f"{self._patch_of_place()} _corner")
+        with_candidates = (
+            rows.withColumns({"_lat": _clamped("latitude", 90), "_lon": _clamped("longitude", 180)})
+            .withColumns({**vector, "_place": F.expr(f"coalesce({place}, 0)")})
+            .withColumn("_corner", F.expr(self._patch_of_place()))
             .join(F.broadcast(self.patches), "_corner")
-            .selectExpr(*(f"`{name}`" for name in rows.columns), "_cities", *(f"{squares[slot]} _square{slot}" for slot in slots))
-            .selectExpr("*", f"pow({shortest} + {_TIE}D, 2) _tied")
+        )
+
+        squares = {f"_square{slot}": _squared_chord(slot) for slot in range(MAX_CANDIDATES)}
+        first_nearest = " ".join(f"WHEN {square} <= _tied THEN {slot}" for slot, square in enumerate(squares))
+        return (
+            with_candidates.withColumns(squares)
+            .withColumn("_tied", F.pow(F.sqrt(F.least(*squares)) + _TIE, 2))
             # Filters cannot pass a generator. One on the city would otherwise get its own copies of all the above.
-            .selectExpr("*", f"explode(array(CASE {first_shortest} ELSE 0 END)) _slot")
-            .select(*rows.columns, F.when(has_position(), F.expr("get(_cities, _slot)")).alias("nearest"))
+            .withColumn("_slot", F.expr(f"explode(array(CASE {first_nearest} ELSE 0 END))"))
+            .select(*rows.columns, F.when(has_position(), F.get("_cities", "_slot")).alias("nearest"))
         )
 
     def _patch_of_place(self) -> str:
@@ -99,6 +102,15 @@ class CityLookup:
         return f"CASE {levels} ELSE 0 END"
 
 
+def _clamped(coordinate: str, limit: int) -> Column:
+    return F.expr(f"least(greatest({coordinate}, -{limit}), {limit})")
+
+
+def _squared_chord(slot: int) -> Column:
+    """The squared straight-line distance from the row's unit vector to that of one candidate."""
+    return F.expr(" + ".join(f"(_{axis}{slot} - _{axis}) * (_{axis}{slot} - _{axis})" for axis in "xyz"))
+
+
 def _unit_vectors(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
     north, east = np.radians(latitude), np.radians(longitude)
     return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
@@ -123,13 +135,20 @@ def _cut(corner: int, edge: int, cities: np.ndarray) -> tuple[list[int], np.ndar
     return (north * ROW + east).tolist(), lead <= half_diagonal * apart + 1e-14
 
 
-def _as_table(patches: dict[int, list[int]], vectors: np.ndarray, cities: list) -> pa.Table:
+def _as_table(patches: dict[int, list[int]], vectors: np.ndarray, cities: list[Row]) -> pa.Table:
     """One row per patch. Unused coordinate slots repeat the first candidate, which wins any tie with them."""
-    city = pa.struct({"city": pa.string(), "latitude": pa.float64(), "longitude": pa.float64(), "timezone": pa.string()})
+    city = pa.struct(
+        {"city": pa.string(), "latitude": pa.float64(), "longitude": pa.float64(), "timezone": pa.string()}
+    )
     candidates = pa.array(patches.values())
     records = pa.array([row.asDict() for row in cities], city).take(candidates.values)
-    columns = {"_corner": pa.array(patches, pa.int64()), "_cities": pa.ListArray.from_arrays(candidates.offsets, records)}
+    columns = {
+        "_corner": pa.array(patches, pa.int64()),
+        "_cities": pa.ListArray.from_arrays(candidates.offsets, records),
+    }
     padded = np.array([numbers + numbers[:1] * (MAX_CANDIDATES - len(numbers)) for numbers in patches.values()])
     for slot, numbers in enumerate(padded.T):
         columns |= {f"_{axis}{slot}": pa.array(values) for axis, values in zip("xyz", vectors[numbers].T)}
-    return pa.table(columns, schema=pa.schema(pa.field(name, values.type, nullable=False) for name, values in columns.items()))
+    return pa.table(
+        columns, schema=pa.schema(pa.field(name, values.type, nullable=False) for name, values in columns.items())
+    )

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypost.operators import limits
 from waypost.operators.skew import HotKeys
 from waypost.sources.scratch import materialize_counted, materialize_with
 
+MIN_EDGES_PER_PARTITION = 50_000
+
 
 def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Every edge as given and with its two ends swapped, in a single pass."""
@@ -69,7 +72,8 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     )
     # Partitioned once and kept, so that each pass shuffles only the scores. Lost blocks are rebuilt from the tables.
     keys = ["source", "_salt"]
-    links = hot.salted(weighted, "source").repartition(*keys).sortWithinPartitions(*keys).persist()
+    partitions = min(limits.SHUFFLE_PARTITIONS.of(edges), 1 + edge_count // MIN_EDGES_PER_PARTITION)
+    links = hot.salted(weighted, "source").repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         received, even_share = nodes.selectExpr("node", "0D AS received"), 1 / max(node_count, 1)
         for _ in range(iterations if node_count else 0):

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.functions.geo import HALF_CIRCUMFERENCE_KM, has_position
+from waypost.functions.geo import HALF_CIRCUMFERENCE_KM, POSITION, has_position
 from waypost.operators.city_lookup import CityLookup
 from waypost.operators.ranking import first_per_group
 from waypost.operators.skew import HotKeys
@@ -13,7 +13,6 @@ from waypost.operators.spatial import as_side, radius_join
 from waypost.sources import schemas
 from waypost.sources.scratch import materialize, materialize_counted
 
-POSITION = ["latitude", "longitude"]
 FIRST_SEARCH_KM = 5.0
 SEARCH_GROWTH = 8
 

@@ -24,8 +24,12 @@ def as_side(rows: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _within(matches: DataFrame, radius_km: float | Column) -> DataFrame:
-    measured = in_bounding_box(matches, "left_", "right_").withColumn("distance_km", distance_between("left_", "right_"))
-    return measured.where(F.col("distance_km") <= radius_km).drop(CELL)
+    return (
+        in_bounding_box(matches, "left_", "right_")
+        .withColumn("distance_km", distance_between("left_", "right_"))
+        .where(F.col("distance_km") <= radius_km)
+        .drop(CELL)
+    )
 
 
 def radius_join(
@@ -44,7 +48,9 @@ def radius_join(
     return _within(matches if condition is None else matches.where(condition), radius_km)
 
 
-def users_within(positions: DataFrame, radius_km: float, on: Sequence[str] = (), wanted: str | None = None) -> DataFrame:
+def users_within(
+    positions: DataFrame, radius_km: float, on: Sequence[str] = (), wanted: str | None = None
+) -> DataFrame:
     """Self-join of users' positions: each pair within the radius once per value of ``on``, the lower id on the left.
 
     If ``wanted`` names a boolean column, only those users search, and only the pairs with one of them are returned.

@@ -155,7 +155,9 @@ class Timeline:
             rows = rows.dropDuplicates(columns)
 
         cuts_type = ArrayType(rows.select(*columns).schema)
-        rows = rows.withColumns({"_position": F.when(self.hot_keys.contains(self.key), F.struct(*columns)), SLICE: F.lit(0)})
+        rows = rows.withColumns(
+            {"_position": F.when(self.hot_keys.contains(self.key), F.struct(*columns)), SLICE: F.lit(0)}
+        )
         for depth in reversed(range(len(self._cuts).bit_length())):
             level = ",".join(cut.json for cut in self._cuts[2**depth - 1 :: 2 ** (depth + 1)])
             cut = F.get(F.from_json(F.lit(f"[{level}]"), cuts_type), F.col(SLICE))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import has_position
 from waypost.functions.keys import PAIR
 from waypost.mobility.profile import user_profile
-from waypost.mobility.trajectories import TRAJECTORY_COLUMNS, Trajectories
+from waypost.mobility.trajectories import TRAJECTORY_COLUMNS
 from waypost.social.friends import FRIEND_COLUMNS, pairs_involving, recommended_pairs
 from waypost.social.positions import POSITION_COLUMNS, last_positions
 from waypost.sources.event_store import Contents, EventStore, missing_loads
@@ -71,15 +71,12 @@ class UserProfiles(IncrementalTable):
     name = "user_profile"
 
     def build(self, contents: Contents) -> None:
-        self.table.overwrite(self._profiles(self.store.read(TRAJECTORY_COLUMNS)), contents)
+        self.table.overwrite(user_profile(self.store.read(TRAJECTORY_COLUMNS), self._cities()), contents)
 
     def apply(self, since: str, contents: Contents) -> None:
         users = self._touched_users(since)
         history = materialize(self.store.read(TRAJECTORY_COLUMNS, users=users).where(has_position()), "history")
-        self.table.replace(users, self._profiles(history), contents)
-
-    def _profiles(self, events: DataFrame) -> DataFrame:
-        return user_profile(Trajectories.of(events, self._cities()))
+        self.table.replace(users, user_profile(history, self._cities()), contents)
 
 
 class ZoneEvents(IncrementalTable):
@@ -109,7 +106,9 @@ class LastPositions(IncrementalTable):
 
     def apply(self, since: str, contents: Contents) -> None:
         stored, records = self.table.read(), materialize(self.store.latest_records(since), "changes")
-        unseated, unseated_count = materialize_counted(stored.join(records, "event_id", "left_semi").select("user_id"), "unseated")
+        unseated, unseated_count = materialize_counted(
+            stored.join(records, "event_id", "left_semi").select("user_id"), "unseated"
+        )
         users = records.select("user_id").union(unseated)
 
         contenders = records.select(*POSITION_COLUMNS)
@@ -154,7 +153,9 @@ class FriendPairs(IncrementalTable):
             .dropna()
         )
         changes = write_mart(differences, self._changes_path(self.table.version + 1))
-        self.table.replace(changes.select(*PAIR), changes.where(F.col("change_type") == "added").select(*PAIR), contents)
+        self.table.replace(
+            changes.select(*PAIR), changes.where(F.col("change_type") == "added").select(*PAIR), contents
+        )
 
     def _changes_path(self, version: int) -> str:
         return f"{self.lake.friend_changes}/version={version}"

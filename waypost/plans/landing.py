@@ -40,7 +40,9 @@ def land_events(spark: SparkSession, source: str, lake: Lake) -> DataFrame:
 def ingest_cities(lines: DataFrame, lake: Lake) -> DataFrame:
     """Replace the lake's city list with the good lines of a CSV, and return it. Bad lines go to quarantine."""
     checked = check_lines(lines)
-    write_mart(checked.where(F.col("reason").isNotNull()).select("line_no", "line_text", "reason"), lake.rejected_city_lines)
+    write_mart(
+        checked.where(F.col("reason").isNotNull()).select("line_no", "line_text", "reason"), lake.rejected_city_lines
+    )
     return write_mart(listed_cities(checked), lake.cities)
 
 

@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.functions.geo import has_position, lacks_position
-from waypost.operators.ranking import first_per_group
+from waypost.functions.geo import POSITION, has_position, lacks_position
 from waypost.sources import schemas
 from waypost.sources.event_store import EventStore, write_by_load
 from waypost.sources.lake import Lake, write_mart
@@ -31,7 +30,9 @@ def accept_loads(spark: SparkSession, lake: Lake, deliveries: str, load_dates: S
     EventStore(spark, lake).accept(_without_bad_positions(records.dropna(subset=REQUIRED_FIELDS)).distinct())
 
 
-def merge_daily_events(spark: SparkSession, lake: Lake, deliveries: str, load_dates: Sequence[date] | None = None) -> DataFrame:
+def merge_daily_events(
+    spark: SparkSession, lake: Lake, deliveries: str, load_dates: Sequence[date] | None = None
+) -> DataFrame:
     """Accept loads and upsert them into the event table. Returns the table, with invalid positions as nulls.
 
     The order and grouping of runs do not matter, and neither does applying a load twice.
@@ -53,32 +54,39 @@ def backfill_coordinates(spark: SparkSession, lake: Lake, fixes_path: str) -> Da
     store = EventStore(spark, lake)
     with scratch_scope(spark):
         store.merge()
-        targets = materialize(_with_fix_column(store.table.read()).join(fixes, "event_id", "left_semi"), "targets")
-
-        reason = F.when(lacks_position(), "invalid position").when(F.col("user_id").isNull(), "unknown event")
-        judged = fixes.join(targets.select("event_id", "user_id"), "event_id", "left").select(*schemas.FIXES, reason.alias("reason"))
-        write_mart(judged.dropna(subset=["reason"]), f"{lake.rejected_fixes}/source={_folder_name(fixes_path)}")
-
-        valid = fixes.where(has_position()).select(
-            "event_id", F.struct("computed_at", "fix_id").alias("new_fix"), F.struct("latitude", "longitude").alias("new")
-        )
-        fixed, fixed_count = materialize_counted(
-            targets.join(first_per_group(valid, ["event_id"], [F.desc("new_fix")]), "event_id")
-            .where(lacks_position() | (F.col("position_fix") < F.col("new_fix")))
-            .withColumns({"latitude": F.col("new.latitude"), "longitude": F.col("new.longitude"), "position_fix": F.col("new_fix")})
-            .select(*targets.columns),
-            "fixed",
-        )
+        named = fixes.select("event_id").distinct()
+        targets = materialize(_with_fix_column(store.table.read()).join(named, "event_id", "left_semi"), "targets")
+        write_mart(_unusable_fixes(fixes, targets), f"{lake.rejected_fixes}/source={_folder_name(fixes_path)}")
+        fixed, fixed_count = materialize_counted(_newly_fixed(targets, fixes), "fixed")
         if fixed_count:
             store.amend(fixed)
 
     source = F.when(F.col("position_fix").isNotNull(), "fix").when(has_position(), "device").otherwise("none")
     events = _without_bad_positions(_with_fix_column(store.table.read()))
-    return events.select("event_id", "user_id", "latitude", "longitude", source.alias("position_source"))
+    return events.select("event_id", "user_id", *POSITION, source.alias("position_source"))
+
+
+def _unusable_fixes(fixes: DataFrame, events: DataFrame) -> DataFrame:
+    reason = F.when(lacks_position(), "invalid position").when(F.col("user_id").isNull(), "unknown event")
+    judged = fixes.join(events.select("event_id", "user_id"), "event_id", "left").withColumn("reason", reason)
+    return judged.dropna(subset=["reason"]).select(*schemas.FIXES, "reason")
+
+
+def _newly_fixed(events: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The events that lack a position or have it from an older fix, as their latest valid fix leaves them."""
+    valid = fixes.where(has_position()).select(
+        "event_id", F.struct(F.struct("computed_at", "fix_id").alias("position_fix"), *POSITION).alias("new")
+    )
+    return (
+        events.join(valid.groupBy("event_id").agg(F.max("new").alias("new")), "event_id")
+        .where(lacks_position() | (F.col("position_fix") < F.col("new.position_fix")))
+        .withColumns({name: F.col("new")[name] for name in (*POSITION, "position_fix")})
+        .drop("new")
+    )
 
 
 def _without_bad_positions(events: DataFrame) -> DataFrame:
-    return events.withColumns({name: F.when(has_position(), F.col(name)) for name in ("latitude", "longitude")})
+    return events.withColumns({name: F.when(has_position(), F.col(name)) for name in POSITION})
 
 
 def _with_fix_column(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.mobility.profile import user_profile
-from waypost.mobility.trajectories import TRAJECTORY_COLUMNS, Trajectories
+from waypost.mobility.trajectories import TRAJECTORY_COLUMNS
 from waypost.social.friends import FRIEND_COLUMNS, friend_recommendation
 from waypost.sources import filesystem
 from waypost.sources.event_store import EventStore
@@ -32,16 +32,17 @@ class Mart:
     compute: Callable[[DataFrame, DataFrame], DataFrame]
 
     def build(self, spark: SparkSession, events_path: str, cities_path: str, output_path: str) -> DataFrame:
-        """Check the inputs, replace the mart at ``output_path`` and return a scan of it. Cities may be Parquet or CSV."""
+        """Check the inputs, replace the mart and return a scan of it. The cities may be Parquet or CSV."""
         check_apart(spark, output_path, events_path, cities_path)
-        return self.write(read_events(spark, events_path, self.event_columns), read_cities(spark, cities_path), output_path)
+        events = read_events(spark, events_path, self.event_columns)
+        return self.write(events, read_cities(spark, cities_path), output_path)
 
     def write(self, events: DataFrame, cities: DataFrame, output_path: str) -> DataFrame:
         with scratch_scope(events.sparkSession):
             return write_mart(self.compute(events, cities), output_path)
 
 
-USER_PROFILE = Mart("user_profile", TRAJECTORY_COLUMNS, lambda events, cities: user_profile(Trajectories.of(events, cities)))
+USER_PROFILE = Mart("user_profile", TRAJECTORY_COLUMNS, user_profile)
 ZONE_EVENTS = Mart("zone_events", ZONE_COLUMNS, zone_events)
 FRIEND_RECOMMENDATION = Mart("friend_recommendation", FRIEND_COLUMNS, friend_recommendation)
 MARTS = (USER_PROFILE, ZONE_EVENTS, FRIEND_RECOMMENDATION)

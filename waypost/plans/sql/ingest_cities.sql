@@ -10,7 +10,8 @@ WITH split AS (
     SELECT line_no, [if(field LIKE '"%', trim(replace(field[2:-2], '""', '"'), ' '), field) FOR field IN fields] AS v
     FROM bare
 )
-SELECT v[1] AS city, try_cast(v[2] AS DOUBLE) AS latitude, try_cast(v[3] AS DOUBLE) AS longitude, nullif(v[4], '') AS timezone
+SELECT v[1] AS city, try_cast(v[2] AS DOUBLE) AS latitude, try_cast(v[3] AS DOUBLE) AS longitude,
+       nullif(v[4], '') AS timezone
 FROM unquoted
 WHERE city <> '' AND abs(latitude) <= 90 AND abs(longitude) <= 180
   AND regexp_full_match(v[2], '-?[0-9]+(\.[0-9]+)?') AND regexp_full_match(v[3], '-?[0-9]+(\.[0-9]+)?')

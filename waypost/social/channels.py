@@ -47,7 +47,8 @@ def channel_members(events: DataFrame) -> DataFrame:
         ),
         "members",
     )
-    return HotKeys.find(members, "channel_id", member_count).join(members, channel_sizes(members, "channel_size"), "channel_id")
+    hot = HotKeys.find(members, "channel_id", member_count)
+    return hot.join(members, channel_sizes(members, "channel_size"), "channel_id")
 
 
 def channel_pair_counts(events: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def channel_overlap(members: DataFrame) -> DataFrame:
     """
     sized = HotKeys.find(members, "channel_id").join(members, channel_sizes(members), "channel_id")
     left, right = (
-        sized.withColumnsRenamed({"channel_id": f"channel_{side}", "members": f"{side}_members"}) for side in ("left", "right")
+        sized.withColumnsRenamed({"channel_id": f"channel_{side}", "members": f"{side}_members"})
+        for side in ("left", "right")
     )
     return (
         join_in_blocks(left, right, ["user_id"], spread_by=["channel_right"])

@@ -52,13 +52,19 @@ def contact_communities(events: DataFrame, max_passes: int = 15) -> DataFrame:
 
 
 def _weighted(contacts: DataFrame, hot: HotKeys) -> DataFrame:
-    """Weigh each contact by the cosine similarity of its users' neighbourhoods, in thousandths so that sums are exact."""
+    """Weigh each contact by the cosine similarity of its users' neighbourhoods, in whole thousandths."""
     links = both_directions(contacts, *PAIR).toDF("user_id", "contact_id")
-    described = with_both_sides(with_shared_count(contacts, links, "contact_id", "mutual"), links.groupBy("user_id").count(), hot)
-    return described.selectExpr(*PAIR, "ceil(1000 * (mutual + 2) / sqrt((left_count + 1) * (right_count + 1))) AS weight")
+    described = with_both_sides(
+        with_shared_count(contacts, links, "contact_id", "mutual"), links.groupBy("user_id").count(), hot
+    )
+    return described.selectExpr(
+        *PAIR, "ceil(1000 * (mutual + 2) / sqrt((left_count + 1) * (right_count + 1))) AS weight"
+    )
 
 
-def _best_circles(ties: DataFrame, circles: DataFrame, total_strength: int, hot: HotKeys, hot_circles: HotKeys) -> DataFrame:
+def _best_circles(
+    ties: DataFrame, circles: DataFrame, total_strength: int, hot: HotKeys, hot_circles: HotKeys
+) -> DataFrame:
     """Each user's ``best`` circle: the one they are tied to most, beyond what its size would give by chance."""
     pulls = (
         hot.join(ties, circles.selectExpr("user_id AS contact_id", "circle AS option"), "contact_id")
@@ -70,4 +76,6 @@ def _best_circles(ties: DataFrame, circles: DataFrame, total_strength: int, hot:
     stays = F.col("option") == F.col("circle")
     others = F.col("option_strength") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") * (others / total_strength)
-    return options.groupBy("user_id", "circle", "strength").agg(F.max_by("option", F.struct(gain, stays, "option")).alias("best"))
+    return options.groupBy("user_id", "circle", "strength").agg(
+        F.max_by("option", F.struct(gain, stays, "option")).alias("best")
+    )

@@ -1,17 +1,16 @@
 """Density-based clusters of users' positions (DBSCAN), without listing the neighbours inside a crowd.
 
 Space is cut into cubes so small that everybody in one is a neighbour of everybody else in it. A *full* cube has enough
-users to make them all core users, and acts as a single node of the cluster graph, named after its lowest user id.
-Only users of the other cubes, a few in each, are compared with their surroundings one by one.
+users to make them all core users, and acts as a single *node* of the cluster graph, named after its lowest user id.
+Only users of the other cubes, a few in each, are nodes of their own and are compared with their surroundings.
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.functions.geo import EARTH_RADIUS_KM, distance_between, haversine_km, unit_vector
+from waypost.functions.geo import EARTH_RADIUS_KM, POSITION, distance_between, haversine_km, unit_vector
 from waypost.functions.keys import PAIR
 from waypost.operators.graph import connected_components
 from waypost.operators.skew import HotKeys, join_in_blocks
@@ -20,7 +19,8 @@ from waypost.social.positions import NEARBY_KM
 from waypost.sources.scratch import materialize, materialize_counted, materialize_with
 
 _AXES = ("x", "y", "z")
-_SPOT = ("latitude", "longitude")
+
+# Keeps floating-point error from letting a shortcut decide a case that is on the edge.
 _MARGIN = 1e-6
 
 
@@ -32,101 +32,113 @@ def position_clusters(positions: DataFrame, radius_km: float = NEARBY_KM, min_ne
     """
     if radius_km <= 0:
         raise ValueError("radius_km must be positive")
-    edge = _chord(radius_km) / math.sqrt(3) * (1 - _MARGIN)
-    placed = positions.select("user_id", *_SPOT).withColumns(unit_vector())
-    users, user_count = materialize_counted(
-        placed.withColumn("cube", F.concat_ws(" ", *(F.floor(F.col(axis) / edge) for axis in _AXES))), "positions"
-    )
-    full_cubes = users.groupBy("cube").agg(F.when(F.count("*") > min_neighbours, F.min("user_id")).alias("anchor"))
-    members = materialize(
-        HotKeys.find(users, "cube", user_count)
-        .join(users, full_cubes, "cube")
-        .select("user_id", *_SPOT, *_AXES, F.coalesce("anchor", "user_id").alias("node"), F.isnotnull("anchor").alias("full")),
-        "nodes",
-    )
-    spots = members.groupBy("node", "full", *_SPOT, *_AXES).agg(F.count("*").alias("users"))
-
-    # The number of nodes around a user is bounded by the geometry. Each user is among their own surroundings.
-    surroundings = materialize(
-        radius_join(
-            as_side(members.where(~F.col("full")).select("node", *_SPOT), "left"),
-            as_side(spots.select("node", "users", *_SPOT), "right"),
-            radius_km,
-        )
-        .groupBy("left_node", "right_node")
-        .agg(F.sum("right_users").alias("users"))
-        .withColumn("is_core", F.sum("users").over(Window.partitionBy("left_node")) > min_neighbours),
-        "surroundings",
-    )
-    fringe = surroundings.where(~F.col("is_core"))
-    core_links = surroundings.where("is_core").join(fringe.selectExpr("left_node AS right_node"), "right_node", "left_anti")
-    links = core_links.select("left_node", "right_node").union(_full_cube_links(spots.where("full"), radius_km))
+    users, user_count = _with_nodes(positions, radius_km, min_neighbours)
+    spots = users.groupBy("node", "full", *POSITION, *_AXES).agg(F.count("*").alias("users"))
+    surroundings = _surroundings(users.where(~F.col("full")), spots, radius_km, min_neighbours)
 
-    cores = materialize(connected_components(links).selectExpr("node", "true AS is_core", "component AS cluster_id"), "cores")
+    fringe = surroundings.where(~F.col("is_core"))
+    core_links = (
+        surroundings.where("is_core")
+        .join(fringe.selectExpr("left_node AS right_node"), "right_node", "left_anti")
+        .select("left_node", "right_node")
+        .union(_full_cube_links(spots.where("full"), radius_km))
+    )
+    clusters = connected_components(core_links)
+    cores = materialize(clusters.selectExpr("node", "true AS is_core", "component AS cluster_id"), "cores")
     borders = (
         fringe.join(cores.selectExpr("node AS right_node", "cluster_id"), "right_node", "left")
         .groupBy(F.col("left_node").alias("node"), "is_core")
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
-    labelled = HotKeys.find(members, "node", user_count).join(members, cores.unionByName(borders), "node")
+    labelled = HotKeys.find(users, "node", user_count).join(users, cores.unionByName(borders), "node")
     return labelled.select("user_id", "is_core", "cluster_id")
 
 
 def _chord(arc_km: float) -> float:
+    """The straight-line distance on the unit sphere that goes with a distance on Earth."""
     return 2 * math.sin(min(arc_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
+def _with_nodes(positions: DataFrame, radius_km: float, min_neighbours: int) -> tuple[DataFrame, int]:
+    """Every user with their unit vector, their ``node`` and whether it is ``full``; and the number of users."""
+    edge = _chord(radius_km) / math.sqrt(3) * (1 - _MARGIN)
+    cube = F.concat_ws(" ", *(F.floor(F.col(axis) / edge) for axis in _AXES))
+    placed = positions.select("user_id", *POSITION).withColumns(unit_vector()).withColumn("cube", cube)
+    users, user_count = materialize_counted(placed, "positions")
+
+    anchors = users.groupBy("cube").agg(F.when(F.count("*") > min_neighbours, F.min("user_id")).alias("anchor"))
+    nodes = (
+        HotKeys.find(users, "cube", user_count)
+        .join(users, anchors, "cube")
+        .withColumns({"node": F.coalesce("anchor", "user_id"), "full": F.isnotnull("anchor")})
+        .drop("cube", "anchor")
+    )
+    return materialize(nodes, "nodes"), user_count
+
+
+def _surroundings(loose_users: DataFrame, spots: DataFrame, radius_km: float, min_neighbours: int) -> DataFrame:
+    """Each user outside full cubes (``left_node``) with every node near them, their own too, and ``is_core``.
+
+    Only a bounded number of nodes fits around a user, so the window is small even beside a crowd.
+    """
+    left = as_side(loose_users.select("node", *POSITION), "left")
+    right = as_side(spots.select("node", "users", *POSITION), "right")
+    return materialize(
+        radius_join(left, right, radius_km)
+        .groupBy("left_node", "right_node")
+        .agg(F.sum("right_users").alias("users"))
+        .withColumn("is_core", F.sum("users").over(Window.partitionBy("left_node")) > min_neighbours),
+        "surroundings",
+    )
+
+
 def _full_cube_links(spots: DataFrame, radius_km: float) -> DataFrame:
     """A loop for every full cube, and an edge for every two that hold a pair of neighbours.
 
-    The cubes' outermost users prove most edges, and their bounding boxes rule out most of the rest. Only for the
-    remainder are users compared, and only those close enough to the other cube's box.
+    The cubes' outermost users, their ``rim``, prove most edges, and their bounding boxes rule out most of the rest.
     """
-    extremes = {
-        f"{end}_{axis}": pick(F.struct(F.col(axis).alias("value"), *_SPOT))
-        for axis in _AXES
-        for end, pick in (("low", F.min), ("high", F.max))
-    }
-    cubes = spots.groupBy(F.col("node").alias("user_id")).agg(*(value.alias(name) for name, value in extremes.items()))
-    cubes = materialize(cubes.select("*", "low_x.latitude", "low_x.longitude"), "cubes")
-
-    def within_reach(side: str, low: Callable[[str], str], high: Callable[[str], str]) -> Column:
-        """Whether the box of one side's cube comes within the radius of the box with these bounds."""
-        gaps = [
-            F.greatest(
-                F.col(f"{side}_low_{axis}.value") - F.col(high(axis)),
-                F.col(low(axis)) - F.col(f"{side}_high_{axis}.value"),
-                F.lit(0.0),
-            )
-            for axis in _AXES
-        ]
-        return sum(F.pow(gap, 2) for gap in gaps) <= (_chord(radius_km) * (1 + _MARGIN)) ** 2
-
-    def are_neighbours(one: Column, other: Column) -> Column:
-        return haversine_km(one["latitude"], one["longitude"], other["latitude"], other["longitude"]) <= radius_km
-
-    left_rim, right_rim = (F.array(*(f"{side}_{name}" for name in extremes)) for side in ("left", "right"))
-    adjacent, open_count = materialize_with(
+    rim = F.array(*(pick(F.struct(*POSITION), axis) for axis in _AXES for pick in (F.min_by, F.max_by)))
+    cubes = spots.groupBy(F.col("node").alias("user_id")).agg(
+        F.array(*map(F.min, _AXES)).alias("low"), F.array(*map(F.max, _AXES)).alias("high"), rim.alias("rim")
+    )
+    cubes = materialize(cubes.withColumns({name: F.col("rim")[0][name] for name in POSITION}), "cubes")
+
+    def near_right_rim(one: Column) -> Column:
+        def is_near(other: Column) -> Column:
+            return haversine_km(one["latitude"], one["longitude"], other["latitude"], other["longitude"]) <= radius_km
+
+        return F.exists("right_rim", is_near)
+
+    adjacent, undecided = materialize_with(
         users_within(cubes, 3 * radius_km)
-        .where(within_reach("left", "right_low_{}.value".format, "right_high_{}.value".format))
-        .withColumn("proven", F.exists(left_rim, lambda one: F.exists(right_rim, lambda other: are_neighbours(one, other)))),
+        .where(_box_within("left", F.col("right_low"), F.col("right_high"), radius_km))
+        .withColumn("proven", F.exists("left_rim", near_right_rim))
+        .select(*PAIR, "proven", "left_low", "left_high", "right_low", "right_high"),
         "adjacent-cubes",
         F.count_if(~F.col("proven")),
     )
     links = cubes.select("user_id", "user_id").union(adjacent.where("proven").select(*PAIR))
-    if not open_count:
-        return links
+    return links.union(_compare_users(adjacent.where(~F.col("proven")), spots, radius_km)) if undecided else links
+
+
+def _compare_users(cube_pairs: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs of cubes that hold neighbours, found by comparing the users who are close enough to the other box."""
 
     def facing(side: str, other: str) -> DataFrame:
-        own_spots = as_side(spots.withColumnRenamed("node", "user_id"), side)
-        coordinate = f"{side}_{{}}".format
+        point = F.array(*(f"{side}_{axis}" for axis in _AXES))
         return (
-            adjacent.where(~F.col("proven"))
-            .drop(*map(coordinate, _SPOT))
-            .join(own_spots, f"user_{side}")
-            .where(within_reach(other, coordinate, coordinate))
-            .select(*PAIR, *map(coordinate, _SPOT))
+            cube_pairs.join(as_side(spots.withColumnRenamed("node", "user_id"), side), f"user_{side}")
+            .where(_box_within(other, point, point, radius_km))
+            .select(*PAIR, f"{side}_latitude", f"{side}_longitude")
         )
 
-    compared = join_in_blocks(facing("left", "right"), facing("right", "left"), PAIR, ["right_latitude", "right_longitude"])
-    return links.union(compared.where(distance_between("left_", "right_") <= radius_km).select(*PAIR).distinct())
+    left, right = facing("left", "right"), facing("right", "left")
+    compared = join_in_blocks(left, right, PAIR, spread_by=right.columns)
+    return compared.where(distance_between("left_", "right_") <= radius_km).select(*PAIR).distinct()
+
+
+def _box_within(side: str, low: Column, high: Column, radius_km: float) -> Column:
+    """Whether the box of one side's cube comes within the radius of the box with these corners."""
+    own_low, own_high = F.col(f"{side}_low"), F.col(f"{side}_high")
+    gaps = [F.greatest(own_low[axis] - high[axis], low[axis] - own_high[axis], F.lit(0.0)) for axis in range(3)]
+    return sum(F.pow(gap, 2) for gap in gaps) <= (_chord(radius_km) * (1 + _MARGIN)) ** 2

@@ -1,31 +1,25 @@
 """Friend suggestions: users who share a channel, were last seen near each other and have never exchanged a message."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.functions.clock import instant, local_time, processed_at
-from waypost.functions.events import happened_before
-from waypost.functions.geo import distance_between
+from waypost.functions.clock import local_time, processed_at
 from waypost.functions.keys import PAIR
 from waypost.operators.graph import both_directions
 from waypost.operators.nearest_city import with_city
-from waypost.operators.overlap import hot_users, with_both_sides, with_shared_count
 from waypost.operators.ranking import top_per_group
 from waypost.operators.skew import HotKeys
 from waypost.operators.spatial import users_within
-from waypost.social.channels import channel_sizes, memberships, subscriptions
-from waypost.social.contacts import contact_pairs, direct_messages, uncontacted_pairs
+from waypost.social.channels import memberships, subscriptions
+from waypost.social.contacts import contact_pairs, uncontacted_pairs
 from waypost.social.positions import NEARBY_KM, POSITION_COLUMNS, last_positions
-from waypost.sources.scratch import materialize, materialize_counted
+from waypost.sources.scratch import materialize
 
 FRIEND_COLUMNS = (*POSITION_COLUMNS, "channel_id", "recipient_id")
 _POINT = ("user_id", "latitude", "longitude")
 
-# The backtest counts pairs in this many of the largest channels by arithmetic instead of listing them.
-_COUNTED_CHANNELS = 10
-
 
 def channel_pairs(
     events: DataFrame,
@@ -42,10 +36,13 @@ def channel_pairs(
     """
     if positions is None:
         positions = last_positions(events).select(*_POINT)
+    wanted = None
     if involving is not None:
-        positions = positions.join(involving.withColumn("wanted", F.lit(True)), "user_id", "left").fillna(False, ["wanted"])
+        wanted = "wanted"
+        flags = involving.withColumn(wanted, F.lit(True))
+        positions = positions.join(flags, "user_id", "left").fillna(False, [wanted])
     seats = HotKeys.find(subscriptions(events), "user_id").join(memberships(events, min_events), positions, "user_id")
-    matches = users_within(materialize(seats, "seats"), radius_km, ["channel_id"], None if involving is None else "wanted")
+    matches = users_within(materialize(seats, "seats"), radius_km, ["channel_id"], wanted)
     matches = matches.drop("channel_id", "left_latitude", "left_longitude", "right_latitude", "right_longitude")
     return matches.groupBy(*matches.columns).agg(F.count("*").alias("shared_channels"))
 
@@ -66,9 +63,13 @@ def pairs_involving(pairs: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def friend_recommendation(
-    events: DataFrame, cities: DataFrame, radius_km: float = NEARBY_KM, min_events: int = 1, as_of: datetime | None = None
+    events: DataFrame,
+    cities: DataFrame,
+    radius_km: float = NEARBY_KM,
+    min_events: int = 1,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """The friend mart: the pairs to suggest, when and in which time zone each user was last seen, and the run's time."""
+    """The friend mart: the pairs to suggest, the time and zone of both positions, and the time of the run."""
     positions = with_city(last_positions(events), cities).select(*_POINT, "timezone", "time_utc")
     return uncontacted_pairs(channel_pairs(events, positions, radius_km, min_events), events).select(
         *PAIR,
@@ -116,55 +117,3 @@ def friend_shortlist(events: DataFrame, count: int = 10, radius_km: float = NEAR
     return top_per_group(candidates, ["user_id"], order, count, "suggestion_rank").select(
         "user_id", "candidate_id", "suggestion_rank", "mutual_contacts", "shared_channels", "distance_km"
     )
-
-
-def friend_backtest(events: DataFrame, cutoff: date, radius_km: float = NEARBY_KM) -> DataFrame:
-    """Of the strangers who were near each other at ``cutoff``, how many wrote later, with and without a shared channel.
-
-    Nearby pairs are only counted. Those who ever wrote to each other are few, and are listed to correct the counts.
-    """
-    past = events.where(happened_before(cutoff))
-    positions = materialize(last_positions(past).select(*_POINT), "positions")
-    members, member_count = materialize_counted(memberships(past), "members")
-    nearby = _count_nearby_pairs(positions, members, HotKeys.find(members, "user_id", member_count), radius_km)
-
-    messages = direct_messages(events)
-    contacts = messages.groupBy(*PAIR).agg((F.min("time_utc") >= instant(cutoff)).alias("met_later"))
-    near_contacts = with_both_sides(contacts, positions, hot_users(messages)).where(distance_between("left_", "right_") <= radius_km)
-    near_contacts = materialize(near_contacts.select(*PAIR, "met_later"), "near-contacts")
-    corrections = with_shared_count(near_contacts, members, "channel_id", "shared").selectExpr(
-        "shared > 0 AS shares_channel", "if(met_later, 0, -1) AS pairs", "if(met_later, 1, 0) AS converted"
-    )
-    return (
-        nearby.withColumn("converted", F.lit(0))
-        .unionByName(corrections)
-        .groupBy("shares_channel")
-        .agg(F.sum("pairs").alias("pairs"), F.sum("converted").alias("converted"))
-        .where(F.col("pairs") > 0)
-        .withColumn("conversion_rate", F.col("converted") / F.col("pairs"))
-    )
-
-
-def _count_nearby_pairs(positions: DataFrame, members: DataFrame, hot: HotKeys, radius_km: float) -> DataFrame:
-    """Rows of ``shares_channel`` and ``pairs`` that sum to the numbers of nearby pairs of each kind.
-
-    Users on the same spot and in the same ones of the largest channels are alike, and are counted by multiplying.
-    Pairs who share nothing but smaller channels are then listed, and moved over to the other kind.
-    """
-    largest = channel_sizes(members).orderBy(F.desc("members")).limit(_COUNTED_CHANNELS).collect()
-    bit = F.coalesce(*(F.when(F.col("channel_id") == row.channel_id, 2**place) for place, row in enumerate(largest)), F.lit(0))
-    masks = members.groupBy("user_id").agg(F.bit_or(bit).alias("mask"))
-    users = materialize(positions.join(masks, "user_id", "left").fillna(0, ["mask"]), "masks")
-    share_large = F.col("left_mask").bitwiseAND(F.col("right_mask")) != 0
-
-    alike = users.groupBy("latitude", "longitude", "mask").agg(F.min("user_id").alias("user_id"), F.count("*").alias("users"))
-    within = alike.selectExpr("mask != 0 AS shares_channel", "users * (users - 1) DIV 2 AS pairs")
-    between = users_within(alike, radius_km).select(share_large, F.col("left_users") * F.col("right_users"))
-    moved = (
-        users_within(hot.join(members.where(bit == 0), users, "user_id"), radius_km, ["channel_id"])
-        .where(~share_large)
-        .select(*PAIR)
-        .distinct()
-        .selectExpr("inline(array(struct(true, 1), struct(false, -1)))")
-    )
-    return within.union(between).union(moved)

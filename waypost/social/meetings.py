@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import duration, time_bucket, utc_day
@@ -33,7 +33,10 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
     others = as_side(points.withColumn("eastern", F.col("longitude") > 0), "right")
 
     # A period is two gaps long, so any time between `since` and `until` is within one gap of the first or last event.
-    span = [(F.min("right_time_utc") - duration(gap)).alias("since"), (F.max("right_time_utc") + duration(gap)).alias("until")]
+    span = [
+        (F.min("right_time_utc") - duration(gap)).alias("since"),
+        (F.max("right_time_utc") + duration(gap)).alias("until"),
+    ]
     in_span = F.col("left_time_utc").between(F.col("since"), F.col("until"))
 
     visits = _with_enclosing_circle(others, span).withColumn(
@@ -51,7 +54,9 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
     witnesses = spots.withColumnsRenamed({name: f"witness_{name}" for name in _VISIT})
     same_visit = [F.col(name) == F.col(f"witness_{name}") for name in _VISIT]
     return (
-        candidates.join(witnesses, [*same_visit, in_span, distance_between("left_", "right_") <= radius_km], "left_semi")
+        candidates.join(
+            witnesses, [*same_visit, in_span, distance_between("left_", "right_") <= radius_km], "left_semi"
+        )
         .select(*PAIR, "left_event_id", "left_time_utc")
         .distinct()
         .groupBy(*PAIR)
@@ -64,7 +69,7 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
     )
 
 
-def _with_enclosing_circle(points: DataFrame, measures: list) -> DataFrame:
+def _with_enclosing_circle(points: DataFrame, measures: list[Column]) -> DataFrame:
     """One row per visit with ``measures`` and a circle, ``middle_*`` and ``extent_km``, that holds all its points."""
     box = []
     for name in ("latitude", "longitude"):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.events import MESSAGE
-from waypost.functions.geo import has_position, whole_metres
+from waypost.functions.geo import POSITION, has_position, whole_metres
 from waypost.functions.keys import PAIR
 from waypost.operators.events import events_of_type
 from waypost.operators.ranking import latest_per_user, top_per_group
@@ -42,25 +42,27 @@ def nearest_users(positions: DataFrame, count: int = 5) -> DataFrame:
     Users on the very same spot share one search, and only the lowest ids among them can be anyone's answer. So a
     million users snapped to a city centre cost no more than ``count + 1`` of them.
     """
-    spot = ["latitude", "longitude"]
-    spot_key = F.xxhash64(*spot).alias("spot")
-    users, user_count = materialize_counted(positions.select("user_id", *spot, spot_key), "positions")
-    eligible = top_per_group(users.drop("spot"), spot, ["user_id"], count + 1, "place")
+    spot_key = F.xxhash64(*POSITION).alias("spot")
+    users, user_count = materialize_counted(positions.select("user_id", *POSITION, spot_key), "positions")
+    eligible = top_per_group(users.drop("spot"), POSITION, ["user_id"], count + 1, "place")
     eligible = materialize(with_search_radius(eligible, count), "search-radii")
 
     # One metre more takes in everybody who ties with the furthest answer.
-    searches = eligible.where(F.col("place") == 1).select(*spot, (F.col("radius_km") + 0.001).alias("radius_km"))
+    searches = eligible.where(F.col("place") == 1).select(*POSITION, (F.col("radius_km") + 0.001).alias("radius_km"))
     found = circle_join(
-        as_side(searches, "left"), as_side(eligible.select("user_id", *spot), "right"), "left_radius_km", SEARCH_EDGES_KM
+        as_side(searches, "left"),
+        as_side(eligible.select("user_id", *POSITION), "right"),
+        "left_radius_km",
+        SEARCH_EDGES_KM,
     ).select(
-        *(F.col(f"left_{name}").alias(name) for name in spot),
+        *(F.col(f"left_{name}").alias(name) for name in POSITION),
         F.col("user_right").alias("neighbour_id"),
         whole_metres("distance_km").alias("distance_m"),
     )
-    nearest = top_per_group(found, spot, ["distance_m", "neighbour_id"], count + 1, "place").select("*", spot_key)
+    nearest = top_per_group(found, POSITION, ["distance_m", "neighbour_id"], count + 1, "place").select("*", spot_key)
     return (
         HotKeys.find(users, "spot", user_count)
-        .join(users, nearest, ["spot", *spot])
+        .join(users, nearest, ["spot", *POSITION])
         .where(F.col("user_id") != F.col("neighbour_id"))
         .withColumn("neighbour_rank", F.row_number().over(Window.partitionBy("user_id").orderBy("place")))
         .where(F.col("neighbour_rank") <= count)

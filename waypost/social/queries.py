@@ -4,7 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.social import channels, communities, contacts, crowds, friends, meetings, network, positions, similarity
+from waypost.social import (
+    backtest,
+    channels,
+    communities,
+    contacts,
+    crowds,
+    friends,
+    meetings,
+    network,
+    positions,
+    similarity,
+)
 from waypost.sources.inputs import Inputs
 from waypost.sources.scratch import materialize
 
@@ -99,7 +110,7 @@ def friend_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_backtest(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 11, 1)) -> DataFrame:
     """Whether nearby strangers who shared a channel at ``cutoff`` went on to write more often than the others."""
-    return friends.friend_backtest(Inputs(spark, data_dir).events, cutoff)
+    return backtest.friend_backtest(Inputs(spark, data_dir).events, cutoff)
 
 
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,10 @@ def similar_subscribers(events: DataFrame, min_shared: int = 3, min_jaccard: flo
     at_most = F.least("left_from_here", "right_from_here", (total - unshared) / 2)
     candidates = (
         join_in_blocks(
-            as_side(prefixes, "left", ["channel_id"]), as_side(shorter, "right", ["channel_id"]), ["channel_id"], ["user_right"]
+            as_side(prefixes, "left", ["channel_id"]),
+            as_side(shorter, "right", ["channel_id"]),
+            ["channel_id"],
+            ["user_right"],
         )
         .where((F.col("right_channels") <= F.col("left_channels")) & (F.col("user_left") != F.col("user_right")))
         .where(at_most >= needed(overlap_share * total))

@@ -12,8 +12,8 @@ mutual AS (
     SELECT user_right, user_left, shared_channels, distance_km FROM pairs
 )
 SELECT user_id, candidate_id,
-       row_number() OVER (PARTITION BY user_id ORDER BY coalesce(contacts, 0) DESC, shared_channels DESC, candidate_id)::INT
-           AS suggestion_rank,
+       row_number() OVER (PARTITION BY user_id
+           ORDER BY coalesce(contacts, 0) DESC, shared_channels DESC, candidate_id)::INT AS suggestion_rank,
        coalesce(contacts, 0) AS mutual_contacts, shared_channels, distance_km
 FROM candidates
 LEFT JOIN mutual USING (user_id, candidate_id)

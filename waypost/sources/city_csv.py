@@ -49,4 +49,5 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def listed_cities(checked: DataFrame) -> DataFrame:
     """The city list that checked lines amount to. Of a name listed twice, the later line wins."""
-    return first_per_group(checked.where(F.col("reason").isNull()), ["city"], [F.desc("line_no")]).select(*schemas.CITIES)
+    good = checked.where(F.col("reason").isNull())
+    return first_per_group(good, ["city"], [F.desc("line_no")]).select(*schemas.CITIES)

@@ -49,7 +49,10 @@ class EventStore:
         return Contents(edition=self._merged()["edition"], loads=[name.partition("=")[2] for name in folders])
 
     def read(
-        self, columns: Sequence[str] = tuple(schemas.EVENTS), users: DataFrame | None = None, months: Sequence[int] | None = None
+        self,
+        columns: Sequence[str] = tuple(schemas.EVENTS),
+        users: DataFrame | None = None,
+        months: Sequence[int] | None = None,
     ) -> DataFrame:
         """The current events: all of them, or those of some ``users`` or ``months`` (as 202403).
 

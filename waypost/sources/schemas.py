@@ -43,7 +43,13 @@ CITIES: Schema = {"city": "string", "latitude": "double", "longitude": "double",
 TEXT_LINES: Schema = {"line_no": "bigint", "line_text": "string"}
 
 # Stored types that the Parquet reader widens to a declared type without loss. Instants are read as UTC.
-_WIDENS_TO = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
+_WIDENS_TO = {
+    "tinyint": "bigint",
+    "smallint": "bigint",
+    "int": "bigint",
+    "float": "double",
+    "timestamp": "timestamp_ntz",
+}
 
 
 class SchemaError(ValueError):

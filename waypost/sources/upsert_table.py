@@ -106,9 +106,13 @@ class UpsertTable:
         self._mark_finished(note)
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], progress: Any, combine: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        progress: Any,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Put ``rows`` in place of the stored rows with the same ``key``, or what ``combine`` makes of both together."""
+        """Put ``rows`` in place of the stored rows with the same ``key``, or what ``combine`` makes of both."""
         rows, partitions = materialize_with(rows, "upserts", F.collect_set(self.partitioning.value))
         scope = rows.select(*key)
         if combine:
@@ -127,7 +131,9 @@ class UpsertTable:
         """Make ``rows`` the whole content of these partitions."""
         staged = f"staged-{uuid4().hex}"
         self._write(self._arranged(rows), f"{self._journal}/{staged}", "static")
-        note = _Note(self.version + 1, progress, rows.schema.jsonValue(), self.partitioning.name, staged, list(partitions))
+        note = _Note(
+            self.version + 1, progress, rows.schema.jsonValue(), self.partitioning.name, staged, list(partitions)
+        )
         self._record(note)
         self._publish(note)
         # This call made the staged copy. One left by a stopped run is published by `resume` but never removed.
@@ -154,12 +160,14 @@ class UpsertTable:
         return rows if clustered else rows.hint("rebalance", self.partitioning.name)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(self.partitioning.name).parquet(path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy(self.partitioning.name).parquet(path)
 
     def _scan(self, path: str, note: _Note) -> DataFrame:
         if note.partitioned_by != self.partitioning.name:
             raise ValueError(f"{self.path} is partitioned by {note.partitioned_by}, not {self.partitioning.name}")
-        return self.spark.read.schema(StructType.fromJson(note.schema).add(note.partitioned_by, "integer")).parquet(path)
+        schema = StructType.fromJson(note.schema).add(note.partitioned_by, "integer")
+        return self.spark.read.schema(schema).parquet(path)
 
     def _last_note(self) -> tuple[_Note | None, bool]:
         """The newest journal entry, and whether its write finished."""

@@ -30,7 +30,9 @@ class FriendEvidence(FoldedTable):
     def rows(self, batch: DataFrame) -> DataFrame:
         def about(column: str | None) -> Column:
             """The key of one fact: a channel, a recipient, or neither for the position."""
-            return F.struct(*((F.col(name) if name == column else F.lit(None).cast("long")).alias(name) for name in self.key[1:]))
+            return F.struct(
+                *((F.col(name) if name == column else F.lit(None).cast("long")).alias(name) for name in self.key[1:])
+            )
 
         facts = F.array(
             F.when(is_type(MESSAGE) & has_position(), about(None)),
@@ -38,7 +40,11 @@ class FriendEvidence(FoldedTable):
             F.when(is_direct_message(), about("recipient_id")),
         )
         others = [name for name in FRIEND_COLUMNS if name not in self.key[1:]]
-        return batch.select(*others, F.explode(facts).alias("fact")).where(F.col("fact").isNotNull()).select(*others, "fact.*")
+        return (
+            batch.select(*others, F.explode(facts).alias("fact"))
+            .where(F.col("fact").isNotNull())
+            .select(*others, "fact.*")
+        )
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, [F.desc(name) for name in EVENT_ORDER])

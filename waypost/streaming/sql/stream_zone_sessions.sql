@@ -1,6 +1,7 @@
 -- Events of a user in a city, cut wherever more than 30 minutes pass.
 WITH marked AS (
-    SELECT *, time_utc > lag(time_utc) OVER (PARTITION BY user_id, city ORDER BY place) + INTERVAL 30 MINUTE AS after_break
+    SELECT *,
+           time_utc > lag(time_utc) OVER (PARTITION BY user_id, city ORDER BY place) + INTERVAL 30 MINUTE AS after_break
     FROM {located_events}
 ), numbered AS (
     SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY user_id, city ORDER BY place) AS session_no FROM marked

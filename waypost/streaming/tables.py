@@ -37,7 +37,12 @@ class LocatedEvents(AppendedTable):
 
     def rows(self, batch: DataFrame) -> DataFrame:
         return with_city(batch, self.cities()).select(
-            "event_id", "user_id", "event_type", "time_utc", F.col("city").alias("act_city"), local_time().alias("local_time")
+            "event_id",
+            "user_id",
+            "event_type",
+            "time_utc",
+            F.col("city").alias("act_city"),
+            local_time().alias("local_time"),
         )
 
 
@@ -84,7 +89,12 @@ class CurrentCities(FoldedTable):
 
     def rows(self, batch: DataFrame) -> DataFrame:
         return located(batch, self.cities()).selectExpr(
-            "user_id", "time_utc AS last_seen_at", "event_id", "city AS act_city", "timezone", "array(city) AS travel_array"
+            "user_id",
+            "time_utc AS last_seen_at",
+            "event_id",
+            "city AS act_city",
+            "timezone",
+            "array(city) AS travel_array",
         )
 
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -98,7 +108,11 @@ class CurrentCities(FoldedTable):
         )
 
     def read(self) -> DataFrame:
-        return super().read().select("user_id", "act_city", "last_seen_at", "local_time", "travel_array", "travel_count")
+        return (
+            super()
+            .read()
+            .select("user_id", "act_city", "last_seen_at", "local_time", "travel_array", "travel_count")
+        )
 
 
 class ZoneSessions(FoldedTable):

@@ -17,7 +17,11 @@ def local_hour_activity(events: DataFrame, cities: DataFrame) -> DataFrame:
     """Events and users per city, local weekday (1 is Monday) and local hour. Unknown time zones are left out."""
     return (
         distinct_events(located(events, cities), "user_id", "city", local_time().alias("local_time"))
-        .groupBy("city", (F.weekday(utc_day("local_time")) + 1).alias("local_weekday"), F.hour("local_time").alias("local_hour"))
+        .groupBy(
+            "city",
+            (F.weekday(utc_day("local_time")) + 1).alias("local_weekday"),
+            F.hour("local_time").alias("local_hour"),
+        )
         .agg(F.count("local_time").alias("events"), F.count_distinct("user_id").alias("users"))
         # Dropping the unknown hour by its count keeps the conversion from being repeated in a pushed-down filter.
         .where(F.col("events") > 0)
@@ -28,8 +32,8 @@ def zone_rolling_active_users(events: DataFrame, cities: DataFrame, spans: Seque
     """For each city and day with events, the distinct users of the last 1, 7 and 28 days.
 
     An active day makes its user count until the span runs out or their next active day takes over. So each adds one
-    and later takes it off, and a running sum gives exact distinct counts without repeating rows for every day of a span.
-    Both windows hold at most one row per calendar day.
+    and later takes it off, and a running sum gives exact distinct counts without repeating rows for every day of a
+    span. Both windows hold at most one row per calendar day.
     """
     active_days = located(events, cities).select("city", "user_id", utc_day().alias("day")).distinct()
     next_day = F.lead("day").over(Window.partitionBy("city", "user_id").orderBy("day"))
@@ -69,9 +73,11 @@ def zone_audience_totals(events: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def registration_cohorts(events: DataFrame, cities: DataFrame) -> DataFrame:
-    """Monthly retention of new users, by month of registration and the city in which they were first seen from then on."""
+    """Monthly retention of new users, by month of registration and the first city they were seen in from then on."""
     registered = (
-        events.where(F.col("registration_id").isNotNull()).groupBy("user_id").agg(F.min("time_utc").alias("registered_at"))
+        events.where(F.col("registration_id").isNotNull()).groupBy("user_id").agg(
+            F.min("time_utc").alias("registered_at")
+        )
     )
     history = events.select("user_id", *EVENT_ORDER, "latitude", "longitude")
     sighting = F.when(has_position(), F.struct(*EVENT_ORDER, "latitude", "longitude"))

@@ -57,7 +57,9 @@ def zone_month_totals(weekly: DataFrame) -> DataFrame:
 def zone_running_totals(weekly: DataFrame) -> DataFrame:
     """Each zone's counts accumulated week after week, never reset."""
     so_far = Window.partitionBy("zone_id").orderBy("year", "month", "week_start")
-    return weekly.select(*PERIOD_KEY, *(F.sum(f"week_{name}").over(so_far).alias(f"running_{name}") for name in _ADDITIVE))
+    return weekly.select(
+        *PERIOD_KEY, *(F.sum(f"week_{name}").over(so_far).alias(f"running_{name}") for name in _ADDITIVE)
+    )
 
 
 def zone_events(events: DataFrame, cities: DataFrame, impute: bool = False) -> DataFrame:

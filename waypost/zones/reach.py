@@ -30,7 +30,9 @@ def zone_reach_estimate(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("city", "period")
-        .agg(F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("audience")).alias("users_estimate"))
+        .agg(
+            F.sum("events").alias("events"), F.hll_sketch_estimate(F.hll_union_agg("audience")).alias("users_estimate")
+        )
     )
 
 

@@ -1,6 +1,7 @@
 -- The 100 cells with most users.
 WITH cells AS (
-    SELECT floor(latitude * 100)::INT AS cell_lat, floor(longitude * 100)::INT AS cell_lon, count(DISTINCT user_id) AS users,
+    SELECT floor(latitude * 100)::INT AS cell_lat, floor(longitude * 100)::INT AS cell_lon,
+           count(DISTINCT user_id) AS users,
            count(*) FILTER (event_type = 'message') AS messages,
            count(*) FILTER (event_type = 'reaction') AS reactions,
            count(*) FILTER (event_type = 'subscription') AS subscriptions
