@@ -31,18 +31,17 @@ def test_sliced_scans_equal_plain_windows(skewed):
         "after": timeline.following("value"),
         "latest": timeline.latest(rare),
         "count": timeline.running_count(F.col("value") < 5),
-        "seen": timeline.running_set("value"),
     }
     history = Window.partitionBy("user_id").orderBy("time_utc", "event_id")
     expected = skewed.withColumns({name: scan.local(history) for name, scan in scans.items()})
     actual = timeline.Timeline(skewed).scan(skewed, **scans).drop(timeline.SLICE)
-    assert_same(*(rows.withColumn("seen", F.sort_array("seen")) for rows in (actual, expected)))
+    assert_same(actual, expected)
 
 
 def test_no_slice_holds_much_of_a_heavy_user(skewed):
     order = timeline.Timeline(skewed)
     sizes = order.scan(skewed, before=timeline.previous("value")).groupBy("user_id", timeline.SLICE).count()
-    assert order.hot_keys.values == (0,)
+    assert list(order.hot_keys.salts) == [0]
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 15
 
 

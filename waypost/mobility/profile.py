@@ -2,15 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import local_time
+from waypost.functions.events import EVENT_ORDER
 from waypost.functions.geo import has_position
 from waypost.mobility.trajectories import HOME_STAY, TRAJECTORY_COLUMNS, Trajectories
 from waypost.operators.nearest_city import located
 from waypost.operators.ranking import latest_per_user
-from waypost.operators.timeline import running_set
+from waypost.operators.timeline import Timeline, latest
 
 
 def count_of_travel_array() -> Column:
@@ -50,11 +51,24 @@ def travel_array(visited: DataFrame) -> DataFrame:
     return visited.groupBy("user_id").agg(F.sort_array(F.collect_list("city")).alias("travel_array"))
 
 
-def travel_array_running(trajectories: Trajectories) -> DataFrame:
-    """For every located event, the cities that its user had visited by then."""
-    points = trajectories.points.select("event_id", "user_id", "time_utc", "city")
+def travel_array_running(events: DataFrame, cities: DataFrame) -> DataFrame:
+    """For every located event, the cities that its user had visited by then.
+
+    The set changes only on a first visit. So it is built once per user and city, sorted in just ahead of that visit's
+    event, and handed on from there.
+    """
+    points = located(events, cities).select("user_id", *EVENT_ORDER, "city")
+    visited = F.collect_list("city").over(Window.partitionBy("user_id").orderBy("first"))
+    first_visits = (
+        points.groupBy("user_id", "city")
+        .agg(F.min(F.struct(*EVENT_ORDER)).alias("first"))
+        .select("user_id", "first.*", F.lit(False).alias("is_event"), F.sort_array(visited).alias("visited"))
+    )
+    is_event = F.lit(True).alias("is_event")
+    rows = points.select("user_id", *EVENT_ORDER, is_event).unionByName(first_visits, allowMissingColumns=True)
     return (
-        trajectories.timeline.scan_distinct(points, seen=running_set("city"))
-        .withColumn("travel_array", F.sort_array("seen"))
+        Timeline(events.select("*", is_event), order=[*EVENT_ORDER, "is_event"])
+        .scan_distinct(rows, travel_array=latest("visited"))
+        .where("is_event")
         .select("event_id", "user_id", "travel_array", count_of_travel_array())
     )

@@ -103,7 +103,8 @@ def travel_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_array_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each located event, the cities that its user had visited by then."""
-    return profile.travel_array_running(_trajectories(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return profile.travel_array_running(inputs.events, inputs.cities)
 
 
 def travel_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

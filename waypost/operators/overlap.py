@@ -26,15 +26,16 @@ def shared_items(pairs: DataFrame, links: DataFrame, item: str) -> DataFrame:
     ``links`` holds distinct rows of ``user_id`` and ``item``. Each pair walks the items of whichever user has fewer,
     so a user with millions of them costs no more than the partner does. Both inputs are read several times.
     """
-    hot = hot_users(pairs)
-    sized = with_both_sides(pairs.select(*PAIR), links.groupBy("user_id").count(), hot)
+    sized = with_both_sides(pairs.select(*PAIR), links.groupBy("user_id").count(), hot_users(pairs))
     left_has_fewer = F.col("left_count") <= F.col("right_count")
     oriented = sized.select(
         F.when(left_has_fewer, F.col("user_left")).otherwise(F.col("user_right")).alias("smaller"),
         F.when(left_has_fewer, F.col("user_right")).otherwise(F.col("user_left")).alias("larger"),
     )
-    walked = hot.join(oriented, links.select(F.col("user_id").alias("smaller"), item), "smaller")
-    shared = hot.join(walked, links.select(F.col("user_id").alias("larger"), item), ["larger", item], "left_semi")
+    # Either side of these joins can be the skewed one, which salting cannot serve. But both sides come straight from
+    # a shuffle, so adaptive execution splits them.
+    walked = oriented.join(links.select(F.col("user_id").alias("smaller"), item), "smaller")
+    shared = walked.join(links.select(F.col("user_id").alias("larger"), item), ["larger", item], "left_semi")
     return shared.select(*canonical_pair("smaller", "larger"), item)
 
 

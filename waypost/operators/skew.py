@@ -5,9 +5,9 @@ bytes. So it misses lookups into a fresh aggregate (:class:`HotKeys`) and small
 pairs (:func:`join_in_blocks`).
 """
 
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,8 +56,7 @@ def sample_cuts(rows: DataFrame, key: str, order: Sequence[str] = (), row_count:
 class HotKeys:
     """The few values of a key that are too frequent for one task, and the number of tasks to give each."""
 
-    values: tuple = ()
-    salts: int = 1
+    salts: Mapping[Any, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_count: int | None = None) -> "HotKeys":
@@ -66,31 +65,39 @@ class HotKeys:
 
     @classmethod
     def from_cuts(cls, cuts: Sequence[Cut]) -> "HotKeys":
-        cuts_per_key = Counter(cut.key for cut in cuts)
-        return cls(tuple(cuts_per_key), 1 + max(cuts_per_key.values(), default=0))
+        """Give each key a power of two of tasks, at least as many as it has slices."""
+        return cls({key: 2 ** count.bit_length() for key, count in Counter(cut.key for cut in cuts).items()})
 
     def contains(self, key: str) -> Column:
-        return F.col(key).isin(*self.values)
+        return F.col(key).isin(*self.salts)
 
     def salted(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``_salt``, which spreads the rows of a hot key and is 0 for all others.
 
         It comes from the input partition, so it also spreads identical rows and is the same when a task is retried.
         """
-        return rows.withColumn("_salt", F.when(self.contains(key), F.spark_partition_id() % self.salts).otherwise(0))
+        return rows.withColumn("_salt", F.spark_partition_id() % self._salt_count(key))
 
     def replicated(self, lookup: DataFrame, key: str) -> DataFrame:
-        """Repeat the rows of hot keys once for every value of ``_salt``."""
-        last = F.when(self.contains(key), self.salts - 1).otherwise(0)
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        """Repeat the rows of each hot key once for every value of its ``_salt``."""
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count(key) - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join in which ``rows`` may be skewed on the first column of ``on``."""
+        """An inner, left, semi or anti join in which ``rows`` may be skewed on the first column of ``on``.
+
+        ``lookup`` must have few rows per key, since those of hot keys are repeated.
+        """
         keys = [on] if isinstance(on, str) else list(on)
-        if not self.values:
+        if not self.salts:
             return rows.join(lookup, keys, how)
         return self.salted(rows, keys[0]).join(self.replicated(lookup, keys[0]), [*keys, "_salt"], how).drop("_salt")
 
+    def _salt_count(self, key: str) -> Column:
+        keys_by_count = defaultdict(list)
+        for value, count in self.salts.items():
+            keys_by_count[count].append(value)
+        return F.coalesce(*(F.when(F.col(key).isin(keys), count) for count, keys in keys_by_count.items()), F.lit(1))
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join to a table that is usually small: by broadcast if a count shows that it is, else by a salted shuffle."""

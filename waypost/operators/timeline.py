@@ -79,16 +79,6 @@ def running_count(condition: Column) -> Scan:
     )
 
 
-def running_set(value: ColumnOrName) -> Scan:
-    """The distinct values up to and including this row, in no order. The column must have few of them."""
-    return Scan(
-        local=lambda rows: F.collect_set(value).over(_so_far(rows)),
-        summary=lambda position: F.collect_set(value),
-        carry=lambda values, slices: F.array_distinct(F.flatten(F.collect_list(values).over(_before(slices)))),
-        combine=lambda own, earlier: F.coalesce(F.array_union(own, earlier), own),
-    )
-
-
 class Timeline:
     """The order of each key's rows, and how the heavy keys are sliced.
 

@@ -27,7 +27,7 @@ def accept_loads(spark: SparkSession, lake: Lake, deliveries: str, load_dates: S
     missing = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS))
     rejected = records.where(missing != "").distinct().withColumn("reason", F.concat(F.lit("missing "), missing))
     write_by_load(rejected, lake.rejected_records)
-    EventStore(spark, lake).accept(_without_bad_positions(records.dropna(subset=REQUIRED_FIELDS)).distinct())
+    EventStore(spark, lake).accept(_without_bad_positions(records.dropna(subset=REQUIRED_FIELDS)))
 
 
 def merge_daily_events(

@@ -82,7 +82,7 @@ class EventStore:
         versions = self._stored(_TRACE).select(*_TRACE).union(records.select(*_TRACE))
         if filesystem.exists(self.spark, self.lake.replaced_events):
             versions = versions.union(self.spark.read.schema(versions.schema).parquet(self.lake.replaced_events))
-        delivered = records.where(F.col("load_date") >= date.fromisoformat(since)).select("event_id")
+        delivered = records.where(F.col("load_date") >= date.fromisoformat(since)).select("event_id").distinct()
         return versions.join(delivered, "event_id", "left_semi")
 
     def land(self, events: DataFrame) -> None:
@@ -92,7 +92,7 @@ class EventStore:
         """
         # Grouping by a double would turn -0.0 into 0.0, and leaving out a string would force a sort.
         identity = [name for name, kind in events.dtypes if kind != "double"]
-        if HotKeys.find(events, "event_id").values:
+        if HotKeys.find(events, "event_id").salts:
             events = events.dropDuplicates(identity)
         distinct = events.repartitionByRange(*EVENT_ORDER).dropDuplicates(identity)
         self.table.overwrite(distinct, Contents(edition=uuid4().hex, loads=[]), clustered=True)
