@@ -21,6 +21,7 @@ from waypost.sources.lake import Lake
 from waypost.sources.upsert_table import UpsertTable
 
 FIRST, SECOND, THIRD = LOAD_DATES
+FIX = {"fix_id": 1, "event_id": 1, "latitude": 5.0, "longitude": 6.0, "computed_at": rows.START}
 
 
 @pytest.fixture
@@ -122,6 +123,18 @@ def test_corrections_remove_rows_that_have_nothing_left(spark, tmp_path):
     assert values(pairs.read()) == [(3, 4)]
 
 
+def test_a_belated_load_does_not_undo_the_fixes_of_later_ones(spark, tmp_path):
+    lake = Lake(tmp_path / "lake")
+    land_events(spark, rows.write(tmp_path / "log.parquet", [], schemas.EVENTS), lake)
+    records = rows.numbered(
+        [event(1, event_id=1, load_date=FIRST), event(2, event_id=1, load_date=SECOND)], "record_id"
+    )
+    deliveries = rows.write(tmp_path / "deliveries.parquet", records, schemas.DELIVERIES)
+    merge_daily_events(spark, lake, deliveries, [SECOND])
+    backfill_coordinates(spark, lake, rows.write(tmp_path / "fixes.parquet", [FIX], schemas.FIXES))
+    assert values(merge_daily_events(spark, lake, deliveries, [FIRST]), "user_id", "latitude") == [(2, 5.0)]
+
+
 def test_a_backfill_makes_incremental_tables_start_over(spark, tmp_path):
     lake = Lake(tmp_path / "lake")
     land_events(spark, rows.write(tmp_path / "log.parquet", rows.numbered([event(1)]), schemas.EVENTS), lake)
@@ -129,7 +142,6 @@ def test_a_backfill_makes_incremental_tables_start_over(spark, tmp_path):
     positions.catch_up()
     assert positions.read().isEmpty()
 
-    fix = dict(zip(schemas.FIXES, (1, 1, 5.0, 6.0, rows.START)))
-    backfill_coordinates(spark, lake, rows.write(tmp_path / "fixes.parquet", [fix], schemas.FIXES))
+    backfill_coordinates(spark, lake, rows.write(tmp_path / "fixes.parquet", [FIX], schemas.FIXES))
     positions.catch_up()
     assert values(positions.read(), "user_id", "latitude", "longitude") == [(1, 5.0, 6.0)]

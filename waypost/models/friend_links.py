@@ -30,27 +30,27 @@ def friend_link_model(events: DataFrame, cutoff: date, horizon: timedelta = HORI
         _suggested_at(past, cutoff - horizon).join(wrote, PAIR, "left").fillna(False, ["wrote"]), "examples"
     )
 
-    features = {
-        "mutual_contacts": F.log1p("mutual_contacts"),
-        "shared_channels": F.log("shared_channels"),
-        "distance": F.col("distance_km"),
-        "quieter_user": F.log1p(F.least("left_active_days", "right_active_days")),
-        "busier_user": F.log1p(F.greatest("left_active_days", "right_active_days")),
+    # Each feature with the weight that it has until history says otherwise.
+    weighted = {
+        "mutual_contacts": (0.7, F.log1p("mutual_contacts")),
+        "shared_channels": (0.1, F.log("shared_channels")),
+        "distance": (-0.1, F.col("distance_km")),
+        "quieter_user": (0.5, F.log1p(F.least("left_active_days", "right_active_days"))),
+        "busier_user": (0.2, F.log1p(F.greatest("left_active_days", "right_active_days"))),
+        "longer_silence": (-0.3, F.log(F.greatest("left_quiet_days", "right_quiet_days"))),
     }
-    rule_of_thumb = features["mutual_contacts"] + 0.5 * (features["shared_channels"] + features["busier_user"]) - 5
+    features = {name: feature for name, (_, feature) in weighted.items()}
+    rule_of_thumb = sum(weight * feature for weight, feature in weighted.values()) - 3
     score = fit_probability(examples, "wrote", features, rule_of_thumb)
     return _suggested_at(past, cutoff).select(*PAIR, score.alias("score"))
 
 
 def _suggested_at(events: DataFrame, day: date) -> DataFrame:
-    """The suggestions as they stood on ``day``, with the days on which each of the two users was recently active."""
+    """The suggestions as they stood on ``day``, with each user's recent active days and days since the last one."""
     known = events.where(happened_before(day))
-    activity = (
-        known.where(~happened_before(day - RECENT))
-        .groupBy("user_id")
-        .agg(F.count_distinct(utc_day()).alias("active_days"))
+    age = F.datediff(F.lit(day), utc_day())
+    activity = known.groupBy("user_id").agg(
+        F.count_distinct(F.when(age <= RECENT.days, age)).alias("active_days"), F.min(age).alias("quiet_days")
     )
     # Nobody is in a large share of these pairs: whoever is near very many users, those are near each other too.
-    return with_both_sides(described_pairs(known), activity, HotKeys(), "left").fillna(
-        0, ["left_active_days", "right_active_days"]
-    )
+    return with_both_sides(described_pairs(known), activity, HotKeys())

@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this of either outcome, a fit would be mostly noise.
-MIN_EXAMPLES = 15
+# With this many examples of the rarer outcome, a fit is trusted as much as the rule of thumb.
+CREDIBLE_EXAMPLES = 80
 
 # K-means stops once no centre moves further than this. The cosine distance is about ten metres on Earth.
 _SETTLED = {"euclidean": 1e-3, "cosine": 1e-12}
@@ -19,15 +19,17 @@ _SETTLED = {"euclidean": 1e-3, "cosine": 1e-12}
 def fit_probability(examples: DataFrame, label: str, features: Mapping[str, Column], rule_of_thumb: Column) -> Column:
     """Fit a logistic regression, and return its probability of ``label`` as an expression over the same columns.
 
-    ``rule_of_thumb`` gives the log-odds to use while there is too little history to learn from.
+    A fit to a few dozen positive examples is mostly noise. So its log-odds are blended with those of
+    ``rule_of_thumb``, whose part fades as the history grows.
     """
     outcomes = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
     log_odds = rule_of_thumb
-    if min(outcomes) >= MIN_EXAMPLES:
+    if min(outcomes):
         training = examples.select(F.col(label).cast("double").alias("label"), _vector(list(features.values())))
         model = LogisticRegression(regParam=1 / sum(outcomes), maxIter=25, tol=1e-4).fit(training)
         terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features.values()))
-        log_odds = sum(terms, F.lit(model.intercept))
+        trust = min(outcomes) / (min(outcomes) + CREDIBLE_EXAMPLES)
+        log_odds = trust * sum(terms, F.lit(model.intercept)) + (1 - trust) * rule_of_thumb
     return 1 / (1 + F.exp(-log_odds))
 
 

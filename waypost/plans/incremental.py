@@ -1,6 +1,7 @@
 """Tables that follow the daily loads by redoing only what a load touches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class IncrementalTable(ABC):
             if rebuild or reflected is None or reflected["edition"] != wanted["edition"]:
                 self.build(wanted)
             elif loads := missing_loads(reflected, wanted):
-                self.apply(loads[0], wanted)
+                self.apply(loads, wanted)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -54,12 +55,12 @@ class IncrementalTable(ABC):
         """Write the table from all events."""
 
     @abstractmethod
-    def apply(self, since: str, contents: Contents) -> None:
-        """Update the table for the load of ``since`` and all later ones."""
+    def apply(self, loads: Sequence[str], contents: Contents) -> None:
+        """Update the table for these loads, given by their ISO dates."""
 
-    def _touched_users(self, since: str) -> DataFrame:
+    def _touched_users(self, loads: Sequence[str]) -> DataFrame:
         """The users of the delivered events, and of the versions that those replace."""
-        return materialize(self.store.touched_versions(since).select("user_id").distinct(), "touched-users")
+        return materialize(self.store.touched_versions(loads).select("user_id").distinct(), "touched-users")
 
     def _cities(self) -> DataFrame:
         return read_cities(self.spark, self.lake.cities)
@@ -73,8 +74,8 @@ class UserProfiles(IncrementalTable):
     def build(self, contents: Contents) -> None:
         self.table.overwrite(user_profile(self.store.read(TRAJECTORY_COLUMNS), self._cities()), contents)
 
-    def apply(self, since: str, contents: Contents) -> None:
-        users = self._touched_users(since)
+    def apply(self, loads: Sequence[str], contents: Contents) -> None:
+        users = self._touched_users(loads)
         history = materialize(self.store.read(TRAJECTORY_COLUMNS, users=users).where(has_position()), "history")
         self.table.replace(users, user_profile(history, self._cities()), contents)
 
@@ -90,9 +91,9 @@ class ZoneEvents(IncrementalTable):
     def build(self, contents: Contents) -> None:
         self.table.overwrite(zone_events(self.store.read(ZONE_COLUMNS), self._cities()), contents)
 
-    def apply(self, since: str, contents: Contents) -> None:
+    def apply(self, loads: Sequence[str], contents: Contents) -> None:
         month = self.store.table.partitioning.value
-        months = self.store.touched_versions(since).agg(F.collect_set(month)).first()[0]
+        months = self.store.touched_versions(loads).agg(F.collect_set(month)).first()[0]
         self.table.restate(months, zone_events(self.store.read(ZONE_COLUMNS, months=months), self._cities()), contents)
 
 
@@ -104,8 +105,8 @@ class LastPositions(IncrementalTable):
     def build(self, contents: Contents) -> None:
         self.table.overwrite(last_positions(self.store.read(POSITION_COLUMNS)), contents)
 
-    def apply(self, since: str, contents: Contents) -> None:
-        stored, records = self.table.read(), materialize(self.store.latest_records(since), "changes")
+    def apply(self, loads: Sequence[str], contents: Contents) -> None:
+        stored, records = self.table.read(), materialize(self.store.latest_records(loads), "changes")
         unseated, unseated_count = materialize_counted(
             stored.join(records, "event_id", "left_semi").select("user_id"), "unseated"
         )
@@ -138,9 +139,9 @@ class FriendPairs(IncrementalTable):
         added = write_mart(pairs.withColumn("change_type", F.lit("added")), self._changes_path(self.table.version + 1))
         self.table.overwrite(added.select(*PAIR), contents)
 
-    def apply(self, since: str, contents: Contents) -> None:
+    def apply(self, loads: Sequence[str], contents: Contents) -> None:
         # A pair changes only through an event of one of its two users.
-        users = self._touched_users(since)
+        users = self._touched_users(loads)
         pairs = recommended_pairs(self.store.read(FRIEND_COLUMNS), involving=users).select(*PAIR)
         self._settle(pairs_involving(self.table.read(), users), pairs, contents)
 

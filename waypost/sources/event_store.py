@@ -12,7 +12,7 @@ from datetime import date
 from typing import TypedDict
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.events import EVENT_ORDER
@@ -67,23 +67,22 @@ class EventStore:
         stored = narrowed(self._stored(columns, months))
         if not (pending := self._unmerged()):
             return stored
-        changes = self.latest_records(since=pending[0])
+        changes = self.latest_records(pending)
         return stored.join(changes.select("event_id"), "event_id", "left_anti").unionByName(narrowed(changes))
 
-    def latest_records(self, since: str) -> DataFrame:
-        """The current version of every event that the load of ``since`` or a later one delivered."""
-        order = [F.desc("load_date"), F.desc("record_id")]
-        recent = self._records().where(F.col("load_date") >= date.fromisoformat(since))
-        return first_per_group(recent, ["event_id"], order).select(*schemas.EVENTS)
+    def latest_records(self, loads: Sequence[str]) -> DataFrame:
+        """The events whose current version came with one of these loads."""
+        rivals = self._records().where(F.col("load_date") >= min(loads))
+        winners = first_per_group(rivals, ["event_id"], [F.desc("load_date"), F.desc("record_id")])
+        return winners.where(_in_loads(loads)).select(*schemas.EVENTS)
 
-    def touched_versions(self, since: str) -> DataFrame:
-        """Id, user and time of all versions, replaced ones too, of the events in :meth:`latest_records`."""
+    def touched_versions(self, loads: Sequence[str]) -> DataFrame:
+        """Id, user and time of all versions, replaced ones too, of the events that these loads delivered."""
         records = self._records()
         versions = self._stored(_TRACE).select(*_TRACE).union(records.select(*_TRACE))
         if filesystem.exists(self.spark, self.lake.replaced_events):
             versions = versions.union(self.spark.read.schema(versions.schema).parquet(self.lake.replaced_events))
-        delivered = records.where(F.col("load_date") >= date.fromisoformat(since)).select("event_id").distinct()
-        return versions.join(delivered, "event_id", "left_semi")
+        return versions.join(records.where(_in_loads(loads)).select("event_id").distinct(), "event_id", "left_semi")
 
     def land(self, events: DataFrame) -> None:
         """Replace the table with a log, less its copies. Accepted loads still apply on top of it.
@@ -107,7 +106,7 @@ class EventStore:
             raise FileNotFoundError(f"Land the event log in {self.lake.events} before amending it")
         if not (pending := self._unmerged()):
             return
-        changes = materialize(self.latest_records(since=pending[0]), "changes")
+        changes = materialize(self.latest_records(pending), "changes")
         replaced = materialize(self.table.read().select(*_TRACE).join(changes, "event_id", "left_semi"), "replaced")
         # Tables that lag behind still have to find where these versions counted. Repeats after a stop do no harm.
         replaced.hint("rebalance").write.mode("append").parquet(self.lake.replaced_events)
@@ -131,6 +130,10 @@ class EventStore:
         return self.spark.read.schema(schemas.ddl(schemas.DELIVERIES)).parquet(self.lake.loads)
 
 
+def _in_loads(loads: Sequence[str]) -> Column:
+    return F.col("load_date").isin(*map(date.fromisoformat, loads))
+
+
 def missing_loads(reflected: Contents, wanted: Contents) -> list[str]:
     """The loads, oldest first, that take a table from one state to another."""
     return sorted(set(wanted["loads"]) - set(reflected["loads"]))

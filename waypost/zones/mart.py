@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.functions.clock import calendar_keys, utc_day
+from waypost.functions.clock import calendar_keys, month_start, week_start
 from waypost.functions.events import activity_flags
 from waypost.locating.imputation import impute_locations
 from waypost.operators.events import distinct_activity
@@ -32,19 +32,23 @@ def zone_weekly_counts(events: DataFrame, cities: DataFrame, impute: bool = Fals
 
     With ``impute``, an event without a position counts where its user last sent a geotagged message from.
     """
+    # The first day of a row's part of the week stands in for its four calendar keys until the counting is done.
+    first_day = F.greatest(week_start(), month_start()).alias("first_day")
     if impute:
-        activity = impute_locations(events, *(flag.alias(name) for name, flag in activity_flags().items()))
+        flags = [flag.alias(name) for name, flag in activity_flags().items()]
+        activity = with_city(impute_locations(events, first_day, *flags), cities)
     else:
-        activity = distinct_activity(events, utc_day().alias("time_utc"), "latitude", "longitude")
+        activity = distinct_activity(with_city(events, cities), first_day, "city")
+    counts = {
+        "week_event": F.count("*"),
+        **{f"week_{name}": F.count_if(flag) for name, flag in _MEASURES.items()},
+        "week_active_user": F.count_distinct("user_id"),
+    }
     return (
-        with_city(activity, cities)
-        .withColumns({"zone_id": F.col("city"), **calendar_keys()})
-        .groupBy(*PERIOD_KEY)
-        .agg(
-            F.count("*").alias("week_event"),
-            *(F.count_if(flag).alias(f"week_{name}") for name, flag in _MEASURES.items()),
-            F.count_distinct("user_id").alias("week_active_user"),
-        )
+        activity.groupBy(F.col("city").alias("zone_id"), "first_day")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumns(calendar_keys("first_day"))
+        .select(*PERIOD_KEY, *counts)
     )
 
 
