@@ -12,9 +12,6 @@ from waypost.operators import limits
 from waypost.session import build_session
 from waypost.sources.scratch import scratch_scope
 
-# The tables are tiny, so optimizing compilation would never pay for itself.
-QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def session() -> SparkSession:
@@ -25,7 +22,7 @@ def session() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

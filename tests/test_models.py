@@ -167,6 +167,14 @@ def test_suggestions_run_out_only_when_channels_do(spark):
     assert found == [(1, 1, 40), (2, 1, 10), (2, 2, 20), (2, 3, 40), (3, 1, 30), (3, 2, 10), (3, 3, 20)]
 
 
+def test_an_account_in_nearly_every_channel_is_offered_the_rest(spark):
+    joins = [(1, channel) for channel in range(3, 20_000)] + [(2, channel) for channel in range(4)]
+    events = events_of(spark, [event(user, event_type="subscription", channel_id=channel) for user, channel in joins])
+    found = values(channels.channel_recommendation(events, date(2024, 2, 1)))
+    assert found[:3] == [(1, 1, 0), (1, 2, 1), (1, 3, 2)]
+    assert [row[:2] for row in found[3:]] == [(2, rank) for rank in range(1, 11)]
+
+
 def test_few_positions_each_become_a_zone(spark):
     zones = segments.learned_zones(positions_of(spark, [(1, 2), (1, 2), (-50, 180)]))
     assert values(zones) == [(1, -50, 180, 1), (2, 1, 2, 2)]

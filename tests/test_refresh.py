@@ -8,6 +8,7 @@ import pytest
 from tests import rows
 from tests.rows import event, values
 from waypost.plans import marts
+from waypost.plans.incremental import UserProfiles
 from waypost.plans.marts import Status
 from waypost.sources import schemas
 from waypost.sources.lake import Lake
@@ -56,6 +57,17 @@ def test_a_restart_builds_only_what_is_unfinished_and_a_later_day_builds_all(spa
     ]
 
 
+def test_a_new_city_list_is_picked_up_on_the_same_day(spark, lake):
+    profiles = UserProfiles(spark, lake)
+    for centres in (rows.CENTRES, {"Only": (1, 1)}):
+        rows.write(Path(lake.cities, "geo.parquet"), rows.city_rows(centres), schemas.CITIES)
+        outcomes = marts.refresh_marts(spark, lake.root, MONDAY)
+        profiles.catch_up()
+    assert {outcome.status for outcome in outcomes} == {Status.BUILT}
+    for table in (spark.read.parquet(lake.user_profile), profiles.read()):
+        assert values(table, "act_city") == [("Only",), ("Only",)]
+
+
 def test_a_missing_column_stops_the_refresh_before_any_mart(spark, lake):
     without = {name: kind for name, kind in schemas.EVENTS.items() if name != "recipient_id"}
     rows.write(Path(lake.events, "first.parquet"), EVENTS, without)

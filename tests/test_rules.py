@@ -8,7 +8,7 @@ from waypost.mobility.homes import home_city
 from waypost.mobility.profile import user_profile
 from waypost.mobility.sessions import merge_sessions, single_event_sessions
 from waypost.mobility.trajectories import Trajectories
-from waypost.mobility.travel import trips_from_home
+from waypost.mobility.travel import top_destinations, trips_from_home
 from waypost.operators.nearest_city import located
 from waypost.social.friends import friend_recommendation, recommended_pairs
 from waypost.zones.mart import zone_events, zone_running_totals
@@ -53,6 +53,11 @@ def test_trips_begin_at_home_and_list_each_city_once(spark):
     ]
 
 
+def test_tied_destinations_share_a_rank_and_all_make_the_cut(spark):
+    found = top_destinations(trajectories_of(spark, "A@0 B@1 A@2 B@3 A@4 C@5"), top=1)
+    assert values(found) == [("A", 2, 1, 1), ("B", 2, 1, 1)]
+
+
 def test_only_earlier_messages_lend_their_position(spark):
     history = [event(1, 0), event(1, 1, "A"), event(1, 2, "B", "reaction"), event(1, 3, (None, 5.0)), event(2, 4)]
     found = impute_locations(events_of(spark, history))

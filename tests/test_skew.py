@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same
-from waypost.operators import timeline
-from waypost.operators.skew import HotKeys, join_in_blocks
+from waypost.operators import limits, timeline
+from waypost.operators.skew import HotKeys, join_in_blocks, join_lookup
 
 pytestmark = pytest.mark.usefixtures("tight_limits")
 
@@ -64,6 +64,17 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     )
 
 
+@pytest.mark.parametrize("broadcast_rows, strategy", [(400, "BroadcastHashJoin"), (399, "_salt")])
+def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, configure, capsys, broadcast_rows, strategy):
+    configure(limits.BROADCAST_ROWS.setting, broadcast_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lookup = spark.range(400).selectExpr("id AS user_id", "-id AS tag")
+    joined = join_lookup(skewed, lookup, "user_id", "left")
+    joined.explain()
+    assert strategy in capsys.readouterr().out
+    assert_same(joined, skewed.join(lookup, "user_id", "left"))
+
+
 def test_a_crowded_group_is_joined_in_many_tasks(spark):
     rows = spark.range(600, numPartitions=1).selectExpr("if(id < 200, 0, id DIV 2) AS key", "id")
     left, right = rows.toDF("key", "one"), rows.toDF("key", "other")

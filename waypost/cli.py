@@ -63,7 +63,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the three marts from the raw layer, or finish the day's interrupted run."""
-    marts.refresh_marts(spark, args.lake, args.date)
+    marts.refresh_marts(spark, args.lake, args.date, args.force)
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(refresh, lake=lake)
     options.add_argument("--date", type=date.fromisoformat, help="the day of the run (default: today in UTC)")
+    options.add_argument("--force", action="store_true", help="also rebuild the marts that are finished for that day")
 
     options = command(
         build, events="the event log, as Parquet", cities="the city list, as Parquet or CSV", output="the mart"
@@ -123,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(catch_up, lake=lake)
     options.add_argument("table", choices=INCREMENTAL)
-    options.add_argument("--rebuild", action="store_true", help="build the table whole, as after a new city list")
+    options.add_argument("--rebuild", action="store_true", help="build the table whole")
 
     options = command(stream, lake=lake, inbox="the folder in which event files arrive")
     options.add_argument("table", choices=LIVE)

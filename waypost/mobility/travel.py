@@ -25,12 +25,12 @@ def travel_frequency(trajectories: Trajectories) -> DataFrame:
     )
 
 
-def top_destinations(trajectories: Trajectories) -> DataFrame:
+def top_destinations(trajectories: Trajectories, top: int | None = None) -> DataFrame:
     """Cities ranked by arrivals from another city."""
     arrivals = trajectories.moves.groupBy("city").agg(
         F.count("*").alias("arrivals"), F.count_distinct("user_id").alias("visitors")
     )
-    return rank_cities(arrivals, "arrivals", "destination_rank")
+    return rank_cities(arrivals, "arrivals", "destination_rank", top)
 
 
 def city_flows(trajectories: Trajectories) -> DataFrame:

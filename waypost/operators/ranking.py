@@ -31,6 +31,7 @@ def latest_per_user(events: DataFrame) -> DataFrame:
     return first_per_group(events, ["user_id"], [F.desc(name) for name in EVENT_ORDER])
 
 
-def rank_cities(per_city: DataFrame, measure: str, rank: str) -> DataFrame:
-    """Rank a table of one row per city, highest ``measure`` first. Ties share a rank."""
-    return per_city.withColumn(rank, F.rank().over(Window.orderBy(F.desc(measure))))
+def rank_cities(per_city: DataFrame, measure: str, rank: str, top: int | None = None) -> DataFrame:
+    """Rank a table of one row per city, highest ``measure`` first, down to rank ``top``. Ties share a rank."""
+    ranked = per_city.withColumn(rank, F.rank().over(Window.orderBy(F.desc(measure))))
+    return ranked if top is None else ranked.where(F.col(rank) <= top)

@@ -15,6 +15,9 @@ from waypost.operators.grid import CELL, Grid, in_bounding_box
 from waypost.operators.skew import join_in_blocks
 from waypost.sources.scratch import materialize_counted
 
+# The edge of a cell, in radii. Wider cells mean fewer rows to shuffle, and more candidates for the cheap box test.
+CELL_RADII = 4.0
+
 
 def as_side(rows: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame:
     """Name columns for the ``left`` or ``right`` side of a pair: ``user_left``, ``left_latitude`` and so on."""
@@ -37,11 +40,11 @@ def radius_join(
 ) -> DataFrame:
     """Pairs at most ``radius_km`` apart that agree in ``on`` and meet ``condition``, with ``distance_km``.
 
-    A left row visits about four cells, and crowded cells are split among tasks. ``right`` is read twice.
+    A left row visits two or three cells, and crowded cells are split among tasks. ``right`` is read twice.
     """
     if radius_km < 0:
         raise ValueError("radius_km must not be negative")
-    grid = Grid(2.0 * radius_km)
+    grid = Grid(CELL_RADII * radius_km)
     matches = join_in_blocks(
         grid.cover(left, radius_km, "left_"), grid.place(right, "right_"), [CELL, *on], spread_by=right.columns
     )

@@ -13,7 +13,7 @@ from waypost.mobility.trajectories import TRAJECTORY_COLUMNS
 from waypost.social.friends import FRIEND_COLUMNS, pairs_involving, recommended_pairs
 from waypost.social.positions import POSITION_COLUMNS, last_positions
 from waypost.sources.event_store import Contents, EventStore, missing_loads
-from waypost.sources.lake import Lake, write_mart
+from waypost.sources.lake import Lake, fingerprint, write_mart
 from waypost.sources.readers import read_cities
 from waypost.sources.scratch import materialize, materialize_counted, scratch_scope
 from waypost.sources.upsert_table import Partitioning, UpsertTable, by_bucket, by_month
@@ -24,6 +24,7 @@ class IncrementalTable(ABC):
     """A stored table that records which loads it reflects, and can catch up with the rest in one step."""
 
     name: str
+    uses_cities = False
 
     def __init__(self, spark: SparkSession, lake: Lake):
         self.spark = spark
@@ -34,10 +35,12 @@ class IncrementalTable(ABC):
     def catch_up(self, rebuild: bool = False) -> None:
         """Reflect every accepted load, whether or not it has been merged into the event table.
 
-        The table is built whole on first use and after the log was landed or backfilled. Pass ``rebuild`` after a
-        change of the city list.
+        The table is built whole on first use, after the log was landed or backfilled, and after a change to a city
+        list that it uses.
         """
         reflected, wanted = self.table.resume(), self.store.contents()
+        if self.uses_cities:
+            wanted["edition"] += f" with cities {fingerprint(self._cities())}"
         with scratch_scope(self.spark):
             if rebuild or reflected is None or reflected["edition"] != wanted["edition"]:
                 self.build(wanted)
@@ -70,6 +73,7 @@ class UserProfiles(IncrementalTable):
     """The user profile mart. A late event can split any stay, so touched users are redone from their whole history."""
 
     name = "user_profile"
+    uses_cities = True
 
     def build(self, contents: Contents) -> None:
         self.table.overwrite(user_profile(self.store.read(TRAJECTORY_COLUMNS), self._cities()), contents)
@@ -84,6 +88,7 @@ class ZoneEvents(IncrementalTable):
     """The zone mart. Distinct users cannot be adjusted by differences, so touched months are restated."""
 
     name = "zone_events"
+    uses_cities = True
 
     def partitioning(self) -> Partitioning:
         return by_month(F.col("year"), F.col("month"))

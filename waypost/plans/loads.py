@@ -55,7 +55,8 @@ def backfill_coordinates(spark: SparkSession, lake: Lake, fixes_path: str) -> Da
     with scratch_scope(spark):
         store.merge()
         named = fixes.select("event_id").distinct()
-        targets = materialize(_with_fix_column(store.table.read()).join(named, "event_id", "left_semi"), "targets")
+        targets = _with_fix_column(store.table.read()).join(named, "event_id", "left_semi")
+        targets = materialize(targets.hint("rebalance"), "targets")
         write_mart(_unusable_fixes(fixes, targets), f"{lake.rejected_fixes}/source={_folder_name(fixes_path)}")
         fixed, fixed_count = materialize_counted(_newly_fixed(targets, fixes), "fixed")
         if fixed_count:

@@ -1,5 +1,6 @@
 """Building the three daily marts, one at a time or as the daily refresh."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +16,7 @@ from waypost.mobility.trajectories import TRAJECTORY_COLUMNS
 from waypost.social.friends import FRIEND_COLUMNS, friend_recommendation
 from waypost.sources import filesystem
 from waypost.sources.event_store import EventStore
-from waypost.sources.lake import Lake, check_apart, write_mart
+from waypost.sources.lake import Lake, check_apart, fingerprint, write_mart
 from waypost.sources.readers import read_cities, read_events
 from waypost.sources.scratch import scratch_scope
 from waypost.zones.mart import ZONE_COLUMNS, zone_events
@@ -73,25 +74,31 @@ class RefreshFailed(RuntimeError):
         self.outcomes = list(outcomes)
 
 
-def refresh_marts(spark: SparkSession, lake_root: str, run_date: date | None = None) -> list[Outcome]:
+def refresh_marts(
+    spark: SparkSession, lake_root: str, run_date: date | None = None, force: bool = False
+) -> list[Outcome]:
     """Rebuild the marts from the raw layer: users and zones side by side, then friends if both succeeded.
 
     A mart that was finished for ``run_date`` (today in UTC by default) is kept, so a restart builds only the others.
-    Every run covers the whole history, so missed days need no catching up.
+    That is unless ``force`` is set, or the lake's jobs have since changed the events or the cities. Every run covers
+    the whole history, so missed days need no catching up.
     """
     lake = Lake(lake_root)
-    run_date = run_date or datetime.now(timezone.utc).date()
-    events = EventStore(spark, lake).read(list(dict.fromkeys(name for mart in MARTS for name in mart.event_columns)))
+    store = EventStore(spark, lake)
+    events = store.read(list(dict.fromkeys(name for mart in MARTS for name in mart.event_columns)))
     cities = read_cities(spark, lake.cities)
+    day = (run_date or datetime.now(timezone.utc).date()).isoformat()
+    stamp = json.dumps({"run_date": day, "cities": fingerprint(cities), **store.contents()})
 
     def refresh(mart: Mart, path: str) -> Outcome:
         # The marker lives inside the mart, so whatever overwrites the data also takes the marker away.
-        marker = f"{path}/_built_for_{run_date.isoformat()}"
+        marker = f"{path}/_BUILT"
         try:
-            status = Status.KEPT if filesystem.exists(spark, marker) else Status.BUILT
-            if status is Status.BUILT:
+            status = Status.KEPT
+            if force or not filesystem.exists(spark, marker) or filesystem.read_text(spark, marker) != stamp:
                 mart.write(events, cities, path)
-                filesystem.create_text(spark, marker)
+                filesystem.create_text(spark, marker, stamp)
+                status = Status.BUILT
             row_count = spark.read.parquet(path).count()
         except Exception as error:
             log.exception("%s: %s", mart.name, Status.FAILED.value)

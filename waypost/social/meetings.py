@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import duration, time_bucket, utc_day
-from waypost.functions.geo import KM_PER_DEGREE, distance_between, has_position
+from waypost.functions.geo import KM_PER_DEGREE, POSITION, distance_between, has_position
 from waypost.functions.keys import PAIR
 from waypost.operators.events import distinct_events
 from waypost.operators.grid import CELL, Grid, in_bounding_box
@@ -17,6 +17,10 @@ from waypost.sources.scratch import materialize
 
 ENCOUNTER_GAP = timedelta(minutes=30)
 
+# The join's boxes in space and time, sized so that a visit touches two of them on average.
+CELL_RADII = 8.0
+SLOT_GAPS = 6
+
 # A visit is one user in one grid cell during one period. Longitudes 180 and -180 share a cell, hence `eastern`.
 _VISIT = ["user_right", "right_cell", "right_period", "right_eastern"]
 
@@ -27,25 +31,25 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
     Events are never matched with events wholesale, which would be quadratic in one busy account alone. An event first
     finds the visits of other users that come close, and then needs just one witness from each.
     """
-    grid, period = Grid(4.0 * radius_km), 2 * gap
-    positioned = distinct_events(events.where(has_position()), "user_id", "time_utc", "latitude", "longitude")
-    points = materialize(grid.place(positioned).withColumn("period", time_bucket("time_utc", period)), "points")
-    others = as_side(points.withColumn("eastern", F.col("longitude") > 0), "right")
+    grid, slot = Grid(CELL_RADII * radius_km), SLOT_GAPS * gap
+    positioned = distinct_events(events.where(has_position()), "user_id", "time_utc", *POSITION)
+    points = materialize(grid.place(positioned).withColumn("slot", time_bucket("time_utc", slot)), "points")
 
     # A period is two gaps long, so any time between `since` and `until` is within one gap of the first or last event.
+    visit_keys = {"period": time_bucket("time_utc", 2 * gap), "eastern": F.col("longitude") > 0}
+    others = as_side(points.withColumns(visit_keys), "right")
     span = [
         (F.min("right_time_utc") - duration(gap)).alias("since"),
         (F.max("right_time_utc") + duration(gap)).alias("until"),
     ]
     in_span = F.col("left_time_utc").between(F.col("since"), F.col("until"))
 
-    visits = _with_enclosing_circle(others, span).withColumn(
-        "period", F.explode(F.sequence(time_bucket("since", period), time_bucket("until", period)))
-    )
+    slots = F.explode(F.sequence(time_bucket("since", slot), time_bucket("until", slot)))
+    visits = _with_enclosing_circle(others, span).withColumn("slot", slots)
     matches = join_in_blocks(
         grid.cover(visits, F.col("extent_km") + radius_km, "middle_"),
-        as_side(points, "left", keep=[CELL, "period"]),
-        [CELL, "period"],
+        as_side(points, "left", keep=[CELL, "slot"]),
+        [CELL, "slot"],
         spread_by=["left_event_id"],
     ).where((F.col("user_left") < F.col("user_right")) & in_span)
     candidates = in_bounding_box(matches, "middle_", "left_").drop("since", "until")
@@ -53,10 +57,9 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
     spots = others.groupBy(*_VISIT, "right_latitude", "right_longitude").agg(*span)
     witnesses = spots.withColumnsRenamed({name: f"witness_{name}" for name in _VISIT})
     same_visit = [F.col(name) == F.col(f"witness_{name}") for name in _VISIT]
+    is_near = distance_between("left_", "right_") <= radius_km
     return (
-        candidates.join(
-            witnesses, [*same_visit, in_span, distance_between("left_", "right_") <= radius_km], "left_semi"
-        )
+        candidates.join(witnesses, [*same_visit, in_span, is_near], "left_semi")
         .select(*PAIR, "left_event_id", "left_time_utc")
         .distinct()
         .groupBy(*PAIR)
@@ -72,7 +75,7 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
 def _with_enclosing_circle(points: DataFrame, measures: list[Column]) -> DataFrame:
     """One row per visit with ``measures`` and a circle, ``middle_*`` and ``extent_km``, that holds all its points."""
     box = []
-    for name in ("latitude", "longitude"):
+    for name in POSITION:
         low, high = F.min(f"right_{name}"), F.max(f"right_{name}")
         box += [((low + high) / 2).alias(f"middle_{name}"), ((high - low) / 2).alias(f"half_{name}")]
     # Along the middle's parallel and then along a meridian reaches any point of the box.

@@ -107,9 +107,10 @@ class EventStore:
         if not (pending := self._unmerged()):
             return
         changes = materialize(self.latest_records(pending), "changes")
-        replaced = materialize(self.table.read().select(*_TRACE).join(changes, "event_id", "left_semi"), "replaced")
+        replaced = self.table.read().select(*_TRACE).join(changes, "event_id", "left_semi")
+        replaced = materialize(replaced.hint("rebalance"), "replaced")
         # Tables that lag behind still have to find where these versions counted. Repeats after a stop do no harm.
-        replaced.hint("rebalance").write.mode("append").parquet(self.lake.replaced_events)
+        replaced.write.mode("append").parquet(self.lake.replaced_events)
         scope = replaced.union(changes.select(*_TRACE)).select("event_id", "time_utc")
         self.table.replace(scope, changes, self.contents())
 

@@ -1,6 +1,7 @@
 """The layout of the data lake, and the writer for tables that are replaced whole."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waypost.sources import filesystem
 from waypost.sources.scratch import scratch_folder
@@ -56,3 +57,8 @@ def write_mart(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path``, so that a rerun leaves one copy, and return a scan of it."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with the content of a table of distinct rows, but not with their order."""
+    return str(rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0])

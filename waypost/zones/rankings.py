@@ -13,7 +13,7 @@ CELLS_PER_DEGREE = 100
 _ACTIVITY = {"messages": MESSAGE, "reactions": REACTION, "subscriptions": SUBSCRIPTION}
 
 
-def city_activity_ranking(events: DataFrame, cities: DataFrame) -> DataFrame:
+def city_activity_ranking(events: DataFrame, cities: DataFrame, top: int | None = None) -> DataFrame:
     """Cities ranked by their messages, reactions and subscriptions together."""
     per_city = (
         distinct_activity(located(events, cities), "city")
@@ -21,10 +21,10 @@ def city_activity_ranking(events: DataFrame, cities: DataFrame) -> DataFrame:
         .agg(*(F.count_if(name).alias(name) for name in _ACTIVITY), F.count_distinct("user_id").alias("users"))
         .withColumn("activity", sum(map(F.col, _ACTIVITY)))
     )
-    return rank_cities(per_city, "activity", "activity_rank")
+    return rank_cities(per_city, "activity", "activity_rank", top)
 
 
-def city_registration_ranking(events: DataFrame, cities: DataFrame) -> DataFrame:
+def city_registration_ranking(events: DataFrame, cities: DataFrame, top: int | None = None) -> DataFrame:
     """Every city with an event, ranked by its registrations."""
     registers = F.col("registration_id").isNotNull()
     # Other events only show that their city is in use, so they collapse to one row per city before the shuffle.
@@ -36,7 +36,7 @@ def city_registration_ranking(events: DataFrame, cities: DataFrame) -> DataFrame
         .groupBy("city")
         .agg(F.count("event_id").alias("registrations"), F.count_distinct("user_id").alias("registered_users"))
     )
-    return rank_cities(per_city, "registrations", "registration_rank")
+    return rank_cities(per_city, "registrations", "registration_rank", top)
 
 
 def activity_hotspots(events: DataFrame, count: int = 100) -> DataFrame:
