@@ -12,6 +12,9 @@ from waypost.operators import limits
 from waypost.session import build_session
 from waypost.sources.scratch import scratch_scope
 
+# These make small tables take the paths for hot keys and crowded groups.
+TIGHT_LIMITS = {limits.TASK_ROWS.setting: "20", limits.BLOCK_ROWS.setting: "4"}
+
 
 @pytest.fixture(scope="session")
 def session() -> SparkSession:
@@ -58,9 +61,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def tight_limits(configure) -> None:
-    """Makes small tables take the paths for hot keys and crowded groups."""
-    configure(limits.TASK_ROWS.setting, 20)
-    configure(limits.BLOCK_ROWS.setting, 4)
+    for setting, value in TIGHT_LIMITS.items():
+        configure(setting, value)
 
 
 @pytest.fixture(scope="session")

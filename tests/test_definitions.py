@@ -1,41 +1,66 @@
 """Every ready-made query that has a SQL definition returns exactly what that definition does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same, defined
+from tests.conftest import TIGHT_LIMITS
 from waypost.catalog import all_queries, sql_definition
+from waypost.sources.scratch import scratch_scope
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if sql_definition(name)]
+ALSO_ON_SAMPLES = [
+    "user_profile",
+    "zone_events",
+    "zone_events_imputed",
+    "nearest_city",
+    "trips_from_home",
+    "travel_array_running",
+    "intercity_messages",
+    "friend_shortlist",
+    "nearest_users",
+    "similar_subscribers",
+    "offer_reach",
+    "rezone_events",
+]
 
 
-@pytest.mark.usefixtures("tight_limits")
-@pytest.mark.parametrize("name", DEFINED)
-def test_odd_tables_with_hot_keys_split(spark, odd_dir, name):
-    expected = defined(name, odd_dir)
-    assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, odd_dir), expected)
+@pytest.fixture(scope="module")
+def folders(odd_dir, samples) -> dict[str, str]:
+    return {"odd": odd_dir, "sample": str(samples / "sf0.01")}
+
+
+@pytest.fixture(scope="module")
+def results(request, session, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected queries, run several at a time because each mostly waits for its own planning.
+
+    On the odd tables every hot-key path is switched on. The samples run with the default limits.
+    """
+    sessions = {"odd": session.newSession(), "sample": session.newSession()}
+    for setting, value in TIGHT_LIMITS.items():
+        sessions["odd"].conf.set(setting, value)
+
+    def run(tables: str, name: str) -> pa.Table:
+        with scratch_scope(sessions[tables]):
+            return QUERIES[name](sessions[tables], folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_equals_definition]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "user_profile",
-        "zone_events_imputed",
-        "nearest_city",
-        "trips_from_home",
-        "travel_array_running",
-        "intercity_messages",
-        "friend_shortlist",
-        "nearest_users",
-        "similar_subscribers",
-        "offer_reach",
-        "rezone_events",
-    ],
+    "tables, name", [*(("odd", name) for name in DEFINED), *(("sample", name) for name in ALSO_ON_SAMPLES)]
 )
-def test_sample_tables_with_default_limits(spark, samples, name):
-    folder = str(samples / "sf0.01")
-    assert_same(QUERIES[name](spark, folder), defined(name, folder))
+def test_query_equals_definition(results, folders, tables, name):
+    expected = defined(name, folders[tables])
+    assert expected.num_rows > 0
+    assert_same(results[tables, name].result(), expected)
 
 
 def test_friend_mart_apart_from_its_run_time(spark, odd_dir, samples):
