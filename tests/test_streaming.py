@@ -11,7 +11,7 @@ from tests.stops import MESSAGE, stopped_at
 from waypost.sources import schemas
 from waypost.sources.inputs import Inputs
 from waypost.sources.lake import Lake
-from waypost.sources.upsert_table import UpsertTable
+from waypost.sources.upsert_table import DEFAULT_BUCKETS, UpsertTable
 from waypost.streaming import tables
 from waypost.streaming.friends import FriendSuggestions
 from waypost.streaming.source import read_event_stream
@@ -69,6 +69,12 @@ def test_a_late_event_splits_a_stay_and_takes_the_home_away(spark, tmp_path):
     assert arrive() == [(1, "A", False), (2, "A", False), (5, "B", False)]
 
 
+def test_a_small_stateful_batch_writes_one_file_per_bucket(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    sessions = tables.ZoneSessions(spark, inputs.scratch_lake())
+    assert len(sessions.catch_up(read_event_stream(spark, inputs.path("geo_events"))).inputFiles()) <= DEFAULT_BUCKETS
+
+
 def test_files_without_a_required_column_stop_the_stream_from_starting(spark, tmp_path):
     rows.write(tmp_path / "first.parquet", [{"event_id": 1}], {"event_id": "bigint"})
     with pytest.raises(schemas.SchemaError, match="user_id is missing"):

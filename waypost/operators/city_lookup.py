@@ -54,7 +54,7 @@ class CityLookup:
         patches, cut_squares, to_cut = {}, {}, [(0, ROW, np.arange(len(listed)))]
         while to_cut:
             corner, edge, rivals = to_cut.pop()
-            if edge == 1 or len(patches) > most_patches:
+            if edge == 1 or len(patches) + SPLIT**2 > most_patches:
                 return None
             cut_squares.setdefault(edge, []).append(corner)
             for part, can_win in zip(*_cut(corner, edge, vectors[rivals])):

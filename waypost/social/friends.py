@@ -44,7 +44,9 @@ def channel_pairs(
     seats = HotKeys.find(subscriptions(events), "user_id").join(memberships(events, min_events), positions, "user_id")
     matches = users_within(materialize(seats, "seats"), radius_km, ["channel_id"], wanted)
     matches = matches.drop("channel_id", "left_latitude", "left_longitude", "right_latitude", "right_longitude")
-    return matches.groupBy(*matches.columns).agg(F.count("*").alias("shared_channels"))
+    # A pair's matches arise in different tasks, so nothing could be combined before the shuffle. Shuffling by the pair
+    # alone lets a later join with the contacts reuse it.
+    return matches.repartition(*PAIR).groupBy(*matches.columns).agg(F.count("*").alias("shared_channels"))
 
 
 def recommended_pairs(
@@ -71,13 +73,14 @@ def friend_recommendation(
 ) -> DataFrame:
     """The friend mart: the pairs to suggest, the time and zone of both positions, and the time of the run."""
     positions = with_city(last_positions(events), cities).select(*_POINT, "timezone", "time_utc")
+    positions = positions.withColumn("local_time", local_time())
     return uncontacted_pairs(channel_pairs(events, positions, radius_km, min_events), events).select(
         *PAIR,
         "left_timezone",
         "right_timezone",
         "left_time_utc",
         "right_time_utc",
-        local_time("left_time_utc", "left_timezone").alias("local_time"),
+        F.col("left_local_time").alias("local_time"),
         processed_at(as_of).alias("processed_dttm"),
     )
 
@@ -97,6 +100,7 @@ def described_pairs(events: DataFrame, radius_km: float = NEARBY_KM) -> DataFram
     seats = HotKeys.find(involved, "user_id").join(things, last_positions(events).select(*_POINT), "user_id")
     return (
         users_within(materialize(seats, "seats"), radius_km, ["is_channel", "thing"])
+        .repartition(*PAIR)
         .groupBy(*PAIR)
         .agg(
             F.count_if("is_channel").alias("shared_channels"),

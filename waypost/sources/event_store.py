@@ -9,6 +9,7 @@ Among the records of one event, the latest ``load_date`` wins, then the highest
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 from typing import TypedDict
 from uuid import uuid4
 
@@ -68,7 +69,8 @@ class EventStore:
         if not (pending := self._unmerged()):
             return stored
         changes = self.latest_records(pending)
-        return stored.join(changes.select("event_id"), "event_id", "left_anti").unionByName(narrowed(changes))
+        unchanged = self._much_copied.join(stored, changes.select("event_id"), "event_id", "left_anti")
+        return narrowed(changes).unionByName(unchanged)
 
     def latest_records(self, loads: Sequence[str]) -> DataFrame:
         """The events whose current version came with one of these loads."""
@@ -82,7 +84,8 @@ class EventStore:
         versions = self._stored(_TRACE).select(*_TRACE).union(records.select(*_TRACE))
         if filesystem.exists(self.spark, self.lake.replaced_events):
             versions = versions.union(self.spark.read.schema(versions.schema).parquet(self.lake.replaced_events))
-        return versions.join(records.where(_in_loads(loads)).select("event_id").distinct(), "event_id", "left_semi")
+        delivered = records.where(_in_loads(loads)).select("event_id").distinct()
+        return self._much_copied.join(versions, delivered, "event_id", "left_semi")
 
     def land(self, events: DataFrame) -> None:
         """Replace the table with a log, less its copies. Accepted loads still apply on top of it.
@@ -118,6 +121,11 @@ class EventStore:
         """Upsert stored events whose time is unchanged. This starts a new edition of the log."""
         self.table.upsert(events, ["event_id"], Contents(edition=uuid4().hex, loads=self._merged()["loads"]))
 
+    @cached_property
+    def _much_copied(self) -> HotKeys:
+        """Events with enough copies to skew a join. A landed log has no copies."""
+        return HotKeys() if self.table.version else HotKeys.find(self._stored(["event_id"]), "event_id")
+
     def _merged(self) -> Contents:
         return self.table.progress if self.table.version else Contents(edition="plain", loads=[])
 

@@ -1,7 +1,10 @@
 """The two ways in which a stream keeps a table, both safe against a batch being run again after a stop."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +15,21 @@ from waypost.sources.scratch import scratch_scope
 from waypost.sources.upsert_table import Partitioning, UpsertTable, by_bucket
 
 
+@contextmanager
+def _adopted(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch as a DataFrame of ``spark``.
+
+    A stateful stream hands out batches in a session of its own that has adaptive execution switched off. Writing from
+    there would leave skewed joins unsplit and make a file for every task and partition.
+    """
+    view = f"waypost_batch_{uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 class LiveTable(ABC):
     """A table under the lake's ``live`` folder, with its stream's checkpoint beside it."""
 
@@ -26,8 +44,8 @@ class LiveTable(ABC):
         """Follow a stream of events from where the last run stopped. Without ``every``, end once it has caught up."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
-                self.process(batch, batch_id)
+            with scratch_scope(self.spark), _adopted(self.spark, batch) as rows:
+                self.process(rows, batch_id)
 
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = self.prepare(events).writeStream.outputMode("update").foreachBatch(on_batch)
