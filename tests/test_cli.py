@@ -22,6 +22,8 @@ def test_a_day_in_the_lake(spark, odd_dir, tmp_path):
         ["merge-loads", "--deliveries", deliveries, "--dates", "2025-02-01", "--accept-only"],
         ["catch-up", "user_profile"],
         ["refresh", "--date", "2025-02-02"],
+        ["reach"],
+        ["reach", "--from-stored", "--period", "2024"],
         ["stream", "zone_counts", "--inbox", events],
     ]
     for command in commands:

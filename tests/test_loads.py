@@ -14,7 +14,7 @@ from tests.stops import stopped_at
 from waypost.plans import incremental
 from waypost.plans.landing import land_events
 from waypost.plans.loads import REQUIRED_FIELDS, accept_loads, backfill_coordinates, merge_daily_events
-from waypost.sources import schemas
+from waypost.sources import filesystem, schemas
 from waypost.sources.event_store import EventStore
 from waypost.sources.inputs import Inputs
 from waypost.sources.lake import Lake
@@ -31,7 +31,7 @@ def inputs(spark, odd_dir) -> Inputs:
 
 @pytest.fixture
 def lake(spark, inputs, tmp_path) -> Lake:
-    lake = Lake(tmp_path / "lake", cities=inputs.path("cities"))
+    lake = Lake(tmp_path / "lake", cities=inputs.path("cities"), deliveries=inputs.path("event_deliveries"))
     land_events(spark, inputs.path("geo_events"), lake)
     return lake
 
@@ -42,11 +42,10 @@ def test_landing_twice_leaves_each_event_once_and_unchanged(spark, inputs, lake)
 
 
 def test_loads_out_of_order_repeated_and_interrupted(spark, inputs, lake):
-    deliveries = inputs.path("event_deliveries")
     with stopped_at(UpsertTable, "_mark_finished"):
-        merge_daily_events(spark, lake, deliveries, [THIRD])
+        merge_daily_events(spark, lake, [THIRD])
     for dates in ([FIRST], [SECOND, FIRST], [FIRST]):
-        merged = merge_daily_events(spark, lake, deliveries, dates)
+        merged = merge_daily_events(spark, lake, dates)
     assert_same(merged, defined("merge_daily_events", inputs.folder))
     assert spark.read.parquet(lake.events).count() == merged.count()
 
@@ -79,21 +78,20 @@ def test_incremental_tables_equal_a_rebuild(spark, inputs, lake):
         incremental.ZoneEvents(spark, lake): "zone_events_incremental",
         incremental.LastPositions(spark, lake): "last_positions_upsert",
     }
-    deliveries = inputs.path("event_deliveries")
     for table in definitions:
         table.catch_up()
 
     # One load is merged before the tables see it, and the others, one of them older, are only accepted.
-    merge_daily_events(spark, lake, deliveries, [SECOND])
+    merge_daily_events(spark, lake, [SECOND])
     for table in definitions:
         with stopped_at(UpsertTable, "_publish"):
             table.catch_up()
-    accept_loads(spark, lake, deliveries)
+    accept_loads(spark, lake)
     for table, name in definitions.items():
         table.catch_up()
         assert_same(table.read(), defined(name, inputs.folder))
 
-    accept_loads(spark, lake, deliveries, [FIRST])
+    accept_loads(spark, lake, [FIRST])
     for table in definitions:
         table.catch_up()
         assert table.table.version == 3
@@ -112,7 +110,8 @@ def test_corrections_remove_rows_that_have_nothing_left(spark, tmp_path):
     # User 2's message turns out to be user 1's, user 3's moves to January, and user 4's latest loses its position.
     corrections = [event(1, 0, "A", event_id=2), event(3, 1, "B", event_id=3), event(4, 71, event_id=5)]
     records = rows.numbered([{**record, "load_date": FIRST} for record in corrections], "record_id")
-    accept_loads(spark, lake, rows.write(tmp_path / "deliveries.parquet", records, schemas.DELIVERIES))
+    rows.write(Path(lake.deliveries, "records.parquet"), records, schemas.DELIVERIES)
+    accept_loads(spark, lake)
     for table in tables:
         table.catch_up()
 
@@ -129,10 +128,24 @@ def test_a_belated_load_does_not_undo_the_fixes_of_later_ones(spark, tmp_path):
     records = rows.numbered(
         [event(1, event_id=1, load_date=FIRST), event(2, event_id=1, load_date=SECOND)], "record_id"
     )
-    deliveries = rows.write(tmp_path / "deliveries.parquet", records, schemas.DELIVERIES)
-    merge_daily_events(spark, lake, deliveries, [SECOND])
+    rows.write(Path(lake.deliveries, "records.parquet"), records, schemas.DELIVERIES)
+    merge_daily_events(spark, lake, [SECOND])
     backfill_coordinates(spark, lake, rows.write(tmp_path / "fixes.parquet", [FIX], schemas.FIXES))
-    assert values(merge_daily_events(spark, lake, deliveries, [FIRST]), "user_id", "latitude") == [(2, 5.0)]
+    assert values(merge_daily_events(spark, lake, [FIRST]), "user_id", "latitude") == [(2, 5.0)]
+
+
+def test_a_load_counts_once_it_is_stored_whole_and_again_when_it_has_grown(spark, tmp_path):
+    lake = Lake(tmp_path / "lake")
+    land_events(spark, rows.write(tmp_path / "log.parquet", [], schemas.EVENTS), lake)
+    first, second = rows.numbered(rows.numbered([event(1, load_date=FIRST), event(2, load_date=FIRST)]), "record_id")
+    rows.write(Path(lake.deliveries, "first.parquet"), [first], schemas.DELIVERIES)
+    with stopped_at(filesystem, "create_text"):
+        accept_loads(spark, lake)
+    assert EventStore(spark, lake).read().isEmpty()
+    assert values(merge_daily_events(spark, lake), "event_id") == [(1,)]
+
+    rows.write(Path(lake.deliveries, "second.parquet"), [second], schemas.DELIVERIES)
+    assert values(merge_daily_events(spark, lake), "event_id") == [(1,), (2,)]
 
 
 def test_a_backfill_makes_incremental_tables_start_over(spark, tmp_path):

@@ -9,8 +9,8 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_same, defined
+from tests.geometry import vectors
 from tests.rows import cities_of, event, events_of, positions_of, values
-from tests.test_spatial import vectors
 from waypost.functions.events import happened_before
 from waypost.models import channels, forecast, friend_links, inactivity, next_city, queries, segments
 from waypost.social.friends import recommended_pairs

@@ -52,7 +52,7 @@ def test_a_city_csv_is_read_by_its_header(spark, tmp_path):
 
 
 def test_ingest_keeps_good_lines_and_sets_the_others_aside(spark, tmp_path):
-    # The lines are broken on purpose, each in its own way.
+    # These lines are made up for the test, most of them broken on purpose.
     lines = {
         "city,latitude,longitude,timezone": "header",
         "A,1,2,UTC": None,

@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.geometry import distances_km, scattered
 from tests.rows import cities_of, event, events_of, positions_of, values
 from waypost.functions.geo import KM_PER_DEGREE
 from waypost.locating.boxes import box_join, nearest_city_in_box
@@ -19,21 +20,6 @@ from waypost.social.positions import nearby_pairs, nearest_users
 AWKWARD_PLACES = [(0, 0), (90, 0), (-90, 77), (89.99, 10), (-16, 180), (65, -180), (-33.9, 151.2)]
 
 
-def vectors(points) -> np.ndarray:
-    north, east = np.radians(np.array(points, dtype=float)).T
-    return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
-
-
-def distances_km(one, other) -> np.ndarray:
-    chords = np.linalg.norm(vectors(one)[:, None] - vectors(other)[None], axis=2)
-    return 2 * 6371 * np.arcsin(np.minimum(chords / 2, 1))
-
-
-def scattered(centres, count: int, spread_km: float, seed: int = 0) -> list[tuple[float, float]]:
-    x, y, z = np.random.default_rng(seed).normal(np.repeat(vectors(centres), count, axis=0), spread_km / 6371).T
-    return list(zip(np.degrees(np.arctan2(z, np.hypot(x, y))).tolist(), np.degrees(np.arctan2(y, x)).tolist()))
-
-
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(magnitude=st.floats(-2, 4.4), seed=st.integers(0, 1000))
 def test_nearby_pairs_at_any_radius(spark, magnitude, seed):

@@ -14,12 +14,13 @@ from waypost.plans.incremental import INCREMENTAL_TABLES
 from waypost.session import build_session
 from waypost.sources.city_csv import read_lines
 from waypost.sources.event_store import EventStore
-from waypost.sources.lake import Lake
+from waypost.sources.lake import Lake, write_mart
 from waypost.sources.readers import read_cities
 from waypost.sources.schemas import SchemaError
 from waypost.sources.upsert_table import UnfinishedUpdate
 from waypost.streaming.queries import LIVE_TABLES
 from waypost.streaming.source import read_event_stream
+from waypost.zones.reach import monthly_audience_sketches, zone_reach_estimate
 
 log = logging.getLogger("waypost")
 
@@ -53,7 +54,7 @@ def rezone(spark: SparkSession, args: argparse.Namespace) -> None:
 def merge_loads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check daily loads and upsert them into raw/events."""
     job = loads.accept_loads if args.accept_only else loads.merge_daily_events
-    job(spark, Lake(args.lake), args.deliveries, args.dates)
+    job(spark, Lake(args.lake, deliveries=args.deliveries), args.dates)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,6 +72,16 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("%s: %d rows", args.mart, MARTS[args.mart].build(spark, args.events, args.cities, args.output).count())
 
 
+def reach(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store an audience sketch per city and month, and show the largest audiences of a period from the sketches."""
+    lake = Lake(args.lake)
+    if not args.from_stored:
+        events, cities = EventStore(spark, lake).read(), read_cities(spark, lake.cities)
+        write_mart(monthly_audience_sketches(events, cities), lake.audience_sketches)
+    estimates = zone_reach_estimate(spark.read.parquet(lake.audience_sketches))
+    _show(estimates.where(estimates.period == args.period).orderBy("users_estimate", ascending=False))
+
+
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring an incremental table up to date with the accepted loads."""
     INCREMENTAL[args.table](spark, Lake(args.lake)).catch_up(args.rebuild)
@@ -109,7 +120,8 @@ def _parser() -> argparse.ArgumentParser:
     command(rezone, lake=lake, csv="the new city list")
     command(backfill, lake=lake, fixes="computed positions, as Parquet")
 
-    options = command(merge_loads, lake=lake, deliveries="delivery records, as Parquet")
+    options = command(merge_loads, lake=lake)
+    options.add_argument("--deliveries", metavar="PATH", help="the records (default: incoming/event_deliveries)")
     options.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the loads to apply (default: all)")
     options.add_argument("--accept-only", action="store_true", help="make the loads visible, but rewrite nothing yet")
 
@@ -122,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     options.add_argument("mart", choices=MARTS)
 
+    options = command(reach, lake=lake)
+    options.add_argument("--period", default="all", help="a month (2024-03), a year (2024) or all (the default)")
+    options.add_argument("--from-stored", action="store_true", help="use the stored sketches, and read no events")
+
     options = command(catch_up, lake=lake)
     options.add_argument("table", choices=INCREMENTAL)
     options.add_argument("--rebuild", action="store_true", help="build the table whole")

@@ -9,6 +9,7 @@ from waypost.functions.columns import ColumnOrName, as_column
 
 POSITION = ["latitude", "longitude"]
 
+# The mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.0
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
 KM_PER_DEGREE = HALF_CIRCUMFERENCE_KM / 180

@@ -13,6 +13,7 @@ from waypost.operators.events import distinct_events
 from waypost.operators.nearest_city import with_nearest_city
 from waypost.operators.skew import join_lookup
 
+# How far a box reaches from the centre on each axis: about a kilometre.
 BOX_DEG = 0.01
 
 

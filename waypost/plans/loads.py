@@ -16,12 +16,12 @@ from waypost.sources.scratch import materialize, materialize_counted, scratch_sc
 REQUIRED_FIELDS = ("event_id", "user_id", "event_type", "time_utc")
 
 
-def accept_loads(spark: SparkSession, lake: Lake, deliveries: str, load_dates: Sequence[date] | None = None) -> None:
-    """Check the loads of ``load_dates``, or all, under the path ``deliveries`` and make them visible to readers.
+def accept_loads(spark: SparkSession, lake: Lake, load_dates: Sequence[date] | None = None) -> None:
+    """Check the delivered loads of ``load_dates``, or all of them, and make them visible to readers.
 
-    A record that lacks a required field goes to quarantine with the reason. A load must be complete when accepted.
+    A record that lacks a required field goes to quarantine with the reason. A load may grow, but not shrink.
     """
-    records = read_parquet(spark, deliveries, schemas.DELIVERIES)
+    records = read_parquet(spark, lake.deliveries, schemas.DELIVERIES)
     if load_dates is not None:
         records = records.where(F.col("load_date").isin(*load_dates))
     missing = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS))
@@ -30,16 +30,14 @@ def accept_loads(spark: SparkSession, lake: Lake, deliveries: str, load_dates: S
     EventStore(spark, lake).accept(_without_bad_positions(records.dropna(subset=REQUIRED_FIELDS)).distinct())
 
 
-def merge_daily_events(
-    spark: SparkSession, lake: Lake, deliveries: str, load_dates: Sequence[date] | None = None
-) -> DataFrame:
+def merge_daily_events(spark: SparkSession, lake: Lake, load_dates: Sequence[date] | None = None) -> DataFrame:
     """Accept loads and upsert them into the event table. Returns the table, with invalid positions as nulls.
 
     The order and grouping of runs do not matter, and neither does applying a load twice.
     """
     store = EventStore(spark, lake)
     with scratch_scope(spark):
-        accept_loads(spark, lake, deliveries, load_dates)
+        accept_loads(spark, lake, load_dates)
         store.merge()
     return _without_bad_positions(store.read())
 

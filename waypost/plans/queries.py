@@ -14,7 +14,7 @@ def _build(mart: marts.Mart, inputs: Inputs, output_path: str) -> DataFrame:
 
 
 def _landed(inputs: Inputs) -> Lake:
-    lake = Lake.scratch(inputs.spark)
+    lake = Lake.scratch(inputs.spark, deliveries=inputs.path("event_deliveries"))
     landing.land_events(inputs.spark, inputs.path("geo_events"), lake)
     return lake
 
@@ -26,7 +26,7 @@ def _follow_loads(kind: type[incremental.IncrementalTable], inputs: Inputs) -> D
     table.catch_up()
     dates = sorted(inputs.deliveries.agg(F.collect_set("load_date")).first()[0])
     for run in filter(None, (dates[:-1], dates[-1:])):
-        loads.accept_loads(inputs.spark, lake, inputs.path("event_deliveries"), run)
+        loads.accept_loads(inputs.spark, lake, run)
         table.catch_up()
     return table.read()
 
@@ -79,7 +79,7 @@ def rezone_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the log, upsert all deliveries into it, and return the whole table."""
     inputs = Inputs(spark, data_dir)
-    return loads.merge_daily_events(spark, _landed(inputs), inputs.path("event_deliveries"))
+    return loads.merge_daily_events(spark, _landed(inputs))
 
 
 def backfill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,6 @@ def friend_recommendation_changes(spark: SparkSession, data_dir: str) -> DataFra
     lake = inputs.scratch_lake()
     pairs = incremental.FriendPairs(spark, lake)
     pairs.catch_up()
-    loads.accept_loads(spark, lake, inputs.path("event_deliveries"))
+    loads.accept_loads(spark, lake)
     pairs.catch_up()
     return pairs.changes()

@@ -1,7 +1,6 @@
 """The contact graph as a whole: its components, its influential users, and what it tells about users' cities."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +43,16 @@ def infer_city_from_contacts(events: DataFrame, cities: DataFrame) -> DataFrame:
     links = both_directions(pairs, *PAIR).toDF("user_id", "contact_id")
     hot = HotKeys.find(links, "user_id", 2 * pair_count)
 
-    placed = materialize(current_city(events, cities).selectExpr("user_id", "act_city AS city"), "placed")
-    waves, open_links = [], links.where(F.col("user_id") != F.col("contact_id"))
-    for step in count():
-        waves.append(placed.withColumn("round_no", F.lit(step)))
-        # Only links of users without a city are kept, and only the last wave can be at their other end.
-        open_links = materialize(hot.join(open_links, placed.select("user_id"), "user_id", "left_anti"), "open-links")
-        votes = hot.join(open_links, placed.toDF("contact_id", "city"), "contact_id").groupBy("user_id", "city").count()
-        winners = first_per_group(votes, ["user_id"], [F.desc("count"), "city"]).drop("count")
-        placed, gained = materialize_counted(winners, "placed")
+    waves = [materialize(current_city(events, cities).selectExpr("user_id", "act_city AS city"), "wave")]
+    open_links = materialize(hot.join(links, waves[0], "user_id", "left_anti"), "open-links")
+    while True:
+        # A contact of the last wave is in that wave, in the one before, or still without a city.
+        placed = reduce(DataFrame.union, waves[-2:])
+        votes = hot.join(open_links, waves[-1].toDF("contact_id", "city"), "contact_id").groupBy("user_id", "city")
+        winners = first_per_group(votes.count(), ["user_id"], [F.desc("count"), "city"]).drop("count")
+        wave, gained = materialize_counted(winners.join(placed, "user_id", "left_anti"), "wave")
         if not gained:
-            return links.select("user_id").distinct().join(reduce(DataFrame.unionByName, waves), "user_id", "left")
+            break
+        waves.append(wave)
+    numbered = reduce(DataFrame.union, (wave.withColumn("round_no", F.lit(step)) for step, wave in enumerate(waves)))
+    return links.select("user_id").distinct().join(numbered, "user_id", "left")

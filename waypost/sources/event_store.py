@@ -20,7 +20,7 @@ from waypost.functions.events import EVENT_ORDER
 from waypost.operators.ranking import first_per_group
 from waypost.operators.skew import HotKeys
 from waypost.sources import filesystem, schemas
-from waypost.sources.lake import Lake
+from waypost.sources.lake import Lake, checksum
 from waypost.sources.readers import read_events
 from waypost.sources.scratch import materialize
 from waypost.sources.upsert_table import UpsertTable, by_month
@@ -28,12 +28,17 @@ from waypost.sources.upsert_table import UpsertTable, by_month
 # What is remembered of a replaced version: enough to tell which users and months it counted in.
 _TRACE = ("event_id", "user_id", "time_utc")
 
+# A load counts once its folder holds a file named by this, its date and its checksum.
+_MARKER = "_accepted_"
+
 
 class Contents(TypedDict):
-    """What some table reflects: an edition of the log, renewed by any change other than a load, and ISO load dates."""
+    """What some table reflects."""
 
+    # Renewed by any change to the log other than a load.
     edition: str
-    loads: list[str]
+    # A checksum of each load's records, by the load's ISO date.
+    loads: dict[str, str]
 
 
 class EventStore:
@@ -46,8 +51,9 @@ class EventStore:
 
     def contents(self) -> Contents:
         """What :meth:`read` reflects right now."""
-        folders = filesystem.matching_names(self.spark, f"{self.lake.loads}/load_date=*")
-        return Contents(edition=self._merged()["edition"], loads=[name.partition("=")[2] for name in folders])
+        markers = filesystem.matching_names(self.spark, f"{self.lake.loads}/load_date=*/{_MARKER}*")
+        loads = dict(name.removeprefix(_MARKER).split("_") for name in markers)
+        return Contents(edition=self._merged()["edition"], loads=loads)
 
     def read(
         self,
@@ -57,7 +63,8 @@ class EventStore:
     ) -> DataFrame:
         """The current events: all of them, or those of some ``users`` or ``months`` (as 202403).
 
-        The table is narrowed before loads are laid over it, so that the rest of it is never shuffled.
+        ``columns`` must include ``event_id``. The table is narrowed before loads are laid over it, so that the rest of
+        it is never shuffled.
         """
 
         def narrowed(events: DataFrame) -> DataFrame:
@@ -97,11 +104,14 @@ class EventStore:
         if HotKeys.find(events, "event_id").salts:
             events = events.dropDuplicates(identity)
         distinct = events.repartitionByRange(*EVENT_ORDER).dropDuplicates(identity)
-        self.table.overwrite(distinct, Contents(edition=uuid4().hex, loads=[]), clustered=True)
+        self.table.overwrite(distinct, Contents(edition=uuid4().hex, loads={}), clustered=True)
 
     def accept(self, records: DataFrame) -> None:
-        """Store checked delivery records by load. Storing a load again replaces it."""
+        """Store checked delivery records by load. A load that is stored again with further records is applied again."""
+        checksums = records.groupBy("load_date").agg(checksum(records)).collect()
         write_by_load(records, self.lake.loads)
+        for day, value in checksums:
+            filesystem.create_text(self.spark, f"{self.lake.loads}/load_date={day}/{_MARKER}{day}_{value}")
 
     def merge(self) -> None:
         """Upsert the accepted loads that the table lacks, or finish doing so after a stop."""
@@ -127,7 +137,7 @@ class EventStore:
         return HotKeys() if self.table.version else HotKeys.find(self._stored(["event_id"]), "event_id")
 
     def _merged(self) -> Contents:
-        return self.table.progress if self.table.version else Contents(edition="plain", loads=[])
+        return self.table.progress if self.table.version else Contents(edition="plain", loads={})
 
     def _unmerged(self) -> list[str]:
         return missing_loads(self._merged(), self.contents())
@@ -144,8 +154,8 @@ def _in_loads(loads: Sequence[str]) -> Column:
 
 
 def missing_loads(reflected: Contents, wanted: Contents) -> list[str]:
-    """The loads, oldest first, that take a table from one state to another."""
-    return sorted(set(wanted["loads"]) - set(reflected["loads"]))
+    """The dates of the loads that take a table from one state to another."""
+    return [day for day, value in wanted["loads"].items() if reflected["loads"].get(day) != value]
 
 
 def write_by_load(records: DataFrame, path: str) -> None:

@@ -23,7 +23,11 @@ class Inputs:
     def scratch_lake(self) -> Lake:
         """An empty lake in scratch space that reads its source tables from this folder, without copying them."""
         return Lake.scratch(
-            self.spark, events=self.path("geo_events"), cities=self.path("cities"), offers=self.path("partner_offers")
+            self.spark,
+            events=self.path("geo_events"),
+            cities=self.path("cities"),
+            offers=self.path("partner_offers"),
+            deliveries=self.path("event_deliveries"),
         )
 
     @cached_property

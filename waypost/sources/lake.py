@@ -1,6 +1,6 @@
 """The layout of the data lake, and the writer for tables that are replaced whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.sources import filesystem
@@ -10,9 +10,18 @@ from waypost.sources.scratch import scratch_folder
 class Lake:
     """Where each table lives under one root. The source tables can be pointed at copies that are kept elsewhere."""
 
-    def __init__(self, root: str, events: str | None = None, cities: str | None = None, offers: str | None = None):
+    def __init__(
+        self,
+        root: str,
+        events: str | None = None,
+        cities: str | None = None,
+        offers: str | None = None,
+        deliveries: str | None = None,
+    ):
         self.root = root = str(root).rstrip("/")
 
+        self.deliveries = deliveries or f"{root}/incoming/event_deliveries"
+
         self.events = events or f"{root}/raw/events"
         self.cities = cities or f"{root}/raw/geo"
         self.offers = offers or f"{root}/raw/partner_offers"
@@ -59,6 +68,11 @@ def write_mart(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checksum(rows: DataFrame) -> Column:
+    """An aggregate that changes with the content of distinct rows, but not with their order."""
+    return F.bit_xor(F.xxhash64(*rows.columns))
+
+
 def fingerprint(rows: DataFrame) -> str:
-    """A short text that changes with the content of a table of distinct rows, but not with their order."""
-    return str(rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0])
+    """The :func:`checksum` of a whole table."""
+    return str(rows.agg(checksum(rows)).first()[0])
