@@ -57,6 +57,11 @@ def test_nearest_city(spark, configure, longest_list):
     assert values(with_city(positions_of(spark, points), cities), "user_id", "city") == expected
 
 
+def test_no_lookup_is_built_where_too_many_cities_are_equally_near(spark):
+    around_the_pole = {f"{number:02d}": (80, number * 15 - 180) for number in range(24)}
+    assert CityLookup.build(cities_of(spark, around_the_pole)) is None
+
+
 def test_equally_near_cities_go_by_code_point(spark):
     cities = cities_of(spark, {"b": (-30, 149.5), "Z": (-30, 150.5), "é": (10, 10), "z": (10, 10)})
     assert values(with_city(positions_of(spark, [(-30, 150), (11, 11)]), cities), "city") == [("Z",), ("z",)]

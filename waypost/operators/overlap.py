@@ -1,6 +1,6 @@
 """Set intersections for given pairs of users, without gathering any user's set into one row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.keys import PAIR, canonical_pair
@@ -43,3 +43,13 @@ def with_shared_count(pairs: DataFrame, links: DataFrame, item: str, name: str)
     """Add column ``name``, the number of :func:`shared_items` of each pair, possibly 0."""
     counts = shared_items(pairs, links, item).groupBy(*PAIR).agg(F.count("*").alias(name))
     return pairs.join(counts, PAIR, "left").fillna(0, [name])
+
+
+def popular_item_bit(links: DataFrame, item: str, count: int) -> Column:
+    """A different power of two for each of the ``count`` most linked items, and 0 for any other.
+
+    With these bits, a user's most popular items fit in one number, and two users can be compared on them without a
+    join.
+    """
+    popular = links.groupBy(item).count().orderBy(F.desc("count")).limit(count).collect()
+    return F.coalesce(*(F.when(F.col(item) == row[item], 2**place) for place, row in enumerate(popular)), F.lit(0))

@@ -51,7 +51,7 @@ class IncrementalTable(ABC):
         return self.table.read()
 
     def partitioning(self) -> Partitioning:
-        return by_bucket("user_id")
+        return by_bucket(self.spark, "user_id")
 
     @abstractmethod
     def build(self, contents: Contents) -> None:
@@ -130,7 +130,7 @@ class FriendPairs(IncrementalTable):
     name = "friend_pairs"
 
     def partitioning(self) -> Partitioning:
-        return by_bucket("user_left")
+        return by_bucket(self.spark, "user_left")
 
     def changes(self) -> DataFrame:
         """The pairs that the last update ``added`` or ``removed``. The first build adds all of its pairs."""

@@ -28,9 +28,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str = "waypost", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; the recommended settings fill in whatever the cluster and ``settings`` leave unset.
+    """Start a session with the startup settings, and the recommended ones that the cluster leaves unset.
 
-    No result depends on these settings, so the library also runs in a session made elsewhere.
+    ``settings`` override both. No result depends on any of them, so the library also runs in a session made elsewhere.
     """
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()

@@ -2,17 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import instant
 from waypost.functions.events import happened_before
 from waypost.functions.geo import POSITION, distance_between
 from waypost.functions.keys import PAIR
-from waypost.operators.overlap import hot_users, with_both_sides, with_shared_count
+from waypost.operators.overlap import hot_users, popular_item_bit, with_both_sides, with_shared_count
 from waypost.operators.skew import HotKeys
 from waypost.operators.spatial import users_within
-from waypost.social.channels import channel_sizes, memberships
+from waypost.social.channels import memberships
 from waypost.social.contacts import direct_messages
 from waypost.social.positions import NEARBY_KM, last_positions
 from waypost.sources.scratch import materialize
@@ -58,7 +58,7 @@ def _count_nearby_pairs(positions: DataFrame, members: DataFrame, radius_km: flo
     Users on the same spot and in the same large channels are alike, and are counted by multiplying. Pairs who share
     nothing but smaller channels are then listed, and moved over to the other kind.
     """
-    bit = _large_channel_bit(members)
+    bit = popular_item_bit(members, "channel_id", LARGE_CHANNELS)
     masks = members.groupBy("user_id").agg(F.bit_or(bit).alias("mask"))
     users = materialize(positions.join(masks, "user_id", "left").fillna(0, ["mask"]), "masks")
     share_large = F.col("left_mask").bitwiseAND(F.col("right_mask")) != 0
@@ -76,10 +76,3 @@ def _count_nearby_pairs(positions: DataFrame, members: DataFrame, radius_km: flo
         .selectExpr("inline(array(struct(true, 1), struct(false, -1)))")
     )
     return within.union(between).union(moved)
-
-
-def _large_channel_bit(members: DataFrame) -> Column:
-    """A different power of two for each of the largest channels, and 0 for any other ``channel_id``."""
-    largest = channel_sizes(members).orderBy(F.desc("members")).limit(LARGE_CHANNELS).collect()
-    bits = [F.when(F.col("channel_id") == row.channel_id, 2**place) for place, row in enumerate(largest)]
-    return F.coalesce(*bits, F.lit(0))

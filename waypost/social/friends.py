@@ -9,6 +9,7 @@ from waypost.functions.clock import local_time, processed_at
 from waypost.functions.keys import PAIR
 from waypost.operators.graph import both_directions
 from waypost.operators.nearest_city import with_city
+from waypost.operators.overlap import popular_item_bit
 from waypost.operators.ranking import top_per_group
 from waypost.operators.skew import HotKeys
 from waypost.operators.spatial import users_within
@@ -20,6 +21,9 @@ from waypost.sources.scratch import materialize
 FRIEND_COLUMNS = (*POSITION_COLUMNS, "channel_id", "recipient_id")
 _POINT = ("user_id", "latitude", "longitude")
 
+# How many of the accounts with most contacts are compared as bits.
+HUB_ACCOUNTS = 16
+
 
 def channel_pairs(
     events: DataFrame,
@@ -89,22 +93,28 @@ def described_pairs(events: DataFrame, radius_km: float = NEARBY_KM) -> DataFram
     """:func:`recommended_pairs` with ``mutual_contacts``, the number of third users in contact with both.
 
     Channels and contacts are both things that two users can share, so one join on thing and grid cell counts both.
+    The best connected accounts would pair up most of a crowd, so they stay out of the join and are compared as bits.
     """
     contacts = materialize(contact_pairs(events), "contacts")
-    things = (
-        memberships(events)
-        .selectExpr("user_id", "true AS is_channel", "channel_id AS thing")
-        .union(both_directions(contacts, *PAIR).selectExpr("user_left", "false", "user_right"))
-    )
+    links = both_directions(contacts, *PAIR).toDF("user_id", "thing")
+    hub_bit = popular_item_bit(links, "thing", HUB_ACCOUNTS)
+    hubs = links.where(hub_bit != 0).groupBy("user_id").agg(F.bit_or(hub_bit).alias("hubs"))
+    positions = last_positions(events).select(*_POINT).join(hubs, "user_id", "left").fillna(0, ["hubs"])
+
+    channels = memberships(events).selectExpr("user_id", "channel_id AS thing", "true AS is_channel")
+    things = channels.unionByName(links.where(hub_bit == 0).withColumn("is_channel", F.lit(False)))
     involved = events.select(F.explode(F.array("user_id", "recipient_id")).alias("user_id"))
-    seats = HotKeys.find(involved, "user_id").join(things, last_positions(events).select(*_POINT), "user_id")
+    seats = materialize(HotKeys.find(involved, "user_id").join(things, positions, "user_id"), "seats")
+
+    shared_hubs = F.bit_count(F.col("left_hubs").bitwiseAND(F.col("right_hubs")))
     return (
-        users_within(materialize(seats, "seats"), radius_km, ["is_channel", "thing"])
+        users_within(seats, radius_km, ["is_channel", "thing"])
+        .select(*PAIR, "is_channel", "distance_km", shared_hubs.alias("shared_hubs"))
         .repartition(*PAIR)
         .groupBy(*PAIR)
         .agg(
             F.count_if("is_channel").alias("shared_channels"),
-            F.count_if(~F.col("is_channel")).alias("mutual_contacts"),
+            (F.count_if(~F.col("is_channel")) + F.max("shared_hubs")).alias("mutual_contacts"),
             F.min("distance_km").alias("distance_km"),
         )
         .where(F.col("shared_channels") > 0)

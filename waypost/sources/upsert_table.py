@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from waypost.sources import filesystem
 from waypost.sources.scratch import materialize_with
 
+BUCKETS_SETTING = "spark.waypost.tableBuckets"
 DEFAULT_BUCKETS = 16
 
 
@@ -31,8 +32,9 @@ class Partitioning(NamedTuple):
     value: Column
 
 
-def by_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
+def by_bucket(spark: SparkSession, key: str) -> Partitioning:
     """Hash buckets. Their number sets how little an update can rewrite; a large bucket is written by many tasks."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
     return Partitioning(f"bucket_of_{buckets}", F.pmod(F.hash(key), F.lit(buckets)))
 
 

@@ -56,7 +56,7 @@ class FriendSuggestions(UpsertedTable):
     name = "friend_suggestions"
 
     def partitioning(self) -> Partitioning:
-        return by_bucket("user_left")
+        return by_bucket(self.spark, "user_left")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return self._evidence.prepare(events)

@@ -127,7 +127,7 @@ class UpsertedTable(LiveTable):
         return self.table.read()
 
     def partitioning(self) -> Partitioning:
-        return by_bucket("user_id")
+        return by_bucket(self.spark, "user_id")
 
     @abstractmethod
     def create(self, batch: DataFrame, batch_id: int) -> None:

@@ -137,7 +137,7 @@ class FirstContacts(UpsertedTable):
     name = "first_contacts"
 
     def partitioning(self) -> Partitioning:
-        return by_bucket("user_right")
+        return by_bucket(self.spark, "user_right")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return first_contacts(events)
