@@ -13,7 +13,7 @@ from waypost.session import build_session
 from waypost.sources.scratch import scratch_scope
 
 # These make small tables take the paths for hot keys and crowded groups.
-TIGHT_LIMITS = {limits.TASK_ROWS.setting: "20", limits.BLOCK_ROWS.setting: "4"}
+TIGHT_LIMITS = {limits.TASK_ROWS.setting: "20", limits.HOT_SLICES.setting: "1", limits.BLOCK_ROWS.setting: "4"}
 
 
 @pytest.fixture(scope="session")

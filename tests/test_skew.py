@@ -51,6 +51,12 @@ def test_a_flood_of_copies_is_collapsed_before_the_window(skewed):
     assert scanned.where("user_id = 0").count() == 1
 
 
+def test_by_default_a_key_is_hot_only_beyond_an_average_partition(skewed, configure):
+    configure(limits.HOT_SLICES.setting, limits.HOT_SLICES.default)
+    one_in_fifteen = F.when(F.col("event_id") % 15 == 1, -1).otherwise(F.col("user_id"))
+    assert list(HotKeys.find(skewed.withColumn("user_id", one_in_fifteen), "user_id").salts) == [0]
+
+
 def test_a_hot_key_is_salted_evenly(skewed):
     sizes = HotKeys.find(skewed, "user_id").salted(skewed, "user_id").groupBy("user_id", "_salt").count()
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 15

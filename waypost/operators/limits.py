@@ -20,6 +20,10 @@ class Limit:
 # A table of up to this many rows is too small for any of its keys to hold up a stage.
 TASK_ROWS = Limit("spark.waypost.taskRows", 500_000)
 
+# A key is hot if it fills this many slices. Four are an average shuffle partition; splitting less costs more than it
+# saves.
+HOT_SLICES = Limit("spark.waypost.hotSlices", 4)
+
 # Where a join matches every row of a group with every other, larger groups are cut into blocks of this size.
 BLOCK_ROWS = Limit("spark.waypost.blockRows", 1_000)
 

@@ -31,8 +31,8 @@ class Cut(NamedTuple):
 def sample_cuts(rows: DataFrame, key: str, order: Sequence[str] = (), row_count: int | None = None) -> list[Cut]:
     """Cut points, in sort order, that divide each heavy key into slices of about equal size.
 
-    A key with less than one slice of rows gets none. They come from a sample whose size is fixed by the number of
-    slices, not by the data. The sample only steers how work is spread: any cuts give the same results.
+    Other keys get none. The cuts come from a sample whose size is fixed by the number of slices, not by the data. The
+    sample only steers how work is spread: any cuts give the same results.
     """
     row_count = rows.count() if row_count is None else row_count
     if row_count <= limits.TASK_ROWS.of(rows):
@@ -49,7 +49,9 @@ def sample_cuts(rows: DataFrame, key: str, order: Sequence[str] = (), row_count:
         .limit(2 * slices)
         .select(key, F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
     )
-    return [Cut(*row) for row in cuts.collect()]
+    found = [Cut(*row) for row in cuts.collect()]
+    cuts_per_key, fewest = Counter(cut.key for cut in found), limits.HOT_SLICES.of(rows)
+    return [cut for cut in found if cuts_per_key[cut.key] >= fewest]
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import local_time, utc_day
+from waypost.functions.columns import ColumnOrName
 from waypost.functions.events import MESSAGE, activity_flags
 from waypost.functions.geo import has_position
 from waypost.functions.keys import PAIR
@@ -22,7 +23,7 @@ from waypost.streaming.sinks import AppendedTable, FoldedTable, UpsertedTable
 _POINT = ("user_id", "time_utc", "latitude", "longitude")
 
 
-def _once(events: DataFrame, *columns) -> DataFrame:
+def _once(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Let each event through once, in whichever batches its copies arrive. The state holds only the ids."""
     return events.select("event_id", *columns).dropDuplicates(["event_id"])
 
