@@ -70,4 +70,4 @@ def test_a_half_written_table_is_neither_read_nor_trusted(spark, table):
 
 def test_a_changed_partitioning_is_refused(spark, table):
     with pytest.raises(ValueError, match="partitioned by part"):
-        UpsertTable(spark, table.path, by_bucket("shelf")).read()
+        UpsertTable(spark, table.path, by_bucket(spark, "shelf")).read()
