@@ -36,7 +36,8 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 
 @pytest.mark.parametrize("min_bytes, crowded_bytes", [(200, CROWDED_BYTES), (200, 2000), (21, CROWDED_BYTES)])
 def test_equals_brute_force(spark, rng, min_bytes, crowded_bytes):
-    passage, exact, own, rows = prose(rng, 70), prose(rng, 90).encode("ascii", "ignore").decode(), prose(rng, 50), odd_rows(rng)
+    passage, exact = prose(rng, 70), prose(rng, 90).encode("ascii", "ignore").decode()
+    own, rows = prose(rng, 50), odd_rows(rng)
     very_long = rows[4][1]
     texts = [f"{prose(rng, n % 19)} {passage[n % 7 : 500 - n]} {prose(rng, n % 23)}" for n in range(80)]
     texts += [f"<{exact[:200]}>", f"[{exact[:200]}]", f"({exact[200:399]})", f"#{exact[200:399]}#"]

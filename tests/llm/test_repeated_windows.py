@@ -27,7 +27,8 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
 @pytest.mark.parametrize("window, sweeps", [(13, 2), (2, 1)])
 def test_equals_brute_force(spark, rng, window, sweeps):
     passage = prose(rng, 55)
-    rows = [(n - 20, f"{prose(rng, n % 17)}\n{passage if n % 3 else passage[:150]}\t{prose(rng, n % 5)}") for n in range(90)]
+    texts = [f"{prose(rng, n % 17)}\n{passage if n % 3 else passage[:150]}\t{prose(rng, n % 5)}" for n in range(90)]
+    rows = list(enumerate(texts, start=-20))
     rows += [(100, "x " * 40), (101, "x\n" * 13), (102, "x " * 12), (103, passage.upper()), *odd_rows(rng)]
     result = remove_repeated_windows(documents(spark, rows), window, sweeps)
     found = collected(result, "doc_id", "n_words", "n_removed", "spans", "text")

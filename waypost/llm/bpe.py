@@ -39,7 +39,11 @@ _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SYMBOLS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 # The steps before the merges that a vocabulary file must ask for. Under them white space only separates words.
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": SPLIT_PATTERN}, "behavior": "Removed", "invert": True},
@@ -95,7 +99,7 @@ class Vocabulary:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _words(self, text: str) -> list[str]:
-        # All Unicode versions agree on Latin-1. Beyond it, only the vocabulary's own slower splitter is sure to be right.
+        # All Unicode versions agree on Latin-1. Beyond it, only the file's own slower splitter is sure to be right.
         if max(text, default="") > "\xff":
             return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
         return [word.encode().decode("latin-1").translate(BYTE_SYMBOLS) for word in _SPLIT.findall(text.lower())]

@@ -6,11 +6,12 @@ pass through every operator untouched, except that an output column replaces an
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.sources.scratch import materialize_counted
+from waypost.sources.scratch import materialize_with
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -46,6 +47,12 @@ def unwrap(rows: DataFrame, **outputs: Column) -> DataFrame:
     )
 
 
+def examples(rows: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The rows with a labelled ``doc_id``, plus ``good``. Labels other than 0 and 1, and ids with both, are void."""
+    verdicts = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("good"))
+    return rows.join(verdicts.where(F.col("good").isin(0, 1)).withColumn("good", F.col("good") == 1), "doc_id")
+
+
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """Return ``rows`` after limiting the Arrow batches of their session, unless it has a limit of its own.
 
@@ -63,8 +70,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """:func:`store`, and the number of rows."""
+    return store_with(rows, label, F.count(F.lit(1)))
+
+
+def store_with(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """:func:`store`, and the value of an aggregate over the rows."""
     with _freeing_shuffles(rows.sparkSession):
-        return materialize_counted(rows, label)
+        return materialize_with(rows, label, measure)
 
 
 @contextmanager

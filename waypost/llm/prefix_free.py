@@ -1,4 +1,4 @@
-"""Suffix order of repetitive texts by prefix-free parsing (Boucher et al., "Prefix-free parsing for building big BWTs").
+"""Suffix order of repetitive texts by prefix-free parsing (Boucher, Gagie, Kuhnle and Manzini, 2018).
 
 A short window whose rolling hash is a multiple of ``SPACING`` is a trigger. A phrase runs from one trigger to the end
 of the next, so no phrase suffix that reaches past a trigger is a proper prefix of another. Two suffixes of the corpus
@@ -48,7 +48,7 @@ def _phrases(corpus: bytes, offsets: np.ndarray, spacing: int) -> tuple[np.ndarr
 
 
 def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The inverse suffix array of several strings, by prefix doubling. Equal suffixes share the lowest of their ranks."""
+    """The inverse suffix array of several strings, by prefix doubling. Equal suffixes share their lowest rank."""
     count = len(symbols)
     remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(count)
     keys, depth = _leading_symbols(symbols, remaining)

@@ -1,18 +1,30 @@
 """Ready-made runs of the operators over a folder of source tables. Long outputs are reported by their digests."""
 
 import os
+from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.llm import bpe, packing
-from waypost.llm.documents import SPACE_PATTERN, text_or_empty
+from waypost.llm.boilerplate import remove_boilerplate
+from waypost.llm.documents import SPACE_PATTERN, store, text_or_empty
+from waypost.llm.near_duplicates import group_near_duplicates
+from waypost.llm.neighbours import nearest_neighbours
+from waypost.llm.quality_model import QualityModel, fit_quality_model, score_quality
+from waypost.llm.quality_rules import apply_quality_rules, learn_quality_rules, with_statistics
 from waypost.llm.repeated_bytes import remove_repeated_bytes
 from waypost.llm.repeated_windows import remove_repeated_windows
+from waypost.llm.sharding import shard_documents
 from waypost.sources.inputs import Inputs
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 DOCUMENT_END_ID = 1
+GOOD_SCORE = 0.7
+SHARDS = 40
+
+# The result of line_dedup in DuckDB's dialect, over a view named documents.
+LINE_DEDUP_SQL = (files("waypost.llm") / "sql" / "line_dedup.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,12 +36,29 @@ def load_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def held_out() -> Column:
+    """True for the quarter of the documents whose labels are kept for measuring the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def train_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier for the folder's documents and those of its labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def packing_layout(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Where each piece of each document goes, with a checksum in the place of its token ids."""
     pieces = packing.cut_pieces(bpe.encode(docs, vocabulary), DOCUMENT_END_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def embedding_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 20, its 20 nearest among all the others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier document also holds."""
     cut = remove_repeated_windows(read_table(spark, data_dir, "documents"))
@@ -37,6 +66,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 4096 tokens."""
+    return packing_layout(read_table(spark, data_dir, "documents"), load_vocabulary())
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice anywhere."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
@@ -44,6 +78,25 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that eight or more sources have."""
+    return remove_boilerplate(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def balanced_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of near equal bytes that keep equal texts together."""
+    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(text_or_empty()))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return shard_documents(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, and the verdict that follows."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), train_quality_model(spark, data_dir))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     vocabulary = load_vocabulary()
@@ -55,6 +108,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences of 4096 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"), load_vocabulary())
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies by two-word shingles, and whether it is the one that stays."""
+    grouped = group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed and the learned rules keep it."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    statistics = store(with_statistics(texts).drop("text"), "statistics")
+    rules = learn_quality_rules(statistics, read_table(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return apply_quality_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "failed_rule")

@@ -41,12 +41,14 @@ _CUT = "kept binary, n_removed long, spans array<struct<start: long, end: long>>
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_bytes: int = CROWDED_BYTES, whole_characters: bool = False
+) -> DataFrame:
     """Find every byte of ``text`` within ``min_bytes`` UTF-8 bytes that also start somewhere else.
 
     Adds ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed runs, half-open) and ``kept``, the remaining bytes.
-    Those may begin or end inside a character. All occurrences go, the first too. They may overlap and lie in one
-    document, but never cross documents.
+    All occurrences go, the first too. They may overlap and lie in one document, but never cross documents. A span may
+    begin or end inside a character; ``whole_characters`` widens it then, so that ``kept`` is valid text.
 
     A null text counts as empty. Every row is a document whatever its id, so repeated rows remove each other. An empty
     table gives an empty result. ``crowded_bytes``, the most that is sorted under one anchor, changes only the plan.
@@ -55,12 +57,15 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_b
         raise ValueError("min_bytes must be positive")
     texts = in_small_batches(docs).select(row_key().alias("key"), F.col("text").cast("binary").alias("data"))
     segments = _shared_segments(texts, min_bytes)
-    span = F.struct((F.col("start") + F.col("span_start")).alias("start"), (F.col("start") + F.col("span_end")).alias("end"))
+    span = F.struct(*((F.col("start") + F.col(f"span_{bound}")).alias(bound) for bound in ("start", "end")))
     spans = segments.join(_variant_spans(texts, segments, min_bytes, crowded_bytes), _VARIANT)
     spans = store(spans.groupBy("key").agg(F.collect_set(span).alias("spans")), "spans")
 
-    rows = wrap(docs, key=row_key()).join(spans, "key", "left")
-    rows = rows.withColumn("cut", F.arrow_udf(_cut_spans, _CUT)("doc.text", "spans"))
+    @F.arrow_udf(_CUT)
+    def cut(batch: pa.Array, found: pa.Array) -> pa.Array:
+        return _cut_spans(batch, found, whole_characters)
+
+    rows = wrap(docs, key=row_key()).join(spans, "key", "left").withColumn("cut", cut("doc.text", "spans"))
     n_bytes = F.coalesce(F.octet_length("doc.text"), F.lit(0)).cast("long")
     return unwrap(rows, n_bytes=n_bytes, **{name: F.col("cut")[name] for name in ("n_removed", "spans", "kept")})
 
@@ -98,7 +103,7 @@ def _variant_spans(texts: DataFrame, segments: DataFrame, min_bytes: int, crowde
 
 
 def _crowded_spans(variants: DataFrame, min_bytes: int) -> DataFrame:
-    """Shards of suffixes that agree in all ``min_bytes`` bytes need no sorting, only a count that Spark pre-aggregates."""
+    """Suffixes keyed by all their ``min_bytes`` bytes need no sorting, only a count that Spark pre-aggregates."""
     starts = F.sequence(F.lit(1), F.col("length") - min_bytes + 1)
     heads = F.transform(starts, lambda start: F.xxhash64(F.substring("data", start, min_bytes)))
     suffixes = store(variants.select(*_VARIANT, "copies", F.posexplode(heads).alias("start", "head")), "suffixes")
@@ -127,7 +132,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
 
 
 def _stretches(texts: list[bytes], min_bytes: int) -> Iterator[tuple[tuple, ...]]:
-    """Rows, starts and bytes of parts of texts, some ``SHARD_BYTES`` at a time. Parts overlap so that no string is lost."""
+    """Rows, starts and bytes of parts of texts, some ``SHARD_BYTES`` at a time. They overlap to lose no string."""
     pending, size = [], 0
     for row, text in enumerate(texts):
         for origin in range(0, len(text) - min_bytes + 1, SHARD_BYTES):
@@ -203,10 +208,14 @@ def _shard_repeats(shard: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     return pa.record_batch(columns, [*_VARIANT, "span_start", "span_end"])
 
 
-def _cut_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
+def _cut_spans(texts: pa.Array, found: pa.Array, whole_characters: bool) -> pa.StructArray:
     kept, removed, spans = arrays.as_bytes(texts), np.zeros(len(texts), np.int64), [[]] * len(texts)
     for row in pc.indices_nonzero(found.is_valid()).to_pylist():
-        starts, ends = arrays.merge_spans(*(bounds.to_numpy() for bounds in found[row].values.flatten()))
+        starts, ends = (bounds.to_numpy() for bounds in found[row].values.flatten())
+        if whole_characters:
+            edges = np.flatnonzero(np.frombuffer(kept[row] + b" ", np.uint8) & 0xC0 != 0x80)
+            starts, ends = edges[np.searchsorted(edges, starts, side="right") - 1], edges[np.searchsorted(edges, ends)]
+        starts, ends = arrays.merge_spans(starts, ends)
         kept[row] = arrays.without_spans(kept[row], starts, ends)
         removed[row], spans[row] = (ends - starts).sum(), list(zip(starts.tolist(), ends.tolist()))
     columns = [pa.array(kept, pa.binary()), removed, pa.array(spans, _SPANS)]

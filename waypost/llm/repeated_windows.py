@@ -38,7 +38,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, sweeps:
     Null texts and texts shorter than a window stay as they are. Rows with the same id do not count against each other,
     and a row with a null id neither loses nor removes anything. An empty table gives an empty result.
 
-    The buckets are counted in ``sweeps`` turns. Each reads the texts again and needs that fraction of the shuffle space.
+    The buckets are counted in ``sweeps`` turns. Each reads the texts again and needs its share of the shuffle space.
     """
     if window < 1 or sweeps < 1:
         raise ValueError("window and sweeps must be positive")
@@ -87,7 +87,8 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: range
         sent = np.flatnonzero(~settled | arrays.changes(ids))
         sent = sent[np.lexsort((ids[sent], homes[sent]))]
         firsts = np.flatnonzero(arrays.changes(homes[sent]))
-        lists = [arrays.list_array(v[sent], np.append(firsts, len(sent))) for v in (hashes.view(np.int64), ids, settled)]
+        bounds = np.append(firsts, len(sent))
+        lists = [arrays.list_array(values[sent], bounds) for values in (hashes.view(np.int64), ids, settled)]
         yield pa.record_batch([homes[sent[firsts]], *lists], ["bucket", "hash", "doc_id", "settled"])
 
 
