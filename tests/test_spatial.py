@@ -62,7 +62,23 @@ def test_no_lookup_is_built_where_too_many_cities_are_equally_near(spark):
     assert CityLookup.build(cities_of(spark, around_the_pole)) is None
 
 
-def test_equally_near_cities_go_by_code_point(spark):
+@pytest.mark.parametrize("longest_list", [1000, 0], ids=["lookup", "search"])
+def test_decimal_midpoints_are_ties(spark, configure, longest_list):
+    configure(limits.LOOKUP_CITIES.setting, longest_list)
+    middles = [(round(-33.1 + 1.3 * n, 1), round(151.2 - 23.7 * (n % 12), 1)) for n in range(72)]
+    centres = {}
+    for number, (north, east) in enumerate(middles):
+        step = -0.1 if number % 2 else 0.1
+        centres |= {f"{number}A": (north, round(east + step, 1)), f"{number}B": (north, round(east - step, 1))}
+    cities = cities_of(spark, centres)
+    assert (CityLookup.build(cities) is None) == (longest_list == 0)
+    found = values(with_city(positions_of(spark, middles), cities), "user_id", "city")
+    assert found == [(number, f"{number}A") for number in range(len(middles))]
+
+
+@pytest.mark.parametrize("longest_list", [1000, 0], ids=["lookup", "search"])
+def test_equally_near_cities_go_by_code_point(spark, configure, longest_list):
+    configure(limits.LOOKUP_CITIES.setting, longest_list)
     cities = cities_of(spark, {"b": (-30, 149.5), "Z": (-30, 150.5), "é": (10, 10), "z": (10, 10)})
     assert values(with_city(positions_of(spark, [(-30, 150), (11, 11)]), cities), "city") == [("Z",), ("z",)]
 

@@ -83,7 +83,7 @@ class CityLookup:
         first_nearest = " ".join(f"WHEN {square} <= _tied THEN {slot}" for slot, square in enumerate(squares))
         return (
             with_candidates.withColumns(squares)
-            .withColumn("_tied", F.pow(F.sqrt(F.least(*squares)) + _TIE, 2))
+            .withColumn("_tied", tie_limit(F.least(*squares)))
             # Filters cannot pass a generator. One on the city would otherwise get its own copies of all the above.
             .withColumn("_slot", F.expr(f"explode(array(CASE {first_nearest} ELSE 0 END))"))
             .select(*rows.columns, F.when(has_position(), F.get("_cities", "_slot")).alias("nearest"))
@@ -102,6 +102,11 @@ class CityLookup:
         return f"CASE {levels} ELSE 0 END"
 
 
+def tie_limit(least_square: Column) -> Column:
+    """The largest squared chord that ties with the least one."""
+    return F.pow(F.sqrt(least_square) + _TIE, 2)
+
+
 def _clamped(coordinate: str, limit: int) -> Column:
     return F.expr(f"least(greatest({coordinate}, -{limit}), {limit})")
 

@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.functions.geo import HALF_CIRCUMFERENCE_KM, POSITION, has_position
-from waypost.operators.city_lookup import CityLookup
+from waypost.functions.geo import HALF_CIRCUMFERENCE_KM, POSITION, has_position, unit_vector
+from waypost.operators.city_lookup import CityLookup, tie_limit
 from waypost.operators.ranking import first_per_group
 from waypost.operators.skew import HotKeys
 from waypost.operators.spatial import as_side, radius_join
@@ -16,6 +16,9 @@ from waypost.sources.scratch import materialize, materialize_counted
 FIRST_SEARCH_KM = 5.0
 SEARCH_GROWTH = 8
 
+# A search looks this much further than it accepts, so that it sees every city that ties with the nearest.
+_OVERREACH_KM = 1e-6
+
 
 def with_nearest_city(rows: DataFrame, cities: DataFrame, keep_unplaced: bool = True) -> DataFrame:
     """Add ``nearest``, a struct of the nearest city's name, centre and time zone, however far away it is.
@@ -51,11 +54,10 @@ def _search_outwards(rows: DataFrame, cities: DataFrame, how: str) -> DataFrame:
     pending = materialize(rows.where(has_position()).select(*POSITION).distinct(), "unplaced")
     answers, radius_km = [], FIRST_SEARCH_KM
     while True:
-        matches = radius_join(as_side(pending, "left"), targets, radius_km).withColumnsRenamed(
+        matches = radius_join(as_side(pending, "left"), targets, radius_km + _OVERREACH_KM).withColumnsRenamed(
             {f"left_{name}": name for name in POSITION}
         )
-        found = first_per_group(matches, POSITION, ["distance_km", "nearest.city"]).select(*POSITION, "nearest")
-        answers.append(materialize(found, "placed"))
+        answers.append(materialize(_nearest_within(matches, radius_km), "placed"))
         pending, left_over = materialize_counted(pending.join(answers[-1], POSITION, "left_anti"), "unplaced")
         if not left_over or radius_km > HALF_CIRCUMFERENCE_KM:
             break
@@ -66,3 +68,14 @@ def _search_outwards(rows: DataFrame, cities: DataFrame, how: str) -> DataFrame:
     nearest = reduce(DataFrame.unionByName, answers).withColumn("_spot", spot)
     joined = HotKeys.find(keyed, "_spot").join(keyed, nearest, ["_spot", *POSITION], how)
     return joined.select(*rows.columns, "nearest")
+
+
+def _nearest_within(matches: DataFrame, radius_km: float) -> DataFrame:
+    """Each position's nearest match, by the distance and the tie rule of the lookup table."""
+    ends = zip(unit_vector("nearest.latitude", "nearest.longitude").values(), unit_vector().values())
+    rivals = Window.partitionBy(*POSITION)
+    in_reach = F.min("distance_km").over(rivals) <= radius_km
+    wins = in_reach & (F.col("square") <= tie_limit(F.min("square").over(rivals)))
+    measured = matches.withColumn("square", sum(F.pow(city - point, 2) for city, point in ends))
+    tied = measured.withColumn("wins", wins).where("wins")
+    return first_per_group(tied, POSITION, ["nearest.city"]).select(*POSITION, "nearest")
