@@ -57,7 +57,9 @@ def test_by_default_a_key_is_hot_only_beyond_an_average_partition(skewed, config
     assert list(HotKeys.find(skewed.withColumn("user_id", one_in_fifteen), "user_id").salts) == [0]
 
 
-def test_a_hot_key_is_salted_evenly(skewed):
+@pytest.mark.parametrize("partitions", [16, 1])
+def test_a_hot_key_is_salted_evenly(skewed, partitions):
+    skewed = skewed.coalesce(partitions)
     sizes = HotKeys.find(skewed, "user_id").salted(skewed, "user_id").groupBy("user_id", "_salt").count()
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 15
 

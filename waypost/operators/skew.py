@@ -76,9 +76,11 @@ class HotKeys:
     def salted(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``_salt``, which spreads the rows of a hot key and is 0 for all others.
 
-        It comes from the input partition, so it also spreads identical rows and is the same when a task is retried.
+        It is a hash of the row and its input partition. So it spreads a key that arrives in one partition as well as
+        identical rows that arrive in many, and it is the same when a task is retried.
         """
-        return rows.withColumn("_salt", F.spark_partition_id() % self._salt_count(key))
+        hashable = [rows[name] for name, kind in rows.dtypes if "map<" not in kind]
+        return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), self._salt_count(key)))
 
     def replicated(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat the rows of each hot key once for every value of its ``_salt``."""
