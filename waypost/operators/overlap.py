@@ -53,3 +53,8 @@ def popular_item_bit(links: DataFrame, item: str, count: int) -> Column:
     """
     popular = links.groupBy(item).count().orderBy(F.desc("count")).limit(count).collect()
     return F.coalesce(*(F.when(F.col(item) == row[item], 2**place) for place, row in enumerate(popular)), F.lit(0))
+
+
+def shared_bits(name: str) -> Column:
+    """How many popular items the two sides of a pair share, given the column that holds their bits."""
+    return F.bit_count(F.col(f"left_{name}").bitwiseAND(F.col(f"right_{name}"))).cast("long")

@@ -6,10 +6,10 @@ most ``count`` rows of a group, however large the group is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.functions.columns import ColumnOrName
+from waypost.functions.columns import ColumnOrName, as_column
 from waypost.functions.events import EVENT_ORDER
 
 
@@ -26,6 +26,16 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def page_of(place: ColumnOrName) -> Column:
+    """The page on which a place, counted from 1, lies. The first has 16 places, and each next doubles the total."""
+    return F.length(F.bin(F.greatest(as_column(place) - 1, F.lit(15)))) - 4
+
+
+def pages_up_to(place: ColumnOrName) -> Column:
+    """One row for each page up to that of a place. A join on pages reads the head of a long list without the rest."""
+    return F.explode(F.sequence(F.lit(0), page_of(place)))
+
+
 def latest_per_user(events: DataFrame) -> DataFrame:
     """Each user's last event."""
     return first_per_group(events, ["user_id"], [F.desc(name) for name in EVENT_ORDER])

@@ -9,9 +9,10 @@ from waypost.functions.clock import instant
 from waypost.functions.events import happened_before
 from waypost.functions.geo import POSITION, distance_between
 from waypost.functions.keys import PAIR
-from waypost.operators.overlap import hot_users, popular_item_bit, with_both_sides, with_shared_count
-from waypost.operators.skew import HotKeys
-from waypost.operators.spatial import users_within
+from waypost.operators.overlap import hot_users, popular_item_bit, shared_bits, with_both_sides, with_shared_count
+from waypost.operators.patches import Patches, may_be_within, surely_within
+from waypost.operators.skew import HotKeys, join_in_blocks
+from waypost.operators.spatial import as_side, radius_join, users_within
 from waypost.social.channels import memberships
 from waypost.social.contacts import direct_messages
 from waypost.social.positions import NEARBY_KM, last_positions
@@ -55,24 +56,45 @@ def friend_backtest(events: DataFrame, cutoff: date, radius_km: float = NEARBY_K
 def _count_nearby_pairs(positions: DataFrame, members: DataFrame, radius_km: float) -> DataFrame:
     """Rows of ``shares_channel`` and ``pairs`` that sum to the numbers of nearby pairs of each kind.
 
-    Users on the same spot and in the same large channels are alike, and are counted by multiplying. Pairs who share
-    nothing but smaller channels are then listed, and moved over to the other kind.
+    Users in one small patch and the same large channels are alike. Two patches wholly within the radius of each other
+    are counted by multiplying, and only those on the rim are compared spot by spot. Pairs who share nothing but smaller
+    channels are then listed, and moved over to the other kind.
     """
     bit = popular_item_bit(members, "channel_id", LARGE_CHANNELS)
     masks = members.groupBy("user_id").agg(F.bit_or(bit).alias("mask"))
     users = materialize(positions.join(masks, "user_id", "left").fillna(0, ["mask"]), "masks")
-    share_large = F.col("left_mask").bitwiseAND(F.col("right_mask")) != 0
-
-    alike = users.groupBy(*POSITION, "mask").agg(F.min("user_id").alias("user_id"), F.count("*").alias("users"))
-    within = alike.selectExpr("mask != 0 AS shares_channel", "users * (users - 1) DIV 2 AS pairs")
-    between = users_within(alike, radius_km).select(share_large, F.col("left_users") * F.col("right_users"))
 
     in_small = HotKeys.find(members, "user_id").join(members.where(bit == 0), users, "user_id")
     moved = (
         users_within(in_small, radius_km, ["channel_id"])
-        .where(~share_large)
+        .where(shared_bits("mask") == 0)
         .select(*PAIR)
         .distinct()
         .selectExpr("inline(array(struct(true, 1), struct(false, -1)))")
     )
-    return within.union(between).union(moved)
+    return pair_counts_by_mask(users, radius_km).union(moved)
+
+
+def pair_counts_by_mask(users: DataFrame, radius_km: float) -> DataFrame:
+    """One row of ``shares_channel`` and ``pairs`` for every two patches or spots that lie wholly near each other."""
+    patches = Patches.of(users, radius_km, alike_in=["mask"])
+    circles = patches.circles.withColumn("user_id", F.col("patch"))
+    extents = F.col("left_extent_km") + F.col("right_extent_km")
+    in_order = F.col("user_left") <= F.col("user_right")
+    near = radius_join(
+        as_side(circles, "left"), as_side(circles, "right"), radius_km + 2 * patches.reach_km, condition=in_order
+    ).where(may_be_within(extents, radius_km))
+
+    alike = [F.min("user_id").alias("user_id"), F.count("*").alias("users")]
+    spots = materialize(patches.members.groupBy("patch", "mask", *POSITION).agg(*alike), "spots")
+    rim = near.where(~surely_within(extents, radius_km)).select("left_patch", "right_patch")
+    facing = rim.join(as_side(spots, "left"), "left_patch")
+    compared = (
+        join_in_blocks(facing, as_side(spots, "right"), ["right_patch"], spread_by=["user_right"])
+        .where(in_order | (F.col("left_patch") != F.col("right_patch")))
+        .where(distance_between("left_", "right_") <= radius_km)
+    )
+
+    pairs = F.expr("if(user_left = user_right, left_users * (left_users - 1) DIV 2, left_users * right_users)")
+    counts = [(shared_bits("mask") > 0).alias("shares_channel"), pairs.alias("pairs")]
+    return near.where(surely_within(extents, radius_km)).select(*counts).union(compared.select(*counts))

@@ -1,5 +1,6 @@
 """Friend suggestions: users who share a channel, were last seen near each other and have never exchanged a message."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,7 @@ from waypost.functions.clock import local_time, processed_at
 from waypost.functions.keys import PAIR
 from waypost.operators.graph import both_directions
 from waypost.operators.nearest_city import with_city
-from waypost.operators.overlap import popular_item_bit
-from waypost.operators.ranking import top_per_group
+from waypost.operators.overlap import popular_item_bit, shared_bits
 from waypost.operators.skew import HotKeys
 from waypost.operators.spatial import users_within
 from waypost.social.channels import memberships, subscriptions
@@ -90,44 +90,55 @@ def friend_recommendation(
 
 
 def described_pairs(events: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
-    """:func:`recommended_pairs` with ``mutual_contacts``, the number of third users in contact with both.
+    """:func:`recommended_pairs` with ``mutual_contacts``, the number of third users in contact with both."""
+    ties = Ties.of(events)
+    return ties.listed_pairs(radius_km).join(ties.contacts, PAIR, "left_anti")
 
-    Channels and contacts are both things that two users can share, so one join on thing and grid cell counts both.
-    The best connected accounts would pair up most of a crowd, so they stay out of the join and are compared as bits.
-    """
-    contacts = materialize(contact_pairs(events), "contacts")
-    links = both_directions(contacts, *PAIR).toDF("user_id", "thing")
-    hub_bit = popular_item_bit(links, "thing", HUB_ACCOUNTS)
-    hubs = links.where(hub_bit != 0).groupBy("user_id").agg(F.bit_or(hub_bit).alias("hubs"))
-    positions = last_positions(events).select(*_POINT).join(hubs, "user_id", "left").fillna(0, ["hubs"])
-
-    channels = memberships(events).selectExpr("user_id", "channel_id AS thing", "true AS is_channel")
-    things = channels.unionByName(links.where(hub_bit == 0).withColumn("is_channel", F.lit(False)))
-    involved = events.select(F.explode(F.array("user_id", "recipient_id")).alias("user_id"))
-    seats = materialize(HotKeys.find(involved, "user_id").join(things, positions, "user_id"), "seats")
-
-    shared_hubs = F.bit_count(F.col("left_hubs").bitwiseAND(F.col("right_hubs")))
-    return (
-        users_within(seats, radius_km, ["is_channel", "thing"])
-        .select(*PAIR, "is_channel", "distance_km", shared_hubs.alias("shared_hubs"))
-        .repartition(*PAIR)
-        .groupBy(*PAIR)
-        .agg(
-            F.count_if("is_channel").alias("shared_channels"),
-            (F.count_if(~F.col("is_channel")) + F.max("shared_hubs")).alias("mutual_contacts"),
-            F.min("distance_km").alias("distance_km"),
-        )
-        .where(F.col("shared_channels") > 0)
-        .join(contacts, PAIR, "left_anti")
-    )
 
+@dataclass(frozen=True)
+class Ties:
+    """What positioned users can have in common. Channels and contacts are both *things*, so one join counts both.
 
-def friend_shortlist(events: DataFrame, count: int = 10, radius_km: float = NEARBY_KM) -> DataFrame:
-    """Each user's best suggestions: most mutual contacts first, then most shared channels, then lowest id."""
-    candidates = both_directions(described_pairs(events, radius_km), *PAIR).withColumnsRenamed(
-        {"user_left": "user_id", "user_right": "candidate_id"}
-    )
-    order = [F.desc("mutual_contacts"), F.desc("shared_channels"), "candidate_id"]
-    return top_per_group(candidates, ["user_id"], order, count, "suggestion_rank").select(
-        "user_id", "candidate_id", "suggestion_rank", "mutual_contacts", "shared_channels", "distance_km"
-    )
+    The most popular things would pair up most of a crowd. They stay out of that join, and ``users`` has them as bits
+    in ``hubs`` and ``channels``, beside the number of ``contacts``. ``seats`` has a row per user and other thing.
+    """
+
+    contacts: DataFrame
+    users: DataFrame
+    seats: DataFrame
+
+    @classmethod
+    def of(cls, events: DataFrame, large_channels: int = 0) -> "Ties":
+        contacts = materialize(contact_pairs(events), "contacts")
+        links = both_directions(contacts, *PAIR).toDF("user_id", "thing").withColumn("is_channel", F.lit(False))
+        members = materialize(memberships(events), "members")
+        joins = members.selectExpr("user_id", "channel_id AS thing", "true AS is_channel")
+        things = links.withColumn("bit", popular_item_bit(links, "thing", HUB_ACCOUNTS)).union(
+            joins.withColumn("bit", popular_item_bit(joins, "thing", large_channels))
+        )
+        is_channel = F.col("is_channel")
+        summaries = things.groupBy("user_id").agg(
+            F.bit_or(F.when(is_channel, 0).otherwise(F.col("bit"))).alias("hubs"),
+            F.bit_or(F.when(is_channel, F.col("bit")).otherwise(0)).alias("channels"),
+            F.count_if(~is_channel).alias("contacts"),
+        )
+        users = materialize(last_positions(events).select(*_POINT).join(summaries, "user_id"), "users")
+        ordinary = things.where(F.col("bit") == 0).drop("bit")
+        seats = HotKeys.find(ordinary, "user_id").join(ordinary, users.drop("contacts"), "user_id")
+        return cls(contacts, users, materialize(seats, "seats"))
+
+    def listed_pairs(self, radius_km: float) -> DataFrame:
+        """The nearby pairs, contacts included, who share some channel and some thing that is not a bit."""
+        popular = [shared_bits(name).alias(name) for name in ("hubs", "channels")]
+        return (
+            users_within(self.seats, radius_km, ["is_channel", "thing"])
+            .select(*PAIR, "is_channel", "distance_km", *popular)
+            .repartition(*PAIR)
+            .groupBy(*PAIR)
+            .agg(
+                (F.count_if("is_channel") + F.max("channels")).alias("shared_channels"),
+                (F.count_if(~F.col("is_channel")) + F.max("hubs")).alias("mutual_contacts"),
+                F.min("distance_km").alias("distance_km"),
+            )
+            .where(F.col("shared_channels") > 0)
+        )

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import duration, time_bucket, utc_day
-from waypost.functions.geo import KM_PER_DEGREE, POSITION, distance_between, has_position
+from waypost.functions.geo import POSITION, distance_between, has_position
 from waypost.functions.keys import PAIR
 from waypost.operators.events import distinct_events
 from waypost.operators.grid import CELL, Grid, in_bounding_box
+from waypost.operators.patches import enclosing_circles, may_be_within, surely_within
 from waypost.operators.skew import join_in_blocks
-from waypost.operators.spatial import as_side
+from waypost.operators.spatial import as_side, radius_join
 from waypost.social.positions import NEARBY_KM
 from waypost.sources.scratch import materialize
 
@@ -23,44 +24,48 @@ SLOT_GAPS = 6
 
 # A visit is one user in one grid cell during one period. Longitudes 180 and -180 share a cell, hence `eastern`.
 _VISIT = ["user_right", "right_cell", "right_period", "right_eastern"]
+_LEFT_EVENT = ["user_left", "left_event_id", "left_time_utc", "left_latitude", "left_longitude"]
 
 
 def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta = ENCOUNTER_GAP) -> DataFrame:
     """Pairs of users with events at most ``radius_km`` and ``gap`` apart, described by the left user's such events.
 
     Events are never matched with events wholesale, which would be quadratic in one busy account alone. An event first
-    finds the visits of other users that come close, and then needs just one witness from each.
+    finds the visits of other users that come close. A visit that lies wholly within the radius counts at once, and
+    only the others are searched for a witness.
     """
     grid, slot = Grid(CELL_RADII * radius_km), SLOT_GAPS * gap
     positioned = distinct_events(events.where(has_position()), "user_id", "time_utc", *POSITION)
     points = materialize(grid.place(positioned).withColumn("slot", time_bucket("time_utc", slot)), "points")
 
     # A period is two gaps long, so any time between `since` and `until` is within one gap of the first or last event.
-    visit_keys = {"period": time_bucket("time_utc", 2 * gap), "eastern": F.col("longitude") > 0}
-    others = as_side(points.withColumns(visit_keys), "right")
-    span = [
-        (F.min("right_time_utc") - duration(gap)).alias("since"),
-        (F.max("right_time_utc") + duration(gap)).alias("until"),
-    ]
-    in_span = F.col("left_time_utc").between(F.col("since"), F.col("until"))
+    visit_keys = [F.col("user_id"), F.col(CELL), time_bucket("time_utc", 2 * gap), F.col("longitude") > 0]
+    others = points.withColumns(dict(zip(_VISIT, visit_keys)))
+    span = [(F.min("time_utc") - duration(gap)).alias("since"), (F.max("time_utc") + duration(gap)).alias("until")]
 
     slots = F.explode(F.sequence(time_bucket("since", slot), time_bucket("until", slot)))
-    visits = _with_enclosing_circle(others, span).withColumn("slot", slots)
+    visits = _renamed(enclosing_circles(others, _VISIT, span), "middle").withColumn("slot", slots)
     matches = join_in_blocks(
         grid.cover(visits, F.col("extent_km") + radius_km, "middle_"),
         as_side(points, "left", keep=[CELL, "slot"]),
         [CELL, "slot"],
         spread_by=["left_event_id"],
-    ).where((F.col("user_left") < F.col("user_right")) & in_span)
-    candidates = in_bounding_box(matches, "middle_", "left_").drop("since", "until")
+    ).where((F.col("user_left") < F.col("user_right")) & _in_span())
+    candidates = materialize(
+        in_bounding_box(matches, "middle_", "left_")
+        .withColumn("distance_km", distance_between("left_", "middle_"))
+        .where(may_be_within(F.col("extent_km"), radius_km))
+        .select(*_VISIT, *_LEFT_EVENT, surely_within(F.col("extent_km"), radius_km).alias("sure")),
+        "candidates",
+    )
 
-    spots = others.groupBy(*_VISIT, "right_latitude", "right_longitude").agg(*span)
-    witnesses = spots.withColumnsRenamed({name: f"witness_{name}" for name in _VISIT})
-    same_visit = [F.col(name) == F.col(f"witness_{name}") for name in _VISIT]
-    is_near = distance_between("left_", "right_") <= radius_km
+    doubtful = candidates.where(~F.col("sure"))
+    spots = others.groupBy(*_VISIT, *POSITION).agg(*span).join(doubtful.select(*_VISIT).distinct(), _VISIT, "left_semi")
+    met = [*PAIR, "left_event_id", "left_time_utc"]
     return (
-        candidates.join(witnesses, [*same_visit, in_span, is_near], "left_semi")
-        .select(*PAIR, "left_event_id", "left_time_utc")
+        witnesses(doubtful, materialize(spots, "spots"), radius_km)
+        .select(*met)
+        .union(candidates.where("sure").select(*met))
         .distinct()
         .groupBy(*PAIR)
         .agg(
@@ -72,12 +77,14 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
     )
 
 
-def _with_enclosing_circle(points: DataFrame, measures: list[Column]) -> DataFrame:
-    """One row per visit with ``measures`` and a circle, ``middle_*`` and ``extent_km``, that holds all its points."""
-    box = []
-    for name in POSITION:
-        low, high = F.min(f"right_{name}"), F.max(f"right_{name}")
-        box += [((low + high) / 2).alias(f"middle_{name}"), ((high - low) / 2).alias(f"half_{name}")]
-    # Along the middle's parallel and then along a meridian reaches any point of the box.
-    extent = F.col("half_longitude") * F.cos(F.radians("middle_latitude")) + F.col("half_latitude")
-    return points.groupBy(*_VISIT).agg(*measures, *box).withColumn("extent_km", extent * KM_PER_DEGREE)
+def witnesses(candidates: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
+    """Match events to the spots of their visits that are near in place and time. A long visit is split among tasks."""
+    return radius_join(candidates, _renamed(spots, "right"), radius_km, _VISIT, _in_span())
+
+
+def _in_span() -> Column:
+    return F.col("left_time_utc").between(F.col("since"), F.col("until"))
+
+
+def _renamed(rows: DataFrame, side: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{side}_{name}" for name in POSITION})

@@ -14,6 +14,7 @@ from waypost.social import (
     meetings,
     network,
     positions,
+    shortlist,
     similarity,
 )
 from waypost.sources.inputs import Inputs
@@ -105,7 +106,7 @@ def friend_recommendation_strict(spark: SparkSession, data_dir: str) -> DataFram
 
 def friend_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best friend suggestions for each user."""
-    return friends.friend_shortlist(Inputs(spark, data_dir).events)
+    return shortlist.friend_shortlist(Inputs(spark, data_dir).events)
 
 
 def friend_backtest(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 11, 1)) -> DataFrame:
