@@ -1,5 +1,7 @@
 """Models beat simple baselines on held-out history, never see that history, and cope with little data."""
 
+import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from functools import cache
@@ -175,6 +177,47 @@ def test_an_account_in_nearly_every_channel_is_offered_the_rest(spark):
     assert [row[:2] for row in found[3:]] == [(2, rank) for rank in range(1, 11)]
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_suggestions_equal_a_vote_of_every_channel_for_every_other(spark):
+    draw = random.Random(2)
+    joined = {user: {0, *draw.sample(range(150), draw.randint(0, 5))} for user in range(120)}
+    joined |= {200 + n: set(draw.sample(range(1, 190), size)) for n, size in enumerate((140, 90, 70, 1, 1, 2))}
+    members = {c: {user for user in joined if c in joined[user]} for c in set().union(*joined.values())}
+    half = channels.HALF_WEIGHT_CHANNELS
+    weights = {user: math.ceil(channels.FULL_WEIGHT * half / (half + len(own))) for user, own in joined.items()}
+
+    def vote(voter: int, other: int) -> float:
+        return sum(map(weights.get, members[voter] & members[other])) / (len(members[voter]) + channels.SHRINKAGE)
+
+    expected = []
+    for user, own in joined.items():
+        ranked = sorted((-max(vote(voter, c) for voter in own), -len(members[c]), c) for c in members.keys() - own)
+        expected += [(user, rank, entry[2]) for rank, entry in enumerate(ranked[:10], start=1)]
+    log = [event(user, event_type="subscription", channel_id=c) for user, own in joined.items() for c in own]
+    assert values(channels.channel_recommendation(events_of(spark, log), date(2024, 2, 1))) == expected
+
+
+def test_old_history_counts_in_the_forecast(spark):
+    def predicted(old_users: int) -> dict[str, float]:
+        log = [event(1, day, "A") for day in range(0, 300, 3)] + [event(user, 20, "B") for user in range(old_users)]
+        found = forecast.zone_activity_forecast(events_of(spark, log), cities_of(spark), date(2024, 10, 27), days=1)
+        return dict(values(found, "city", "predicted_users"))
+
+    assert 0 < predicted(5)["B"] < predicted(50)["B"]
+
+
+def test_one_outcome_gives_its_base_rate(spark):
+    log = [event(user, day) for user in (1, 2, 3) for day in (40, 40 + user, 100 + 5 * user)]
+    assert values(inactivity.inactivity_model(events_of(spark, log), date(2024, 5, 1)), "score") == [(0.125,)] * 3
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 3, 4])
+def test_fewer_kinds_of_user_than_segments(spark, kinds):
+    log = [event(user) for user in range(2 * kinds) for _ in range(1 + user // 2)]
+    found = segments.audience_segments(events_of(spark, log), cities_of(spark))
+    assert values(found, "user_id", "segment") == [(user, user // 2) for user in range(2 * kinds)]
+
+
 def test_few_positions_each_become_a_zone(spark):
     zones = segments.learned_zones(positions_of(spark, [(1, 2), (1, 2), (-50, 180)]))
     assert values(zones) == [(1, -50, 180, 1), (2, 1, 2, 2)]

@@ -2,81 +2,109 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.events import happened_before
-from waypost.operators.ranking import top_per_group
-from waypost.operators.skew import HotKeys, join_lookup
-from waypost.operators.timeline import Timeline, running_count
-from waypost.social.channels import channel_overlap, channel_sizes, memberships
+from waypost.operators.ranking import page_of, pages_up_to, top_per_group
+from waypost.operators.skew import HotKeys, join_in_blocks, join_lookup
+from waypost.operators.timeline import SLICE, Timeline, running_count
+from waypost.social.channels import memberships
 from waypost.sources.scratch import materialize, materialize_counted
 
-# The size of the model: how many related channels it keeps for each channel.
-RELATED_CHANNELS = 50
-
 # Added to a channel's size, so that a few members of a tiny channel do not pass for a strong trend.
 SHRINKAGE = 5
 
-# An account with more channels than this is treated as several users, so it cannot make all channels look related.
-BASKET_SIZE = 64
+# A member of this many channels says half as much about any two of them as a member of few. Weights are whole numbers,
+# so that their sums do not depend on the order of adding.
+HALF_WEIGHT_CHANNELS = 20
+FULL_WEIGHT = 1_000_000
 
 
 def channel_recommendation(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For every member of a channel at ``cutoff``, the ``count`` best channels that they have not joined.
 
-    This is item-based collaborative filtering. Each of a user's channels votes for its related channels with the share
-    of its members who are in them. All other channels follow in order of size, so every list is full.
+    This is item-based collaborative filtering. Each of a user's channels votes for every other with the weight of
+    their common members over its own size, and a channel's score is its best vote. Ties and channels without a vote go
+    by size and then by id, so every list is full.
+
+    A user's best channels all lie within the first ``count`` plus their own number of channels of some voter's list.
+    Only those heads are read, which changes no result.
     """
-    members, member_count = materialize_counted(memberships(events.where(happened_before(cutoff))), "members")
-    model = _related_channels(_baskets(members, member_count))
-    votes = (
-        HotKeys.find(members, "channel_id", member_count)
-        .join(members, model, "channel_id")
-        .selectExpr("user_id", "related AS channel_id", "size", f"shared_members / (members + {SHRINKAGE}) AS vote")
+    members = _described_members(events.where(happened_before(cutoff)), count)
+    votes = _numbered(_votes(members), "channel_id", "weakness", "smallness", "related")
+    votes = votes.where(F.col("place") <= members.agg(F.max("depth")).scalar())
+    readers = members.select("user_id", "channel_id", "depth", pages_up_to("depth").alias("page"))
+    voted = (
+        HotKeys.find(members, "channel_id")
+        .join(readers, votes, ["channel_id", "page"])
+        .where(F.col("place") <= F.col("depth"))
+        .selectExpr("user_id", "related AS channel_id", "smallness", "weakness")
     )
     scores = (
-        votes.unionByName(_largest_channels(members, count).withColumn("vote", F.lit(0.0)))
+        voted.unionByName(_largest_channels(members).withColumn("weakness", F.lit(0.0)))
         .groupBy("user_id", "channel_id")
-        .agg(F.sum(F.floor(F.col("vote") * 1e9)).alias("score"), F.max("size").alias("size"))
+        .agg(F.min("weakness").alias("weakness"), F.min("smallness").alias("smallness"))
         .join(members, ["user_id", "channel_id"], "left_anti")
     )
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), F.desc("size"), "channel_id"], count, "suggestion_rank")
+    best = top_per_group(scores, ["user_id"], ["weakness", "smallness", "channel_id"], count, "suggestion_rank")
     return best.select("user_id", "suggestion_rank", "channel_id")
 
 
-def _related_channels(baskets: DataFrame) -> DataFrame:
-    """For each channel and its ``members``, the ``related`` channels that share most of them, and their ``size``."""
+def _described_members(events: DataFrame, count: int) -> DataFrame:
+    """Memberships with the user's ``weight`` and the ``depth`` to which they read a list.
 
-    def seen_from(own: str, other: str) -> Column:
-        return F.struct(
-            F.col(f"channel_{own}").alias("channel_id"),
-            F.col(f"{own}_members").alias("members"),
-            F.col(f"channel_{other}").alias("related"),
-            F.col(f"{other}_members").alias("size"),
-        )
+    Of the channel they have its negated size, ``smallness``, and its ``busiest`` member, the one with most channels.
+    """
+    members, member_count = materialize_counted(memberships(events), "members")
+    weight = F.ceil(FULL_WEIGHT * HALF_WEIGHT_CHANNELS / (HALF_WEIGHT_CHANNELS + F.count("*")))
+    users = members.groupBy("user_id").agg((F.count("*") + count).alias("depth"), weight.alias("weight"))
+    members = materialize(HotKeys.find(members, "user_id", member_count).join(members, users, "user_id"), "members")
+    channels = members.groupBy("channel_id").agg(
+        (-F.count("*")).alias("smallness"), F.max(F.struct("depth", "user_id"))["user_id"].alias("busiest")
+    )
+    hot = HotKeys.find(members, "channel_id", member_count)
+    return materialize(hot.join(members, channels, "channel_id"), "members")
 
-    both_ways = F.inline(F.array(seen_from("left", "right"), seen_from("right", "left")))
-    links = channel_overlap(baskets).select(both_ways, "shared_members")
-    order = [F.desc("shared_members"), F.desc("size"), "related"]
-    return top_per_group(links, ["channel_id"], order, RELATED_CHANNELS, "place")
 
+def _votes(members: DataFrame) -> DataFrame:
+    """Each channel's negated vote, ``weakness``, for every ``related`` channel that one of its members may need.
 
-def _baskets(members: DataFrame, member_count: int) -> DataFrame:
-    """All memberships, with a basket of about ``BASKET_SIZE`` channels at most in place of each user."""
-    counts = members.groupBy("user_id").agg(F.ceil(F.count("*") / BASKET_SIZE).alias("baskets"))
-    basket = F.xxhash64("user_id", F.pmod(F.xxhash64("channel_id", "user_id"), F.col("baskets")))
-    joined = HotKeys.find(members, "user_id", member_count).join(members, counts, "user_id")
-    return materialize(joined.select("channel_id", basket.alias("user_id")), "baskets")
+    A channel is not paired with all channels of its busiest member, which would be quadratic in one account. Those
+    that it reaches through that member alone tie, so the other members can only need the largest of them.
+    """
+    related = members.selectExpr("user_id", "channel_id AS related", "smallness", "weight")
+    others = members.where("user_id != busiest").withColumn("size", -F.col("smallness")).drop("smallness", "weight")
+    voter = ["channel_id", "busiest", "size"]
+    through_others = join_in_blocks(others, related, ["user_id"], spread_by=["related"])
+
+    needs = others.groupBy(*voter).agg(F.max("depth").alias("depth")).withColumn("page", pages_up_to("depth"))
+    of_busiest = related.withColumnRenamed("user_id", "busiest")
+    through_busiest = needs.join(_numbered(of_busiest, "busiest", "smallness", "related"), ["busiest", "page"])
+
+    link = [*voter, "related", "smallness"]
+    links = (
+        through_others.select(*link, "weight")
+        .union(through_busiest.where(F.col("place") <= F.col("depth")).select(*link, F.lit(0)))
+        .groupBy(*link)
+        .agg(F.sum("weight").alias("shared"))
+        .join(of_busiest.drop("smallness"), ["busiest", "related"], "left")
+    )
+    vote = (F.col("shared") + F.coalesce("weight", F.lit(0))) / (F.col("size") + SHRINKAGE)
+    return materialize(links.select("channel_id", "related", "smallness", (-vote).alias("weakness")), "votes")
 
 
-def _largest_channels(members: DataFrame, count: int) -> DataFrame:
-    """For each user, enough of the largest channels to leave ``count`` once their own are taken out."""
-    sizes = materialize(
-        channel_sizes(members, "size").selectExpr("*", "0 AS ranking", "-size AS smallness"), "channel-sizes"
-    )
-    ranked = Timeline(sizes, "ranking", ["smallness", "channel_id"]).scan(sizes, place=running_count(F.lit(True)))
-    needs = members.groupBy("user_id").agg((F.count("*") + count).alias("places"))
-    wanted = needs.select("user_id", F.explode(F.sequence(F.lit(1), "places")).alias("place"))
-    leading = ranked.where(F.col("place") <= needs.agg(F.max("places")).scalar())
-    return join_lookup(wanted, leading, "place").select("user_id", "channel_id", "size")
+def _largest_channels(members: DataFrame) -> DataFrame:
+    """For each user, enough of the largest channels to fill their list once their own are taken out."""
+    sizes = materialize(members.selectExpr("channel_id", "smallness", "0 AS ranking").distinct(), "channel-sizes")
+    ranked = _numbered(sizes, "ranking", "smallness", "channel_id")
+    users = members.select("user_id", "depth").distinct()
+    wanted = users.select("user_id", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+    leading = ranked.where(F.col("place") <= members.agg(F.max("depth")).scalar())
+    return join_lookup(wanted, leading, "place").select("user_id", "channel_id", "smallness")
+
+
+def _numbered(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Add each row's ``place`` in its key's list, however long that is, and the ``page`` of that place."""
+    numbered = Timeline(rows, key, order).scan(rows, place=running_count(F.lit(True)))
+    return numbered.drop(SLICE).withColumn("page", page_of("place"))

@@ -11,11 +11,12 @@ from waypost.functions.events import happened_before
 from waypost.operators.nearest_city import located
 from waypost.sources.scratch import materialize
 
-HISTORY_DAYS = 182
+# A day counts half as much as one so many days later: for a city's share of the network, and for the network's trend.
 HALF_LIFE_DAYS = 42
+TREND_HALF_LIFE_DAYS = 91
 
-# A trend is only trusted, and extended, with at least this much history.
-MIN_TREND_DAYS = 56
+# A history of about this length has half of its slope believed, a shorter one less and a longer one nearly all.
+TREND_PRIOR_DAYS = 56
 
 # How many observed users it takes before a city's own weekly rhythm counts as much as the network's.
 RHYTHM_PRIOR_USERS = 300
@@ -25,18 +26,16 @@ def zone_activity_forecast(events: DataFrame, cities: DataFrame, start: date, da
     """Predicted distinct users for each city seen before ``start`` and each of the ``days`` from ``start`` on.
 
     Most cities are too small to show a trend or a weekly rhythm of their own. So both are fitted to the whole network,
-    and a city gets its recent share of that curve, bent towards its own rhythm as far as its size supports.
+    and a city gets its recent share of that curve, bent towards its own rhythm as far as its size supports. All
+    earlier days take part, the older ones with less weight.
     """
-    age = F.datediff(F.lit(start), utc_day())
-    recent = age <= HISTORY_DAYS
-    # Older events only put their city on the list, so they collapse to one row per city before the shuffle.
     daily = materialize(
         located(events.where(happened_before(start)), cities)
-        .groupBy("city", F.when(recent, age).alias("age"))
-        .agg(F.count_distinct(F.when(recent, F.col("user_id"))).alias("users")),
+        .groupBy("city", F.datediff(F.lit(start), utc_day()).alias("age"))
+        .agg(F.count_distinct("user_id").alias("users")),
         "daily-users",
     )
-    totals = dict(daily.dropna().groupBy("age").sum("users").collect())
+    totals = dict(daily.groupBy("age").sum("users").collect())
     ages = np.arange(1, max(totals, default=1) + 1)
     past, future = _network_curve(ages, np.array([totals.get(age, 0) for age in ages]), days)
 
@@ -68,8 +67,10 @@ def zone_activity_forecast(events: DataFrame, cities: DataFrame, start: date, da
 def _network_curve(ages: np.ndarray, totals: np.ndarray, days: int) -> tuple[np.ndarray, np.ndarray]:
     """A straight trend times a factor per weekday: its values on the past days, and on the ``days`` to come."""
     offsets = np.concatenate([-ages, np.arange(days)])
-    line = np.polyfit(-ages, totals, deg=1 if len(ages) >= MIN_TREND_DAYS else 0)
-    trend = np.maximum(np.polyval(line, offsets), 0.1 * totals.mean())
-    seen, expected = (np.bincount(-ages % 7, weights=values, minlength=7) for values in (totals, trend[: len(ages)]))
+    weights = 0.5 ** (ages / TREND_HALF_LIFE_DAYS)
+    middle, level = np.average(-ages, weights=weights), np.average(totals, weights=weights)
+    slope = weights @ ((-ages - middle) * totals) / (weights @ (-ages - middle) ** 2 + TREND_PRIOR_DAYS**3 / 12)
+    trend = np.maximum(level + slope * (offsets - middle), 0.1 * level)
+    seen, expected = (np.bincount(-ages % 7, weights * values, minlength=7) for values in (totals, trend[: len(ages)]))
     curve = trend * ((seen + 1) / (expected + 1))[offsets % 7]
     return curve[: len(ages)], curve[len(ages) :]

@@ -1,6 +1,8 @@
 """How likely two suggested friends are to start writing to each other."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,34 +17,27 @@ from waypost.social.contacts import contact_pairs
 from waypost.social.friends import described_pairs
 from waypost.sources.scratch import materialize
 
-HORIZON = timedelta(days=120)
+# How long before the cutoff the rule is replayed.
+REPLAYS = (timedelta(days=90), timedelta(days=150), timedelta(days=210))
 RECENT = timedelta(days=90)
 
 
-def friend_link_model(events: DataFrame, cutoff: date, horizon: timedelta = HORIZON) -> DataFrame:
+def friend_link_model(events: DataFrame, cutoff: date, replays: Sequence[timedelta] = REPLAYS) -> DataFrame:
     """A ``score`` from 0 to 1 for each pair that the friend rule suggests at ``cutoff``.
 
-    The rule is replayed one ``horizon`` earlier, and a logistic regression learns which of those pairs wrote since.
+    The rule is replayed on several earlier days, and one logistic regression learns which of all those pairs wrote
+    before the cutoff. If none did, every pair gets the same score.
     """
     past = events.where(happened_before(cutoff))
     wrote = contact_pairs(past).withColumn("wrote", F.lit(True))
-    examples = materialize(
-        _suggested_at(past, cutoff - horizon).join(wrote, PAIR, "left").fillna(False, ["wrote"]), "examples"
-    )
-
-    # Each feature with the weight that it has until history says otherwise.
-    weighted = {
-        "mutual_contacts": (0.7, F.log1p("mutual_contacts")),
-        "shared_channels": (0.1, F.log("shared_channels")),
-        "distance": (-0.1, F.col("distance_km")),
-        "quieter_user": (0.5, F.log1p(F.least("left_active_days", "right_active_days"))),
-        "busier_user": (0.2, F.log1p(F.greatest("left_active_days", "right_active_days"))),
-        "longer_silence": (-0.3, F.log(F.greatest("left_quiet_days", "right_quiet_days"))),
+    replayed = reduce(DataFrame.unionByName, (_suggested_at(past, cutoff - lead) for lead in replays))
+    examples = materialize(replayed.join(wrote, PAIR, "left").fillna(False, ["wrote"]), "examples")
+    features = {
+        "mutual_contacts": F.log1p("mutual_contacts"),
+        "quieter_user": F.log1p(F.least("left_active_days", "right_active_days")),
+        "longer_silence": F.log(F.greatest("left_quiet_days", "right_quiet_days")),
     }
-    features = {name: feature for name, (_, feature) in weighted.items()}
-    rule_of_thumb = sum(weight * feature for weight, feature in weighted.values()) - 3
-    score = fit_probability(examples, "wrote", features, rule_of_thumb)
-    return _suggested_at(past, cutoff).select(*PAIR, score.alias("score"))
+    return _suggested_at(past, cutoff).select(*PAIR, fit_probability(examples, "wrote", features).alias("score"))
 
 
 def _suggested_at(events: DataFrame, day: date) -> DataFrame:

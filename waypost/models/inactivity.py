@@ -46,6 +46,5 @@ def inactivity_model(events: DataFrame, cutoff: date, period: timedelta = PERIOD
     usual_gap = (F.col("known_days") - F.col("quiet_days") + 30) / F.col("active_days")
     counts = ("quiet_days", "known_days", "active_days", *(f"active_in_{span}" for span in SPANS_IN_DAYS))
     features = {**{name: F.log1p(name) for name in counts}, "missed_days": F.log1p(F.col("quiet_days") / usual_gap)}
-    rule_of_thumb = features["missed_days"] - features["active_in_180"]
-    score = fit_probability(snapshots.where(F.col("as_of") < cutoff), "fell_silent", features, rule_of_thumb)
+    score = fit_probability(snapshots.where(F.col("as_of") < cutoff), "fell_silent", features)
     return snapshots.where(F.col("as_of") == cutoff).select("user_id", "last_seen_at", score.alias("score"))

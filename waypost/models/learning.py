@@ -9,28 +9,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With this many examples of the rarer outcome, a fit is trusted as much as the rule of thumb.
-CREDIBLE_EXAMPLES = 80
-
 # K-means stops once no centre moves further than this. The cosine distance is about ten metres on Earth.
 _SETTLED = {"euclidean": 1e-3, "cosine": 1e-12}
 
 
-def fit_probability(examples: DataFrame, label: str, features: Mapping[str, Column], rule_of_thumb: Column) -> Column:
+def fit_probability(examples: DataFrame, label: str, features: Mapping[str, Column], penalty: float = 1.0) -> Column:
     """Fit a logistic regression, and return its probability of ``label`` as an expression over the same columns.
 
-    A fit to a few dozen positive examples is mostly noise. So its log-odds are blended with those of
-    ``rule_of_thumb``, whose part fades as the history grows.
+    ``penalty`` is the precision of a normal prior on the standardised weights. Examples of only one outcome teach
+    nothing but its rate, which is then returned with half an example of each outcome added.
     """
-    outcomes = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
-    log_odds = rule_of_thumb
-    if min(outcomes):
-        training = examples.select(F.col(label).cast("double").alias("label"), _vector(list(features.values())))
-        model = LogisticRegression(regParam=1 / sum(outcomes), maxIter=25, tol=1e-4).fit(training)
-        terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features.values()))
-        trust = min(outcomes) / (min(outcomes) + CREDIBLE_EXAMPLES)
-        log_odds = trust * sum(terms, F.lit(model.intercept)) + (1 - trust) * rule_of_thumb
-    return 1 / (1 + F.exp(-log_odds))
+    positives, count = examples.agg(F.count_if(label), F.count(label)).first()
+    if positives in (0, count):
+        return F.lit((positives + 0.5) / (count + 1))
+    training = examples.select(F.col(label).cast("double").alias("label"), _vector(list(features.values())))
+    model = LogisticRegression(regParam=penalty / count, tol=1e-6).fit(training)
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features.values()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def fit_centres(
@@ -43,12 +38,9 @@ def fit_centres(
 ) -> np.ndarray:
     """The centres of the best of several weighted k-means runs; fewer than ``count`` if the points are too few."""
     training = points.select(_vector(coordinates), F.col(weight).cast("double").alias("weight"))
-    runs = (
-        KMeans(
-            k=count, seed=seed, maxIter=60, tol=_SETTLED[distance], weightCol="weight", distanceMeasure=distance
-        ).fit(training)
-        for seed in range(attempts)
-    )
+    # The default solver works on blocks of rows, and fails where there are fewer distinct points than centres.
+    means = KMeans(k=count, maxIter=60, tol=_SETTLED[distance], weightCol="weight", distanceMeasure=distance)
+    runs = (means.setSolver("row").setSeed(seed).fit(training) for seed in range(attempts))
     return np.array(min(runs, key=lambda model: model.summary.trainingCost).clusterCenters())
 
 
