@@ -75,3 +75,23 @@ def test_planted_circles_survive_an_account_that_writes_to_everybody(spark):
         contact_communities(events_of(spark, messages(inside + across + broadcast))), "user_id", "community_id"
     )
     assert found[:-1] == [(user, circle[0]) for circle in circles for user in circle]
+
+
+def test_no_user_can_raise_the_modularity_of_the_circles(spark):
+    draw, size = random.Random(8), 300
+    pairs = [(user, (user + draw.randint(1, 12)) % size) for user in range(size) for _ in range(3)]
+    events = events_of(spark, messages(pairs))
+    circle = np.array(values(contact_communities(events), "user_id", "community_id"))[:, 1]
+
+    linked = np.zeros((size, size))
+    linked[tuple(zip(*pairs))] = 1
+    linked = np.maximum(linked, linked.T)
+    reach = linked.sum(axis=1) + 1
+    weights = linked * np.ceil(1000 * (linked @ linked + 2) / np.sqrt(np.outer(reach, reach)))
+    surplus = weights * weights.sum() - np.outer(weights.sum(axis=1), weights.sum(axis=1))
+    np.fill_diagonal(surplus, 0)
+    gains = surplus @ (circle[:, None] == np.arange(size))
+    assert (gains[range(size), circle] == gains.max(axis=1)).all()
+
+    with pytest.raises(RuntimeError, match="not settled"):
+        contact_communities(events, max_passes=1)

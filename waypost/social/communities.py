@@ -1,6 +1,8 @@
 """Close-knit circles in the contact graph, found by label propagation that climbs in modularity."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from waypost.functions.keys import PAIR
@@ -8,20 +10,19 @@ from waypost.operators.graph import both_directions, connected_components
 from waypost.operators.overlap import hot_users, with_both_sides, with_shared_count
 from waypost.operators.skew import HotKeys
 from waypost.social.contacts import contact_pairs
-from waypost.sources.scratch import materialize, materialize_counted, materialize_with
+from waypost.sources.scratch import materialize, materialize_counted
 
 # The share of users who may change circle in one pass. If all could, two friends would swap circles for ever.
 MOVING_SHARE = 0.75
 
-# Propagation ends once no more than this share of users would still rather be elsewhere.
-SETTLED_SHARE = 0.01
-
 
-def contact_communities(events: DataFrame, max_passes: int = 15) -> DataFrame:
+def contact_communities(events: DataFrame, max_passes: int = 1000) -> DataFrame:
     """For every user with a contact, their circle: ``community_id``, its lowest user id, and ``community_size``.
 
     A contact weighs more the more contacts its two users have in common, relative to how many they have. So an account
-    that writes to everybody ties nobody together. Circles are connected, and the same log always gives the same ones.
+    that writes to everybody ties nobody together. Circles are connected, no user could raise their modularity by
+    joining a contact's circle, and the same log always gives the same ones. Rather than return anything less, this
+    raises ``RuntimeError`` if settling takes over ``max_passes`` passes.
     """
     contacts = materialize(contact_pairs(events), "contacts")
     hot = hot_users(contacts)
@@ -31,24 +32,18 @@ def contact_communities(events: DataFrame, max_passes: int = 15) -> DataFrame:
     closest = F.max_by("contact_id", F.struct("weight", "contact_id"))
     start = ties.groupBy("user_id").agg(F.least("user_id", closest).alias("circle"), F.sum("weight").alias("strength"))
     circles, user_count = materialize_counted(start, "circles")
-    total_strength = circles.agg(F.sum("strength")).first()[0]
-    for step in range(max_passes if user_count else 0):
-        choices = _best_circles(ties, circles, total_strength, hot, HotKeys.find(circles, "circle", user_count))
-        may_move = F.pmod(F.xxhash64("user_id", F.lit(step)), 1000) < 1000 * MOVING_SHARE
-        moved = choices.select(
-            "user_id",
-            F.when(may_move, F.col("best")).otherwise(F.col("circle")).alias("circle"),
-            "strength",
-            (F.col("best") != F.col("circle")).alias("restless"),
-        )
-        circles, restless = materialize_with(moved, "circles", F.count_if("restless"))
-        if restless <= SETTLED_SHARE * user_count:
-            break
+    graph = _Graph(ties, hot, user_count, circles.agg(F.sum("strength")).first()[0] or 0)
 
-    # A circle can fall apart when the user who joined its halves leaves, so its connected parts are what is reported.
-    inside = with_both_sides(contacts, circles.select("user_id", "circle"), hot).where("left_circle = right_circle")
-    parts = connected_components(inside.select(*PAIR).union(circles.select("user_id", "user_id")))
-    return parts.selectExpr("node AS user_id", "component AS community_id", "size AS community_size")
+    # A circle can fall apart when the user who joined its halves leaves. Its parts then go on as circles of their own.
+    while True:
+        circles = graph.settled(circles, max_passes)
+        inside = with_both_sides(contacts, circles.select("user_id", "circle"), hot).where("left_circle = right_circle")
+        loops = circles.select("user_id", "user_id")
+        parts = materialize(connected_components(inside.select(*PAIR).union(loops)), "parts")
+        if parts.where("node = component").count() == circles.select("circle").distinct().count():
+            return parts.selectExpr("node AS user_id", "component AS community_id", "size AS community_size")
+        renamed = parts.selectExpr("node AS user_id", "component AS circle")
+        circles = materialize(renamed.join(circles.drop("circle"), "user_id"), "circles")
 
 
 def _weighted(contacts: DataFrame, hot: HotKeys) -> DataFrame:
@@ -62,20 +57,63 @@ def _weighted(contacts: DataFrame, hot: HotKeys) -> DataFrame:
     )
 
 
-def _best_circles(
-    ties: DataFrame, circles: DataFrame, total_strength: int, hot: HotKeys, hot_circles: HotKeys
-) -> DataFrame:
-    """Each user's ``best`` circle: the one they are tied to most, beyond what its size would give by chance."""
-    pulls = (
-        hot.join(ties, circles.selectExpr("user_id AS contact_id", "circle AS option"), "contact_id")
-        .groupBy("user_id", "option")
-        .agg(F.sum("weight").alias("pull"))
-    )
-    sizes = circles.groupBy(F.col("circle").alias("option")).agg(F.sum("strength").alias("option_strength"))
-    options = hot.join(hot_circles.join(pulls, sizes, "option"), circles, "user_id")
-    stays = F.col("option") == F.col("circle")
-    others = F.col("option_strength") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("pull") - F.col("strength") * (others / total_strength)
-    return options.groupBy("user_id", "circle", "strength").agg(
-        F.max_by("option", F.struct(gain, stays, "option")).alias("best")
-    )
+@dataclass(frozen=True)
+class _Graph:
+    """The weighted contacts from both sides, their hot users, and the totals that modularity refers to."""
+
+    ties: DataFrame
+    hot: HotKeys
+    user_count: int
+    total_strength: int
+
+    def settled(self, circles: DataFrame, max_passes: int) -> DataFrame:
+        """Move users until none wants to.
+
+        Moves made together can spoil each other. Such a pass is undone and tried with fewer. The keenest user always
+        moves, and a single move is sure to raise modularity, so the climb ends.
+        """
+        (choices, state), share = self._choices(circles), MOVING_SHARE
+        for step in range(max_passes):
+            if state.keenest is None:
+                break
+            drawn = F.pmod(F.xxhash64("user_id", F.lit(step)), 2**30) < 2**30 * share
+            circle = F.when(drawn | (F.col("user_id") == state.keenest), F.col("best")).otherwise(F.col("circle"))
+            next_choices, next_state = self._choices(choices.select("user_id", circle.alias("circle"), "strength"))
+            if next_state.modularity > state.modularity:
+                choices, state, share = next_choices, next_state, min(2 * share, MOVING_SHARE)
+            else:
+                share /= 2
+        if state.keenest is not None:
+            raise RuntimeError(f"The circles have not settled after {max_passes} passes")
+        return choices.select("user_id", "circle", "strength")
+
+    def _choices(self, circles: DataFrame) -> tuple[DataFrame, Row]:
+        """Each user's ``best`` circle: the one they are tied to most, beyond what its size would give by chance.
+
+        Also the circles' ``modularity``, scaled and shifted to be an exact whole number, and the ``keenest`` mover.
+        """
+        pulls = (
+            self.hot.join(self.ties, circles.selectExpr("user_id AS contact_id", "circle AS option"), "contact_id")
+            .select("user_id", "option", "weight")
+            .union(circles.select("user_id", "circle", F.lit(0)))
+            .groupBy("user_id", "option")
+            .agg(F.sum("weight").cast("decimal(18)").alias("pull"))
+        )
+        sizes = circles.groupBy(F.col("circle").alias("option")).agg(F.sum("strength").alias("option_strength"))
+        hot_circles = HotKeys.find(circles, "circle", self.user_count)
+        stays = F.col("option") == F.col("circle")
+        others = (F.col("option_strength") - F.when(stays, F.col("strength")).otherwise(0)).cast("decimal(18)")
+        gain = F.col("pull") * self.total_strength - others * F.col("strength")
+        choices = (
+            self.hot.join(hot_circles.join(pulls, sizes, "option"), circles, "user_id")
+            .groupBy("user_id", "circle", "strength")
+            .agg(
+                F.max_by("option", F.struct(gain, stays, "option")).alias("best"),
+                F.max(gain).alias("best_gain"),
+                F.max(F.when(stays, gain)).alias("own_gain"),
+            )
+        )
+        lead = F.col("best_gain") - F.col("own_gain")
+        keenest = F.max(F.when(lead > 0, F.struct(lead, "user_id")))["user_id"]
+        choices = materialize(choices, "circles")
+        return choices, choices.agg(F.sum("own_gain").alias("modularity"), keenest.alias("keenest")).first()
