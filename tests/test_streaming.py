@@ -1,5 +1,8 @@
 """Live tables equal their batch definitions, however the events are batched and wherever the stream is stopped."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -8,12 +11,15 @@ from tests import rows
 from tests.comparison import assert_same, defined
 from tests.rows import event, values
 from tests.stops import MESSAGE, stopped_at
+from waypost.operators import limits
 from waypost.sources import schemas
+from waypost.sources.change_log import ChangeLog
 from waypost.sources.inputs import Inputs
 from waypost.sources.lake import Lake
 from waypost.sources.upsert_table import DEFAULT_BUCKETS, UpsertTable
 from waypost.streaming import tables
 from waypost.streaming.friends import FriendSuggestions
+from waypost.streaming.sinks import UpsertedTable
 from waypost.streaming.source import read_event_stream
 from waypost.streaming.stays import CityStays
 
@@ -48,10 +54,17 @@ def test_shuffled_batches_with_one_replayed(spark, odd_dir, tmp_path, name):
         StopsAfterWriting(spark, lake).catch_up(events)
 
     pq.write_table(log.filter(is_last), tmp_path / "third.parquet")
+    stored = {path: path.stat().st_mtime_ns for path in Path(urlparse(lake.root).path).rglob("*.parquet")}
     assert_same(LIVE_TABLES[name](spark, lake).catch_up(events), defined(name, odd_dir))
+    if issubclass(LIVE_TABLES[name], UpsertedTable):
+        assert stored and all(path.stat().st_mtime_ns == written for path, written in stored.items())
 
 
-def test_a_late_event_splits_a_stay_and_takes_the_home_away(spark, tmp_path):
+@pytest.mark.parametrize(
+    "compact_batches, stop", [(1, (UpsertTable, "_mark_finished")), (8, (ChangeLog, "_mark_done"))], ids=["base", "log"]
+)
+def test_a_late_event_splits_a_stay_and_takes_the_home_away(spark, configure, tmp_path, compact_batches, stop):
+    configure(limits.COMPACT_BATCHES.setting, compact_batches)
     lake = Lake(tmp_path / "lake", cities=rows.write(tmp_path / "geo.parquet", rows.city_rows(), schemas.CITIES))
     stays, inbox = CityStays(spark, lake), tmp_path / "inbox"
 
@@ -64,7 +77,7 @@ def test_a_late_event_splits_a_stay_and_takes_the_home_away(spark, tmp_path):
         event(1, 0, "A", event_id=1), event(1, 20, "A", event_id=2), event(1, 40, "A", event_id=3)
     ) == [(1, "A", True)]
     assert arrive(event(1, 5, event_id=4)) == [(1, "A", True)]
-    with stopped_at(UpsertTable, "_mark_finished"):
+    with stopped_at(*stop):
         arrive(event(1, 15, "B", event_id=5))
     assert arrive() == [(1, "A", False), (2, "A", False), (5, "B", False)]
 

@@ -33,4 +33,7 @@ BROADCAST_ROWS = Limit("spark.waypost.broadcastRows", 1_000_000)
 # The longest city list for which a broadcast lookup table is tried.
 LOOKUP_CITIES = Limit("spark.waypost.lookupCities", 5_000)
 
+# The fewest batches between two compactions of a live table.
+COMPACT_BATCHES = Limit("spark.waypost.compactBatches", 8)
+
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def overlaps(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
 

@@ -42,6 +42,11 @@ def by_month(year: Column, month: Column) -> Partitioning:
     return Partitioning("year_month", year * 100 + month)
 
 
+def by_month_of(time: Column) -> Partitioning:
+    day = time.cast("date")
+    return by_month(F.year(day), F.month(day))
+
+
 class UnfinishedUpdate(RuntimeError):
     """The table is being written, or its writer stopped half way and has to be run again."""
 
@@ -58,8 +63,10 @@ class _Note:
     partitions: list[int] | None = None
 
 
-def _matching(rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
-    return rows.join(scope, [rows[name].eqNullSafe(scope[name]) for name in scope.columns], how)
+def matching(rows: DataFrame, scope: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all the columns of ``scope``, in which null equals null."""
+    same = [F.col(name).eqNullSafe(F.col(f"_scope_{name}")) for name in scope.columns]
+    return rows.join(scope.toDF(*(f"_scope_{name}" for name in scope.columns)), same, how)
 
 
 class UpsertTable:
@@ -82,10 +89,19 @@ class UpsertTable:
         """The progress recorded with the table's content."""
         return self._finished_note().progress
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._finished_note().schema)
+
+    def has_finished(self, version: int) -> bool:
+        """Whether the write with this number took effect."""
+        return filesystem.exists(self.spark, self._entry(version, "done"))
+
+    def read(self, partitions: Sequence[int] | None = None, first_partition: int | None = None) -> DataFrame:
         """The rows of the whole table or of some partitions. The scan is good until the next write."""
         name = self.partitioning.name
         rows = self._scan(self.path, self._finished_note())
+        rows = rows if first_partition is None else rows.where(F.col(name) >= first_partition)
         return (rows if partitions is None else rows.where(F.col(name).isin(*partitions))).drop(name)
 
     def resume(self) -> Any:
@@ -118,7 +134,7 @@ class UpsertTable:
         rows, partitions = materialize_with(rows, "upserts", F.collect_set(self.partitioning.value))
         scope = rows.select(*key)
         if combine:
-            rows = combine(_matching(self.read(partitions), scope, "left_semi").unionByName(rows))
+            rows = combine(matching(self.read(partitions), scope, "left_semi").unionByName(rows))
         self._update(scope, rows, partitions, progress)
 
     def replace(self, scope: DataFrame, rows: DataFrame, progress: Any) -> None:
@@ -143,7 +159,7 @@ class UpsertTable:
         system.delete(location, True)
 
     def _update(self, scope: DataFrame, rows: DataFrame, partitions: Sequence[int], progress: Any) -> None:
-        kept = _matching(self.read(partitions), scope, "left_anti")
+        kept = matching(self.read(partitions), scope, "left_anti")
         self.restate(partitions, kept.unionByName(rows, allowMissingColumns=True), progress)
 
     def _publish(self, note: _Note) -> None:
@@ -177,7 +193,7 @@ class UpsertTable:
         if not names:
             return None, False
         note = _Note(**json.loads(filesystem.read_text(self.spark, f"{self._journal}/{names[-1]}")))
-        return note, filesystem.exists(self.spark, self._entry(note, "done"))
+        return note, self.has_finished(note.version)
 
     def _finished_note(self) -> _Note:
         note, finished = self._last_note()
@@ -188,10 +204,10 @@ class UpsertTable:
         return note
 
     def _record(self, note: _Note) -> None:
-        filesystem.create_text(self.spark, self._entry(note, "json"), json.dumps(asdict(note)))
+        filesystem.create_text(self.spark, self._entry(note.version, "json"), json.dumps(asdict(note)))
 
     def _mark_finished(self, note: _Note) -> None:
-        filesystem.create_text(self.spark, self._entry(note, "done"))
+        filesystem.create_text(self.spark, self._entry(note.version, "done"))
 
-    def _entry(self, note: _Note, suffix: str) -> str:
-        return f"{self._journal}/{note.version:010d}.{suffix}"
+    def _entry(self, version: int, suffix: str) -> str:
+        return f"{self._journal}/{version:010d}.{suffix}"

@@ -1,15 +1,19 @@
 """The live table of friend suggestions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.events import EVENT_ORDER, MESSAGE, SUBSCRIPTION, is_direct_message, is_type
-from waypost.functions.geo import has_position
+from waypost.functions.geo import POSITION, has_position
 from waypost.functions.keys import PAIR
 from waypost.operators.ranking import first_per_group
+from waypost.operators.skew import HotKeys
+from waypost.operators.spatial import users_within
+from waypost.social.channels import MEMBERSHIP, memberships, subscriptions
 from waypost.social.contacts import uncontacted_pairs
-from waypost.social.friends import FRIEND_COLUMNS, channel_pairs, pairs_involving
-from waypost.social.positions import last_positions
+from waypost.social.friends import FRIEND_COLUMNS
+from waypost.social.positions import NEARBY_KM, last_positions
+from waypost.sources.lake import Lake
 from waypost.sources.scratch import materialize
 from waypost.sources.upsert_table import Partitioning, by_bucket
 from waypost.streaming.sinks import FoldedTable, UpsertedTable
@@ -50,34 +54,68 @@ class FriendEvidence(FoldedTable):
         return first_per_group(rows, self.key, [F.desc(name) for name in EVENT_ORDER])
 
 
+class FriendSeats(UpsertedTable):
+    """Each membership of a positioned user, with that position. A batch redoes the seats of the users who acted."""
+
+    name = "friend_seats"
+    key = MEMBERSHIP
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake)
+        self.evidence = FriendEvidence(spark, lake)
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return self.evidence.prepare(events)
+
+    def create(self, batch: DataFrame, batch_id: int) -> None:
+        self.evidence.process(batch, batch_id)
+        self.table.create(_seats(self.evidence.read()), batch_id)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.evidence.process(batch, batch_id)
+        users = batch.select("user_id")
+        evidence = materialize(self.evidence.table.read(users), "evidence")
+        self.table.revise(batch_id, _seats(evidence), replaced=self.table.read(users))
+
+
 class FriendSuggestions(UpsertedTable):
     """The pairs to suggest. Only pairs with a user who acted in the batch are worked out again."""
 
     name = "friend_suggestions"
+    key = PAIR
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake)
+        self.seats = FriendSeats(spark, lake)
 
     def partitioning(self) -> Partitioning:
         return by_bucket(self.spark, "user_left")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return self._evidence.prepare(events)
+        return self.seats.prepare(events)
 
     def create(self, batch: DataFrame, batch_id: int) -> None:
-        self._evidence.process(batch, batch_id)
-        self.table.overwrite(self._pairs(), batch_id)
+        self.seats.process(batch, batch_id)
+        self.table.create(uncontacted_pairs(_neighbours(self.seats.read()), self.seats.evidence.read()), batch_id)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._evidence.process(batch, batch_id)
+        self.seats.process(batch, batch_id)
         users = materialize(batch.select("user_id").distinct(), "touched-users")
-        pairs = materialize(self._pairs(users), "pairs")
-        scope = pairs_involving(self.table.read(), users).select(*PAIR).union(pairs.select(*PAIR))
-        self.table.replace(scope, pairs, batch_id)
-
-    @property
-    def _evidence(self) -> FriendEvidence:
-        return FriendEvidence(self.spark, self.lake)
-
-    def _pairs(self, involving: DataFrame | None = None) -> DataFrame:
-        evidence = self._evidence.read()
-        positions = last_positions(evidence).select("user_id", "latitude", "longitude", "time_utc")
-        pairs = uncontacted_pairs(channel_pairs(evidence, positions, involving=involving), evidence)
-        return pairs.select(*PAIR, "distance_km", "left_time_utc", "right_time_utc")
+        own = materialize(self.seats.table.read(users), "seats")
+        others = self.seats.table.read(own.select("channel_id")).join(users, "user_id", "left_anti")
+        seats = own.withColumn("acted", F.lit(True)).unionByName(others.withColumn("acted", F.lit(False)))
+        pairs = materialize(_neighbours(seats, wanted="acted"), "pairs")
+
+        evidence = self.seats.evidence.table.read(pairs.select(F.explode(F.array(*PAIR)).alias("user_id")))
+        by_left, by_right = (self.table.read(users.toDF(side)) for side in PAIR)
+        self.table.revise(batch_id, uncontacted_pairs(pairs, evidence), replaced=by_left.unionByName(by_right))
+
+
+def _seats(evidence: DataFrame) -> DataFrame:
+    positions = last_positions(evidence).select("user_id", *POSITION, "time_utc")
+    return HotKeys.find(subscriptions(evidence), "user_id").join(memberships(evidence), positions, "user_id")
+
+
+def _neighbours(seats: DataFrame, wanted: str | None = None) -> DataFrame:
+    pairs = users_within(seats, NEARBY_KM, ["channel_id"], wanted)
+    return pairs.select(*PAIR, "distance_km", "left_time_utc", "right_time_utc").dropDuplicates(PAIR)

@@ -9,10 +9,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from waypost.sources.change_log import ChangeLog
 from waypost.sources.lake import Lake
 from waypost.sources.readers import read_cities
-from waypost.sources.scratch import scratch_scope
-from waypost.sources.upsert_table import Partitioning, UpsertTable, by_bucket
+from waypost.sources.scratch import materialize, scratch_scope
+from waypost.sources.upsert_table import Partitioning, by_bucket
 
 
 @contextmanager
@@ -105,11 +106,13 @@ class AppendedTable(LiveTable):
 
 
 class UpsertedTable(LiveTable):
-    """A live table whose rows are revised. It records the last batch applied together with the data."""
+    """A live table whose rows, one per ``key``, are revised. It records the last batch applied with the data."""
+
+    key: list[str]
 
     def __init__(self, spark: SparkSession, lake: Lake):
         super().__init__(spark, lake)
-        self.table = UpsertTable(spark, self.path, self.partitioning())
+        self.table = ChangeLog(spark, self.path, self.key, self.partitioning())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         applied = self.table.resume()
@@ -139,15 +142,19 @@ class UpsertedTable(LiveTable):
 
 
 class FoldedTable(UpsertedTable):
-    """A live table whose stored rows combine with a batch's rows for the same ``key``, so no history is reread."""
-
-    key: list[str]
+    """A live table whose stored rows combine with a batch's rows, so no history is reread."""
 
     def create(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.overwrite(self.fold(self.rows(batch)), batch_id)
+        self.table.create(self.fold(self.rows(batch)), batch_id)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.fold(self.rows(batch)), self.key, batch_id, combine=self.fold)
+        arrived = materialize(self.fold(self.rows(batch)), "arrived")
+        reopened = materialize(self.reopened(arrived), "reopened")
+        self.table.revise(batch_id, self.fold(reopened.unionByName(arrived)), replaced=reopened)
+
+    def reopened(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows that a batch's folded rows may combine with."""
+        return self.table.read(arrived.select(*self.key))
 
     @abstractmethod
     def rows(self, batch: DataFrame) -> DataFrame:

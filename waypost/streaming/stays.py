@@ -8,39 +8,55 @@ from waypost.functions.geo import has_position
 from waypost.mobility.trajectories import Trajectories
 from waypost.operators.nearest_city import located
 from waypost.operators.skew import HotKeys
-from waypost.sources.scratch import materialize, materialize_with
+from waypost.sources.scratch import materialize
+from waypost.sources.upsert_table import Partitioning, by_month_of
 from waypost.streaming.sinks import BatchLog, UpsertedTable
 
 _POINT = ("user_id", "event_id", "time_utc", "city")
 
+# Open stays are filed after all months, since any later event reopens them.
+_OPEN_PARTITION = 2**31 - 1
+
 
 class CityStays(UpsertedTable):
-    """Each user's stays, the one that makes their home marked.
+    """Each user's stays, the one that makes their home marked. They are filed by the month in which they ended.
 
-    A batch cannot affect how a user's events before its earliest one are grouped, so up to there the stored stays stand
-    in for them. Located events are kept beside the table, and only those from that time on are cut again.
+    A batch cannot affect a user's stays that ended before its earliest event. The stay that was under way then stands
+    in for its events so far. Located events are kept beside the table, and only those from that time on are cut again.
     """
 
     name = "city_stays"
+    key = ["user_id", "first_event_id"]
+
+    def partitioning(self) -> Partitioning:
+        name, month = by_month_of(F.col("ended_at"))
+        return Partitioning(name, F.when(F.col("is_open"), _OPEN_PARTITION).otherwise(month))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(has_position()).select("user_id", "event_id", "time_utc", "latitude", "longitude")
 
     def create(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.overwrite(_stays(self._remember(batch, batch_id)), batch_id)
+        self.table.create(_stays(self._remember(batch, batch_id)), batch_id)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._remember(batch, batch_id)
-        touched, first_day = materialize_with(
-            arrived.groupBy("user_id").agg(F.min("time_utc").alias("since")), "touched-users", F.min(utc_day("since"))
-        )
+        touched = materialize(arrived.groupBy("user_id").agg(F.min("time_utc").alias("since")), "touched-users")
+        first_day, first_month = touched.agg(F.min(utc_day("since")), F.min(by_month_of(F.col("since")).value)).first()
         hot = HotKeys.find(arrived, "user_id")
+        stored = hot.join(self.table.read(touched.select("user_id"), first_month), touched, "user_id")
+        reopened = materialize(stored.where("is_open OR ended_at >= since"), "reopened")
+
+        before = reopened.where("arrived_at < since").select("user_id", "first_event_id", "arrived_at", "city")
         recent = self._history.read().where(F.col("day") >= F.lit(first_day))
-        settled = self.table.read().withColumnsRenamed({"first_event_id": "event_id", "arrived_at": "time_utc"})
-        before = hot.join(settled, touched, "user_id").where(F.col("time_utc") < F.col("since"))
         after = hot.join(recent, touched, "user_id").where(F.col("time_utc") >= F.col("since"))
-        points = materialize(before.select(*_POINT).union(after.select(*_POINT)), "points")
-        self.table.replace(touched.select("user_id"), _stays(points), batch_id)
+        points = materialize(after.select(*_POINT).union(before), "points")
+        self.table.revise(batch_id, _stays(points), replaced=reopened)
+
+    def read(self) -> DataFrame:
+        stays, start = super().read(), F.struct("arrived_at", "first_event_id")
+        homes = stays.where("is_long").groupBy("user_id").agg(F.max(start)["first_event_id"].alias("first_event_id"))
+        marked = stays.join(homes.withColumn("is_home", F.lit(True)), self.key, "left").fillna(False, ["is_home"])
+        return marked.drop("is_long", "is_open")
 
     @property
     def _history(self) -> BatchLog:
@@ -52,14 +68,6 @@ class CityStays(UpsertedTable):
 
 
 def _stays(points: DataFrame) -> DataFrame:
-    trajectories = Trajectories(points)
-    stays = trajectories.stays
-    homes = stays.where("is_long").groupBy("user_id").agg(F.max("stay_no").alias("home_stay_no"))
-    return trajectories.timeline.hot_keys.join(stays, homes, "user_id", "left").select(
-        "user_id",
-        F.col("event_id").alias("first_event_id"),
-        "city",
-        "arrived_at",
-        "ended_at",
-        F.col("stay_no").eqNullSafe(F.col("home_stay_no")).alias("is_home"),
+    return Trajectories(points).stays.selectExpr(
+        "user_id", "event_id AS first_event_id", "city", "arrived_at", "ended_at", "is_long", "is_open"
     )

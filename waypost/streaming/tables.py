@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.functions.clock import local_time, utc_day
+from waypost.functions.clock import duration, local_time, utc_day
 from waypost.functions.columns import ColumnOrName
 from waypost.functions.events import MESSAGE, activity_flags
 from waypost.functions.geo import has_position
 from waypost.functions.keys import PAIR
 from waypost.mobility.profile import count_of_travel_array
-from waypost.mobility.sessions import SESSION_KEY, merge_sessions, single_event_sessions
+from waypost.mobility.sessions import SESSION_GAP, SESSION_KEY, merge_sessions, single_event_sessions
 from waypost.mobility.trajectories import TRAJECTORY_COLUMNS
 from waypost.offers.matching import offer_alerts
 from waypost.operators.events import events_of_type
@@ -17,7 +17,8 @@ from waypost.operators.nearest_city import located, with_city
 from waypost.social.contacts import first_contacts
 from waypost.sources import schemas
 from waypost.sources.readers import read_parquet
-from waypost.sources.upsert_table import Partitioning, by_bucket, by_month
+from waypost.sources.scratch import materialize_with
+from waypost.sources.upsert_table import Partitioning, by_bucket, by_month_of
 from waypost.streaming.sinks import AppendedTable, FoldedTable, UpsertedTable
 
 _POINT = ("user_id", "time_utc", "latitude", "longitude")
@@ -66,7 +67,7 @@ class ZoneCounts(FoldedTable):
     key = ["zone_id", "event_date"]
 
     def partitioning(self) -> Partitioning:
-        return by_month(F.year("event_date"), F.month("event_date"))
+        return by_month_of(F.col("event_date"))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         counts = [flag.cast("int").alias(name) for name, flag in activity_flags().items()]
@@ -120,7 +121,19 @@ class ZoneSessions(FoldedTable):
     """Each user's sessions per city, open ones included. A late event can join two stored sessions into one."""
 
     name = "zone_sessions"
-    key = SESSION_KEY
+    key = [*SESSION_KEY, "started_at"]
+
+    def partitioning(self) -> Partitioning:
+        return by_month_of(F.col("ended_at"))
+
+    def reopened(self, arrived: DataFrame) -> DataFrame:
+        reach, first_month = materialize_with(
+            arrived.groupBy(*SESSION_KEY).agg((F.min("started_at") - duration(SESSION_GAP)).alias("since")),
+            "reach",
+            F.min(by_month_of(F.col("since")).value),
+        )
+        stored = self.table.read(reach.select(*SESSION_KEY), first_month)
+        return stored.join(reach, SESSION_KEY).where(F.col("ended_at") >= F.col("since")).drop("since")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return _once(events.where(has_position()), *_POINT)
@@ -136,6 +149,7 @@ class FirstContacts(UpsertedTable):
     """Who wrote first in each pair of contacts, and when the other answered. The stream emits the changed pairs."""
 
     name = "first_contacts"
+    key = PAIR
 
     def partitioning(self) -> Partitioning:
         return by_bucket(self.spark, "user_right")
@@ -144,7 +158,7 @@ class FirstContacts(UpsertedTable):
         return first_contacts(events)
 
     def create(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.overwrite(batch, batch_id)
+        self.table.create(batch, batch_id)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, PAIR, batch_id)
+        self.table.revise(batch_id, batch)
