@@ -10,7 +10,9 @@ import pytest
 
 from tests import rows
 from tests.rows import event, values
+from waypost.plans.box_marts import BOX_ZONE_EVENTS
 from waypost.plans.landing import ingest_cities
+from waypost.plans.marts import USER_PROFILE, ZONE_EVENTS
 from waypost.sources import schemas
 from waypost.sources.city_csv import read_lines
 from waypost.sources.lake import Lake
@@ -51,6 +53,16 @@ def test_a_city_csv_is_read_by_its_header(spark, tmp_path):
         read_cities(spark, str(tmp_path / "short.csv"))
 
 
+def test_the_zone_marts_need_no_time_zones(spark, tmp_path):
+    (tmp_path / "geo.csv").write_text("city,latitude,longitude\nA,0,0\nB,0,0.005\n")
+    log = rows.write(tmp_path / "log", rows.numbered([event(1, at=(0, 0.001)), event(2, at=(0, 5))]), schemas.EVENTS)
+    paths = log, str(tmp_path / "geo.csv"), str(tmp_path / "mart")
+    assert values(ZONE_EVENTS.build(spark, *paths), "zone_id", "week_event") == [("A", 1), ("B", 1)]
+    assert values(BOX_ZONE_EVENTS.build(spark, *paths), "zone_id", "week_event") == [(None, 1), ("A", 1), ("B", 1)]
+    with pytest.raises(schemas.SchemaError, match="timezone is missing"):
+        USER_PROFILE.build(spark, *paths)
+
+
 def test_ingest_keeps_good_lines_and_sets_the_others_aside(spark, tmp_path):
     # These lines are made up for the test, most of them broken on purpose.
     lines = {

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waypost.catalog import all_queries
 from waypost.plans import landing, loads, marts
+from waypost.plans.box_marts import BOX_MARTS
 from waypost.plans.incremental import INCREMENTAL_TABLES
 from waypost.session import build_session
 from waypost.sources.city_csv import read_lines
@@ -24,7 +25,7 @@ from waypost.zones.reach import monthly_audience_sketches, zone_reach_estimate
 
 log = logging.getLogger("waypost")
 
-MARTS = {mart.name: mart for mart in marts.MARTS}
+MARTS = {mart.name: mart for mart in (*marts.MARTS, *BOX_MARTS)}
 INCREMENTAL = {table.name: table for table in INCREMENTAL_TABLES}
 LIVE = {table.name: table for table in LIVE_TABLES}
 

@@ -34,7 +34,7 @@ def _with_centres(events: DataFrame, cities: DataFrame, box_deg: float) -> DataF
         cities.withColumn("row", touched("latitude"))
         .withColumn("column", touched("longitude"))
         .groupBy(F.xxhash64("row", "column").alias("square"))
-        .agg(F.collect_list(F.struct("city", "latitude", "longitude")).alias("centres"))
+        .agg(F.collect_list(F.struct("city", "latitude", "longitude", "timezone")).alias("centres"))
     )
     placed = events.withColumn("square", F.xxhash64(snapped("latitude"), snapped("longitude")))
     holding = F.filter("centres", lambda centre: _in_box(centre, box_deg))
@@ -44,8 +44,7 @@ def _with_centres(events: DataFrame, cities: DataFrame, box_deg: float) -> DataF
 def box_join(events: DataFrame, cities: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
     """One row per event and city whose box holds it, or one row with a null city."""
     points = distinct_events(events, "user_id", "latitude", "longitude")
-    city = F.explode_outer("centres.city").alias("city")
-    return _with_centres(points, cities, box_deg).select("event_id", "user_id", city)
+    return in_every_box(points, cities, box_deg).select("event_id", "user_id", "city")
 
 
 def nearest_city_in_box(events: DataFrame, cities: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
@@ -53,19 +52,34 @@ def nearest_city_in_box(events: DataFrame, cities: DataFrame, box_deg: float = B
 
     The choice is made within the row, so events are not regrouped.
     """
-
-    def measured(centre: Column) -> Column:
-        distance = haversine_km("latitude", "longitude", centre["latitude"], centre["longitude"])
-        return F.struct(distance.alias("distance_km"), centre["city"].alias("act_city"))
-
     keyed = events.select(row_key().alias("event_key"), "event_id", "user_id", "latitude", "longitude")
     return (
         _with_centres(keyed, cities, box_deg)
-        .withColumn("closest", F.array_min(F.transform("centres", measured)))
-        .select("event_key", "event_id", "user_id", "closest.act_city", "closest.distance_km")
+        .withColumn("closest", _closest())
+        .selectExpr("event_key", "event_id", "user_id", "closest.city AS act_city", "closest.distance_km")
     )
 
 
+def in_every_box(events: DataFrame, cities: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
+    """Repeat each row for every ``city`` whose box holds it, or keep it once with a null."""
+    return _with_centres(events, cities, box_deg).select(*events.columns, F.explode_outer("centres.city").alias("city"))
+
+
+def in_closest_box(events: DataFrame, cities: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
+    """The rows that some box holds, with the closest such ``city``, whose zone fills the nulls of ``timezone``."""
+    boxed = _with_centres(events, cities, box_deg).where(F.size("centres") > 0).withColumn("closest", _closest())
+    zoned = boxed.withColumn("timezone", F.coalesce("timezone", "closest.timezone"))
+    return zoned.select(*events.columns, "closest.city")
+
+
+def _closest() -> Column:
+    def measured(centre: Column) -> Column:
+        distance = haversine_km("latitude", "longitude", centre["latitude"], centre["longitude"])
+        return F.struct(distance.alias("distance_km"), *(centre[name].alias(name) for name in ("city", "timezone")))
+
+    return F.array_min(F.transform("centres", measured))
+
+
 def box_coverage(events: DataFrame, cities: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
     """Of the events nearest to each city, how many lie in its box: what the box rule keeps of the nearest-city rule."""
     return (

@@ -18,9 +18,14 @@ def count_of_travel_array() -> Column:
     return F.size("travel_array").cast("long").alias("travel_count")
 
 
-def user_profile(events: DataFrame, cities: DataFrame, home_stay: timedelta = HOME_STAY) -> DataFrame:
-    """One row per located user: current city, home, visited cities and the local time of the last event."""
-    return Trajectories.of(events, cities, ["timezone"], home_stay).users.select(
+def user_profile(
+    events: DataFrame, cities: DataFrame, home_stay: timedelta = HOME_STAY, box_deg: float | None = None
+) -> DataFrame:
+    """One row per located user: current city, home, visited cities and the local time of the last event.
+
+    With ``box_deg``, only events in a box of that many degrees around a city's centre are located.
+    """
+    return Trajectories.of(events, cities, ["timezone"], home_stay, box_deg).users.select(
         "user_id",
         F.col("last.city").alias("act_city"),
         "home_city",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.mobility.profile import user_profile
 from waypost.mobility.trajectories import TRAJECTORY_COLUMNS
 from waypost.social.friends import FRIEND_COLUMNS, friend_recommendation
-from waypost.sources import filesystem
+from waypost.sources import filesystem, schemas
 from waypost.sources.event_store import EventStore
 from waypost.sources.lake import Lake, check_apart, fingerprint, write_mart
 from waypost.sources.readers import read_cities, read_events
@@ -26,17 +26,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mart:
-    """A daily table: the event columns that it needs, and how it follows from events and cities."""
+    """A daily table: the columns that it needs, and how it follows from events and cities."""
 
     name: str
     event_columns: Sequence[str]
     compute: Callable[[DataFrame, DataFrame], DataFrame]
+    city_columns: Sequence[str] = tuple(schemas.CITIES)
 
     def build(self, spark: SparkSession, events_path: str, cities_path: str, output_path: str) -> DataFrame:
         """Check the inputs, replace the mart and return a scan of it. The cities may be Parquet or CSV."""
         check_apart(spark, output_path, events_path, cities_path)
         events = read_events(spark, events_path, self.event_columns)
-        return self.write(events, read_cities(spark, cities_path), output_path)
+        return self.write(events, read_cities(spark, cities_path, self.city_columns), output_path)
 
     def write(self, events: DataFrame, cities: DataFrame, output_path: str) -> DataFrame:
         with scratch_scope(events.sparkSession):
@@ -44,7 +45,7 @@ class Mart:
 
 
 USER_PROFILE = Mart("user_profile", TRAJECTORY_COLUMNS, user_profile)
-ZONE_EVENTS = Mart("zone_events", ZONE_COLUMNS, zone_events)
+ZONE_EVENTS = Mart("zone_events", ZONE_COLUMNS, zone_events, ("city", "latitude", "longitude"))
 FRIEND_RECOMMENDATION = Mart("friend_recommendation", FRIEND_COLUMNS, friend_recommendation)
 MARTS = (USER_PROFILE, ZONE_EVENTS, FRIEND_RECOMMENDATION)
 

@@ -34,6 +34,8 @@ class Lake:
 
         self.user_profile = f"{root}/processed/user_profile"
         self.zone_events = f"{root}/processed/zone"
+        self.box_user_profile = f"{root}/processed/box_user_profile"
+        self.box_zone_events = f"{root}/processed/box_zone"
         self.last_positions = f"{root}/processed/last_positions"
         self.audience_sketches = f"{root}/processed/audience_sketches"
 

@@ -1,6 +1,6 @@
 """Checked, typed scans of the input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +19,27 @@ def read_events(spark: SparkSession, path: str, columns: Iterable[str] = schemas
     return read_parquet(spark, path, {name: schemas.EVENTS[name] for name in columns})
 
 
-def read_cities_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_cities_csv(spark: SparkSession, path: str, columns: Collection[str] = schemas.CITIES) -> DataFrame:
     """Scan a well-formed city CSV whose header names the columns, in any order.
 
     A coordinate that is not a number becomes null, which takes its city out of use. Hand-edited files should go
     through :func:`waypost.plans.landing.ingest_cities`, which reports bad lines and settles repeated names.
     """
     text = spark.read.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
-    schemas.check_schema(text.schema, dict.fromkeys(schemas.CITIES, "string"), path)
-    typed = [F.col(name).try_cast(kind).alias(name) for name, kind in schemas.CITIES.items()]
-    return text.select(*typed).where(F.col("city").isNotNull())
+    schemas.check_schema(text.schema, dict.fromkeys(columns, "string"), path)
+    return _as_cities(text, columns).where(F.col("city").isNotNull())
 
 
-def read_cities(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the city list: CSV if ``path`` is a ``.csv`` file or a folder of them, else Parquet."""
+def read_cities(spark: SparkSession, path: str, columns: Collection[str] = schemas.CITIES) -> DataFrame:
+    """Scan the city list: CSV if ``path`` is a ``.csv`` file or a folder of them, else Parquet.
+
+    Only ``columns`` are required and read. The others are null.
+    """
     if path.lower().endswith(".csv") or filesystem.matching_names(spark, f"{path}/*.csv"):
-        return read_cities_csv(spark, path)
-    return read_parquet(spark, path, schemas.CITIES)
+        return read_cities_csv(spark, path, columns)
+    return _as_cities(read_parquet(spark, path, {name: schemas.CITIES[name] for name in columns}), columns)
+
+
+def _as_cities(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    values = {name: F.col(name) if name in columns else F.lit(None) for name in schemas.CITIES}
+    return rows.select(*(values[name].try_cast(kind).alias(name) for name, kind in schemas.CITIES.items()))

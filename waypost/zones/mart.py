@@ -1,10 +1,13 @@
 """The zone mart. A zone is a city; events without one form the null zone, so that the rows add up to the log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import calendar_keys, month_start, week_start
 from waypost.functions.events import activity_flags
+from waypost.locating.boxes import in_every_box
 from waypost.locating.imputation import impute_locations
 from waypost.operators.events import distinct_activity
 from waypost.operators.nearest_city import with_city
@@ -27,18 +30,22 @@ _MEASURES = {"message": "messages", "reaction": "reactions", "subscription": "su
 _ADDITIVE = ("event", *_MEASURES)
 
 
-def zone_weekly_counts(events: DataFrame, cities: DataFrame, impute: bool = False) -> DataFrame:
+def zone_weekly_counts(
+    events: DataFrame, cities: DataFrame, impute: bool = False, box_deg: float | None = None
+) -> DataFrame:
     """Counts and active users per zone, calendar month and ISO week. A week that spans two months has two rows.
 
-    With ``impute``, an event without a position counts where its user last sent a geotagged message from.
+    With ``impute``, an event without a position counts where its user last sent a geotagged message from. With
+    ``box_deg``, it counts in every city whose box of that many degrees holds it, instead of in the nearest.
     """
+    placed = with_city if box_deg is None else partial(in_every_box, box_deg=box_deg)
     # The first day of a row's part of the week stands in for its four calendar keys until the counting is done.
     first_day = F.greatest(week_start(), month_start()).alias("first_day")
     if impute:
         flags = [flag.alias(name) for name, flag in activity_flags().items()]
-        activity = with_city(impute_locations(events, first_day, *flags), cities)
+        activity = placed(impute_locations(events, first_day, *flags), cities)
     else:
-        activity = distinct_activity(with_city(events, cities), first_day, "city")
+        activity = distinct_activity(placed(events, cities), first_day, "city")
     counts = {
         "week_event": F.count("*"),
         **{f"week_{name}": F.count_if(flag) for name, flag in _MEASURES.items()},
@@ -66,6 +73,6 @@ def zone_running_totals(weekly: DataFrame) -> DataFrame:
     )
 
 
-def zone_events(events: DataFrame, cities: DataFrame, impute: bool = False) -> DataFrame:
+def zone_events(events: DataFrame, cities: DataFrame, impute: bool = False, box_deg: float | None = None) -> DataFrame:
     """The mart: weekly counts with their months' totals."""
-    return zone_month_totals(zone_weekly_counts(events, cities, impute))
+    return zone_month_totals(zone_weekly_counts(events, cities, impute, box_deg))
