@@ -11,8 +11,8 @@ from tests.comparison import assert_same, defined
 from tests.odd_world import LOAD_DATES
 from tests.rows import event, values
 from tests.stops import stopped_at
-from waypost.plans import incremental
-from waypost.plans.landing import land_events
+from waypost.plans import incremental, queries
+from waypost.plans.landing import land_events, rezone_events
 from waypost.plans.loads import REQUIRED_FIELDS, accept_loads, backfill_coordinates, merge_daily_events
 from waypost.sources import filesystem, schemas
 from waypost.sources.event_store import EventStore
@@ -41,6 +41,33 @@ def test_landing_twice_leaves_each_event_once_and_unchanged(spark, inputs, lake)
     assert_same(spark.read.parquet(lake.events).select(*schemas.EVENTS), defined("distinct_events", inputs.folder))
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_flood_of_copies_lands_once(spark, tmp_path):
+    log = rows.numbered([event(user, user) for user in range(50)])
+    lake = Lake(tmp_path / "lake")
+    land_events(spark, rows.write(tmp_path / "log", log + log[:1] * 5000, schemas.EVENTS), lake)
+    assert values(spark.read.parquet(lake.events), "event_id") == [(number,) for number in range(1, 51)]
+
+
+def test_rezoning_writes_each_moved_event_once(spark, tmp_path):
+    log = rows.numbered([event(1, at="A"), event(2, at=(0, 4)), event(3, at="C"), event(4)])
+    lines = ["city,latitude,longitude,timezone", "A,0,0,UTC", "B,0,6,UTC"]
+    new_list, lake = spark.createDataFrame(enumerate(lines, start=1), "line_no long, line_text string"), Lake(tmp_path)
+    for _ in range(2):
+        rezone_events(rows.events_of(spark, log + log), rows.cities_of(spark), new_list, lake)
+    moved = values(spark.read.parquet(lake.rezoned_events), "event_id", "user_id", "old_city", "new_city")
+    assert moved == [(2, 2, "A", "B"), (3, 3, "C", "B")]
+
+
+@pytest.mark.parametrize("records", [[], [event(None, event_id=9, load_date=FIRST)]], ids=["none", "rejected"])
+def test_loads_without_an_accepted_record_change_no_suggestion(spark, tmp_path, records):
+    log = [event(user, 0, "A", kind, channel_id=9) for user in (1, 2) for kind in ("message", "subscription")]
+    rows.write(tmp_path / "geo_events.parquet", rows.numbered(log), schemas.EVENTS)
+    rows.write(tmp_path / "event_deliveries.parquet", rows.numbered(records, "record_id"), schemas.DELIVERIES)
+    changes = queries.friend_recommendation_changes(spark, str(tmp_path))
+    assert changes.columns == ["user_left", "user_right", "change_type"] and values(changes) == []
+
+
 def test_loads_out_of_order_repeated_and_interrupted(spark, inputs, lake):
     with stopped_at(UpsertTable, "_mark_finished"):
         merge_daily_events(spark, lake, [THIRD])

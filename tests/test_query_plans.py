@@ -1,14 +1,18 @@
 """The properties of physical plans that the jobs' speed rests on."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from waypost.mobility.trajectories import Trajectories
 from waypost.operators.nearest_city import located, with_city
+from waypost.plans.landing import land_events
 from waypost.plans.marts import MARTS, USER_PROFILE
 from waypost.social.positions import last_positions
 from waypost.sources.inputs import Inputs
+from waypost.sources.lake import Lake
+from waypost.sources.upsert_table import UpsertTable
 
 JIT_LIMIT_BYTES = 8000
 
@@ -46,6 +50,12 @@ def test_the_user_mart_shuffles_once_without_heavy_users(inputs, plan_of):
     assert shuffles(plan_of(USER_PROFILE.compute(inputs.events, inputs.cities))) == 1
 
 
+def test_landing_shuffles_the_log_once(spark, inputs, plan_of):
+    with mock.patch.object(UpsertTable, "_write", autospec=True, side_effect=UpsertTable._write) as write:
+        land_events(spark, inputs.path("geo_events"), Lake.scratch(spark))
+    assert [shuffles(plan_of(call.args[1])) for call in write.call_args_list] == [1]
+
+
 def test_last_positions_are_filtered_in_the_scan_and_reduced_before_the_shuffle(inputs, plan_of):
     plan = plan_of(last_positions(inputs.events))
     assert "EqualTo(event_type,message)" in plan and "LessThanOrEqual(latitude,90.0)" in plan

@@ -132,9 +132,21 @@ class FriendPairs(IncrementalTable):
     def partitioning(self) -> Partitioning:
         return by_bucket(self.spark, "user_left")
 
-    def changes(self) -> DataFrame:
-        """The pairs that the last update ``added`` or ``removed``. The first build adds all of its pairs."""
-        return self.spark.read.parquet(self._changes_path(self.table.version))
+    def changes(self, since: int | None = None) -> DataFrame:
+        """The pairs ``added`` or ``removed`` since the table was at version ``since``, by default in its last update.
+
+        The first build adds all of its pairs. A pair that came and went again is not listed.
+        """
+        latest = self.table.version
+        versions = range(latest if since is None else since + 1, latest + 1)
+        lists = self.spark.read.schema("user_left bigint, user_right bigint, change_type string")
+        balance = F.sum(F.when(F.col("change_type") == "added", 1).otherwise(-1))
+        return (
+            lists.parquet(*(self._changes_path(version) for version in versions if self.table.has_finished(version)))
+            .groupBy(*PAIR)
+            .agg(F.when(balance > 0, "added").when(balance < 0, "removed").alias("change_type"))
+            .dropna()
+        )
 
     def build(self, contents: Contents) -> None:
         pairs = recommended_pairs(self.store.read(FRIEND_COLUMNS)).select(*PAIR)

@@ -22,7 +22,7 @@ def land_events(spark: SparkSession, source: str, lake: Lake) -> DataFrame:
     """
     check_apart(spark, lake.events, source)
     store = EventStore(spark, lake)
-    store.land(read_events(spark, source).dropDuplicates(["event_id"]))
+    store.land(read_events(spark, source))
     return (
         store.table.read()
         .groupBy(utc_day().alias("event_date"))

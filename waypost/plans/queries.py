@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.plans import incremental, landing, loads, marts
+from waypost.plans import box_marts, incremental, landing, loads, marts
 from waypost.social.positions import last_positions
 from waypost.sources.inputs import Inputs
 from waypost.sources.lake import Lake, write_mart
@@ -46,6 +46,11 @@ def friend_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(marts.FRIEND_RECOMMENDATION, Inputs(spark, data_dir), Lake.scratch(spark).friend_recommendation)
 
 
+def box_rule_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the user and zone marts under the box rule, and show per city what that changes."""
+    return box_marts.box_rule_marts(spark, Inputs(spark, data_dir).scratch_lake())
+
+
 def position_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's last position as a table that is replaced whole, and read it back."""
     return write_mart(last_positions(Inputs(spark, data_dir).events), Lake.scratch(spark).last_positions)
@@ -109,6 +114,7 @@ def friend_recommendation_changes(spark: SparkSession, data_dir: str) -> DataFra
     lake = inputs.scratch_lake()
     pairs = incremental.FriendPairs(spark, lake)
     pairs.catch_up()
+    before_loads = pairs.table.version
     loads.accept_loads(spark, lake)
     pairs.catch_up()
-    return pairs.changes()
+    return pairs.changes(since=before_loads)
