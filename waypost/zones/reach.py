@@ -7,6 +7,7 @@ from waypost.functions.clock import month_start
 from waypost.operators import limits
 from waypost.operators.events import distinct_events
 from waypost.operators.nearest_city import located
+from waypost.sources.scratch import materialize
 
 # Base-2 logarithms of the sketches' bucket counts: standard errors of 0.8% and 0.4%. An overlap is a difference of
 # estimates, so it needs the finer one.
@@ -41,12 +42,10 @@ def city_audience_overlap(events: DataFrame, cities: DataFrame) -> DataFrame:
 
     Events are reduced to one sketch per city in a single pass; only the sketches are paired.
     """
-    audiences = (
-        located(events, cities)
-        .groupBy("city")
-        .agg(F.hll_sketch_agg("user_id", OVERLAP_PRECISION).alias("audience"))
-        .withColumns({"users": F.hll_sketch_estimate("audience"), "place": F.row_number().over(Window.orderBy("city"))})
-    )
+    sketch = F.hll_sketch_agg("user_id", OVERLAP_PRECISION).alias("audience")
+    sketches = materialize(located(events, cities).groupBy("city").agg(sketch), "audiences")
+    places = sketches.select("city", F.row_number().over(Window.orderBy("city")).alias("place"))
+    audiences = sketches.withColumn("users", F.hll_sketch_estimate("audience")).join(places, "city")
     left, right = (audiences.toDF(*(f"{name}_{side}" for name in audiences.columns)) for side in ("left", "right"))
     return (
         right.repartition(limits.SHUFFLE_PARTITIONS.of(events), "place_right")
