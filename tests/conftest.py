@@ -67,6 +67,8 @@ def tight_limits(configure) -> None:
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

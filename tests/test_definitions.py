@@ -1,5 +1,6 @@
 """Every ready-made query that has a SQL definition returns exactly what that definition does."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -22,6 +23,8 @@ ALSO_ON_SAMPLES = [
     "travel_array_running",
     "intercity_messages",
     "friend_shortlist",
+    "friend_backtest",
+    "box_rule_marts",
     "nearest_users",
     "similar_subscribers",
     "offer_reach",
@@ -30,8 +33,10 @@ ALSO_ON_SAMPLES = [
 
 
 @pytest.fixture(scope="module")
-def folders(odd_dir, samples) -> dict[str, str]:
-    return {"odd": odd_dir, "sample": str(samples / "sf0.01")}
+def folders(request, odd_dir) -> dict[str, str]:
+    if "TEST_DATA_DIR" not in os.environ:
+        return {"odd": odd_dir}
+    return {"odd": odd_dir, "sample": str(request.getfixturevalue("samples") / "sf0.01")}
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +55,7 @@ def results(request, session, folders) -> Iterator[dict[tuple[str, str], Future]
 
     cases = [item.callspec.params for item in request.session.items if item.function is test_query_equals_definition]
     with ThreadPoolExecutor(4) as pool:
-        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases if case["tables"] in folders}
         pool.shutdown(cancel_futures=True)
 
 
@@ -58,13 +63,15 @@ def results(request, session, folders) -> Iterator[dict[tuple[str, str], Future]
     "tables, name", [*(("odd", name) for name in DEFINED), *(("sample", name) for name in ALSO_ON_SAMPLES)]
 )
 def test_query_equals_definition(results, folders, tables, name):
+    if tables not in folders:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     expected = defined(name, folders[tables])
     assert expected.num_rows > 0
     assert_same(results[tables, name].result(), expected)
 
 
-def test_friend_mart_apart_from_its_run_time(spark, odd_dir, samples):
-    for folder in (odd_dir, str(samples / "sf0.01")):
+def test_friend_mart_apart_from_its_run_time(spark, folders):
+    for folder in folders.values():
         mart = QUERIES["friend_recommendation"](spark, folder)
         assert_same(mart.drop("processed_dttm"), defined("suggested_friends", folder))
         assert mart.select("processed_dttm").dropna().distinct().count() == 1

@@ -11,7 +11,10 @@ from waypost.mobility.trajectories import Trajectories
 from waypost.mobility.travel import top_destinations, trips_from_home
 from waypost.operators.nearest_city import located
 from waypost.social.friends import friend_recommendation, recommended_pairs
+from waypost.social.similarity import similar_subscribers
+from waypost.zones.audience import registration_cohorts
 from waypost.zones.mart import zone_events, zone_running_totals
+from waypost.zones.traffic import intercity_messages
 
 
 def journeys(spark, *histories: str):
@@ -126,3 +129,27 @@ def test_the_strict_rule_does_not_count_copies(spark):
     twice = couple(10, subscribes(10, 10), subscribes(11, 10))
     copied = couple(20, *[subscribes(20, 7, event_id=900), subscribes(21, 7, event_id=901)] * 2)
     assert values(recommended_pairs(events_of(spark, twice + copied), min_events=2)) == [(10, 11, 1, 0.0)]
+
+
+def test_similar_subscribers_share_three_channels_and_half_of_all(spark):
+    joined = {1: "abc", 2: "abcdef", 3: "abcdefg", 4: "ab", 5: "ab"}
+    log = [event(user, event_type="subscription", channel_id=ord(c)) for user, own in joined.items() for c in own * 2]
+    assert values(similar_subscribers(events_of(spark, log))) == [(1, 2, 3, 0.5), (2, 3, 6, 6 / 7)]
+
+
+def test_a_cohort_takes_the_first_city_from_registration_on(spark):
+    log = [event(user, 10, event_type="registration", registration_id=user) for user in (1, 2, 3)]
+    log += [event(1, 5, "C"), event(1, 11, "A"), event(1, 70, "B"), event(2, 10, "A"), event(4, 10, "A")]
+    january = date(2024, 1, 1)
+    assert values(registration_cohorts(events_of(spark, log), cities_of(spark))) == [
+        (None, january, 0, 1, 1, 1.0),
+        ("A", january, 0, 2, 2, 1.0),
+        ("A", january, 2, 2, 1, 0.5),
+    ]
+
+
+def test_a_message_goes_to_where_its_recipient_was_last_seen(spark):
+    sightings = [event(2, 2, "B"), event(2, 4, "A"), event(2, 4, "C")]
+    messages = [event(1, day, "A", recipient_id=2) for day in (1, 2, 3, 4)] + [event(1, 5, "A", recipient_id=1)]
+    found = values(intercity_messages(events_of(spark, messages + sightings), cities_of(spark)))
+    assert found == [("A", None, 1, 1, 1), ("A", "B", 2, 1, 1), ("A", "C", 1, 1, 1)]
