@@ -5,12 +5,14 @@ import os
 import random
 import struct
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import collected, documents, odd_rows, ordered, prose
 from waypost.llm import bpe
+from waypost.llm.arrays import list_array, offsets_of
 from waypost.llm.token_automaton import Merge, TokenAutomaton
 
 # Made up for the test: special tokens, contractions, case folding, combining marks, odd spaces and other scripts.
@@ -44,22 +46,23 @@ def test_the_automaton_equals_merging_in_order(seed):
         if (label := labels[left] + labels[right]) not in labels and len(label) <= 6:
             merges.append(Merge(left, right, len(labels)))
             labels.append(label)
-    automaton = TokenAutomaton.compile({0: "a", 1: "b"}, merges)
-    for word in itertools.chain.from_iterable(itertools.product((0, 1), repeat=n) for n in range(10)):
-        assert automaton.encode("".join(labels[symbol] for symbol in word)) == merged_in_order(list(word), merges)
+    automaton = TokenAutomaton.compile({0: (0,), 1: (1,)}, merges)
+    words = [list(word) for length in range(1, 11) for word in itertools.product((0, 1), repeat=length)]
+    found = list_array(*automaton.encode(np.concatenate(words), offsets_of([len(word) for word in words])))
+    assert found.to_pylist() == [merged_in_order(word, merges) for word in words]
 
 
 def test_unusable_merges_words_and_files_are_rejected():
     with pytest.raises(ValueError, match="earlier ones"):
-        TokenAutomaton.compile({0: "a"}, [Merge(1, 0, 2), Merge(0, 0, 1)])
+        TokenAutomaton.compile({0: (0,)}, [Merge(1, 0, 2), Merge(0, 0, 1)])
     with pytest.raises(ValueError, match="cannot spell"):
-        TokenAutomaton.compile({0: "a"}, []).encode("ab")
+        TokenAutomaton.compile({0: (0,)}, []).encode(np.array([0, 1]), np.array([0, 2]))
     with pytest.raises(ValueError, match="word ends"):
         bpe.Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def encoded(vocabulary: bpe.Vocabulary, text: str) -> list[int]:
-    packed = b"".join(map(vocabulary.encode_chunk, text.encode().split()))
+    packed = b"".join(vocabulary.encode_chunks(text.encode().split()))
     return [token for (token,) in struct.iter_unpack("<I", packed)]
 
 

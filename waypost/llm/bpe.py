@@ -7,10 +7,10 @@ loaders map into memory, and Spark slices and hashes it without unpacking. Neith
 from __future__ import annotations
 
 import json
-import struct
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,20 +19,22 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
 from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import PreTokenizer
+from tokenizers.pre_tokenizers import Split
 
 from waypost.llm.arrays import as_bytes, list_array, offsets_of, split_words
 from waypost.llm.documents import in_small_batches
 from waypost.llm.token_automaton import Merge, TokenAutomaton
 
 ID_BYTES = 4
-CACHED_CHUNKS = 150_000
-LONGEST_CACHED_CHUNK = 64
 
-# Closes the last symbol of a word. It is outside the byte alphabet, so no text can imitate it.
-WORD_END = chr(0xFFFF)
+# A task remembers the ids of the first short chunks that it meets, among which are the frequent ones.
+CACHED_CHUNKS = 340_000
+LONGEST_CACHED_CHUNK = 24
+
+# Closes the last byte of a word. It is no byte itself, so no text can imitate it.
+WORD_END = 256
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others as U+0100 onwards.
 _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
@@ -49,19 +51,26 @@ PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": SPLIT_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_SPLIT = regex.compile(SPLIT_PATTERN)
+
+# All Unicode versions agree on Latin-1, so text within it is split here. Other text goes to the tokenizers library.
+_LATIN_1 = "".join(map(chr, range(256)))
+_CLASS = re.compile(r"\\p\{.\}|\\s")
+_SPLIT_LATIN_1 = re.compile(_CLASS.sub(lambda name: "".join(regex.findall(name[0], _LATIN_1)), SPLIT_PATTERN))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A compiled vocabulary file. Its size follows the file's and not the data's, so tasks carry it with them."""
+    """A compiled vocabulary file. Its size follows the file's and not the data's, so tasks carry it with them.
+
+    A special token goes through the automaton as a word that begins with a space, which no other word does.
+    """
 
     automaton: TokenAutomaton
     labels: pa.Array
-    special_ids: Mapping[str, int]
-    special_pattern: regex.Pattern
+    special: re.Pattern
+    special_or_foreign: re.Pattern
     normalizer: Normalizer
-    pre_tokenizer: PreTokenizer
+    splitter: Split
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -70,39 +79,46 @@ class Vocabulary:
         spec, tokenizer = json.loads(source), Tokenizer.from_str(source)
         _check_supported(spec)
         ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        symbols = {ids[symbol]: symbol for symbol in BYTE_SYMBOLS}
-        symbols |= {ids[symbol + suffix]: symbol + WORD_END for symbol in BYTE_SYMBOLS}
+        special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        symbols = {token: (*f" {content}".encode(), WORD_END) for content, token in special_ids.items()}
+        for byte, symbol in enumerate(BYTE_SYMBOLS):
+            symbols |= {ids[symbol]: (byte,), ids[symbol + suffix]: (byte, WORD_END)}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        automaton = TokenAutomaton.compile(symbols, [Merge(ids[a], ids[b], ids[a + b]) for a, b in pairs])
 
-        special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        any_special = "|".join(map(regex.escape, sorted(special_ids, key=len, reverse=True))) or "(?!)"
-        labels = [tokenizer.id_to_token(token) for token in range(max((ids | special_ids).values()) + 1)]
+        any_special = "|".join(map(re.escape, sorted(special_ids, key=len, reverse=True))) or "(?!)"
         return cls(
-            automaton,
-            pa.array(labels, pa.string()),
-            special_ids,
-            regex.compile(f"({any_special})"),
+            TokenAutomaton.compile(symbols, [Merge(ids[a], ids[b], ids[a + b]) for a, b in pairs]),
+            pa.array(map(tokenizer.id_to_token, range(max((ids | special_ids).values()) + 1)), pa.string()),
+            re.compile(f"({any_special})"),
+            re.compile(rf"{any_special}|[^\x00-\xff]"),
             tokenizer.normalizer,
-            tokenizer.pre_tokenizer,
+            Split(Regex(SPLIT_PATTERN), "removed", invert=True),
         )
 
-    def encode_chunk(self, chunk: bytes) -> bytes:
-        """The packed ids of a stretch of text between two white spaces."""
-        ids = []
-        for part in self.special_pattern.split(chunk.decode(errors="replace")):
-            if part in self.special_ids:
-                ids.append(self.special_ids[part])
+    def encode_chunks(self, chunks: Sequence[bytes]) -> list[bytes]:
+        """The packed ids of each stretch of text between two white spaces."""
+        words = pa.array(list(map(self._words, chunks)), pa.list_(pa.string()))
+        distinct = words.flatten().dictionary_encode()
+        offsets = offsets_of(pc.binary_length(distinct.dictionary).to_numpy())
+        data = np.frombuffer(b"".join(as_bytes(distinct.dictionary)), np.uint8).astype(np.int16)
+        ids, offsets = self.automaton.encode(np.insert(data, offsets[1:], WORD_END), offsets + np.arange(len(offsets)))
+
+        per_word = list_array(ids, offsets).take(distinct.indices)
+        packed = per_word.flatten().to_numpy().astype("<u4").tobytes()
+        bounds = per_word.offsets.to_numpy()[words.offsets.to_numpy()].astype(int) * ID_BYTES
+        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _words(self, chunk: bytes) -> list[str]:
+        text = chunk.decode(errors="replace")
+        if not self.special_or_foreign.search(text):
+            return _SPLIT_LATIN_1.findall(text.lower())
+        words = []
+        for place, part in enumerate(self.special.split(text)):
+            if place % 2:
+                words.append(f" {part}")
             else:
-                for word in self._words(part):
-                    ids += self.automaton.encode(word + WORD_END)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _words(self, text: str) -> list[str]:
-        # All Unicode versions agree on Latin-1. Beyond it, only the file's own slower splitter is sure to be right.
-        if max(text, default="") > "\xff":
-            return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
-        return [word.encode().decode("latin-1").translate(BYTE_SYMBOLS) for word in _SPLIT.findall(text.lower())]
+                words += [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
+        return words
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -114,10 +130,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_chunk = _remembering(vocabulary.encode_chunk)
+        known: dict[bytes, bytes] = {}
         for texts in batches:
             chunks, indices, offsets = split_words(texts)
-            encoded = pa.array(list(map(encode_chunk, chunks)), pa.binary())
+            encoded = pa.array(_encode_remembering(vocabulary, chunks, known), pa.binary())
             yield pc.binary_join(list_array(encoded.take(indices), offsets), b"")
 
     return in_small_batches(docs).withColumn("token_ids", token_ids("text"))
@@ -142,9 +158,14 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return in_small_batches(tokens).withColumn("decoded", decoded("token_ids"))
 
 
-def _remembering(encode_chunk: Callable[[bytes], bytes]) -> Callable[[bytes], bytes]:
-    cached = lru_cache(CACHED_CHUNKS)(encode_chunk)
-    return lambda chunk: cached(chunk) if len(chunk) <= LONGEST_CACHED_CHUNK else encode_chunk(chunk)
+def _encode_remembering(vocabulary: Vocabulary, chunks: list[bytes], known: dict[bytes, bytes]) -> list[bytes]:
+    encoded = list(map(known.get, chunks))
+    missing = [place for place, ids in enumerate(encoded) if ids is None]
+    for place, ids in zip(missing, vocabulary.encode_chunks([chunks[place] for place in missing])):
+        encoded[place] = ids
+        if len(known) < CACHED_CHUNKS and len(chunks[place]) <= LONGEST_CACHED_CHUNK:
+            known[chunks[place]] = ids
+    return encoded
 
 
 def _check_supported(spec: dict) -> None:

@@ -11,6 +11,8 @@ that each state lacks. A state that lacks a token also lacks every token built o
 makes each such family one range of columns. The table of a large vocabulary thus takes megabytes, not gigabytes.
 """
 
+from __future__ import annotations
+
 from array import array
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -18,7 +20,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+
 START = 0
+NONE = -1
+
+# A label is a sequence of symbols, which are numbers below ALPHABET.
+Label = tuple[int, ...]
+ALPHABET = 257
 
 
 class Merge(NamedTuple):
@@ -31,18 +41,19 @@ class Merge(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenAutomaton:
-    """``arcs`` maps a label's symbols to its token, table column and target state.
+    """The transition tables, indexed by token id.
 
-    ``gaps`` holds for each state the sorted bounds of the column ranges that it has no arcs for. So an arc exists if an
-    even number of bounds lie at or before its column.
+    ``gaps`` holds the sorted bounds of the column ranges that states have no arcs for, and a state is known by the
+    number that it adds to its columns there. So an arc exists if an even number of bounds lie at or before it.
     """
 
-    arcs: Mapping[str, tuple[int, int, int]]
-    gaps: Sequence[Sequence[int]]
-    longest_label: int
+    columns: np.ndarray
+    targets: np.ndarray
+    gaps: np.ndarray
+    trie: LabelTrie
 
     @classmethod
-    def compile(cls, symbols: Mapping[int, str], merges: Sequence[Merge]) -> "TokenAutomaton":
+    def compile(cls, symbols: Mapping[int, Label], merges: Sequence[Merge]) -> TokenAutomaton:
         """Apply ``merges``, in order of priority, to the automaton of the base tokens in ``symbols``.
 
         Each merge must make a new token from earlier ones, as training does; otherwise this raises ``ValueError``.
@@ -62,32 +73,76 @@ class TokenAutomaton:
                 targets[left] = len(gaps) - 1
             family_ends[left] = columns[merged]
 
-        reachable = {state: number for number, state in enumerate(sorted({START, *targets.values()}))}
-        arcs = {labels[token]: (token, columns[token], reachable[state]) for token, state in targets.items()}
-        return cls(arcs, [gaps[state] for state in reachable], max(map(len, arcs)))
+        rows = {state: number * len(columns) for number, state in enumerate(sorted({START, *targets.values()}))}
+        tokens = range(max(labels) + 1)
+        return cls(
+            np.array([columns.get(token, 0) for token in tokens]),
+            np.array([rows[targets.get(token, START)] for token in tokens]),
+            np.concatenate([np.array(gaps[state], np.int64) + row for state, row in rows.items()]),
+            LabelTrie.of({token: labels[token] for token in targets}),
+        )
 
-    def encode(self, word: str) -> list[int]:
-        """The tokens on the one path from the start state whose labels spell ``word``.
+    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of many non-empty words, the tokens on the one path whose labels spell it; and their offsets.
 
-        Longer labels are tried first. Only one path spells each prefix, so the search enters no position twice and
-        takes linear time.
+        All words advance together. Each tries the longest label first, and steps back when it has none left. Only one
+        path spells each prefix, so no position is entered twice and the search takes linear time.
         """
-        arcs, gaps, longest = self.arcs, self.gaps, self.longest_label
-        path = []
-        at, state, end = 0, START, min(len(word), longest)
-        while at < len(word):
-            arc = arcs.get(word[at:end])
-            if arc and not bisect_right(gaps[state], arc[1]) % 2:
-                path.append((arc[0], at, state))
-                at, state, end = end, arc[2], min(len(word), end + longest)
-            elif end > at + 1:
-                end -= 1
-            elif path:
-                end = at - 1
-                _, at, state = path.pop()
-            else:
-                raise ValueError(f"The vocabulary cannot spell {word!r}")
-        return [step[0] for step in path]
+        at, ends = offsets[:-1], offsets[1:]
+        untried = self.trie.longest_labels(symbols, np.repeat(ends, ends - at))
+        taken, came_from, states = (np.full(len(symbols), value) for value in (NONE, NONE, START))
+        while len(at):
+            tokens = untried[at]
+            untried[at] = self.trie.next_shorter[tokens]
+            bounds_before = np.searchsorted(self.gaps, states[at] + self.columns[tokens], side="right")
+            has_arc = (tokens != NONE) & (bounds_before & 1 == 0)
+            taken[at] = np.where(has_arc, tokens, NONE)
+
+            moved_to = np.where(tokens == NONE, came_from[at], at + has_arc * self.trie.lengths[tokens])
+            if moved_to.min() == NONE:
+                raise ValueError("The vocabulary cannot spell a word")
+            going = moved_to < ends
+            on = np.flatnonzero(has_arc & going)
+            came_from[moved_to[on]], states[moved_to[on]] = at[on], self.targets[tokens[on]]
+            at, ends = moved_to[going], ends[going]
+        starts = np.flatnonzero(taken != NONE)
+        return taken[starts], np.searchsorted(starts, offsets)
+
+
+@dataclass(frozen=True)
+class LabelTrie:
+    """Finds the labels that a text begins with. A node's number is one more than its place in ``edges``."""
+
+    edges: pd.Index
+    longest_within: np.ndarray
+    next_shorter: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, labels: Mapping[int, Label]) -> LabelTrie:
+        nodes, longest_within = {}, [NONE]
+        next_shorter, lengths = np.full(max(labels) + 1, NONE), np.zeros(max(labels) + 1, int)
+        for token, label in sorted(labels.items(), key=lambda item: len(item[1])):
+            node = 0
+            for symbol in label:
+                parent, node = node, nodes.setdefault(node * ALPHABET + symbol, len(nodes) + 1)
+                if node == len(longest_within):
+                    longest_within.append(longest_within[parent])
+            next_shorter[token], longest_within[node], lengths[token] = longest_within[node], token, len(label)
+        return cls(pd.Index(list(nodes)), np.array(longest_within), next_shorter, lengths)
+
+    def longest_labels(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For every position, the token with the longest label that starts there and stays before its end."""
+        deepest = np.zeros(len(symbols), int)
+        starts, nodes, depth = np.arange(len(symbols)), 0, 0
+        while len(starts):
+            nodes = self.edges.get_indexer(nodes * ALPHABET + symbols[starts + depth].astype(int)) + 1
+            found, depth = np.flatnonzero(nodes), depth + 1
+            starts, nodes = starts[found], nodes[found]
+            deepest[starts] = nodes
+            going = starts + depth < ends[starts]
+            starts, nodes = starts[going], nodes[going]
+        return self.longest_within[deepest]
 
 
 def _number_labels(base_tokens: list[int], merges: Sequence[Merge]) -> tuple[dict[int, int], dict[int, int]]:
