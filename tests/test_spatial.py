@@ -16,6 +16,7 @@ from waypost.operators.nearest_city import located, with_city
 from waypost.operators.spatial import as_side, circle_join
 from waypost.social.crowds import position_clusters
 from waypost.social.positions import nearby_pairs, nearest_users
+from waypost.zones.sites import ad_site_selection
 
 AWKWARD_PLACES = [(0, 0), (90, 0), (-90, 77), (89.99, 10), (-16, 180), (65, -180), (-33.9, 151.2)]
 
@@ -129,3 +130,17 @@ def test_position_clusters(spark):
     knots = [(40 + 0.86 * step / KM_PER_DEGREE, 7 + 1.12 * step / KM_PER_DEGREE) for step in range(60)]
     points = scattered(knots, 20, 0.06) + scattered(AWKWARD_PLACES, 40, 1.6) + [(3, 3)] * 5 + [(4, 4)] * 4
     assert values(position_clusters(positions_of(spark, points))) == brute_force_clusters(points)
+
+
+@pytest.mark.parametrize("count, contenders", [(8, 3), (25, 62)])
+def test_ad_sites_equal_a_plain_greedy_choice(spark, count, contenders):
+    visits = np.random.default_rng(1).integers((0, -2, -2), (40, 3, 2), (130, 3)).tolist()
+    audiences = {(north, east): {user for user, *cell in visits if cell == [north, east]} for _, north, east in visits}
+    reached, expected = set(), []
+    for number in range(1, count + 1):
+        loss, cell = min((-len(users - reached), cell) for cell, users in audiences.items())
+        reached |= audiences[cell]
+        expected += [(number, *cell, len(audiences[cell]), -loss, len(reached))] if loss else []
+    log = [event(user, at=((north + 0.5) / 100, (east + 0.5) / 100)) for user, north, east in visits]
+    events = events_of(spark, [*log, event(98, at=(0, 0)), event(99)])
+    assert values(ad_site_selection(events, count, contenders)) == expected

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waypost.functions.columns import ColumnOrName, as_column
 
 POSITION = ["latitude", "longitude"]
+MAP_CELL = ["cell_lat", "cell_lon"]
 
 # The mean radius of the Earth.
 EARTH_RADIUS_KM = 6371.0
@@ -56,6 +57,16 @@ def within_box(
     return (F.abs(lat1 - lat2) < box_deg) & (F.abs(lon1 - lon2) < box_deg)
 
 
+def map_cell() -> list[Column]:
+    """The ``MAP_CELL`` of a valid position: its coordinates in hundredths of a degree, rounded down."""
+    return [F.floor(F.col(coordinate) * 100).cast("int").alias(name) for name, coordinate in zip(MAP_CELL, POSITION)]
+
+
+def cell_centre(cell_number: ColumnOrName) -> Column:
+    """The degrees at the middle of a map cell, on either axis."""
+    return (as_column(cell_number) + 0.5) / 100
+
+
 def unit_vector(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> dict[str, Column]:
     """The position as ``x``, ``y`` and ``z`` on the unit sphere, where poles and longitude 180 are ordinary places."""
     north, east = F.radians(latitude), F.radians(longitude)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.functions.geo import POSITION
-from waypost.mobility import homes, profile, stays, travel
+from waypost.mobility import homes, profile, routines, stays, travel
 from waypost.mobility.trajectories import Trajectories
 from waypost.operators.ranking import first_per_group
 from waypost.sources.inputs import Inputs
@@ -130,3 +130,9 @@ def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journey away from home, with its route and the time of return."""
     return travel.trips_from_home(_trajectories(spark, data_dir))
+
+
+def home_work_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhoods in which each user spends nights and working hours, and the commute between them."""
+    inputs = Inputs(spark, data_dir)
+    return routines.home_work_places(inputs.events, inputs.cities)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waypost.sources.inputs import Inputs
 from waypost.sources.lake import Lake, write_mart
-from waypost.zones import audience, mart, rankings, reach, traffic
+from waypost.zones import audience, mart, rankings, reach, sites, traffic
 
 
 def zone_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +93,8 @@ def city_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated users that every two cities have in common."""
     inputs = Inputs(spark, data_dir)
     return reach.city_audience_overlap(inputs.events, inputs.cities)
+
+
+def ad_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-five map cells for adverts, each adding as many users not yet reached as possible."""
+    return sites.ad_site_selection(Inputs(spark, data_dir).events)

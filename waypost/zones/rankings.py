@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.events import MESSAGE, REACTION, SUBSCRIPTION, is_type
-from waypost.functions.geo import has_position
+from waypost.functions.geo import has_position, map_cell
 from waypost.operators.events import distinct_activity, distinct_events
 from waypost.operators.nearest_city import located
 from waypost.operators.ranking import rank_cities
 
-CELLS_PER_DEGREE = 100
 _ACTIVITY = {"messages": MESSAGE, "reactions": REACTION, "subscriptions": SUBSCRIPTION}
 
 
@@ -41,14 +40,10 @@ def city_registration_ranking(events: DataFrame, cities: DataFrame, top: int | N
 
 def activity_hotspots(events: DataFrame, count: int = 100) -> DataFrame:
     """The ``count`` cells of a hundredth of a degree from which most users write, react and subscribe."""
-    cell = [
-        F.floor(F.col(coordinate) * CELLS_PER_DEGREE).cast("int").alias(name)
-        for name, coordinate in (("cell_lat", "latitude"), ("cell_lon", "longitude"))
-    ]
     active = events.where(has_position() & F.col("event_type").isin(*_ACTIVITY.values()))
     order = [F.desc("users"), F.desc(sum(map(F.col, _ACTIVITY))), "cell_lat", "cell_lon"]
     return (
-        distinct_events(active, "user_id", "event_type", *cell)
+        distinct_events(active, "user_id", "event_type", *map_cell())
         .groupBy("cell_lat", "cell_lon")
         .agg(
             F.count_distinct("user_id").alias("users"),
