@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.llm.documents import store, store_with, unwrap, wrap
+from waypost.llm.documents import store, store_with, text_or_empty, unwrap, wrap
 from waypost.operators import limits
 from waypost.operators.graph import both_directions
 
@@ -33,14 +33,14 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     ``size`` is the text's UTF-8 length plus ``ROW_OVERHEAD_BYTES``, and ``slot`` numbers each shard's rows from 0. Even
     sizes come first: a group of equal texts that outgrows the room in its shard is split.
 
-    A null text has no bytes and no links. Every row gets a slot of its own, also where ids are null or repeated. Rows
+    A null text counts as empty. Every row gets a slot of its own, also where ids are null or repeated. Rows
     with the same id and text are one item and share a shard. An empty table gives an empty result.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
-    item = F.xxhash64("doc_id", "text")
-    described = docs.select(item.alias("id"), size.alias("size"), F.unhex(F.md5("text")).alias("digest"))
+    size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
+    item, digest = F.xxhash64("doc_id", "text"), F.unhex(F.md5(text_or_empty()))
+    described = docs.select(item.alias("id"), size.alias("size"), digest.alias("digest"))
     items = store(described.groupBy("id").agg(F.sum("size").alias("size"), F.min("digest").alias("digest")), "items")
-    groups = items.dropna().groupBy("digest").agg(F.min("id").alias("other"), F.count("*").alias("copies"))
+    groups = items.groupBy("digest").agg(F.min("id").alias("other"), F.count("*").alias("copies"))
     links = items.join(store(groups.where("copies > 1"), "groups"), "digest").select("id", "other")
 
     placed = store(balanced_shards(items.select("id", "size"), links, shards), "shards")
