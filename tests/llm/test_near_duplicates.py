@@ -1,5 +1,6 @@
 """Signatures equal their definition, and groups equal a comparison of all pairs."""
 
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import collected, documents, odd_rows, ordered, prose
 from waypost.llm.arrays import offsets_of
-from waypost.llm.near_duplicates import group_near_duplicates
+from waypost.llm.near_duplicates import group_near_duplicates, pairs_across_groups
 from waypost.llm.superminhash import draws, signatures
 from waypost.llm.union_find import components
 
@@ -81,5 +82,13 @@ def test_groups_equal_brute_force(spark, rng, width):
     assert collected(result, "doc_id", "n_shingles", "component_id", "kept") == brute_force(rows, width)
 
 
+def test_copies_that_all_just_miss_each_other_are_not_paired(spark):
+    # Any two of these sets share 85 of 115 shingles, except that the first two share 95 of 105.
+    rows = [(node, [*range(85), *range(100 * node + 100, 100 * node + 115)]) for node in range(1, 500)]
+    nodes = spark.createDataFrame([(0, [*range(85), *range(205, 220)]), *rows], "node long, shingles array<long>")
+    nodes = nodes.selectExpr("*", "0 AS cluster", "node AS root", "0 AS largest")
+    assert [sorted(pair) for pair in pairs_across_groups(nodes, Fraction(4, 5)).collect()] == [[0, 1]]
+
+
 def test_an_empty_table(spark):
     assert collected(group_near_duplicates(documents(spark, [])), "kept") == []

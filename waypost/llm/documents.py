@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypost.operators import limits
 from waypost.sources.scratch import materialize_with
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -68,6 +69,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return store_counted(rows, label)[0]
 
 
+def store_lookup(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`store` rows of a small fixed width, marked for broadcasting if their count allows it."""
+    rows, count = store_counted(rows, label)
+    return F.broadcast(rows) if count <= limits.BROADCAST_ROWS.of(rows) else rows
+
+
 def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """:func:`store`, and the number of rows."""
     return store_with(rows, label, F.count(F.lit(1)))

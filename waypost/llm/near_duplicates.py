@@ -2,8 +2,9 @@
 
 Documents with equal shingle sets are one node, so exact copies cost nothing. Nodes that agree in a band of their
 signatures share a bucket. A bucket is not expanded into its pairs. Its members are first compared with its most typical
-one, which joins a group of any size with one comparison per member. Only the nodes that this leaves outside a bucket's
-largest group are then compared with its other groups, so no link that could change the result goes untested.
+one, which joins a group of any size with one comparison per member. Where that leaves several groups among nodes that
+buckets connect, an exact prefix filter finds the few pairs that could still join them. So no link that could change
+the result goes untested.
 """
 
 from fractions import Fraction
@@ -11,12 +12,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from waypost.llm import arrays
-from waypost.llm.documents import in_small_batches, row_key, store, store_counted, unwrap, wrap
+from waypost.llm.documents import in_small_batches, row_key, store, store_counted, store_lookup, unwrap, wrap
 from waypost.llm.superminhash import band_keys, shingle_sets, signatures
 from waypost.llm.union_find import components
 from waypost.operators.skew import join_in_blocks
@@ -53,9 +54,11 @@ def group_near_duplicates(
     members = _bucket_members(sketches)
     sets = _full_sets(texts, sketches, members, shingle_words)
 
-    links = store(_confirmed(_pairs_with_typical(members), sets, ratio), "links")
+    pairs = _pairs_with_typical(members)
+    links = store(_confirmed(pairs, sets, ratio), "links")
     roots = components(links)
-    late_links, any_late = store_counted(_confirmed(_pairs_across_groups(members, roots), sets, ratio), "links")
+    late_pairs = pairs_across_groups(_unsettled(pairs, roots).join(sets, "node"), ratio)
+    late_links, any_late = store_counted(_confirmed(late_pairs, sets, ratio), "links")
     if any_late:
         roots = components(links.union(late_links))
 
@@ -103,7 +106,7 @@ def _full_sets(texts: DataFrame, sketches: DataFrame, members: DataFrame, shingl
         return arrays.list_array(hashes.view(np.int64), offsets)
 
     holders = sketches.groupBy("node").agg(F.min("key").alias("key")).join(members, "node", "semi")
-    fetched = texts.join(store(holders, "holders"), "key").dropDuplicates(["node"])
+    fetched = texts.join(store_lookup(holders, "holders"), "key").dropDuplicates(["node"])
     return store(fetched.select("node", shingles("text").alias("shingles")), "sets")
 
 
@@ -112,33 +115,65 @@ def _pairs_with_typical(members: DataFrame) -> DataFrame:
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     typical = F.max(F.struct("company", "node"))["node"].alias("other")
     pivots = store(members.join(company, "node").groupBy("bucket").agg(typical), "pivots")
-    return members.join(pivots, "bucket").where("node != other")
+    return store(members.join(pivots, "bucket").where("node != other").select("node", "other").distinct(), "pairs")
 
 
-def _pairs_across_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair the members outside each bucket's largest group with the members of the bucket's other groups."""
-    rooted = store(_with_root(members, roots), "rooted-members")
-    largest = store(
-        rooted.groupBy("bucket", "size", "root")
+def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes of each ``cluster`` that the pairs connect but the links do not, with its ``largest`` group."""
+    nodes = store(_with_root(components(pairs).withColumnRenamed("root", "cluster"), roots), "clusters")
+    split = (
+        nodes.groupBy("cluster", "root")
         .count()
-        .where(F.col("count") < F.col("size"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest")),
-        "mixed-buckets",
+        .groupBy("cluster")
+        .agg(F.when(F.count("*") > 1, F.max(F.struct("count", "root"))["root"]).alias("largest"))
     )
-    mixed = store(rooted.join(largest, "bucket"), "mixed-members")
-    others = mixed.selectExpr("bucket", "node AS other", "root AS other_root")
-    pairs = join_in_blocks(mixed.where("root != largest"), others, ["bucket"], ["other"])
-    return pairs.where("other_root = largest OR root < other_root")
+    return nodes.join(store(split.dropna(), "split-clusters"), "cluster")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other`` whose full sets are similar enough."""
-    both = (
-        store(pairs.select("node", "other").distinct(), "pairs")
-        .join(sets, "node")
-        .join(sets.toDF("other", "other_shingles"), "other")
+def pairs_across_groups(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of one ``cluster`` and different ``root`` that can be similar, by a prefix filter with positions.
+
+    Shingles are ordered from rare to common within the cluster. If two sets first meet in some shingle, they share at
+    most the shingles from there on, which limits how large the partner can be. Near copies that just miss each other
+    differ in their rare shingles, and meet too late to be paired.
+    """
+    size = F.size("shingles").cast("long").alias("size")
+    entries = store(
+        nodes.select("node", "cluster", "root", (F.col("root") == F.col("largest")).alias("inside"), size, "shingles"),
+        "unsettled",
+    ).withColumn("shingle", F.explode("shingles"))
+    entries = entries.select("node", "root", "inside", "size", F.xxhash64("cluster", "shingle").alias("token"))
+    crossing = entries.groupBy("token").agg(F.when(F.min("root") < F.max("root"), F.count("*")).alias("holders"))
+
+    most_shared = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "token")).cast("long")
+    partner_size = most_shared * (threshold.denominator + threshold.numerator) / threshold.numerator - F.col("size")
+    prefixes = store(
+        entries.join(store(crossing.dropna(), "crossing"), "token")
+        .withColumn("partner_size", F.floor(partner_size))
+        .where(F.col("partner_size") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .drop("holders"),
+        "prefixes",
     )
+    other = F.struct("node", "root", "inside", "size", "partner_size").alias("other")
+    others = prefixes.select("token", _size_class(F.col("size")).alias("size_class"), other)
+    fitting = F.sequence(_size_class(F.col("size") * float(threshold)), _size_class(F.col("partner_size")))
+    probes = prefixes.where("NOT inside").withColumn("size_class", F.explode(fitting))
+    pairs = (
+        join_in_blocks(probes, others, ["token", "size_class"], spread_by=["other"])
+        .where("other.inside OR root < other.root")
+        .where("size <= other.partner_size AND other.size <= partner_size")
+    )
+    return store(pairs.selectExpr("node", "other.node AS other").distinct(), "pairs")
+
+
+def _size_class(size: Column) -> Column:
+    """Sizes within about 2% of each other, as a join key that keeps sets of unfitting sizes from meeting at all."""
+    return F.floor(50 * F.log(size))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of ``node`` and ``other`` whose full sets are similar enough."""
+    both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("other_shingles")
     similar = shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
