@@ -20,6 +20,7 @@ from waypost.llm import arrays
 from waypost.llm.documents import in_small_batches, row_key, store, store_counted, store_lookup, unwrap, wrap
 from waypost.llm.superminhash import band_keys, shingle_sets, signatures
 from waypost.llm.union_find import components
+from waypost.operators.ranking import first_per_group
 from waypost.operators.skew import join_in_blocks
 
 SHINGLE_WORDS = 5
@@ -46,6 +47,23 @@ def group_near_duplicates(
     is one shingle. Every row is a document: repeated rows get equal results, and different texts under one id are
     grouped apart. A null id names a group only if no member has another. An empty table gives an empty result.
     """
+    rows = _grouped(docs, shingle_words, threshold, bands, band_slots)
+    return unwrap(rows, **{name: F.col(name) for name in ("n_shingles", "component_id", "kept")})
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    bands: int = BANDS,
+    band_slots: int = BAND_SLOTS,
+) -> DataFrame:
+    """The rows that :func:`group_near_duplicates` keeps, unchanged. Of rows with the same id and text, one stays."""
+    firsts = _grouped(docs, shingle_words, threshold, bands, band_slots).where("kept")
+    return unwrap(first_per_group(firsts, ["key"], [F.xxhash64(F.col("doc").cast("string"))]))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, threshold: float, bands: int, band_slots: int) -> DataFrame:
     if not 0 < threshold <= 1 or min(shingle_words, bands, band_slots) < 1 or bands * band_slots >= 2**15:
         raise ValueError("threshold must be within (0, 1], the sizes positive and the signature under 32,768 slots")
     ratio = Fraction(threshold).limit_denominator(10_000)
@@ -66,12 +84,8 @@ def group_near_duplicates(
     names = store(grouped.groupBy("root").agg(F.min("key.doc_id").alias("component_id")), "group-names")
     rows = wrap(docs, key=row_key()).join(grouped.join(names, "root"), "key", "left")
     component_id = F.coalesce("component_id", "key.doc_id")
-    return unwrap(
-        rows,
-        n_shingles=F.coalesce("n_shingles", F.lit(0)),
-        component_id=component_id,
-        kept=component_id.eqNullSafe(F.col("key.doc_id")),
-    )
+    kept = component_id.eqNullSafe(F.col("key.doc_id"))
+    return rows.fillna(0, ["n_shingles"]).withColumns({"component_id": component_id, "kept": kept})
 
 
 def _sketches(texts: DataFrame, shingle_words: int, bands: int, band_slots: int) -> DataFrame:
