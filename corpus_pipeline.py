@@ -5,48 +5,55 @@ last return the columns that they were given. Each result is written to the shar
 a lost executor costs part of one stage at most. An empty table passes through every stage as an empty table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import argparse
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.llm import bpe, packing
 from waypost.llm.boilerplate import remove_boilerplate
-from waypost.llm.documents import WORD_PATTERN, store, unwrap, wrap
-from waypost.llm.near_duplicates import group_near_duplicates
+from waypost.llm.documents import WORD_PATTERN, unwrap, wrap
+from waypost.llm.near_duplicates import drop_near_duplicates
 from waypost.llm.quality_model import score_quality
 from waypost.llm.queries import DOCUMENT_END_ID, GOOD_SCORE, load_vocabulary, read_table, train_quality_model
 from waypost.llm.repeated_bytes import remove_repeated_bytes
+from waypost.session import build_session
 from waypost.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the classifier accepts. It judges each text alone, and a null text as an empty one."""
-    scored = score_quality(_opened(docs), train_quality_model(spark, sf_dir))
+    scored = score_quality(wrap(docs, text=F.col("text")), train_quality_model(spark, sf_dir))
     return unwrap(scored.where(F.col("score") >= GOOD_SCORE))
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share from all documents but the first that has them."""
-    return _with_new_text(remove_boilerplate(_opened(docs, "source"), keep_first=True))
+    """Cut the lines that many sources share from all documents but the first that has them.
+
+    Null and empty texts stay as they are, a null source is not counted, and repeated rows are cut alike.
+    """
+    return _with_new_text(remove_boilerplate(_text_taken_out(docs, "source"), keep_first=True))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the lowest id. Texts without words are in no group and stay.
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the row with the lowest id of each group of near copies, and one of any rows with the same id and text.
 
-    Of rows with the same id and text, one stays.
+    Null and empty texts are in no group and stay.
     """
-    firsts = group_near_duplicates(_opened(docs)).where("kept")
-    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.to_json("doc")))
-    return unwrap(firsts.withColumn("copy", copy).where("copy = 1"))
+    return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 200 bytes or more that still occurs twice, in whole characters."""
-    cut = remove_repeated_bytes(_opened(docs), whole_characters=True)
-    return _with_new_text(cut.withColumn("text", F.col("kept").cast("string")))
+    """Cut every passage of 200 bytes or more that still occurs twice, in whole characters.
+
+    Null and empty texts stay as they are. Repeated rows would remove each other, but none reach this stage.
+    """
+    cut = remove_repeated_bytes(_text_taken_out(docs), whole_characters=True)
+    return _with_new_text(cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence. A null text counts as empty."""
+    """One row per piece of every row's text, with its token ids and its place in a sequence. Null counts as empty."""
     pieces = packing.cut_pieces(bpe.encode(docs, load_vocabulary()), DOCUMENT_END_ID)
     packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
@@ -55,7 +62,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 STAGES = [
     ("quality_classifier", drop_low_quality),
     ("line_dedup", cut_boilerplate),
-    ("minhash_near_dedup", drop_near_duplicates),
+    ("minhash_near_dedup", drop_near_copies),
     ("suffix_array_dedup", cut_repeated_passages),
     ("best_fit_packing", pack_sequences),
 ]
@@ -71,15 +78,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _opened(docs: DataFrame, *more: str) -> DataFrame:
-    """The columns that an operator reads, beside the whole row, which its outputs then cannot overwrite."""
-    return wrap(docs, **{name: F.col(name) for name in ("doc_id", "text", *more)})
+def _text_taken_out(docs: DataFrame, *more: str) -> DataFrame:
+    """The columns that an operator reads, beside the rest of the row, which its outputs then cannot overwrite."""
+    rows = wrap(docs, **{name: F.col(name) for name in ("doc_id", "text", *more)})
+    return rows.withColumn("doc", F.col("doc").withField("text", F.lit("")))
 
 
 def _with_new_text(cut: DataFrame) -> DataFrame:
-    """Put shortened texts and their lengths into their rows. Rows cut down to no word go; untouched rows all stay."""
-    untouched = F.col("n_removed") == 0
-    changes = {"text": F.col("text"), "n_chars": F.length("text")}
-    fields = cut.schema["doc"].dataType.names
-    updated = {n: F.when(untouched, F.col("doc")[n]).otherwise(value) for n, value in changes.items() if n in fields}
-    return unwrap(cut.where(untouched | F.col("text").rlike(WORD_PATTERN)), **updated)
+    """Put the texts back, and correct ``n_chars`` where they were cut. Rows cut down to no word go; all others stay."""
+    untouched, outputs = F.col("n_removed") == 0, {"text": F.col("text")}
+    if "n_chars" in cut.schema["doc"].dataType.names:
+        outputs["n_chars"] = F.when(untouched, F.col("doc.n_chars")).otherwise(F.length("text"))
+    return unwrap(cut.where(untouched | F.col("text").rlike(WORD_PATTERN)), **outputs)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, tokenize and pack a corpus.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the training sequences, as Parquet")
+    args = parser.parse_args()
+    packing.assemble(run(build_session("waypost corpus"), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
