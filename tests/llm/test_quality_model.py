@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import collected, documents, junk, odd_rows, prose
-from waypost.llm.quality_model import PRIOR_WORDS, SHARES, fit_quality_model, score_quality, statistics
+from waypost.llm.quality_model import PRIOR_WORDS, RIDGE, SHARES, fit_quality_model, score_quality, statistics
 from waypost.llm.queries import quality_classifier, read_table
 
 LABELS = "doc_id long, quality int"
@@ -27,7 +27,7 @@ def test_scores_follow_the_formula_and_hold_on_unseen_documents(spark, rng):
     labels = [*((n, int(n % 4 > 0)) for n in range(200)), (0, 0), (None, 0), (300, None), (301, 7), (302, 0), (302, 1)]
     odd = odd_rows(rng)
     docs = documents(spark, rows + odd)
-    model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS), pooling=0.5, sphering=0.2)
+    model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS), pooling=0.5, decorrelation=0.2)
     scored = collected(score_quality(docs, model), "doc_id", "score")
     scores = dict(scored)
 
@@ -36,7 +36,8 @@ def test_scores_follow_the_formula_and_hold_on_unseen_documents(spark, rng):
     pooled = sum(len(members) * np.cov(members.T, bias=True) for members in classes) / 200
     densities = []
     for members in classes:
-        covariance = 0.4 * (np.cov(members.T, bias=True) + pooled) + 0.2 * np.diag(points[:200].var(axis=0) + 1e-6)
+        mixed = (np.cov(members.T, bias=True) + pooled) / 2
+        covariance = 0.8 * mixed + np.diag(0.2 * np.diag(mixed) + RIDGE * (points[:200].var(axis=0) + 1e-6))
         centred = points - members.mean(axis=0)
         distances = np.einsum("ni,ij,nj->n", centred, np.linalg.inv(covariance), centred)
         densities.append(len(members) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))

@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from waypost.llm import arrays
 from waypost.llm.documents import examples, in_small_batches
 
+# How far a class's covariance is shrunk towards the pooled one, and then towards its own diagonal.
 POOLING = 0.25
-SPHERING = 0.1
+DECORRELATION = 0.25
+
+# The share of each statistic's overall variance that is added, since some hardly vary within a class.
+RIDGE = 0.1
 
 # Kinds of words whose share of a text is a statistic.
 WORD_KINDS = {
@@ -86,13 +90,14 @@ class QualityModel:
 
     @classmethod
     def from_moments(
-        cls, counts: np.ndarray, means: np.ndarray, covariances: np.ndarray, pooling: float, sphering: float
+        cls, counts: np.ndarray, means: np.ndarray, covariances: np.ndarray, pooling: float, decorrelation: float
     ) -> QualityModel:
-        """Shrink each class's covariance towards the pooled one, and then towards the statistics' overall variances."""
+        """The model for the bad and the good class's moments, with their covariances regularised."""
         priors = counts / counts.sum()
         pooled = np.tensordot(priors, covariances, axes=1)
         variances = np.diag(pooled) + priors @ np.square(means - priors @ means) + 1e-6
-        shrunk = (1 - sphering) * ((1 - pooling) * covariances + pooling * pooled) + sphering * np.diag(variances)
+        damping = 1 - decorrelation * (1 - np.eye(len(pooled)))
+        shrunk = ((1 - pooling) * covariances + pooling * pooled) * damping + RIDGE * np.diag(variances)
         return cls(priors[1], tuple(map(ClassDensity.of, priors, means, shrunk)))
 
     def probability(self, points: np.ndarray) -> np.ndarray:
@@ -104,15 +109,19 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", pooling: float = POOLING, sphering: float = SPHERING
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    pooling: float = POOLING,
+    decorrelation: float = DECORRELATION,
 ) -> QualityModel:
     """Learn from the texts of all documents that have a ``label`` of 0 or 1 under their ``doc_id``.
 
     Null ids, other labels and ids with both labels teach nothing. A repeated label counts once, and a repeated document
     each time. If only one class is left, every text is scored as that class; if none, as good.
     """
-    if not (0 <= pooling <= 1 and 0 < sphering <= 1):
-        raise ValueError("pooling must be within [0, 1] and sphering within (0, 1]")
+    if not (0 <= pooling <= 1 and 0 <= decorrelation <= 1):
+        raise ValueError("pooling and decorrelation must be within [0, 1]")
     width = len(STATISTICS)
 
     @F.arrow_udf("array<double>")
@@ -131,7 +140,7 @@ def fit_quality_model(
         return QualityModel(float(all(row.good for row in moments)))
     counts, means, rows = (np.array(column) for column in list(zip(*moments))[2:])
     return QualityModel.from_moments(
-        counts[::width], means.reshape(2, width), rows.reshape(2, width, width), pooling, sphering
+        counts[::width], means.reshape(2, width), rows.reshape(2, width, width), pooling, decorrelation
     )
 
 
