@@ -48,5 +48,12 @@ def test_equals_brute_force(spark, rng, min_bytes, crowded_bytes):
     assert collected(result, "doc_id", "n_bytes", "n_removed", "spans", "kept") == brute_force(rows, min_bytes)
 
 
+def test_spans_can_be_widened_to_whole_characters(spark):
+    # The first letters end with the same byte, and the last ones begin with the same.
+    docs = documents(spark, [(1, "1éabcdñ1"), (2, "2©abcdü2")])
+    assert collected(remove_repeated_bytes(docs, 4), "kept") == [(b"1\xc3\xb11",), (b"2\xc2\xbc2",)]
+    assert collected(remove_repeated_bytes(docs, 4, whole_characters=True), "kept") == [(b"11",), (b"22",)]
+
+
 def test_an_empty_table(spark):
     assert collected(remove_repeated_bytes(documents(spark, [])), "kept") == []

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.documents import row_key, store, unwrap, wrap
+from waypost.llm.documents import row_key, store, store_result, unwrap, wrap
 
 MIN_SITES = 8
 SKETCH_BITS = 10
@@ -34,6 +34,20 @@ def remove_boilerplate(
     documents lose lines like any other. Null and repeated ids and repeated rows are each cleaned on their own; a null
     id is never the first. An empty table gives an empty result.
     """
+    cuts = store_result(docs.sparkSession, "cuts", lambda: _places_to_cut(docs, min_sites, site, keep_first))
+    rows = wrap(docs, key=row_key()).join(cuts, "key", "left").withColumn("lines", F.split("doc.text", "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    cleaned = F.array_join(F.transform(places, lambda place: F.col("lines")[place]), "\n")
+    return unwrap(
+        rows,
+        text=F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(cleaned),
+        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
+        n_removed=F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"),
+    )
+
+
+def _places_to_cut(docs: DataFrame, min_sites: int, site: str, keep_first: bool) -> DataFrame:
+    """For each row ``key`` with boilerplate, the numbers of the lines that are ``gone``."""
     numbered = F.posexplode(F.split("text", "\n")).alias("place", "line")
     trimmed = F.btrim("line", F.lit(_WHITE_SPACE))
     lines = store(
@@ -46,17 +60,7 @@ def remove_boilerplate(
     doomed = lines.join(store(widespread_lines(lines, min_sites), "boilerplate"), "line")
     if keep_first:
         doomed = doomed.where(F.col("key.doc_id").isNull() | (F.col("key.doc_id") > F.col("first_id")))
-
-    cuts = doomed.groupBy("key").agg(F.collect_set("place").alias("gone"))
-    rows = wrap(docs, key=row_key()).join(cuts, "key", "left").withColumn("lines", F.split("doc.text", "\n"))
-    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    cleaned = F.array_join(F.transform(places, lambda place: F.col("lines")[place]), "\n")
-    return unwrap(
-        rows,
-        text=F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(cleaned),
-        n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
-        n_removed=F.coalesce(F.array_size("gone"), F.lit(0)).cast("long"),
-    )
+    return doomed.groupBy("key").agg(F.collect_set("place").alias("gone"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:

@@ -4,7 +4,7 @@ A document is a row with a whole-number ``doc_id`` and a ``text``. Either may be
 pass through every operator untouched, except that an output column replaces an input column of the same name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.operators import limits
-from waypost.sources.scratch import materialize_with
+from waypost.sources.scratch import materialize_with, scratch_folder, scratch_scope
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -28,6 +28,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed, or copied out of its row, only once even if a lambda uses it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def row_key() -> Column:
     """A join key that tells different texts under one id apart, and that also matches where the id is null."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
@@ -86,6 +91,15 @@ def store_with(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame,
         return materialize_with(rows, label, measure)
 
 
+def store_result(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`store` what some steps return, and free the tables that they stored on the way."""
+    path = f"{scratch_folder(spark, label)}/rows"
+    with scratch_scope(spark), _freeing_shuffles(spark):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     earlier = spark.conf.get(_CLEANUP_SETTING)

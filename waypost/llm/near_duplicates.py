@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from waypost.llm import arrays
-from waypost.llm.documents import in_small_batches, row_key, store, store_counted, store_lookup, unwrap, wrap
+from waypost.llm.documents import in_small_batches, row_key, store, store_counted, store_lookup, store_result, unwrap, wrap
 from waypost.llm.superminhash import band_keys, shingle_sets, signatures
 from waypost.llm.union_find import components
 from waypost.operators.ranking import first_per_group
@@ -68,24 +68,31 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, bands: int,
         raise ValueError("threshold must be within (0, 1], the sizes positive and the signature under 32,768 slots")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = in_small_batches(docs).select(row_key().alias("key"), "text")
-    sketches = store(_sketches(texts, shingle_words, bands, band_slots), "sketches").where("n_shingles > 0")
+    sketches = _sketches(texts, shingle_words, bands, band_slots)
+    groups = store_result(docs.sparkSession, "groups", lambda: _groups(texts, sketches, shingle_words, ratio))
+    rows = wrap(docs, key=row_key()).join(groups, "key", "left")
+    component_id = F.coalesce("component_id", "key.doc_id")
+    kept = component_id.eqNullSafe(F.col("key.doc_id"))
+    return rows.fillna(0, ["n_shingles"]).withColumns({"component_id": component_id, "kept": kept})
+
+
+def _groups(texts: DataFrame, sketches: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """The ``n_shingles`` and ``component_id`` of each distinct row ``key`` that has shingles."""
+    sketches = store(sketches, "sketches").where("n_shingles > 0")
     members = _bucket_members(sketches)
     sets = _full_sets(texts, sketches, members, shingle_words)
 
     pairs = _pairs_with_typical(members)
-    links = store(_confirmed(pairs, sets, ratio), "links")
+    links = store(_confirmed(pairs, sets, threshold), "links")
     roots = components(links)
-    late_pairs = pairs_across_groups(_unsettled(pairs, roots).join(sets, "node"), ratio)
-    late_links, any_late = store_counted(_confirmed(late_pairs, sets, ratio), "links")
+    late_pairs = pairs_across_groups(_unsettled(pairs, roots).join(sets, "node"), threshold)
+    late_links, any_late = store_counted(_confirmed(late_pairs, sets, threshold), "links")
     if any_late:
         roots = components(links.union(late_links))
 
     grouped = store(_with_root(sketches.select("key", "node", "n_shingles").distinct(), roots), "grouped")
     names = store(grouped.groupBy("root").agg(F.min("key.doc_id").alias("component_id")), "group-names")
-    rows = wrap(docs, key=row_key()).join(grouped.join(names, "root"), "key", "left")
-    component_id = F.coalesce("component_id", "key.doc_id")
-    kept = component_id.eqNullSafe(F.col("key.doc_id"))
-    return rows.fillna(0, ["n_shingles"]).withColumns({"component_id": component_id, "kept": kept})
+    return grouped.join(names, "root").select("key", "n_shingles", "component_id")
 
 
 def _sketches(texts: DataFrame, shingle_words: int, bands: int, band_slots: int) -> DataFrame:

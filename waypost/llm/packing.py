@@ -10,12 +10,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waypost.llm.bpe import ID_BYTES
-from waypost.llm.documents import in_small_batches, store_counted, unwrap, wrap
+from waypost.llm.documents import given, in_small_batches, store_counted, unwrap, wrap
 
 SEQUENCE_TOKENS = 4096
 OPEN_BINS = 8192
@@ -71,12 +71,14 @@ def cut_pieces(tokens: DataFrame, end_id: int, capacity: int = SEQUENCE_TOKENS)
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``token_ids``. A document with null or no ids is one piece
     that holds just ``end_id``. Every row is a document, even if its id is null or repeated.
     """
-    ids = F.concat(F.coalesce("token_ids", F.lit(b"")), F.lit(struct.pack("<I", end_id)))
+    closed = F.concat(F.coalesce("token_ids", F.lit(b"")), F.lit(struct.pack("<I", end_id)))
     step = capacity * ID_BYTES
-    pieces = F.transform(F.sequence(F.lit(1), F.length("ids"), F.lit(step)), lambda at: F.substring("ids", at, step))
+
+    def cut(ids: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(ids), F.lit(step)), lambda at: F.substring(ids, at, step))
+
     return (
-        tokens.select("doc_id", ids.alias("ids"))
-        .select("doc_id", F.posexplode(pieces).alias("piece", "token_ids"))
+        tokens.select("doc_id", F.posexplode(given(closed, cut)).alias("piece", "token_ids"))
         .select(
             "doc_id",
             "piece",

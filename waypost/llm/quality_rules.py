@@ -3,13 +3,13 @@
 Statistics and verdicts are expressions of Spark's own functions over single rows, so no text is ever shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.decision_list import Rule, first_match, learn_rules
-from waypost.llm.documents import WORD_PATTERN, examples, text_or_empty, unwrap, wrap
+from waypost.llm.documents import WORD_PATTERN, examples, given, text_or_empty, unwrap, wrap
 
 SYMBOL_PATTERN = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -35,8 +35,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOL_PATTERN)),
-        "n_dup_lines": _given(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        "n_repeat_words": _given(_window_hashes(F.col("words")), _words_in_repeats),
+        "n_dup_lines": given(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_repeat_words": given(_window_hashes(F.col("words")), _words_in_repeats),
         "n_short_words": F.size(F.filter("words", lambda word: F.length(word) <= SHORT_WORD_CHARS)),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
@@ -77,17 +77,12 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once even if it is used inside a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _window_hashes(words: Column) -> Column:
     def windows(hashes: Column) -> Column:
         firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
         return F.transform(firsts, lambda _, at: F.xxhash64(*(hashes[at + n] for n in range(REPEAT_WINDOW))))
 
-    return _given(F.transform(words, lambda word: F.xxhash64(word)), windows)
+    return given(F.transform(words, lambda word: F.xxhash64(word)), windows)
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -105,4 +100,4 @@ def _words_in_repeats(windows: Column) -> Column:
 
     ranked = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start"))))
     all_different = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_different, 0).otherwise(_given(_given(ranked, repeated_starts), covered))
+    return F.when(all_different, 0).otherwise(given(given(ranked, repeated_starts), covered))

@@ -20,12 +20,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from waypost.llm import arrays
-from waypost.llm.documents import in_small_batches, row_key, store, store_counted, unwrap, wrap
+from waypost.llm.documents import given, in_small_batches, row_key, store, store_counted, store_result, unwrap, wrap
 from waypost.llm.prefix_free import suffix_order
 
 MIN_BYTES = 200
@@ -56,10 +56,7 @@ def remove_repeated_bytes(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = in_small_batches(docs).select(row_key().alias("key"), F.col("text").cast("binary").alias("data"))
-    segments = _shared_segments(texts, min_bytes)
-    span = F.struct(*((F.col("start") + F.col(f"span_{bound}")).alias(bound) for bound in ("start", "end")))
-    spans = segments.join(_variant_spans(texts, segments, min_bytes, crowded_bytes), _VARIANT)
-    spans = store(spans.groupBy("key").agg(F.collect_set(span).alias("spans")), "spans")
+    spans = store_result(docs.sparkSession, "spans", lambda: _repeated_spans(texts, min_bytes, crowded_bytes))
 
     @F.arrow_udf(_CUT)
     def cut(batch: pa.Array, found: pa.Array) -> pa.Array:
@@ -70,11 +67,19 @@ def remove_repeated_bytes(
     return unwrap(rows, n_bytes=n_bytes, **{name: F.col("cut")[name] for name in ("n_removed", "spans", "kept")})
 
 
+def _repeated_spans(texts: DataFrame, min_bytes: int, crowded_bytes: int) -> DataFrame:
+    """For each row ``key`` with a repeat, ``spans`` that cover its repeats. They may overlap."""
+    segments = store_result(texts.sparkSession, "shared-segments", lambda: _shared_segments(texts, min_bytes))
+    span = F.struct(*((F.col("start") + F.col(f"span_{bound}")).alias(bound) for bound in ("start", "end")))
+    spans = segments.join(_variant_spans(texts, segments, min_bytes, crowded_bytes), _VARIANT)
+    return spans.groupBy("key").agg(F.collect_set(span).alias("spans"))
+
+
 def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The segments whose anchor occurs more than once."""
     segments = store(texts.mapInArrow(partial(_cut_segments, min_bytes=min_bytes), _SEGMENTS), "segments")
     shared = store(segments.groupBy("anchor").agg(F.sum("hits").alias("hits")).where("hits > 1"), "anchors")
-    return store(segments.drop("hits").join(shared, "anchor", "semi"), "shared-segments")
+    return segments.drop("hits").join(shared, "anchor", "semi")
 
 
 def _variant_spans(texts: DataFrame, segments: DataFrame, min_bytes: int, crowded_bytes: int) -> DataFrame:
@@ -85,9 +90,12 @@ def _variant_spans(texts: DataFrame, segments: DataFrame, min_bytes: int, crowde
     wanted = places.groupBy("place.key").agg(
         F.collect_list(F.struct(*_VARIANT, "copies", "place.start", "place.length")).alias("wanted")
     )
-    with_bytes = F.transform("wanted", lambda w: w.withField("data", F.substring("data", w["start"] + 1, w["length"])))
+
+    def with_bytes(data: Column) -> Column:
+        return F.transform("wanted", lambda at: at.withField("data", F.substring(data, at["start"] + 1, at["length"])))
+
     fetched = texts.join(store(wanted, "wanted"), "key").dropDuplicates(["key"])
-    variants = store(fetched.select(F.inline(with_bytes)).drop("start"), "variants")
+    variants = store(fetched.select(F.inline(given(F.col("data"), with_bytes))).drop("start"), "variants")
 
     sizes = variants.groupBy("anchor").agg(F.sum("length").alias("bytes"))
     crowded, any_crowded = store_counted(sizes.where(F.col("bytes") > crowded_bytes), "crowded-anchors")
