@@ -6,19 +6,19 @@ a lost executor costs part of one stage at most. An empty table passes through e
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.llm import bpe, packing
 from waypost.llm.boilerplate import remove_boilerplate
-from waypost.llm.documents import WORD_PATTERN, unwrap, wrap
+from waypost.llm.documents import WORD_PATTERN, store_result, unwrap, wrap
 from waypost.llm.near_duplicates import drop_near_duplicates
 from waypost.llm.quality_model import score_quality
 from waypost.llm.queries import DOCUMENT_END_ID, GOOD_SCORE, load_vocabulary, read_table, train_quality_model
 from waypost.llm.repeated_bytes import remove_repeated_bytes
 from waypost.session import build_session
-from waypost.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +70,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. A stage's working tables are freed once its result is written."""
-    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
-        docs = spark.read.parquet(f"{results}/{name}")
+        docs = store_result(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
