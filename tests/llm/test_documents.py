@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from waypost.llm.documents import store, store_result, unwrap, wrap
+from waypost.llm.documents import unwrap, wrap
+from waypost.llm.steps import store, store_result
 from waypost.sources import filesystem
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.corpora import collected, documents, odd_rows, ordered, prose
 from waypost.llm.arrays import offsets_of
-from waypost.llm.near_duplicates import group_near_duplicates, pairs_across_groups
+from waypost.llm.near_duplicates import group_near_duplicates
+from waypost.llm.prefix_filter import pairs_across_groups
 from waypost.llm.superminhash import draws, signatures
 from waypost.llm.union_find import components
 

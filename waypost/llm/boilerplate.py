@@ -10,7 +10,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.documents import row_key, store, store_result, unwrap, wrap
+from waypost.llm.documents import row_key, unwrap, wrap
+from waypost.llm.steps import store, store_result
 
 MIN_SITES = 8
 SKETCH_BITS = 10

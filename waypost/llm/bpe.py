@@ -24,7 +24,7 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import Split
 
 from waypost.llm.arrays import as_bytes, list_array, offsets_of, split_words
-from waypost.llm.documents import in_small_batches
+from waypost.llm.steps import in_small_batches
 from waypost.llm.token_automaton import Merge, TokenAutomaton
 
 ID_BYTES = 4

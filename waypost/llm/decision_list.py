@@ -2,7 +2,7 @@
 
 Each rule is grown on two thirds of the remaining examples, one condition at a time by information gain, and then pruned
 on the other third (Cohen, "Fast Effective Rule Induction", 1995). The examples that it covers are set aside, and the
-next rule is learned from the rest. Every step is one aggregate over all examples; the driver sees only histograms.
+next rule is learned from the rest. Every step is one aggregate over all examples; only histograms are collected.
 """
 
 import math
@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from waypost.llm.documents import store
+from waypost.llm.steps import store
 
 # Thresholds are sought between logarithmic bins, so doubles of any scale need no more than some thousands.
 BINS_PER_E_FOLD = 12

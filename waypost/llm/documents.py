@@ -1,28 +1,17 @@
-"""What the operators share on the Spark side: row identity, passing columns through, and stored steps.
+"""What the operators share on the Spark side: words, row identity, labels, and passing columns through.
 
 A document is a row with a whole-number ``doc_id`` and a ``text``. Either may be null and ids may repeat. Other columns
 pass through every operator untouched, except that an output column replaces an input column of the same name.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from typing import Any
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.operators import limits
-from waypost.sources.scratch import materialize_with, scratch_folder, scratch_scope
-
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
-# NumPy needs some tens of bytes of working memory per byte of text, so this bounds a Python worker.
-BATCH_BYTES = 2 << 20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
@@ -57,54 +46,3 @@ def examples(rows: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """The rows with a labelled ``doc_id``, plus ``good``. Labels other than 0 and 1, and ids with both, are void."""
     verdicts = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("good"))
     return rows.join(verdicts.where(F.col("good").isin(0, 1)).withColumn("good", F.col("good") == 1), "doc_id")
-
-
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Return ``rows`` after limiting the Arrow batches of their session, unless it has a limit of its own.
-
-    The setting stays, because Spark reads it only when a result is computed.
-    """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    return rows
-
-
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to the shared checkpoint folder, free its shuffle files, and return a scan of it."""
-    return store_counted(rows, label)[0]
-
-
-def store_lookup(rows: DataFrame, label: str) -> DataFrame:
-    """:func:`store` rows of a small fixed width, marked for broadcasting if their count allows it."""
-    rows, count = store_counted(rows, label)
-    return F.broadcast(rows) if count <= limits.BROADCAST_ROWS.of(rows) else rows
-
-
-def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """:func:`store`, and the number of rows."""
-    return store_with(rows, label, F.count(F.lit(1)))
-
-
-def store_with(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
-    """:func:`store`, and the value of an aggregate over the rows."""
-    with _freeing_shuffles(rows.sparkSession):
-        return materialize_with(rows, label, measure)
-
-
-def store_result(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
-    """:func:`store` what some steps return, and free the tables that they stored on the way."""
-    path = f"{scratch_folder(spark, label)}/rows"
-    with scratch_scope(spark), _freeing_shuffles(spark):
-        rows = steps()
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    earlier = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, earlier)

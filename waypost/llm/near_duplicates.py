@@ -12,16 +12,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from waypost.llm import arrays
-from waypost.llm.documents import in_small_batches, row_key, store, store_counted, store_lookup, store_result, unwrap, wrap
+from waypost.llm.documents import row_key, unwrap, wrap
+from waypost.llm.prefix_filter import pairs_across_groups
+from waypost.llm.steps import in_small_batches, store, store_counted, store_lookup, store_result
 from waypost.llm.superminhash import band_keys, shingle_sets, signatures
 from waypost.llm.union_find import components
 from waypost.operators.ranking import first_per_group
-from waypost.operators.skew import join_in_blocks
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -151,47 +152,6 @@ def _unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(store(split.dropna(), "split-clusters"), "cluster")
 
 
-def pairs_across_groups(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of one ``cluster`` and different ``root`` that can be similar, by a prefix filter with positions.
-
-    Shingles are ordered from rare to common within the cluster. If two sets first meet in some shingle, they share at
-    most the shingles from there on, which limits how large the partner can be. Near copies that just miss each other
-    differ in their rare shingles, and meet too late to be paired.
-    """
-    size = F.size("shingles").cast("long").alias("size")
-    entries = store(
-        nodes.select("node", "cluster", "root", (F.col("root") == F.col("largest")).alias("inside"), size, "shingles"),
-        "unsettled",
-    ).withColumn("shingle", F.explode("shingles"))
-    entries = entries.select("node", "root", "inside", "size", F.xxhash64("cluster", "shingle").alias("token"))
-    crossing = entries.groupBy("token").agg(F.when(F.min("root") < F.max("root"), F.count("*")).alias("holders"))
-
-    most_shared = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "token")).cast("long")
-    partner_size = most_shared * (threshold.denominator + threshold.numerator) / threshold.numerator - F.col("size")
-    prefixes = store(
-        entries.join(store(crossing.dropna(), "crossing"), "token")
-        .withColumn("partner_size", F.floor(partner_size))
-        .where(F.col("partner_size") * threshold.denominator >= F.col("size") * threshold.numerator)
-        .drop("holders"),
-        "prefixes",
-    )
-    other = F.struct("node", "root", "inside", "size", "partner_size").alias("other")
-    others = prefixes.select("token", _size_class(F.col("size")).alias("size_class"), other)
-    fitting = F.sequence(_size_class(F.col("size") * float(threshold)), _size_class(F.col("partner_size")))
-    probes = prefixes.where("NOT inside").withColumn("size_class", F.explode(fitting))
-    pairs = (
-        join_in_blocks(probes, others, ["token", "size_class"], spread_by=["other"])
-        .where("other.inside OR root < other.root")
-        .where("size <= other.partner_size AND other.size <= partner_size")
-    )
-    return store(pairs.selectExpr("node", "other.node AS other").distinct(), "pairs")
-
-
-def _size_class(size: Column) -> Column:
-    """Sizes within about 2% of each other, as a join key that keeps sets of unfitting sizes from meeting at all."""
-    return F.floor(50 * F.log(size))
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full sets are similar enough."""
     both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm import arrays
-from waypost.llm.documents import store_with
+from waypost.llm.steps import store_with
 
 NEIGHBOURS = 20
 BLOCK_VALUES = 1 << 20

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waypost.llm.bpe import ID_BYTES
-from waypost.llm.documents import given, in_small_batches, store_counted, unwrap, wrap
+from waypost.llm.documents import given, unwrap, wrap
+from waypost.llm.steps import in_small_batches, store_counted
 
 SEQUENCE_TOKENS = 4096
 OPEN_BINS = 8192

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm import arrays
-from waypost.llm.documents import examples, in_small_batches
+from waypost.llm.documents import examples
+from waypost.llm.steps import in_small_batches
 
 # How far a class's covariance is shrunk towards the pooled one, and then towards its own diagonal.
 POOLING = 0.25

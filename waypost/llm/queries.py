@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waypost.llm import bpe, packing
 from waypost.llm.boilerplate import remove_boilerplate
-from waypost.llm.documents import SPACE_PATTERN, store, text_or_empty
+from waypost.llm.documents import SPACE_PATTERN, text_or_empty
 from waypost.llm.near_duplicates import group_near_duplicates
 from waypost.llm.neighbours import nearest_neighbours
 from waypost.llm.quality_model import QualityModel, fit_quality_model, score_quality
@@ -16,6 +16,7 @@ from waypost.llm.quality_rules import apply_quality_rules, learn_quality_rules,
 from waypost.llm.repeated_bytes import remove_repeated_bytes
 from waypost.llm.repeated_windows import remove_repeated_windows
 from waypost.llm.sharding import shard_documents
+from waypost.llm.steps import store
 from waypost.sources.inputs import Inputs
 
 VOCABULARY_FILE = "word_bpe_49k.json"

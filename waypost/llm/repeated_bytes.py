@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from waypost.llm import arrays
-from waypost.llm.documents import given, in_small_batches, row_key, store, store_counted, store_result, unwrap, wrap
+from waypost.llm.documents import given, row_key, unwrap, wrap
 from waypost.llm.prefix_free import suffix_order
+from waypost.llm.steps import in_small_batches, store, store_counted, store_result
 
 MIN_BYTES = 200
 SEGMENT_SUFFIXES = 1024

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.llm import arrays
-from waypost.llm.documents import in_small_batches, store, unwrap, wrap
+from waypost.llm.documents import unwrap, wrap
+from waypost.llm.steps import in_small_batches, store
 
 WINDOW_WORDS = 13
 BUCKET_TEXT_BYTES = 1 << 20

@@ -2,7 +2,7 @@
 
 Linked items start spread evenly. In each pass an item asks to move to the shard that holds most of its neighbours, and
 each shard admits the requests with the highest gain while it has room. Items without links are then poured over the
-shards, largest first, until these are level. The driver sees only one load per shard.
+shards, largest first, until these are level. Only one load per shard is ever collected.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypost.llm.documents import store, store_with, text_or_empty, unwrap, wrap
+from waypost.llm.documents import text_or_empty, unwrap, wrap
+from waypost.llm.steps import store, store_with
 from waypost.operators import limits
 from waypost.operators.graph import both_directions
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.documents import store, store_counted
+from waypost.llm.steps import store, store_counted
 from waypost.operators import limits
 from waypost.operators.graph import connected_components
 
