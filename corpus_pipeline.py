@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from waypost.llm import bpe, packing
 from waypost.llm.boilerplate import remove_boilerplate
-from waypost.llm.documents import WORD_PATTERN, store_result, unwrap, wrap
+from waypost.llm.documents import WORD_PATTERN, unwrap, wrap
 from waypost.llm.near_duplicates import drop_near_duplicates
 from waypost.llm.quality_model import score_quality
 from waypost.llm.queries import DOCUMENT_END_ID, GOOD_SCORE, load_vocabulary, read_table, train_quality_model
 from waypost.llm.repeated_bytes import remove_repeated_bytes
+from waypost.llm.steps import store_result
 from waypost.session import build_session
 
 
