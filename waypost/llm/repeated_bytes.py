@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -32,7 +32,7 @@ from waypost.llm.steps import in_small_batches, store, store_counted, store_resu
 MIN_BYTES = 200
 SEGMENT_SUFFIXES = 1024
 SHARD_BYTES = 1 << 18
-CROWDED_BYTES = 1 << 20
+CROWDED_BYTES = SHARD_BYTES
 COMPARED_BYTES = 1 << 20
 
 _VARIANT = ["anchor", "content"]
@@ -118,7 +118,10 @@ def _crowded_spans(variants: DataFrame, min_bytes: int) -> DataFrame:
     suffixes = store(variants.select(*_VARIANT, "copies", F.posexplode(heads).alias("start", "head")), "suffixes")
     repeated = suffixes.groupBy("anchor", "head").agg(F.sum("copies").alias("copies")).where("copies > 1")
     found = suffixes.join(store(repeated, "heads"), ["anchor", "head"], "semi")
-    return found.select(*_VARIANT, "start", F.col("start") + min_bytes)
+    # Consecutive suffixes become one span, since every span is repeated for all copies of its variant.
+    run = F.col("start") - F.row_number().over(Window.partitionBy(*_VARIANT).orderBy("start"))
+    spans = found.withColumn("run", run).groupBy(*_VARIANT, "run").agg(F.min("start"), F.max("start") + min_bytes)
+    return spans.drop("run")
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
