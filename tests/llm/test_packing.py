@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import collected, documents, odd_rows, ordered, prose
 from waypost.llm import bpe
-from waypost.llm.packing import BestFit, assemble, cut_pieces, pack
+from waypost.llm.packing import LANE_PIECES_PER_BIN, LANE_SHIFT, BestFit, assemble, cut_pieces, pack
 
 
 def plain_best_fit_offsets(lengths: list[int], capacity: int, open_bins: int) -> list[int]:
@@ -57,6 +57,14 @@ def test_sequences_hold_every_document_and_waste_little(spark, rng, vocabulary,
     assert len(sequences) <= 1.03 * math.ceil(sum(len(ids) for _, ids in expected) / 256)
 
 
+@pytest.mark.parametrize("lanes, lanes_per_task", [(6, [1] * 6), (16, [2] * 8)])
+def test_tasks_get_equally_many_lanes(spark, lanes, lanes_per_task):
+    pieces = spark.range(lanes * LANE_PIECES_PER_BIN * 50).selectExpr("id AS doc_id", "0 AS piece", "3L AS length")
+    placed = pack(pieces, capacity=8, open_bins=50).withColumn("task", F.spark_partition_id())
+    per_task = placed.groupBy("task").agg(F.count_distinct(F.shiftright("sequence_id", LANE_SHIFT)))
+    assert [count for _, count in per_task.collect()] == lanes_per_task
+
+
 def test_only_longer_documents_are_cut(spark):
     tokens = spark.createDataFrame([(1, bytes(12)), (2, bytes(16)), (3, None)], "doc_id long, token_ids binary")
     pieces = cut_pieces(tokens, end_id=1, capacity=4).select("doc_id", "piece", "start", "length")

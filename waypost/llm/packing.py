@@ -1,7 +1,8 @@
 """Packing tokenized documents into training sequences by bounded-space online best-fit.
 
 Only documents that are longer than a sequence are cut. The pieces are dealt into lanes of bounded size by a hash, and
-each lane feeds one packer, so the result depends on the rows alone and not on how they are partitioned.
+each lane feeds one packer, so the result depends on the rows alone and not on how they are partitioned. The lanes go to
+the tasks in turn: hashing so few keys would give some tasks several lanes and others none.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from waypost.llm.bpe import ID_BYTES
 from waypost.llm.documents import given, unwrap, wrap
 from waypost.llm.steps import in_small_batches, store_counted
+from waypost.operators import limits
 
 SEQUENCE_TOKENS = 4096
 OPEN_BINS = 8192
@@ -117,7 +119,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OP
 
     placed = (
         in_small_batches(rows)
-        .repartition("lane")
+        .repartitionById(min(lanes, limits.SHUFFLE_PARTITIONS.of(rows)), F.col("lane").cast("int"))
         .sortWithinPartitions("lane", F.desc("length"), "doc.doc_id", "doc.piece")
         .mapInArrow(place_pieces, StructType([rows.schema["doc"]]).add("sequence_id", "long").add("offset", "long"))
     )
