@@ -24,6 +24,7 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import Split
 
 from waypost.llm.arrays import as_bytes, list_array, offsets_of, split_words
+from waypost.llm.memory import release_memory
 from waypost.llm.steps import in_small_batches
 from waypost.llm.token_automaton import Merge, TokenAutomaton
 
@@ -132,6 +133,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[bytes, bytes] = {}
         for texts in batches:
+            release_memory()
             chunks, indices, offsets = split_words(texts)
             encoded = pa.array(_encode_remembering(vocabulary, chunks, known), pa.binary())
             yield pc.binary_join(list_array(encoded.take(indices), offsets), b"")

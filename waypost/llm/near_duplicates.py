@@ -18,6 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from waypost.llm import arrays
 from waypost.llm.documents import row_key, unwrap, wrap
+from waypost.llm.memory import release_memory
 from waypost.llm.prefix_filter import pairs_across_groups
 from waypost.llm.steps import in_small_batches, store, store_counted, store_lookup, store_result
 from waypost.llm.superminhash import band_keys, shingle_sets, signatures
@@ -101,6 +102,7 @@ def _sketches(texts: DataFrame, shingle_words: int, bands: int, band_slots: int)
 
     @F.arrow_udf("node long, n_shingles long, buckets array<long>")
     def sketch(batch: pa.Array) -> pa.Array:
+        release_memory()
         shingles, offsets = shingle_sets(batch, shingle_words)
         nodes = np.array([xxh3_64_intdigest(shingles[start:end]) for start, end in pairwise(offsets)], np.uint64)
         keys = band_keys(signatures(shingles, offsets, bands * band_slots), bands)
@@ -124,6 +126,7 @@ def _full_sets(texts: DataFrame, sketches: DataFrame, members: DataFrame, shingl
 
     @F.arrow_udf("array<long>")
     def shingles(batch: pa.Array) -> pa.Array:
+        release_memory()
         hashes, offsets = shingle_sets(batch, shingle_words)
         return arrays.list_array(hashes.view(np.int64), offsets)
 

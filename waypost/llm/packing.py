@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from waypost.llm.bpe import ID_BYTES
 from waypost.llm.documents import given, unwrap, wrap
+from waypost.llm.memory import release_memory
 from waypost.llm.steps import in_small_batches, store_counted
 from waypost.operators import limits
 
@@ -107,6 +108,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OP
     def place_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_lane, packer = None, None
         for batch in batches:
+            release_memory()
             sequence_ids, offsets = [None] * len(batch), [None] * len(batch)
             for row, (lane, length) in enumerate(zip(batch["lane"].to_pylist(), batch["length"].to_pylist())):
                 if lane != current_lane:

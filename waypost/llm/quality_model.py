@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waypost.llm import arrays
 from waypost.llm.documents import examples
+from waypost.llm.memory import release_memory
 from waypost.llm.steps import in_small_batches
 
 # How far a class's covariance is shrunk towards the pooled one, and then towards its own diagonal.
@@ -127,6 +128,7 @@ def fit_quality_model(
 
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:
+        release_memory()
         return arrays.list_array(statistics(texts).ravel(), np.arange(len(texts) + 1) * width)
 
     covariances = F.array(*(F.covar_pop("value", F.col("point")[other]) for other in range(width)))
@@ -154,6 +156,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array(model.probability(statistics(texts)))
 
     return in_small_batches(docs).withColumn("score", score("text"))

@@ -26,6 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from waypost.llm import arrays
 from waypost.llm.documents import given, row_key, unwrap, wrap
+from waypost.llm.memory import release_memory
 from waypost.llm.prefix_free import suffix_order
 from waypost.llm.steps import in_small_batches, store, store_counted, store_result
 
@@ -61,6 +62,7 @@ def remove_repeated_bytes(
 
     @F.arrow_udf(_CUT)
     def cut(batch: pa.Array, found: pa.Array) -> pa.Array:
+        release_memory()
         return _cut_spans(batch, found, whole_characters)
 
     rows = wrap(docs, key=row_key()).join(spans, "key", "left").withColumn("cut", cut("doc.text", "spans"))
@@ -126,6 +128,7 @@ def _crowded_spans(variants: DataFrame, min_bytes: int) -> DataFrame:
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        release_memory()
         for rows, origins, parts in _stretches(arrays.as_bytes(batch["data"]), min_bytes):
             corpus, offsets = b"".join(parts), arrays.offsets_of([len(part) for part in parts])
             starts, lengths, anchors, hits = _segments_of(corpus, offsets, min_bytes)
@@ -184,6 +187,7 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[
     """Cut variants that arrive in order of anchor into shards of whole anchors, and find the repeats in each."""
     rest = None
     for batch in batches:
+        release_memory()
         rest = batch if rest is None else pa.concat_batches([rest, batch])
         firsts = np.flatnonzero(arrays.changes(rest["anchor"].to_numpy()))
         cuts = firsts[arrays.changes(arrays.offsets_of(rest["length"].to_numpy())[firsts] // SHARD_BYTES)]
