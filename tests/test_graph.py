@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.rows import cities_of, event, events_of, values
+from tests.workload import scratch_plans
 from waypost.social.communities import contact_communities
 from waypost.social.network import contact_components, contact_influence, infer_city_from_contacts
 
@@ -95,3 +96,11 @@ def test_no_user_can_raise_the_modularity_of_the_circles(spark):
 
     with pytest.raises(RuntimeError, match="not settled"):
         contact_communities(events, max_passes=1)
+
+
+def test_no_pass_sends_the_circles_through_the_driver(spark):
+    triangles = [(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 6), (6, 4)]
+    with scratch_plans() as plans:
+        found = contact_communities(events_of(spark, messages(triangles)))
+    assert values(found) == [(user, 1 if user < 4 else 4, 3) for user in range(1, 7)]
+    assert not any("Broadcast" in plan for label in ("circles", "edges", "roots", "parts") for plan in plans[label])

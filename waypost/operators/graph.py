@@ -1,10 +1,13 @@
 """Iterative graph algorithms. Every pass is written to shared storage, so a lost executor costs one pass at most."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.operators import limits
-from waypost.operators.skew import HotKeys
+from waypost.operators.skew import HotKeys, shuffled
 from waypost.sources.scratch import materialize_counted, materialize_with
 
 MIN_EDGES_PER_PARTITION = 50_000
@@ -16,6 +19,21 @@ def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
     return edges.select(F.inline(ends), *(name for name in edges.columns if name not in (one, other)))
 
 
+@contextmanager
+def kept_by_sender(edges: DataFrame, sender: str, hot: HotKeys, edge_count: int) -> Iterator[DataFrame]:
+    """The edges partitioned once by ``sender`` and ``_salt``, so that a join on those shuffles only its other side.
+
+    They are kept until the block ends. Lost parts are rebuilt from their tables.
+    """
+    keys = [sender, "_salt"]
+    partitions = min(limits.SHUFFLE_PARTITIONS.of(edges), 1 + edge_count // MIN_EDGES_PER_PARTITION)
+    kept = hot.salted(edges, sender).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of a two-column edge list, its ``component`` (the lowest node in it) and that one's ``size``.
 
@@ -37,16 +55,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots, _ = groupings.pop()
     for groups, node_count in reversed(groupings):
-        joined = HotKeys.find(groups, "group", node_count).join(groups, roots.toDF("group", "root"), "group", "left")
+        parents = shuffled(roots.toDF("group", "root"))
+        joined = HotKeys.find(groups, "group", node_count).join(groups, parents, "group", "left")
         roots = joined.select("node", F.coalesce("root", "group").alias("group"))
     roots, node_count = materialize_counted(roots, "roots")
     components = roots.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return HotKeys.find(roots, "group", node_count).join(roots, components, "group").drop("group")
+    return HotKeys.find(roots, "group", node_count).join(roots, shuffled(components), "group").drop("group")
 
 
 def _between_groups(edges: DataFrame, groups: DataFrame, hot: HotKeys) -> DataFrame:
     for end in ("one", "other"):
-        edges = hot.join(edges, groups.toDF(end, f"{end}_group"), end)
+        edges = hot.join(edges, shuffled(groups.toDF(end, f"{end}_group")), end)
     ends = ("one_group", "other_group")
     crossing = edges.where(F.col("one_group") != F.col("other_group"))
     return crossing.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()

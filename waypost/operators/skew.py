@@ -103,6 +103,14 @@ class HotKeys:
         return F.coalesce(*(F.when(F.col(key).isin(keys), count) for count, keys in keys_by_count.items()), F.lit(1))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join, so that neither is broadcast.
+
+    A broadcast passes through the driver. A loop would send it the whole table once per pass.
+    """
+    return rows.hint("merge")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join to a table that is usually small: by broadcast if a count shows that it is, else by a salted shuffle."""
     most = limits.BROADCAST_ROWS.of(rows)

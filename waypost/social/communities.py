@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from waypost.functions.keys import PAIR
-from waypost.operators.graph import both_directions, connected_components
+from waypost.operators.graph import both_directions, connected_components, kept_by_sender
 from waypost.operators.overlap import hot_users, with_both_sides, with_shared_count
-from waypost.operators.skew import HotKeys
+from waypost.operators.skew import HotKeys, shuffled
 from waypost.social.contacts import contact_pairs
 from waypost.sources.scratch import materialize, materialize_counted
 
@@ -24,7 +24,7 @@ def contact_communities(events: DataFrame, max_passes: int = 1000) -> DataFrame:
     joining a contact's circle, and the same log always gives the same ones. Rather than return anything less, this
     raises ``RuntimeError`` if settling takes over ``max_passes`` passes.
     """
-    contacts = materialize(contact_pairs(events), "contacts")
+    contacts, contact_count = materialize_counted(contact_pairs(events), "contacts")
     hot = hot_users(contacts)
     ties = both_directions(materialize(_weighted(contacts, hot), "ties"), *PAIR).toDF("user_id", "contact_id", "weight")
 
@@ -32,23 +32,32 @@ def contact_communities(events: DataFrame, max_passes: int = 1000) -> DataFrame:
     closest = F.max_by("contact_id", F.struct("weight", "contact_id"))
     start = ties.groupBy("user_id").agg(F.least("user_id", closest).alias("circle"), F.sum("weight").alias("strength"))
     circles, user_count = materialize_counted(start, "circles")
-    graph = _Graph(ties, hot, user_count, circles.agg(F.sum("strength")).first()[0] or 0)
+    total_strength = circles.agg(F.sum("strength")).first()[0] or 0
 
-    # A circle can fall apart when the user who joined its halves leaves. Its parts then go on as circles of their own.
-    while True:
-        circles = graph.settled(circles, max_passes)
-        inside = with_both_sides(contacts, circles.select("user_id", "circle"), hot).where("left_circle = right_circle")
-        loops = circles.select("user_id", "user_id")
-        parts = materialize(connected_components(inside.select(*PAIR).union(loops)), "parts")
-        if parts.where("node = component").count() == circles.select("circle").distinct().count():
-            return parts.selectExpr("node AS user_id", "component AS community_id", "size AS community_size")
-        renamed = parts.selectExpr("node AS user_id", "component AS circle")
-        circles = materialize(renamed.join(circles.drop("circle"), "user_id"), "circles")
+    # A weightless tie to themselves keeps each user's own circle among their options.
+    loops = circles.selectExpr("user_id", "user_id AS contact_id", "0 AS weight", "strength")
+    ties = hot.join(ties, shuffled(circles.drop("circle")), "user_id").unionByName(loops)
+    with kept_by_sender(ties, "contact_id", hot, 2 * contact_count) as kept:
+        graph = _Graph(kept, hot, user_count, total_strength)
+        # A circle can fall apart when the user who joined its halves leaves. Its parts then go on as separate circles.
+        while True:
+            circles = graph.settled(circles, max_passes)
+            parts = materialize(_connected_parts(contacts, circles, hot), "parts")
+            if parts.where("node = component").count() == circles.select("circle").distinct().count():
+                return parts.selectExpr("node AS user_id", "component AS community_id", "size AS community_size")
+            renamed = parts.selectExpr("node AS user_id", "component AS circle")
+            circles = materialize(renamed.join(shuffled(circles.drop("circle")), "user_id"), "circles")
+
+
+def _connected_parts(contacts: DataFrame, circles: DataFrame, hot: HotKeys) -> DataFrame:
+    placed = with_both_sides(contacts, shuffled(circles.select("user_id", "circle")), hot)
+    inside = placed.where("left_circle = right_circle").select(*PAIR)
+    return connected_components(inside.union(circles.select("user_id", "user_id")))
 
 
 def _weighted(contacts: DataFrame, hot: HotKeys) -> DataFrame:
     """Weigh each contact by the cosine similarity of its users' neighbourhoods, in whole thousandths."""
-    links = both_directions(contacts, *PAIR).toDF("user_id", "contact_id")
+    links = shuffled(both_directions(contacts, *PAIR).toDF("user_id", "contact_id"))
     described = with_both_sides(
         with_shared_count(contacts, links, "contact_id", "mutual"), links.groupBy("user_id").count(), hot
     )
@@ -59,7 +68,10 @@ def _weighted(contacts: DataFrame, hot: HotKeys) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Graph:
-    """The weighted contacts from both sides, their hot users, and the totals that modularity refers to."""
+    """The weighted contacts from both sides, their hot users, and the totals that modularity refers to.
+
+    ``ties`` is partitioned by ``contact_id`` and ``_salt``, and carries the ``strength`` of each tie's user.
+    """
 
     ties: DataFrame
     hot: HotKeys
@@ -92,26 +104,29 @@ class _Graph:
 
         Also the circles' ``modularity``, scaled and shifted to be an exact whole number, and the ``keenest`` mover.
         """
+        sizes = circles.groupBy("circle").agg(F.sum("strength").alias("option_strength"))
+        options = (
+            HotKeys.find(circles, "circle", self.user_count)
+            .join(circles, shuffled(sizes), "circle")
+            .selectExpr("user_id AS contact_id", "circle AS option", "option_strength")
+        )
+        offered = self.ties.join(shuffled(self.hot.replicated(options, "contact_id")), ["contact_id", "_salt"])
+        # With a user's options in one task, only the best of them is shuffled again.
         pulls = (
-            self.hot.join(self.ties, circles.selectExpr("user_id AS contact_id", "circle AS option"), "contact_id")
-            .select("user_id", "option", "weight")
-            .union(circles.select("user_id", "circle", F.lit(0)))
-            .groupBy("user_id", "option")
-            .agg(F.sum("weight").cast("decimal(18)").alias("pull"))
+            self.hot.salted_by(offered, "user_id", "option")
+            .withColumn("stays", F.col("user_id") == F.col("contact_id"))
+            .repartition("user_id", "_salt")
+            .groupBy("user_id", "_salt", "strength", "option", "option_strength")
+            .agg(F.sum("weight").cast("decimal(18)").alias("pull"), F.bool_or("stays").alias("stays"))
         )
-        sizes = circles.groupBy(F.col("circle").alias("option")).agg(F.sum("strength").alias("option_strength"))
-        hot_circles = HotKeys.find(circles, "circle", self.user_count)
-        stays = F.col("option") == F.col("circle")
+        stays = F.col("stays")
         others = (F.col("option_strength") - F.when(stays, F.col("strength")).otherwise(0)).cast("decimal(18)")
         gain = F.col("pull") * self.total_strength - others * F.col("strength")
-        choices = (
-            self.hot.join(hot_circles.join(pulls, sizes, "option"), circles, "user_id")
-            .groupBy("user_id", "circle", "strength")
-            .agg(
-                F.max_by("option", F.struct(gain, stays, "option")).alias("best"),
-                F.max(gain).alias("best_gain"),
-                F.max(F.when(stays, gain)).alias("own_gain"),
-            )
+        choices = pulls.groupBy("user_id", "strength").agg(
+            F.max(F.when(stays, F.col("option"))).alias("circle"),
+            F.max_by("option", F.struct(gain, stays, "option")).alias("best"),
+            F.max(gain).alias("best_gain"),
+            F.max(F.when(stays, gain)).alias("own_gain"),
         )
         lead = F.col("best_gain") - F.col("own_gain")
         keenest = F.max(F.when(lead > 0, F.struct(lead, "user_id")))["user_id"]
