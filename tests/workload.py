@@ -15,6 +15,12 @@ def plan_text(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(plan: str, column: str) -> list[int]:
+    """The number of partitions of each shuffle by key that carries ``column``."""
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(.*, (\d+)\), [A-Z_]+", plan)
+    return [int(partitions) for columns, partitions in found if re.search(rf"\b{column}#", columns)]
+
+
 @contextmanager
 def scratch_plans() -> Iterator[dict[str, list[str]]]:
     """Gather the plans of the scratch tables that the block writes, by the tables' labels."""

@@ -37,3 +37,9 @@ LOOKUP_CITIES = Limit("spark.waypost.lookupCities", 5_000)
 COMPACT_BATCHES = Limit("spark.waypost.compactBatches", 8)
 
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
+
+
+def task_count(rows: DataFrame, row_count: int) -> int:
+    """Enough tasks to give each about ``TASK_ROWS`` rows at most, and to keep every core busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * (1 + row_count // (cores * TASK_ROWS.of(rows)))

@@ -82,6 +82,10 @@ class HotKeys:
         hashable = [rows[name] for name, kind in rows.dtypes if "map<" not in kind]
         return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), self._salt_count(key)))
 
+    def salted_by(self, rows: DataFrame, key: str, column: str) -> DataFrame:
+        """Like :meth:`salted`, but rows that also agree in ``column`` stay together."""
+        return rows.withColumn("_salt", F.pmod(F.hash(column), self._salt_count(key)))
+
     def replicated(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat the rows of each hot key once for every value of its ``_salt``."""
         return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salt_count(key) - 1)))

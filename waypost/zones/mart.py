@@ -9,8 +9,9 @@ from waypost.functions.clock import calendar_keys, month_start, week_start
 from waypost.functions.events import activity_flags
 from waypost.locating.boxes import in_every_box
 from waypost.locating.imputation import impute_locations
-from waypost.operators.events import distinct_activity
+from waypost.operators import limits
 from waypost.operators.nearest_city import with_city
+from waypost.operators.skew import HotKeys, sample_cuts
 
 ZONE_COLUMNS = (
     "event_id",
@@ -28,6 +29,7 @@ PERIOD_KEY = ("zone_id", "year", "month", "week", "week_start")
 # The mart's name for each activity measure. A registration is a new user, hence "user".
 _MEASURES = {"message": "messages", "reaction": "reactions", "subscription": "subscriptions", "user": "registrations"}
 _ADDITIVE = ("event", *_MEASURES)
+_SHARE = ("user_id", "first_day", "_salt")
 
 
 def zone_weekly_counts(
@@ -37,25 +39,41 @@ def zone_weekly_counts(
 
     With ``impute``, an event without a position counts where its user last sent a geotagged message from. With
     ``box_deg``, it counts in every city whose box of that many degrees holds it, instead of in the nearest.
+
+    One shuffle by user and week brings together both an event's copies and the events that make one active user. Its
+    tasks grow in number with the log, not in size.
     """
     placed = with_city if box_deg is None else partial(in_every_box, box_deg=box_deg)
     # The first day of a row's part of the week stands in for its four calendar keys until the counting is done.
     first_day = F.greatest(week_start(), month_start()).alias("first_day")
+    flags = [flag.alias(name) for name, flag in activity_flags().items()]
     if impute:
-        flags = [flag.alias(name) for name, flag in activity_flags().items()]
         activity = placed(impute_locations(events, first_day, *flags), cities)
     else:
-        activity = distinct_activity(placed(events, cities), first_day, "city")
-    counts = {
-        "week_event": F.count("*"),
-        **{f"week_{name}": F.count_if(flag) for name, flag in _MEASURES.items()},
-        "week_active_user": F.count_distinct("user_id"),
-    }
+        activity = placed(events, cities).select("event_id", "user_id", first_day, "city", *flags)
+
+    event_count = events.count()
+    cuts = sample_cuts(events, "user_id", ["event_id"], event_count)
+    if not impute and len(set(cuts)) < len(cuts):
+        # The copies of one event would swamp a task, and no salt can part them: collapse them before the shuffle.
+        activity = activity.distinct()
+    hot = HotKeys.from_cuts(cuts)
+    dealt = hot.salted_by(activity, "user_id", "event_id").repartition(limits.task_count(events, event_count), *_SHARE)
+    return _counted(dealt if impute else dealt.distinct(), hot)
+
+
+def _counted(activity: DataFrame, hot: HotKeys) -> DataFrame:
+    """Count each user's share of a zone's week where it lies, then add up. Only hot users have several shares."""
+    counts = {"week_event": F.count("*"), **{f"week_{name}": F.count_if(flag) for name, flag in _MEASURES.items()}}
+    user, is_hot = F.col("user_id"), hot.contains("user_id")
+    active_users = F.count(F.when(~is_hot, user)) + F.count_distinct(F.when(is_hot, user))
     return (
-        activity.groupBy(F.col("city").alias("zone_id"), "first_day")
+        activity.groupBy("city", *_SHARE)
         .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy(F.col("city").alias("zone_id"), "first_day")
+        .agg(*(F.sum(name).alias(name) for name in counts), active_users.alias("week_active_user"))
         .withColumns(calendar_keys("first_day"))
-        .select(*PERIOD_KEY, *counts)
+        .select(*PERIOD_KEY, *counts, "week_active_user")
     )
 
 
