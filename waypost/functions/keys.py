@@ -13,6 +13,11 @@ def canonical_pair(one: ColumnOrName, other: ColumnOrName) -> list[Column]:
     return [F.least(one, other).alias("user_left"), F.greatest(one, other).alias("user_right")]
 
 
+def single_bit(place: Column) -> Column:
+    """A 64-bit word with just the bit at ``place``, modulo 64, set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+
+
 def row_key() -> Column:
     """A number that differs on every row, made without a shuffle.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.events import EVENT_ORDER
 from waypost.operators.ranking import first_per_group
+from waypost.operators.sieve import sift
 from waypost.operators.skew import HotKeys
 from waypost.sources import filesystem, schemas
 from waypost.sources.lake import Lake, checksum
@@ -63,8 +64,8 @@ class EventStore:
     ) -> DataFrame:
         """The current events: all of them, or those of some ``users`` or ``months`` (as 202403).
 
-        ``columns`` must include ``event_id``. The table is narrowed before loads are laid over it, so that the rest of
-        it is never shuffled.
+        ``columns`` must include ``event_id``. The table is narrowed and sifted before loads are laid over it, so that
+        the rest of it is never shuffled.
         """
 
         def narrowed(events: DataFrame) -> DataFrame:
@@ -72,12 +73,13 @@ class EventStore:
                 events = events.where(self.table.partitioning.value.isin(*months))
             return (events if users is None else events.join(users, "user_id", "left_semi")).select(*columns)
 
-        stored = narrowed(self._stored(columns, months))
+        stored = self._stored(columns, months)
         if not (pending := self._unmerged()):
-            return stored
+            return narrowed(stored)
         changes = self.latest_records(pending)
-        unchanged = self._much_copied.join(stored, changes.select("event_id"), "event_id", "left_anti")
-        return narrowed(changes).unionByName(unchanged)
+        suspects, cleared = map(narrowed, sift(stored, self._delivered_ids(pending)))
+        unchanged = self._much_copied.join(suspects, changes.select("event_id"), "event_id", "left_anti")
+        return narrowed(changes).unionByName(unchanged).unionByName(cleared)
 
     def latest_records(self, loads: Sequence[str]) -> DataFrame:
         """The events whose current version came with one of these loads."""
@@ -87,12 +89,12 @@ class EventStore:
 
     def touched_versions(self, loads: Sequence[str]) -> DataFrame:
         """Id, user and time of all versions, replaced ones too, of the events that these loads delivered."""
-        records = self._records()
-        versions = self._stored(_TRACE).select(*_TRACE).union(records.select(*_TRACE))
+        delivered = self._delivered_ids(loads)
+        stored = sift(self._stored(_TRACE).select(*_TRACE), delivered).suspects
+        versions = stored.union(self._records().select(*_TRACE))
         if filesystem.exists(self.spark, self.lake.replaced_events):
             versions = versions.union(self.spark.read.schema(versions.schema).parquet(self.lake.replaced_events))
-        delivered = records.where(_in_loads(loads)).select("event_id").distinct()
-        return self._much_copied.join(versions, delivered, "event_id", "left_semi")
+        return self._much_copied.join(versions, delivered.distinct(), "event_id", "left_semi")
 
     def land(self, events: DataFrame) -> None:
         """Replace the table with a log, less its copies. Accepted loads still apply on top of it.
@@ -148,6 +150,9 @@ class EventStore:
     def _records(self) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(schemas.DELIVERIES)).parquet(self.lake.loads)
 
+    def _delivered_ids(self, loads: Sequence[str]) -> DataFrame:
+        return self._records().where(_in_loads(loads)).select("event_id")
+
 
 def _in_loads(loads: Sequence[str]) -> Column:
     return F.col("load_date").isin(*map(date.fromisoformat, loads))
