@@ -13,7 +13,7 @@ from waypost.operators import limits
 from waypost.operators.sieve import sift
 from waypost.plans import incremental, loads
 from waypost.plans.landing import land_events
-from waypost.sources import schemas
+from waypost.sources import schemas, upsert_table
 from waypost.sources.lake import Lake
 
 LOG_SIZE = 1000
@@ -65,3 +65,12 @@ def test_restating_a_month_joins_few_of_its_events_with_the_load(spark, lake):
         mart.catch_up()
     assert values(mart.read(), "zone_id", "week_event") == [(None, 500), ("A", 499), ("B", 1)]
     assert max(counts) < LOG_SIZE / 10
+
+
+def test_a_merge_joins_few_of_the_stored_events(spark, lake):
+    with rows_searched(spark) as counts, mock.patch.object(upsert_table, "COPY_SPLIT_BYTES", 16):
+        merged = loads.merge_daily_events(spark, lake)
+    others = [(user + 1, None if user % 2 else 0.0) for user in range(1, LOG_SIZE)]
+    assert values(merged, "event_id", "longitude") == [(1, 10.0), *others]
+    assert max(counts) < LOG_SIZE / 10
+    assert spark.conf.get(upsert_table.SPLITS_SETTING, None) is None

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.events import EVENT_ORDER
+from waypost.operators import limits
 from waypost.operators.ranking import first_per_group
 from waypost.operators.sieve import sift
 from waypost.operators.skew import HotKeys
@@ -103,10 +104,11 @@ class EventStore:
         """
         # Grouping by a double would turn -0.0 into 0.0, and leaving out a string would force a sort.
         identity = [name for name, kind in events.dtypes if kind != "double"]
-        if HotKeys.find(events, "event_id").salts:
+        event_count = events.count()
+        if HotKeys.find(events, "event_id", event_count).salts:
             events = events.dropDuplicates(identity)
-        distinct = events.repartitionByRange(*EVENT_ORDER).dropDuplicates(identity)
-        self.table.overwrite(distinct, Contents(edition=uuid4().hex, loads={}), clustered=True)
+        by_time = events.repartitionByRange(limits.task_count(events, event_count), *EVENT_ORDER)
+        self.table.overwrite(by_time.dropDuplicates(identity), Contents(edition=uuid4().hex, loads={}), clustered=True)
 
     def accept(self, records: DataFrame) -> None:
         """Store checked delivery records by load. A load that is stored again with further records is applied again."""
@@ -122,7 +124,8 @@ class EventStore:
         if not (pending := self._unmerged()):
             return
         changes = materialize(self.latest_records(pending), "changes")
-        replaced = self.table.read().select(*_TRACE).join(changes, "event_id", "left_semi")
+        suspects = sift(self.table.read().select(*_TRACE), changes.select("event_id")).suspects
+        replaced = suspects.join(changes, "event_id", "left_semi")
         replaced = materialize(replaced.hint("rebalance"), "replaced")
         # Tables that lag behind still have to find where these versions counted. Repeats after a stop do no harm.
         replaced.write.mode("append").parquet(self.lake.replaced_events)

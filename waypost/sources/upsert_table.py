@@ -9,7 +9,8 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -18,12 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waypost.operators.sieve import sift
 from waypost.sources import filesystem
 from waypost.sources.scratch import materialize_with
 
 BUCKETS_SETTING = "spark.waypost.tableBuckets"
 DEFAULT_BUCKETS = 16
 
+# A task sorts all that it writes by partition, and rows take many times more room in memory than in Parquet.
+COPY_SPLIT_BYTES = 32 * 2**20
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 class Partitioning(NamedTuple):
     """The name of a table's partition column, and its integer value for a row."""
@@ -145,10 +151,16 @@ class UpsertTable:
         scope, partitions = materialize_with(scope, "scope", F.collect_set(self.partitioning.value))
         self._update(scope, rows, partitions, progress)
 
-    def restate(self, partitions: Sequence[int], rows: DataFrame, progress: Any) -> None:
-        """Make ``rows`` the whole content of these partitions."""
-        staged = f"staged-{uuid4().hex}"
-        self._write(self._arranged(rows), f"{self._journal}/{staged}", "static")
+    def restate(self, partitions: Sequence[int], rows: DataFrame, progress: Any, kept: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of these partitions, along with the stored rows ``kept``.
+
+        Those lie together by partition already, so they are copied without a shuffle.
+        """
+        staged, content = f"staged-{uuid4().hex}", self._arranged(rows)
+        if kept is not None:
+            content = content.unionByName(self._arranged(kept, clustered=True), allowMissingColumns=True)
+        with self._small_splits(self.path):
+            self._write(content, f"{self._journal}/{staged}", "static")
         note = _Note(
             self.version + 1, progress, rows.schema.jsonValue(), self.partitioning.name, staged, list(partitions)
         )
@@ -159,13 +171,15 @@ class UpsertTable:
         system.delete(location, True)
 
     def _update(self, scope: DataFrame, rows: DataFrame, partitions: Sequence[int], progress: Any) -> None:
-        kept = matching(self.read(partitions), scope, "left_anti")
-        self.restate(partitions, kept.unionByName(rows, allowMissingColumns=True), progress)
+        suspects, cleared = sift(self.read(partitions), scope)
+        rows = matching(suspects, scope, "left_anti").unionByName(rows, allowMissingColumns=True)
+        self.restate(partitions, rows, progress, kept=cleared)
 
     def _publish(self, note: _Note) -> None:
         folder = f"{self._journal}/{note.staged}"
         staged = self._scan(folder, note)
-        self._write(staged, self.path, "dynamic")
+        with self._small_splits(folder):
+            self._write(staged, self.path, "dynamic")
         # A dynamic overwrite skips partitions that have no rows left.
         filled = filesystem.matching_names(self.spark, f"{folder}/*")
         for partition in (f"{note.partitioned_by}={value}" for value in note.partitions):
@@ -173,6 +187,23 @@ class UpsertTable:
                 staged.drop(note.partitioned_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{partition}")
         self._mark_finished(note)
 
+    @contextmanager
+    def _small_splits(self, folder: str) -> Iterator[None]:
+        """Have the block read a large folder in splits that a task can sort without spilling."""
+        size = filesystem.size(self.spark, folder) if filesystem.exists(self.spark, folder) else 0
+        splits, earlier = size // COPY_SPLIT_BYTES, self.spark.conf.get(SPLITS_SETTING, None)
+        if splits <= int(earlier or self.spark.sparkContext.defaultParallelism):
+            yield
+            return
+        self.spark.conf.set(SPLITS_SETTING, splits)
+        try:
+            yield
+        finally:
+            if earlier is None:
+                self.spark.conf.unset(SPLITS_SETTING)
+            else:
+                self.spark.conf.set(SPLITS_SETTING, earlier)
+
     def _arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         rows = rows.withColumn(*self.partitioning)
         return rows if clustered else rows.hint("rebalance", self.partitioning.name)
