@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.geometry import distances_km, scattered
-from tests.rows import START, event, events_of, positions_of, values
+from tests.rows import START, event, events_of, numbered, positions_of, values
+from tests.workload import scratch_plans
 from waypost.functions.events import happened_before
 from waypost.social.backtest import friend_backtest, pair_counts_by_mask
 from waypost.social.meetings import encounters, witnesses
@@ -96,6 +97,18 @@ def test_encounters_with_a_busy_account_equal_brute_force(spark):
     assert values(encounters(events_of(spark, log))) == sorted(expected)
 
 
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("copies, is_flood", [(1, False), (500, True)])
+def test_encounters_store_the_points_only_to_collapse_a_flood_of_copies(spark, copies, is_flood):
+    half_hour = 1 / 48
+    loners = [event(user, user, TOWN) for user in range(10, 60)]
+    log = numbered([event(1, half_hour, TOWN), event(2, 0, TOWN), event(3, 2 * half_hour, TOWN), *loners])
+    with scratch_plans() as plans:
+        found = encounters(events_of(spark, log + log[:1] * copies))
+    assert values(found, "user_left", "user_right", "left_events") == [(1, 2, 1), (1, 3, 1)]
+    assert ("points" in plans) == is_flood
+
+
 def test_one_long_visit_is_searched_by_many_tasks(spark):
     visit = {name: F.lit(1) for name in ("user_right", "right_cell", "right_period", "right_eastern")}
     spots = positions_of(spark, scattered([TOWN], 40_000, 0.5)).drop("user_id")

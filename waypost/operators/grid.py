@@ -71,6 +71,11 @@ class Grid:
         return F.coalesce(cell, F.lit(-1))
 
 
+def with_coarse_boxes(covers: DataFrame) -> DataFrame:
+    """Round the covers' boxes outwards by up to about 100 m. Their sizes then repeat, and compress in a shuffle."""
+    return covers.withColumns({name: F.ceil(F.col(name) * 1024) / 1024 for name in ("_reach_north", "_reach_east")})
+
+
 def in_bounding_box(matches: DataFrame, centre: str, point: str) -> DataFrame:
     """Of covers joined to points, keep the points inside the circle's box. It is far cheaper than a distance."""
     north = F.abs(F.col(f"{point}latitude") - F.col(f"{centre}latitude"))

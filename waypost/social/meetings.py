@@ -9,9 +9,10 @@ from waypost.functions.clock import duration, time_bucket, utc_day
 from waypost.functions.geo import POSITION, distance_between, has_position
 from waypost.functions.keys import PAIR
 from waypost.operators.events import distinct_events
-from waypost.operators.grid import CELL, Grid, in_bounding_box
+from waypost.operators.grid import CELL, Grid, in_bounding_box, with_coarse_boxes
 from waypost.operators.patches import enclosing_circles, may_be_within, surely_within
-from waypost.operators.skew import join_in_blocks
+from waypost.operators.sieve import sift
+from waypost.operators.skew import HotKeys, join_in_blocks
 from waypost.operators.spatial import as_side, radius_join
 from waypost.social.positions import NEARBY_KM
 from waypost.sources.scratch import materialize
@@ -32,11 +33,15 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
 
     Events are never matched with events wholesale, which would be quadratic in one busy account alone. An event first
     finds the visits of other users that come close. A visit that lies wholly within the radius counts at once, and
-    only the others are searched for a witness.
+    only the others are searched for a witness. ``events`` is read several times, so it should be cheap to scan.
     """
     grid, slot = Grid(CELL_RADII * radius_km), SLOT_GAPS * gap
-    positioned = distinct_events(events.where(has_position()), "user_id", "time_utc", *POSITION)
-    points = materialize(grid.place(positioned).withColumn("slot", time_bucket("time_utc", slot)), "points")
+    positioned = events.where(has_position()).select("event_id", "user_id", "time_utc", *POSITION)
+    point_count = positioned.count()
+    # Copies change no visit and collapse at the end. Only a flood of them is worth a shuffle of its own.
+    if HotKeys.find(positioned, "event_id", point_count).salts:
+        positioned = materialize(distinct_events(positioned, "user_id", "time_utc", *POSITION), "points")
+    points = grid.place(positioned).withColumn("slot", time_bucket("time_utc", slot))
 
     # A period is two gaps long, so any time between `since` and `until` is within one gap of the first or last event.
     visit_keys = [F.col("user_id"), F.col(CELL), time_bucket("time_utc", 2 * gap), F.col("longitude") > 0]
@@ -45,14 +50,18 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
 
     slots = F.explode(F.sequence(time_bucket("since", slot), time_bucket("until", slot)))
     visits = _renamed(enclosing_circles(others, _VISIT, span), "middle").withColumn("slot", slots)
-    matches = join_in_blocks(
-        grid.cover(visits, F.col("extent_km") + radius_km, "middle_"),
-        as_side(points, "left", keep=[CELL, "slot"]),
-        [CELL, "slot"],
-        spread_by=["left_event_id"],
-    ).where((F.col("user_left") < F.col("user_right")) & _in_span())
+    # These rows are the largest shuffle. What follows from `since` stays behind, and is worked out again afterwards.
+    covers = with_coarse_boxes(grid.cover(visits, F.col("extent_km") + radius_km, "middle_"))
+    covers = covers.withColumn("length", F.col("until") - F.col("since")).drop("until", "right_period")
+    period = time_bucket(F.col("since") + duration(gap), 2 * gap)
+    matches = (
+        join_in_blocks(covers, as_side(points, "left", keep=[CELL, "slot"]), [CELL, "slot"], ["left_event_id"])
+        .where((F.col("user_left") < F.col("user_right")) & (F.col("left_time_utc") >= F.col("since")))
+        .withColumn("right_period", period)
+    )
     candidates = materialize(
         in_bounding_box(matches, "middle_", "left_")
+        .where(F.col("left_time_utc") - F.col("since") <= F.col("length"))
         .withColumn("distance_km", distance_between("left_", "middle_"))
         .where(may_be_within(F.col("extent_km"), radius_km))
         .select(*_VISIT, *_LEFT_EVENT, surely_within(F.col("extent_km"), radius_km).alias("sure")),
@@ -60,7 +69,9 @@ def encounters(events: DataFrame, radius_km: float = NEARBY_KM, gap: timedelta =
     )
 
     doubtful = candidates.where(~F.col("sure"))
-    spots = others.groupBy(*_VISIT, *POSITION).agg(*span).join(doubtful.select(*_VISIT).distinct(), _VISIT, "left_semi")
+    searched = doubtful.select(*_VISIT)
+    suspects = sift(others, searched, point_count).suspects
+    spots = suspects.groupBy(*_VISIT, *POSITION).agg(*span).join(searched.distinct(), _VISIT, "left_semi")
     met = [*PAIR, "left_event_id", "left_time_utc"]
     return (
         witnesses(doubtful, materialize(spots, "spots"), radius_km)
