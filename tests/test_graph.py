@@ -104,3 +104,9 @@ def test_no_pass_sends_the_circles_through_the_driver(spark):
         found = contact_communities(events_of(spark, messages(triangles)))
     assert values(found) == [(user, 1 if user < 4 else 4, 3) for user in range(1, 7)]
     assert not any("Broadcast" in plan for label in ("circles", "edges", "roots", "parts") for plan in plans[label])
+
+
+def test_no_pass_sends_the_scores_through_the_driver(spark):
+    with scratch_plans() as plans:
+        contact_influence(events_of(spark, messages([(1, 2), (2, 3), (3, 1), (3, 4)])), iterations=3)
+    assert len(plans["scores"]) == 3 and not any("Broadcast" in plan for plan in plans["scores"])

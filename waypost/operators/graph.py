@@ -86,22 +86,17 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         "nodes",
     )
     hot = HotKeys.find(edges, "source", edge_count)
-    weighted = hot.join(edges, nodes.selectExpr("node AS source", "out_degree"), "source").select(
+    weighted = hot.join(edges, shuffled(nodes.selectExpr("node AS source", "out_degree")), "source").select(
         "source", "node", (damping / F.col("out_degree")).alias("weight")
     )
-    # Partitioned once and kept, so that each pass shuffles only the scores. Lost blocks are rebuilt from the tables.
-    keys = ["source", "_salt"]
-    partitions = min(limits.SHUFFLE_PARTITIONS.of(edges), 1 + edge_count // MIN_EDGES_PER_PARTITION)
-    links = hot.salted(weighted, "source").repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
-    try:
+    with kept_by_sender(weighted, "source", hot, edge_count) as links:
         received, even_share = nodes.selectExpr("node", "0D AS received"), 1 / max(node_count, 1)
         for _ in range(iterations if node_count else 0):
-            senders = hot.replicated(received.withColumnRenamed("node", "source"), "source")
+            senders = shuffled(hot.replicated(received.withColumnRenamed("node", "source"), "source"))
             sent = F.col("weight") * (F.coalesce("received", F.lit(0.0)) + even_share)
-            totals = links.join(senders, keys, "left").groupBy("node").agg(F.sum(sent).alias("received"))
+            totals = links.join(senders, ["source", "_salt"], "left").groupBy("node").agg(F.sum(sent).alias("received"))
             received, delivered = materialize_with(totals, "scores", F.sum("received"))
             even_share = (1 - delivered) / node_count
-    finally:
-        links.unpersist()
     score = F.coalesce("received", F.lit(0.0)) + even_share
-    return nodes.join(received, "node", "left").select("node", score.alias("score"), "in_degree", "out_degree")
+    scored = nodes.join(shuffled(received), "node", "left")
+    return scored.select("node", score.alias("score"), "in_degree", "out_degree")
