@@ -74,3 +74,11 @@ def test_a_merge_joins_few_of_the_stored_events(spark, lake):
     assert values(merged, "event_id", "longitude") == [(1, 10.0), *others]
     assert max(counts) < LOG_SIZE / 10
     assert spark.conf.get(upsert_table.SPLITS_SETTING, None) is None
+
+
+def test_a_backfill_joins_few_of_the_stored_events(spark, lake, tmp_path):
+    fix = {"fix_id": 1, "event_id": 2, "latitude": 5.0, "longitude": 6.0, "computed_at": rows.START}
+    with rows_searched(spark) as counts:
+        filled = loads.backfill_coordinates(spark, lake, rows.write(tmp_path / "fixes.parquet", [fix], schemas.FIXES))
+    assert values(filled.groupBy("position_source").count()) == [("device", 500), ("fix", 1), ("none", 499)]
+    assert max(counts) < LOG_SIZE / 10

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.geo import POSITION, has_position, lacks_position
+from waypost.operators.sieve import sift
 from waypost.sources import schemas
 from waypost.sources.event_store import EventStore, write_by_load
 from waypost.sources.lake import Lake, write_mart
@@ -48,12 +49,13 @@ def backfill_coordinates(spark: SparkSession, lake: Lake, fixes_path: str) -> Da
     The table remembers which fix an event has, so fixes can come in any order and a rerun changes nothing. Unusable
     fixes go to quarantine under their file's name. Returns every event's position with its ``position_source``.
     """
-    fixes = read_parquet(spark, fixes_path, schemas.FIXES).distinct()
+    delivered = read_parquet(spark, fixes_path, schemas.FIXES)
+    fixes, named = delivered.distinct(), delivered.select("event_id")
     store = EventStore(spark, lake)
     with scratch_scope(spark):
         store.merge()
-        named = fixes.select("event_id").distinct()
-        targets = _with_fix_column(store.table.read()).join(named, "event_id", "left_semi")
+        suspects = sift(store.table.read(), named).suspects
+        targets = _with_fix_column(suspects).join(named.distinct(), "event_id", "left_semi")
         targets = materialize(targets.hint("rebalance"), "targets")
         write_mart(_unusable_fixes(fixes, targets), f"{lake.rejected_fixes}/source={_folder_name(fixes_path)}")
         fixed, fixed_count = materialize_counted(_newly_fixed(targets, fixes), "fixed")
