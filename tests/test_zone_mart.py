@@ -5,6 +5,7 @@ import pytest
 from tests.rows import cities_of, event, events_of, numbered, values
 from tests.workload import plan_text, shuffles_of
 from waypost.operators import limits
+from waypost.plans.box_marts import BOX_ZONE_EVENTS
 from waypost.zones.mart import zone_events
 
 TASK_ROWS = 50
@@ -25,3 +26,12 @@ def test_a_user_who_is_split_among_tasks_is_active_once(spark, copies):
     log = numbered([event(1, at=city) for city in "AB" * 100] + [event(2, at="A"), event(None, at="A"), event(3)])
     mart = zone_events(events_of(spark, log + log[:1] * copies), cities_of(spark))
     assert values(mart, "zone_id", "week_event", "week_active_user") == [(None, 1, 1), ("A", 102, 2), ("B", 100, 1)]
+
+
+def test_events_in_two_boxes_are_counted_in_both_by_small_tasks(spark, configure):
+    configure(limits.TASK_ROWS.setting, TASK_ROWS)
+    log = numbered([event(number // 2, at=(0.0, 0.004)) for number in range(600)])
+    mart = BOX_ZONE_EVENTS.compute(events_of(spark, log + log), cities_of(spark, {"A": (0.0, 0.0), "B": (0.0, 0.008)}))
+    (tasks,) = shuffles_of(plan_text(mart), "event_id")
+    assert 2 * len(log) / tasks <= TASK_ROWS
+    assert values(mart, "zone_id", "week_event", "week_active_user") == [("A", 600, 300), ("B", 600, 300)]
