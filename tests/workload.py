@@ -4,13 +4,16 @@ import io
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from threading import Lock
 from unittest import mock
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+_PRINTING = Lock()
+
 
 def plan_text(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with _PRINTING, redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 

@@ -1,20 +1,23 @@
 """How likely two suggested friends are to start writing to each other."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import utc_day
 from waypost.functions.events import happened_before
-from waypost.functions.keys import PAIR
+from waypost.functions.keys import PAIR, single_bit
 from waypost.models.learning import fit_probability
 from waypost.operators.overlap import with_both_sides
 from waypost.operators.skew import HotKeys
 from waypost.social.contacts import contact_pairs
-from waypost.social.friends import described_pairs
+from waypost.social.friends import deciding_events, described_pairs
 from waypost.sources.scratch import materialize
 
 # How long before the cutoff the rule is replayed.
@@ -26,26 +29,47 @@ def friend_link_model(events: DataFrame, cutoff: date, replays: Sequence[timedel
     """A ``score`` from 0 to 1 for each pair that the friend rule suggests at ``cutoff``.
 
     The rule is replayed on several earlier days, and one logistic regression learns which of all those pairs wrote
-    before the cutoff. If none did, every pair gets the same score.
+    before the cutoff. If none did, every pair gets the same score. The log is summed up once for all the days.
     """
     past = events.where(happened_before(cutoff))
-    wrote = contact_pairs(past).withColumn("wrote", F.lit(True))
-    replayed = reduce(DataFrame.unionByName, (_suggested_at(past, cutoff - lead) for lead in replays))
+    days = [cutoff, *(cutoff - lead for lead in replays)]
+    history = materialize(deciding_events(past, days), "history")
+    activity = materialize(activity_before(past, days), "activity")
+    # One day's jobs are too short to fill a cluster. The context carries the caller's scratch scope into each thread.
+    inheriting = inheritable_thread_target(events.sparkSession)
+    with ThreadPoolExecutor() as pool:
+        current, *earlier = (
+            pool.submit(copy_context().run, inheriting(_suggested_at), history, activity, day) for day in days
+        )
+    wrote = contact_pairs(history).withColumn("wrote", F.lit(True))
+    replayed = reduce(DataFrame.unionByName, (job.result() for job in earlier))
     examples = materialize(replayed.join(wrote, PAIR, "left").fillna(False, ["wrote"]), "examples")
     features = {
         "mutual_contacts": F.log1p("mutual_contacts"),
         "quieter_user": F.log1p(F.least("left_active_days", "right_active_days")),
         "longer_silence": F.log(F.greatest("left_quiet_days", "right_quiet_days")),
     }
-    return _suggested_at(past, cutoff).select(*PAIR, fit_probability(examples, "wrote", features).alias("score"))
+    score = fit_probability(examples, "wrote", features)
+    return current.result().select(*PAIR, score.alias("score"))
 
 
-def _suggested_at(events: DataFrame, day: date) -> DataFrame:
+def activity_before(events: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per user and each ``day`` after their first event: the recent ``active_days``, and the ``quiet_days`` since."""
+
+    def summary(day: date) -> Column:
+        age = F.when(happened_before(day), F.datediff(F.lit(day), F.col("event_day")))
+        # One bit for each recent day counts the distinct days without a shuffled row for each.
+        spans = [age.between(low, min(low + 63, RECENT.days)) for low in range(0, RECENT.days + 1, 64)]
+        active_days = sum(F.bit_count(F.bit_or(F.when(span, single_bit(age)).otherwise(0))) for span in spans)
+        return F.struct(F.lit(day).alias("day"), active_days.alias("active_days"), F.min(age).alias("quiet_days"))
+
+    summaries = F.array(*map(summary, dict.fromkeys(days))).alias("summaries")
+    per_user = events.withColumn("event_day", utc_day()).groupBy("user_id").agg(summaries)
+    return per_user.select("user_id", F.inline("summaries")).dropna(subset=["quiet_days"])
+
+
+def _suggested_at(events: DataFrame, activity: DataFrame, day: date) -> DataFrame:
     """The suggestions as they stood on ``day``, with each user's recent active days and days since the last one."""
-    known = events.where(happened_before(day))
-    age = F.datediff(F.lit(day), utc_day())
-    activity = known.groupBy("user_id").agg(
-        F.count_distinct(F.when(age <= RECENT.days, age)).alias("active_days"), F.min(age).alias("quiet_days")
-    )
+    pairs = described_pairs(events.where(happened_before(day)))
     # Nobody is in a large share of these pairs: whoever is near very many users, those are near each other too.
-    return with_both_sides(described_pairs(known), activity, HotKeys())
+    return with_both_sides(pairs, activity.where(F.col("day") == day).drop("day"), HotKeys())

@@ -45,8 +45,9 @@ def radius_join(
     if radius_km < 0:
         raise ValueError("radius_km must not be negative")
     grid = Grid(CELL_RADII * radius_km)
+    # A sort is fast where its first key tells rows apart, which the cell of a crowd does not.
     matches = join_in_blocks(
-        grid.cover(left, radius_km, "left_"), grid.place(right, "right_"), [CELL, *on], spread_by=right.columns
+        grid.cover(left, radius_km, "left_"), grid.place(right, "right_"), [*on, CELL], spread_by=right.columns
     )
     return _within(matches if condition is None else matches.where(condition), radius_km)
 

@@ -1,20 +1,25 @@
 """Friend suggestions: users who share a channel, were last seen near each other and have never exchanged a message."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.clock import local_time, processed_at
+from waypost.functions.events import EVENT_ORDER, MESSAGE, SUBSCRIPTION, happened_before
+from waypost.functions.geo import has_position
 from waypost.functions.keys import PAIR
+from waypost.operators.events import events_of_type
 from waypost.operators.graph import both_directions
 from waypost.operators.nearest_city import with_city
 from waypost.operators.overlap import popular_item_bit, shared_bits
+from waypost.operators.ranking import first_per_group
 from waypost.operators.skew import HotKeys
 from waypost.operators.spatial import users_within
 from waypost.social.channels import memberships, subscriptions
-from waypost.social.contacts import contact_pairs, uncontacted_pairs
+from waypost.social.contacts import contact_pairs, direct_messages, uncontacted_pairs
 from waypost.social.positions import NEARBY_KM, POSITION_COLUMNS, last_positions
 from waypost.sources.scratch import materialize
 
@@ -95,6 +100,26 @@ def described_pairs(events: DataFrame, radius_km: float = NEARBY_KM) -> DataFram
     return ties.listed_pairs(radius_km).join(ties.contacts, PAIR, "left_anti")
 
 
+def deciding_events(events: DataFrame, days: Sequence[date]) -> DataFrame:
+    """A short log that gives the same contacts, members and last positions as ``events`` before each of ``days``.
+
+    It has the first message between two users, a user's first subscription to a channel, and each user's last message
+    with a position between one of the days and the next.
+    """
+    first = F.min("time_utc").alias("time_utc")
+    contacts = direct_messages(events).groupBy(*PAIR).agg(first).toDF("user_id", "recipient_id", "time_utc")
+    members = subscriptions(events).groupBy("user_id", "channel_id").agg(first)
+    stretch = sum(happened_before(day).cast("int") for day in days).alias("stretch")
+    sightings = events_of_type(events, MESSAGE).where(has_position()).select(*POSITION_COLUMNS, stretch)
+    latest = first_per_group(sightings.drop("event_type"), ["user_id", "stretch"], list(map(F.desc, EVENT_ORDER)))
+    return (
+        latest.drop("stretch")
+        .unionByName(contacts, allowMissingColumns=True)
+        .withColumn("event_type", F.lit(MESSAGE))
+        .unionByName(members.withColumn("event_type", F.lit(SUBSCRIPTION)), allowMissingColumns=True)
+    )
+
+
 @dataclass(frozen=True)
 class Ties:
     """What positioned users can have in common. Channels and contacts are both *things*, so one join counts both.
@@ -131,7 +156,7 @@ class Ties:
         """The nearby pairs, contacts included, who share some channel and some thing that is not a bit."""
         popular = [shared_bits(name).alias(name) for name in ("hubs", "channels")]
         return (
-            users_within(self.seats, radius_km, ["is_channel", "thing"])
+            users_within(self.seats, radius_km, ["thing", "is_channel"])
             .select(*PAIR, "is_channel", "distance_km", *popular)
             .repartition(*PAIR)
             .groupBy(*PAIR)
