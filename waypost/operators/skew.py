@@ -28,16 +28,19 @@ class Cut(NamedTuple):
     json: str
 
 
-def sample_cuts(rows: DataFrame, key: str, order: Sequence[str] = (), row_count: int | None = None) -> list[Cut]:
+def sample_cuts(
+    rows: DataFrame, key: str, order: Sequence[str] = (), row_count: int | None = None, tasks: int = 0
+) -> list[Cut]:
     """Cut points, in sort order, that divide each heavy key into slices of about equal size.
 
     Other keys get none. The cuts come from a sample whose size is fixed by the number of slices, not by the data. The
-    sample only steers how work is spread: any cuts give the same results.
+    sample only steers how work is spread: any cuts give the same results. Rows that will be dealt to more ``tasks``
+    than there are shuffle partitions are cut finer to match.
     """
     row_count = rows.count() if row_count is None else row_count
     if row_count <= limits.TASK_ROWS.of(rows):
         return []
-    slices = min(SLICES_PER_PARTITION * limits.SHUFFLE_PARTITIONS.of(rows), MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * max(limits.SHUFFLE_PARTITIONS.of(rows), tasks), MAX_SLICES)
     columns = [key, *order]
     cuts = (
         rows.select(*columns)

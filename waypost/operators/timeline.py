@@ -4,6 +4,8 @@ A sample finds the keys that are too large and cuts each into slices of equal si
 rows bunch in time. Windows run inside the slices. What a row needs from outside its slice, such as the row before
 or a count so far, comes from one summary row per slice. There are at most twice as many summaries as cuts, so they
 are broadcast. Without heavy keys, all of this reduces to a plain window.
+
+A task holds its rows in memory to sort them, so tasks and slices grow in number with the table, not in size.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from waypost.functions.columns import ColumnOrName, as_column
 from waypost.functions.events import EVENT_ORDER
+from waypost.operators import limits
 from waypost.operators.skew import HotKeys, sample_cuts
 
 SLICE = "_slice"
@@ -90,9 +93,12 @@ class Timeline:
     def __init__(self, rows: DataFrame, key: str = "user_id", order: Sequence[str] = EVENT_ORDER):
         self.key = key
         self.order = list(order)
-        self._cuts = sample_cuts(rows, key, order)
+        row_count = rows.count()
+        self._tasks = limits.task_count(rows, row_count) if row_count > limits.TASK_ROWS.of(rows) else 0
+        self._cuts = sample_cuts(rows, key, order, row_count, self._tasks)
         self.hot_keys = HotKeys.from_cuts(self._cuts)
-        self._window = Window.partitionBy(key, *([SLICE] if self._cuts else [])).orderBy(*order)
+        self._group = [key, SLICE] if self._cuts else [key]
+        self._window = Window.partitionBy(*self._group).orderBy(*order)
 
     @property
     def is_sliced(self) -> bool:
@@ -101,7 +107,7 @@ class Timeline:
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. On a sliced timeline the rows of heavy keys are read twice."""
         rows = self._sliced(rows)
-        scanned = rows.withColumns({name: scan.local(self._window) for name, scan in scans.items()})
+        scanned = self._dealt(rows).withColumns({name: scan.local(self._window) for name, scan in scans.items()})
         if not self.is_sliced:
             return scanned
 
@@ -133,7 +139,11 @@ class Timeline:
         """Drop rows whose neighbours on both sides, within the slice, have the same value of ``column``."""
         value = F.col(column)
         inside = value.eqNullSafe(F.lag(value).over(self._window)) & value.eqNullSafe(F.lead(value).over(self._window))
-        return self._sliced(rows).withColumn("_inside", inside).where(~F.col("_inside")).drop("_inside")
+        return self._dealt(self._sliced(rows)).withColumn("_inside", inside).where(~F.col("_inside")).drop("_inside")
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Shuffle a large table's rows for the window. Spark leaves them where they are if an earlier scan did so."""
+        return rows.repartition(self._tasks, *self._group) if self._tasks else rows
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice: a binary search among the cuts, one projection per level of the search tree."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.locating.boxes import BOX_DEG
+from waypost.operators.skew import shuffled
 from waypost.plans.marts import USER_PROFILE, ZONE_EVENTS
 from waypost.sources.lake import Lake
 from waypost.sources.readers import read_cities
@@ -32,7 +33,8 @@ def box_rule_marts(spark: SparkSession, lake: Lake) -> DataFrame:
             (ZONE_EVENTS, lake.zone_events),
         )
     )
-    same_home = box_users.select("user_id", "home_city").intersect(users.select("user_id", "home_city"))
+    agree = [box_users[name].eqNullSafe(users[name]) for name in ("user_id", "home_city")]
+    same_home = box_users.join(shuffled(users), agree, "left_semi")
     tallies = {
         "box_events": box_zones.select("zone_id", "week_event"),
         "box_users": box_users.select("act_city", F.lit(1)),

@@ -53,12 +53,13 @@ def zone_weekly_counts(
         activity = placed(events, cities).select("event_id", "user_id", first_day, "city", *flags)
 
     event_count = events.count()
-    cuts = sample_cuts(events, "user_id", ["event_id"], event_count)
+    tasks = limits.task_count(events, event_count)
+    cuts = sample_cuts(events, "user_id", ["event_id"], event_count, tasks)
     if not impute and len(set(cuts)) < len(cuts):
         # The copies of one event would swamp a task, and no salt can part them: collapse them before the shuffle.
         activity = activity.distinct()
     hot = HotKeys.from_cuts(cuts)
-    dealt = hot.salted_by(activity, "user_id", "event_id").repartition(limits.task_count(events, event_count), *_SHARE)
+    dealt = hot.salted_by(activity, "user_id", "event_id").repartition(tasks, *_SHARE)
     return _counted(dealt if impute else dealt.distinct(), hot)
 
 
