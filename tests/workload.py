@@ -2,12 +2,12 @@
 
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from threading import Lock
 from unittest import mock
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _PRINTING = Lock()
 
@@ -24,6 +24,34 @@ def shuffles_of(plan: str, column: str) -> list[int]:
     return [int(partitions) for columns, partitions in found if re.search(rf"\b{column}#", columns)]
 
 
+def scans_of(plans: list[str], path: str) -> list[str]:
+    """The description of each scan, in any of ``plans``, of a table whose location contains ``path``."""
+    nodes = [node for plan in plans for node in plan.split("\n\n")]
+    return [node for node in nodes if re.search(rf"^Location: .*{re.escape(path)}", node, re.MULTILINE)]
+
+
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plans of all that the block counts, collects or writes."""
+    plans, frame = [], type(spark.range(0))
+
+    def recorded(owner: type, name: str, query: Callable[..., DataFrame]):
+        action = getattr(owner, name)
+
+        def recording(subject, *args, **kwargs):
+            plans.append(plan_text(query(subject)))
+            return action(subject, *args, **kwargs)
+
+        return mock.patch.object(owner, name, recording)
+
+    with (
+        recorded(frame, "count", lambda rows: rows.groupBy().count()),
+        recorded(frame, "collect", lambda rows: rows),
+        recorded(DataFrameWriter, "parquet", lambda writer: writer._df),
+    ):
+        yield plans
+
+
 @contextmanager
 def scratch_plans() -> Iterator[dict[str, list[str]]]:
     """Gather the plans of the scratch tables that the block writes, by the tables' labels."""

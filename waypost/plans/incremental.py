zone_events_incremental: lay loads over the log once

Symptom: Each catch-up scanned the whole event log nine to eleven times, and the query went over its CPU budget.
Evidence: The join of log and loads, two scans each time, ran three times per update: to count, to sample for heavy users and to restate. On 4.0 million events the query read 96,113,558 rows in 23 scans of the log and 144 stages.
Fix: One pass sets aside the events that the loads may replace, for both finding the touched months and restating them. Tasks are sized from the unjoined log and loads, so the join runs once.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1556 -> 1070 s, shuffle 3.06 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 5.61 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 286 -> 286 MB; at 6 GB of input CPU 5461 -> 4258 s, shuffle 19.24 -> 17.41 GB, spill 0.00 -> 0.00 GB, read 56.06 -> 34.45 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 1455 -> 977 s, shuffle 3.38 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 5.59 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 286 -> 286 MB.

@@ -10,6 +10,7 @@ from waypost.functions.geo import has_position
 from waypost.functions.keys import PAIR
 from waypost.mobility.profile import user_profile
 from waypost.mobility.trajectories import TRAJECTORY_COLUMNS
+from waypost.operators.spread import Spread
 from waypost.social.friends import FRIEND_COLUMNS, pairs_involving, recommended_pairs
 from waypost.social.positions import POSITION_COLUMNS, last_positions
 from waypost.sources.event_store import Contents, EventStore, missing_loads
@@ -97,9 +98,13 @@ class ZoneEvents(IncrementalTable):
         self.table.overwrite(zone_events(self.store.read(ZONE_COLUMNS), self._cities()), contents)
 
     def apply(self, loads: Sequence[str], contents: Contents) -> None:
+        # A landed log is filed by month, so most of its columns are better left unread until the months are known.
+        sifted = None if self.store.table.version else self.store.sift_once(ZONE_COLUMNS, loads)
         month = self.store.table.partitioning.value
-        months = self.store.touched_versions(loads).agg(F.collect_set(month)).first()[0]
-        self.table.restate(months, zone_events(self.store.read(ZONE_COLUMNS, months=months), self._cities()), contents)
+        months = self.store.touched_versions(loads, sifted).agg(F.collect_set(month)).first()[0]
+        events = self.store.read(ZONE_COLUMNS, months=months, sifted=sifted)
+        spread = Spread.of(self.store.outline(months), order=["event_id"])
+        self.table.restate(months, zone_events(events, self._cities(), spread=spread), contents)
 
 
 class LastPositions(IncrementalTable):

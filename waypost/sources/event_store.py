@@ -7,10 +7,11 @@ events of any age, so a large lake accepts every day and merges as often as it c
 Among the records of one event, the latest ``load_date`` wins, then the highest ``record_id``; any beats the table.
 """
 
+import sys
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
-from typing import TypedDict
+from typing import NamedTuple, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from waypost.operators.skew import HotKeys
 from waypost.sources import filesystem, schemas
 from waypost.sources.lake import Lake, checksum
 from waypost.sources.readers import read_events
-from waypost.sources.scratch import materialize
+from waypost.sources.scratch import materialize, materialize_counted
 from waypost.sources.upsert_table import UpsertTable, by_month
 
 # What is remembered of a replaced version: enough to tell which users and months it counted in.
@@ -43,6 +44,15 @@ class Contents(TypedDict):
     loads: dict[str, str]
 
 
+class SiftedEvents(NamedTuple):
+    """The stored events, split by whether some loads may have delivered another version of them."""
+
+    suspects: DataFrame
+    cleared: DataFrame
+    # The events with enough copies to skew a join of the suspects.
+    much_copied: HotKeys
+
+
 class EventStore:
     """Reads and amends the events of one lake. A plain Parquet log can be read; only a landed one can be amended."""
 
@@ -62,11 +72,12 @@ class EventStore:
         columns: Sequence[str] = tuple(schemas.EVENTS),
         users: DataFrame | None = None,
         months: Sequence[int] | None = None,
+        sifted: SiftedEvents | None = None,
     ) -> DataFrame:
         """The current events: all of them, or those of some ``users`` or ``months`` (as 202403).
 
         ``columns`` must include ``event_id``. The table is narrowed and sifted before loads are laid over it, so that
-        the rest of it is never shuffled.
+        the rest of it is never shuffled. That takes two scans of it, or one given the result of :meth:`sift_once`.
         """
 
         def narrowed(events: DataFrame) -> DataFrame:
@@ -78,9 +89,33 @@ class EventStore:
         if not (pending := self._unmerged()):
             return narrowed(stored)
         changes = self.latest_records(pending)
-        suspects, cleared = map(narrowed, sift(stored, self._delivered_ids(pending)))
-        unchanged = self._much_copied.join(suspects, changes.select("event_id"), "event_id", "left_anti")
-        return narrowed(changes).unionByName(unchanged).unionByName(cleared)
+        suspects, cleared, much_copied = sifted or self._sifted(stored, pending)
+        unchanged = much_copied.join(narrowed(suspects), changes.select("event_id"), "event_id", "left_anti")
+        return narrowed(changes).unionByName(unchanged).unionByName(narrowed(cleared))
+
+    def outline(self, months: Sequence[int] | None = None) -> DataFrame:
+        """Id, user and time of at least the events that :meth:`read` returns, without a join: cheap to count or sample.
+
+        It also has the versions that waiting loads replace and, for a plain log, the other months.
+        """
+        stored = self._stored(_TRACE, months).select(*_TRACE)
+        if not (pending := self._unmerged()):
+            return stored
+        return stored.union(self._records().where(_in_loads(pending)).select(*_TRACE))
+
+    def sift_once(self, columns: Sequence[str], loads: Sequence[str]) -> SiftedEvents:
+        """Sift the table for both :meth:`touched_versions` of ``loads`` and a :meth:`read` of ``columns``.
+
+        ``columns`` must include id, user and time. The suspects are kept in scratch space if both have a use for them.
+        The result is good until a load is accepted or the table is written.
+        """
+        stored = self._stored(columns).select(*columns)
+        if not (pending := self._unmerged()):
+            return self._sifted(stored, loads)
+        # Even a small table is sifted, or all of it would be copied.
+        suspects, cleared = sift(stored, self._delivered_ids([*loads, *pending]), row_count=sys.maxsize)
+        suspects, suspect_count = materialize_counted(suspects, "suspects")
+        return SiftedEvents(suspects, cleared, HotKeys.find(suspects, "event_id", suspect_count))
 
     def latest_records(self, loads: Sequence[str]) -> DataFrame:
         """The events whose current version came with one of these loads."""
@@ -88,14 +123,13 @@ class EventStore:
         winners = first_per_group(rivals, ["event_id"], [F.desc("load_date"), F.desc("record_id")])
         return winners.where(_in_loads(loads)).select(*schemas.EVENTS)
 
-    def touched_versions(self, loads: Sequence[str]) -> DataFrame:
+    def touched_versions(self, loads: Sequence[str], sifted: SiftedEvents | None = None) -> DataFrame:
         """Id, user and time of all versions, replaced ones too, of the events that these loads delivered."""
-        delivered = self._delivered_ids(loads)
-        stored = sift(self._stored(_TRACE).select(*_TRACE), delivered).suspects
-        versions = stored.union(self._records().select(*_TRACE))
+        suspects, _, much_copied = sifted or self._sifted(self._stored(_TRACE), loads)
+        versions = suspects.select(*_TRACE).union(self._records().select(*_TRACE))
         if filesystem.exists(self.spark, self.lake.replaced_events):
             versions = versions.union(self.spark.read.schema(versions.schema).parquet(self.lake.replaced_events))
-        return self._much_copied.join(versions, delivered.distinct(), "event_id", "left_semi")
+        return much_copied.join(versions, self._delivered_ids(loads).distinct(), "event_id", "left_semi")
 
     def land(self, events: DataFrame) -> None:
         """Replace the table with a log, less its copies. Accepted loads still apply on top of it.
@@ -141,6 +175,9 @@ class EventStore:
         """Events with enough copies to skew a join. A landed log has no copies."""
         return HotKeys() if self.table.version else HotKeys.find(self._stored(["event_id"]), "event_id")
 
+    def _sifted(self, stored: DataFrame, loads: Sequence[str]) -> SiftedEvents:
+        return SiftedEvents(*sift(stored, self._delivered_ids(loads)), self._much_copied)
+
     def _merged(self) -> Contents:
         return self.table.progress if self.table.version else Contents(edition="plain", loads={})
 

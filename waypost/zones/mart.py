@@ -11,7 +11,8 @@ from waypost.locating.boxes import in_every_box
 from waypost.locating.imputation import impute_locations
 from waypost.operators import limits
 from waypost.operators.nearest_city import with_city
-from waypost.operators.skew import HotKeys, sample_cuts
+from waypost.operators.skew import HotKeys
+from waypost.operators.spread import Spread
 
 ZONE_COLUMNS = (
     "event_id",
@@ -33,7 +34,11 @@ _SHARE = ("user_id", "first_day", "_salt")
 
 
 def zone_weekly_counts(
-    events: DataFrame, cities: DataFrame, impute: bool = False, box_deg: float | None = None
+    events: DataFrame,
+    cities: DataFrame,
+    impute: bool = False,
+    box_deg: float | None = None,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Counts and active users per zone, calendar month and ISO week. A week that spans two months has two rows.
 
@@ -41,7 +46,8 @@ def zone_weekly_counts(
     ``box_deg``, it counts in every city whose box of that many degrees holds it, instead of in the nearest.
 
     One shuffle by user and week brings together both an event's copies and the events that make one active user. Its
-    tasks grow in number with the log, not in size.
+    tasks grow in number with the log, not in size. Given their ``spread`` over users, the events are not counted and
+    sampled for that.
     """
     placed = with_city if box_deg is None else partial(in_every_box, box_deg=box_deg)
     # The first day of a row's part of the week stands in for its four calendar keys until the counting is done.
@@ -52,9 +58,8 @@ def zone_weekly_counts(
     else:
         activity = placed(events, cities).select("event_id", "user_id", first_day, "city", *flags)
 
-    event_count = events.count()
+    event_count, cuts = spread or Spread.of(events, order=["event_id"])
     tasks = limits.task_count(events, event_count)
-    cuts = sample_cuts(events, "user_id", ["event_id"], event_count, tasks)
     if not impute and len(set(cuts)) < len(cuts):
         # The copies of one event would swamp a task, and no salt can part them: collapse them before the shuffle.
         activity = activity.distinct()
@@ -92,6 +97,12 @@ def zone_running_totals(weekly: DataFrame) -> DataFrame:
     )
 
 
-def zone_events(events: DataFrame, cities: DataFrame, impute: bool = False, box_deg: float | None = None) -> DataFrame:
+def zone_events(
+    events: DataFrame,
+    cities: DataFrame,
+    impute: bool = False,
+    box_deg: float | None = None,
+    spread: Spread | None = None,
+) -> DataFrame:
     """The mart: weekly counts with their months' totals."""
-    return zone_month_totals(zone_weekly_counts(events, cities, impute, box_deg))
+    return zone_month_totals(zone_weekly_counts(events, cities, impute, box_deg, spread))
