@@ -10,7 +10,7 @@ from tests.rows import event, values
 from tests.workload import plans_run, scans_of, shuffles_of
 from waypost.operators import limits
 from waypost.operators.spread import Spread
-from waypost.plans.incremental import IncrementalTable, ZoneEvents
+from waypost.plans.incremental import IncrementalTable, UserProfiles, ZoneEvents
 from waypost.plans.landing import land_events
 from waypost.plans.loads import accept_loads
 from waypost.sources import schemas
@@ -116,3 +116,28 @@ def test_zones_follow_loads_over_an_odd_or_empty_log(spark, tmp_path, log, expec
     zones = ZoneEvents(spark, lake_of(tmp_path, log, ODD_RECORDS))
     build_and_update(zones)
     assert values(zones.read(), "zone_id", "month", "week_event", "week_message", "week_active_user") == expected
+
+
+@pytest.mark.parametrize("is_landed", [False, True], ids=["plain", "landed"])
+def test_redoing_users_scans_the_log_twice(spark, tmp_path, is_landed):
+    lake = lake_of(tmp_path, LOG, MOVE)
+    profiles = UserProfiles(spark, landed(spark, lake) if is_landed else lake)
+    plans = build_and_update(profiles)
+    assert values(profiles.read().groupBy("act_city").count()) == [("A", 599), ("B", 1)]
+    assert len(scans_of(plans, profiles.lake.events)) == 2
+    assert len(scans_of(plans, "waypost-history")) == 1
+
+
+@pytest.mark.parametrize(
+    "log, records, expected",
+    [
+        (ODD_LOG, ODD_RECORDS, [(1, "B", ["B"]), (2, "B", ["A", "B"])]),
+        ([], ODD_RECORDS, [(1, "B", ["B"]), (2, "B", ["B"])]),
+        (LOG[:1], [event(0, event_id=1, load_date=FIRST)], []),
+    ],
+    ids=["odd", "empty", "no history left"],
+)
+def test_profiles_follow_loads_over_an_odd_or_empty_log(spark, tmp_path, log, records, expected):
+    profiles = UserProfiles(spark, lake_of(tmp_path, log, records))
+    build_and_update(profiles)
+    assert values(profiles.read(), "user_id", "act_city", "travel_array") == expected

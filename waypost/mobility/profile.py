@@ -11,6 +11,7 @@ from waypost.functions.geo import has_position
 from waypost.mobility.trajectories import HOME_STAY, TRAJECTORY_COLUMNS, Trajectories
 from waypost.operators.nearest_city import located
 from waypost.operators.ranking import latest_per_user
+from waypost.operators.spread import Spread
 from waypost.operators.timeline import Timeline, latest
 
 
@@ -19,13 +20,18 @@ def count_of_travel_array() -> Column:
 
 
 def user_profile(
-    events: DataFrame, cities: DataFrame, home_stay: timedelta = HOME_STAY, box_deg: float | None = None
+    events: DataFrame,
+    cities: DataFrame,
+    home_stay: timedelta = HOME_STAY,
+    box_deg: float | None = None,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """One row per located user: current city, home, visited cities and the local time of the last event.
 
-    With ``box_deg``, only events in a box of that many degrees around a city's centre are located.
+    With ``box_deg``, only events in a box of that many degrees around a city's centre are located. Given their
+    ``spread``, the events are not counted and sampled.
     """
-    return Trajectories.of(events, cities, ["timezone"], home_stay, box_deg).users.select(
+    return Trajectories.of(events, cities, ["timezone"], home_stay, box_deg, spread).users.select(
         "user_id",
         F.col("last.city").alias("act_city"),
         "home_city",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from waypost.functions.clock import duration
 from waypost.locating.boxes import in_closest_box
 from waypost.operators.nearest_city import located
+from waypost.operators.spread import Spread
 from waypost.operators.timeline import Timeline, following, previous, running_count
 from waypost.sources.scratch import materialize
 
@@ -49,14 +50,16 @@ class Trajectories:
         details: Sequence[str] = DETAILS,
         home_stay: timedelta = HOME_STAY,
         box_deg: float | None = None,
+        spread: Spread | None = None,
     ) -> "Trajectories":
         """Locate the events of any type that have a valid position or, given ``box_deg``, that lie in a city's box.
 
         ``details`` are the further columns that travel through the shuffle. Distances need the position and local
-        times the zone; most reports need none.
+        times the zone; most reports need none. Given their ``spread``, the events are not counted and sampled.
         """
         placed = located(events, cities) if box_deg is None else in_closest_box(events, cities, box_deg)
-        return cls(placed.select("event_id", "user_id", "time_utc", "city", *details), Timeline(events), home_stay)
+        points = placed.select("event_id", "user_id", "time_utc", "city", *details)
+        return cls(points, Timeline(events, spread=spread), home_stay)
 
     @cached_property
     def milestones(self) -> DataFrame:

@@ -20,7 +20,9 @@ class Spread(NamedTuple):
     cuts: list[Cut]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str = "user_id", order: Sequence[str] = EVENT_ORDER) -> "Spread":
+    def of(
+        cls, rows: DataFrame, key: str = "user_id", order: Sequence[str] = EVENT_ORDER, row_count: int | None = None
+    ) -> "Spread":
         """Count and sample ``rows``, which should be cheap to scan."""
-        row_count = rows.count()
+        row_count = rows.count() if row_count is None else row_count
         return cls(row_count, sample_cuts(rows, key, order, row_count, limits.task_count(rows, row_count)))

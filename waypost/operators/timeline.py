@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType
 from waypost.functions.columns import ColumnOrName, as_column
 from waypost.functions.events import EVENT_ORDER
 from waypost.operators import limits
-from waypost.operators.skew import HotKeys, sample_cuts
+from waypost.operators.skew import HotKeys
+from waypost.operators.spread import Spread
 
 SLICE = "_slice"
 
@@ -88,14 +89,17 @@ class Timeline:
     Make it from a table that is cheap to scan, and use it on any table with the same key and order columns. Rows that
     are equal in all of those columns must be copies of each other. Results of a sliced timeline carry a ``_slice``
     column; leave it in place between scans, so that they share one shuffle.
+
+    Given a ``spread`` over the same key and order, making it reads nothing.
     """
 
-    def __init__(self, rows: DataFrame, key: str = "user_id", order: Sequence[str] = EVENT_ORDER):
+    def __init__(
+        self, rows: DataFrame, key: str = "user_id", order: Sequence[str] = EVENT_ORDER, spread: Spread | None = None
+    ):
         self.key = key
         self.order = list(order)
-        row_count = rows.count()
+        row_count, self._cuts = spread or Spread.of(rows, key, order)
         self._tasks = limits.task_count(rows, row_count) if row_count > limits.TASK_ROWS.of(rows) else 0
-        self._cuts = sample_cuts(rows, key, order, row_count, self._tasks)
         self.hot_keys = HotKeys.from_cuts(self._cuts)
         self._group = [key, SLICE] if self._cuts else [key]
         self._window = Window.partitionBy(*self._group).orderBy(*order)

@@ -13,7 +13,7 @@ from waypost.mobility.trajectories import TRAJECTORY_COLUMNS
 from waypost.operators.spread import Spread
 from waypost.social.friends import FRIEND_COLUMNS, pairs_involving, recommended_pairs
 from waypost.social.positions import POSITION_COLUMNS, last_positions
-from waypost.sources.event_store import Contents, EventStore, missing_loads
+from waypost.sources.event_store import Contents, EventStore, SiftedEvents, missing_loads
 from waypost.sources.lake import Lake, fingerprint, write_mart
 from waypost.sources.readers import read_cities
 from waypost.sources.scratch import materialize, materialize_counted, scratch_scope
@@ -62,9 +62,9 @@ class IncrementalTable(ABC):
     def apply(self, loads: Sequence[str], contents: Contents) -> None:
         """Update the table for these loads, given by their ISO dates."""
 
-    def _touched_users(self, loads: Sequence[str]) -> DataFrame:
+    def _touched_users(self, loads: Sequence[str], sifted: SiftedEvents | None = None) -> DataFrame:
         """The users of the delivered events, and of the versions that those replace."""
-        return materialize(self.store.touched_versions(loads).select("user_id").distinct(), "touched-users")
+        return materialize(self.store.touched_versions(loads, sifted).select("user_id").distinct(), "touched-users")
 
     def _cities(self) -> DataFrame:
         return read_cities(self.spark, self.lake.cities)
@@ -80,9 +80,12 @@ class UserProfiles(IncrementalTable):
         self.table.overwrite(user_profile(self.store.read(TRAJECTORY_COLUMNS), self._cities()), contents)
 
     def apply(self, loads: Sequence[str], contents: Contents) -> None:
-        users = self._touched_users(loads)
-        history = materialize(self.store.read(TRAJECTORY_COLUMNS, users=users).where(has_position()), "history")
-        self.table.replace(users, user_profile(history, self._cities()), contents)
+        sifted = self.store.sift_once(TRAJECTORY_COLUMNS, loads)
+        users = self._touched_users(loads, sifted)
+        events = self.store.read(TRAJECTORY_COLUMNS, users=users, sifted=sifted)
+        history, event_count = materialize_counted(events.where(has_position()), "history")
+        spread = Spread.of(history, row_count=event_count)
+        self.table.replace(users, user_profile(history, self._cities(), spread=spread), contents)
 
 
 class ZoneEvents(IncrementalTable):
