@@ -7,6 +7,8 @@ import pytest
 
 from tests import rows
 from tests.rows import event, values
+from tests.workload import plans_run, scans_of, scratch_plans, shuffles_of
+from waypost.operators import limits
 from waypost.plans import marts
 from waypost.plans.incremental import UserProfiles
 from waypost.plans.marts import Status
@@ -18,6 +20,15 @@ EVENTS = rows.numbered(
     [event(user, at="A") for user in (1, 2)] + [event(user, event_type="subscription", channel_id=9) for user in (1, 2)]
 )
 
+# Made up for the test: missing ids, users, types and channels, and a position that is no number.
+ODD_EVENTS = [
+    event(3, 0, "B", event_id=None),
+    event(None, 0, "A", event_id=10),
+    event(None, event_type="subscription", channel_id=9, event_id=11),
+    event(3, event_type="subscription", event_id=12),
+    event(4, 0, (float("nan"), 0.0), None, event_id=13),
+]
+
 
 @pytest.fixture
 def lake(tmp_path) -> Lake:
@@ -86,3 +97,40 @@ def test_a_rerun_from_a_city_csv_leaves_one_copy(spark, lake, tmp_path):
 def test_a_mart_is_never_written_over_its_input(spark, lake):
     with pytest.raises(ValueError, match="overlaps"):
         marts.ZONE_EVENTS.build(spark, lake.events, lake.cities, lake.root)
+
+
+def test_the_log_is_counted_and_sampled_once_and_a_heavy_user_is_still_split(spark, lake, configure):
+    configure(limits.TASK_ROWS.setting, 100)
+    joins = [event(1, 0, "A", "subscription", channel_id=number, event_id=number) for number in range(100, 700)]
+    rows.write(Path(lake.events, "joins.parquet"), joins, schemas.EVENTS)
+    with plans_run(spark) as plans, scratch_plans() as scratch:
+        outcomes = marts.refresh_marts(spark, lake.root, MONDAY)
+    assert [outcome.row_count for outcome in outcomes] == [2, 2, 1]
+    # A count and a sample, then histories, zones, members, last positions and contacts.
+    assert len(scans_of(plans, lake.events)) == 7
+    assert "_slice" in scratch["run-ends"][0] and "_salt" in scratch["seats"][0]
+    (tasks,) = [count for plan in plans if "week_event" in plan for count in shuffles_of(plan, "_salt")]
+    assert len(joins) / tasks <= 100
+
+
+def test_a_refresh_with_nothing_to_build_leaves_the_log_unread(spark, lake):
+    marts.refresh_marts(spark, lake.root, MONDAY)
+    with plans_run(spark) as plans:
+        marts.refresh_marts(spark, lake.root, MONDAY)
+    assert not scans_of(plans, lake.events)
+
+
+def test_an_unreadable_log_is_reported_per_mart(spark, lake):
+    # Made up for the test: a file that was cut short.
+    Path(lake.events, "torn.parquet").write_bytes(b"PAR1 and no footer")
+    with pytest.raises(marts.RefreshFailed) as failure:
+        marts.refresh_marts(spark, lake.root, MONDAY)
+    assert [outcome.status for outcome in failure.value.outcomes] == [Status.FAILED, Status.FAILED, Status.BLOCKED]
+
+
+@pytest.mark.parametrize(
+    "log, expected", [(5 * (EVENTS + ODD_EVENTS), [4, 3, 1]), ([], [0, 0, 0])], ids=["odd", "empty"]
+)
+def test_an_odd_or_empty_log_is_refreshed(spark, lake, tight_limits, log, expected):
+    rows.write(Path(lake.events, "first.parquet"), log, schemas.EVENTS)
+    assert [outcome.row_count for outcome in marts.refresh_marts(spark, lake.root, MONDAY)] == expected

@@ -7,12 +7,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from enum import Enum
+from functools import cache, partial
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.mobility.profile import user_profile
 from waypost.mobility.trajectories import TRAJECTORY_COLUMNS
+from waypost.operators.spread import Spread
 from waypost.social.friends import FRIEND_COLUMNS, friend_recommendation
 from waypost.sources import filesystem, schemas
 from waypost.sources.event_store import EventStore
@@ -30,8 +33,10 @@ class Mart:
 
     name: str
     event_columns: Sequence[str]
-    compute: Callable[[DataFrame, DataFrame], DataFrame]
+    compute: Callable[..., DataFrame]
     city_columns: Sequence[str] = tuple(schemas.CITIES)
+    # Whether `compute` can be given the events' `spread` over users, instead of counting and sampling them.
+    takes_spread: bool = False
 
     def build(self, spark: SparkSession, events_path: str, cities_path: str, output_path: str) -> DataFrame:
         """Check the inputs, replace the mart and return a scan of it. The cities may be Parquet or CSV."""
@@ -39,13 +44,13 @@ class Mart:
         events = read_events(spark, events_path, self.event_columns)
         return self.write(events, read_cities(spark, cities_path, self.city_columns), output_path)
 
-    def write(self, events: DataFrame, cities: DataFrame, output_path: str) -> DataFrame:
+    def write(self, events: DataFrame, cities: DataFrame, output_path: str, **options: object) -> DataFrame:
         with scratch_scope(events.sparkSession):
-            return write_mart(self.compute(events, cities), output_path)
+            return write_mart(self.compute(events, cities, **options), output_path)
 
 
-USER_PROFILE = Mart("user_profile", TRAJECTORY_COLUMNS, user_profile)
-ZONE_EVENTS = Mart("zone_events", ZONE_COLUMNS, zone_events, ("city", "latitude", "longitude"))
+USER_PROFILE = Mart("user_profile", TRAJECTORY_COLUMNS, user_profile, takes_spread=True)
+ZONE_EVENTS = Mart("zone_events", ZONE_COLUMNS, zone_events, ("city", "latitude", "longitude"), takes_spread=True)
 FRIEND_RECOMMENDATION = Mart("friend_recommendation", FRIEND_COLUMNS, friend_recommendation)
 MARTS = (USER_PROFILE, ZONE_EVENTS, FRIEND_RECOMMENDATION)
 
@@ -90,6 +95,12 @@ def refresh_marts(
     cities = read_cities(spark, lake.cities)
     day = (run_date or datetime.now(timezone.utc).date()).isoformat()
     stamp = json.dumps({"run_date": day, "cities": fingerprint(cities), **store.contents()})
+    spread_of_events, sampling = cache(partial(Spread.of, events)), Lock()
+
+    def options_for(mart: Mart) -> dict[str, Spread]:
+        # The first mart to be built counts and samples the log; the one beside it waits for that result.
+        with sampling:
+            return {"spread": spread_of_events()} if mart.takes_spread else {}
 
     def refresh(mart: Mart, path: str) -> Outcome:
         # The marker lives inside the mart, so whatever overwrites the data also takes the marker away.
@@ -97,7 +108,7 @@ def refresh_marts(
         try:
             status = Status.KEPT
             if force or not filesystem.exists(spark, marker) or filesystem.read_text(spark, marker) != stamp:
-                mart.write(events, cities, path)
+                mart.write(events, cities, path, **options_for(mart))
                 filesystem.create_text(spark, marker, stamp)
                 status = Status.BUILT
             row_count = spark.read.parquet(path).count()

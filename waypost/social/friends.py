@@ -21,7 +21,7 @@ from waypost.operators.spatial import users_within
 from waypost.social.channels import memberships, subscriptions
 from waypost.social.contacts import contact_pairs, direct_messages, uncontacted_pairs
 from waypost.social.positions import NEARBY_KM, POSITION_COLUMNS, last_positions
-from waypost.sources.scratch import materialize
+from waypost.sources.scratch import materialize, materialize_counted
 
 FRIEND_COLUMNS = (*POSITION_COLUMNS, "channel_id", "recipient_id")
 _POINT = ("user_id", "latitude", "longitude")
@@ -50,7 +50,8 @@ def channel_pairs(
         wanted = "wanted"
         flags = involving.withColumn(wanted, F.lit(True))
         positions = positions.join(flags, "user_id", "left").fillna(False, [wanted])
-    seats = HotKeys.find(subscriptions(events), "user_id").join(memberships(events, min_events), positions, "user_id")
+    members, member_count = materialize_counted(memberships(events, min_events), "members")
+    seats = HotKeys.find(members, "user_id", member_count).join(members, positions, "user_id")
     matches = users_within(materialize(seats, "seats"), radius_km, ["channel_id"], wanted)
     matches = matches.drop("channel_id", "left_latitude", "left_longitude", "right_latitude", "right_longitude")
     # A pair's matches arise in different tasks, so nothing could be combined before the shuffle. Shuffling by the pair
