@@ -9,7 +9,7 @@ from tests.odd_world import LOAD_DATES
 from tests.rows import event, values
 from tests.workload import plans_run, scans_of, shuffles_of
 from waypost.operators import limits
-from waypost.operators.spread import Spread
+from waypost.operators.spread import SAMPLES_PER_TASK, Spread
 from waypost.plans.incremental import IncrementalTable, UserProfiles, ZoneEvents
 from waypost.plans.landing import land_events
 from waypost.plans.loads import accept_loads
@@ -125,7 +125,24 @@ def test_redoing_users_scans_the_log_twice(spark, tmp_path, is_landed):
     plans = build_and_update(profiles)
     assert values(profiles.read().groupBy("act_city").count()) == [("A", 599), ("B", 1)]
     assert len(scans_of(plans, profiles.lake.events)) == 2
-    assert len(scans_of(plans, "waypost-history")) == 1
+    assert not scans_of(plans, "waypost-history")
+    assert sum("WindowGroupLimit" in plan for plan in plans) == 1
+
+
+def test_the_sample_taken_while_sifting_finds_heavy_users_and_floods_and_changes_no_row(spark, tmp_path, configure):
+    configure(limits.TASK_ROWS.setting, 4 * SAMPLES_PER_TASK)
+    busy = [event(-1, at="A", event_id=10_000 + number) for number in range(4000)]
+    records = [event(-2, at="B", event_id=-number, load_date=FIRST) for number in range(4000)]
+    log = LOG + busy + LOG[-1:] * 4000
+    store = EventStore(spark, lake_of(tmp_path, log, records))
+    accept_loads(spark, store.lake)
+    sifted = store.sift_once(ZONE_COLUMNS, [FIRST.isoformat()])
+    with plans_run(spark) as plans:
+        row_count, cuts = store.spread(sifted.sample)
+    assert not scans_of(plans, store.lake.events)
+    assert row_count == pytest.approx(len(log) + len(records), rel=0.1)
+    assert {cut.key for cut in cuts} == {-2, -1, 599} and len(set(cuts)) < len(cuts)
+    assert store.read(ZONE_COLUMNS, sifted=sifted).count() == len(log) + len(records)
 
 
 @pytest.mark.parametrize(

@@ -26,20 +26,37 @@ class Sifted(NamedTuple):
     cleared: DataFrame
 
 
-def sift(rows: DataFrame, keys: DataFrame, row_count: int | None = None) -> Sifted:
+def sift(
+    rows: DataFrame,
+    keys: DataFrame,
+    row_count: int | None = None,
+    key_count: int | None = None,
+    sample_rate: float = 0.0,
+) -> Sifted:
     """Split ``rows``, without shuffling them, by whether they may equal a row of ``keys`` in all of its columns.
 
     Null equals null. Both tables are read more than once, so they must be stable and should be cheap to scan.
+
+    With a ``sample_rate``, the scan for the suspects also brings a random sample of all rows. The columns
+    ``is_suspect`` and ``is_sampled`` then tell why a row is there.
     """
+
+    def picked(table: DataFrame, suspect: Column) -> DataFrame:
+        if not sample_rate:
+            return table.where(suspect).select(*rows.columns)
+        flags = (suspect.alias("is_suspect"), (F.rand(seed=0) < sample_rate).alias("is_sampled"))
+        return table.select(*rows.columns, *flags).where("is_suspect OR is_sampled")
+
     # Equal values of different types hash differently.
     on = [name for name, kind in keys.dtypes if (name, kind) in rows.dtypes]
     if not on or (rows.count() if row_count is None else row_count) <= limits.TASK_ROWS.of(rows):
-        return Sifted(rows, rows.limit(0))
+        return Sifted(picked(rows, F.lit(True)), rows.limit(0))
 
-    word_count = max(1, min(keys.count() // KEYS_PER_WORD, limits.BROADCAST_ROWS.of(rows)))
+    key_count = keys.count() if key_count is None else key_count
+    word_count = max(1, min(key_count // KEYS_PER_WORD, limits.BROADCAST_ROWS.of(rows)))
     word = F.pmod(F.xxhash64(*on), F.lit(word_count)).alias("_word")
     bits = reduce(Column.bitwiseOR, (single_bit(F.shiftright(F.xxhash64(*on), place)) for place in _BIT_CHOICES))
     words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
     suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return Sifted(probed.where(suspect).select(*rows.columns), probed.where(~suspect).select(*rows.columns))
+    return Sifted(picked(probed, suspect), probed.where(~suspect).select(*rows.columns))

@@ -29,13 +29,20 @@ class Cut(NamedTuple):
 
 
 def sample_cuts(
-    rows: DataFrame, key: str, order: Sequence[str] = (), row_count: int | None = None, tasks: int = 0
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str] = (),
+    row_count: int | None = None,
+    tasks: int = 0,
+    sample_rate: float = 1.0,
 ) -> list[Cut]:
     """Cut points, in sort order, that divide each heavy key into slices of about equal size.
 
     Other keys get none. The cuts come from a sample whose size is fixed by the number of slices, not by the data. The
     sample only steers how work is spread: any cuts give the same results. Rows that will be dealt to more ``tasks``
     than there are shuffle partitions are cut finer to match.
+
+    ``rows`` may itself be a random sample, drawn at ``sample_rate`` from a table of ``row_count`` rows.
     """
     row_count = rows.count() if row_count is None else row_count
     if row_count <= limits.TASK_ROWS.of(rows):
@@ -44,7 +51,7 @@ def sample_cuts(
     columns = [key, *order]
     cuts = (
         rows.select(*columns)
-        .sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+        .sample(min(1.0, slices * SAMPLES_PER_SLICE / (row_count * sample_rate)), seed=0)
         .where(F.col(key).isNotNull())
         .withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy(*columns)))
         .where(F.col("_place") % SAMPLES_PER_SLICE == 0)

@@ -9,6 +9,17 @@ from waypost.functions.events import EVENT_ORDER
 from waypost.operators import limits
 from waypost.operators.skew import Cut, sample_cuts
 
+# How many rows a sample of a table of unknown size keeps of each full task's worth. Enough to size a task within 5%.
+SAMPLES_PER_TASK = 2_048
+
+
+class Sample(NamedTuple):
+    """Rows drawn at random at ``rate``, and about how many rows there are in all."""
+
+    rows: DataFrame
+    rate: float
+    row_count: int
+
 
 class Spread(NamedTuple):
     """How many rows a table has, and where its heavy keys are cut.
@@ -21,8 +32,13 @@ class Spread(NamedTuple):
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: str = "user_id", order: Sequence[str] = EVENT_ORDER, row_count: int | None = None
+        cls,
+        rows: DataFrame,
+        key: str = "user_id",
+        order: Sequence[str] = EVENT_ORDER,
+        row_count: int | None = None,
+        sample_rate: float = 1.0,
     ) -> "Spread":
-        """Count and sample ``rows``, which should be cheap to scan."""
-        row_count = rows.count() if row_count is None else row_count
-        return cls(row_count, sample_cuts(rows, key, order, row_count, limits.task_count(rows, row_count)))
+        """Count and sample ``rows``, a table that is cheap to scan or a sample of one, drawn at ``sample_rate``."""
+        row_count = round(rows.count() / sample_rate) if row_count is None else row_count
+        return cls(row_count, sample_cuts(rows, key, order, row_count, limits.task_count(rows, row_count), sample_rate))

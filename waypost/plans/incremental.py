@@ -82,9 +82,8 @@ class UserProfiles(IncrementalTable):
     def apply(self, loads: Sequence[str], contents: Contents) -> None:
         sifted = self.store.sift_once(TRAJECTORY_COLUMNS, loads)
         users = self._touched_users(loads, sifted)
-        events = self.store.read(TRAJECTORY_COLUMNS, users=users, sifted=sifted)
-        history, event_count = materialize_counted(events.where(has_position()), "history")
-        spread = Spread.of(history, row_count=event_count)
+        history = self.store.read(TRAJECTORY_COLUMNS, users=users, sifted=sifted).where(has_position())
+        spread = self.store.spread(sifted.sample)
         self.table.replace(users, user_profile(history, self._cities(), spread=spread), contents)
 
 

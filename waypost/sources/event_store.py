@@ -22,10 +22,11 @@ from waypost.operators import limits
 from waypost.operators.ranking import first_per_group
 from waypost.operators.sieve import sift
 from waypost.operators.skew import HotKeys
+from waypost.operators.spread import SAMPLES_PER_TASK, Sample, Spread
 from waypost.sources import filesystem, schemas
 from waypost.sources.lake import Lake, checksum
 from waypost.sources.readers import read_events
-from waypost.sources.scratch import materialize, materialize_counted
+from waypost.sources.scratch import materialize, materialize_with
 from waypost.sources.upsert_table import UpsertTable, by_month
 
 # What is remembered of a replaced version: enough to tell which users and months it counted in.
@@ -51,6 +52,8 @@ class SiftedEvents(NamedTuple):
     cleared: DataFrame
     # The events with enough copies to skew a join of the suspects.
     much_copied: HotKeys
+    # Id, user and time of some of the stored events. Its count takes in the loads' records too.
+    sample: Sample | None = None
 
 
 class EventStore:
@@ -89,33 +92,44 @@ class EventStore:
         if not (pending := self._unmerged()):
             return narrowed(stored)
         changes = self.latest_records(pending)
-        suspects, cleared, much_copied = sifted or self._sifted(stored, pending)
+        suspects, cleared, much_copied, _ = sifted or self._sifted(stored, pending)
         unchanged = much_copied.join(narrowed(suspects), changes.select("event_id"), "event_id", "left_anti")
         return narrowed(changes).unionByName(unchanged).unionByName(narrowed(cleared))
 
-    def outline(self, months: Sequence[int] | None = None) -> DataFrame:
+    def outline(self, months: Sequence[int] | None = None, sample: Sample | None = None) -> DataFrame:
         """Id, user and time of at least the events that :meth:`read` returns, without a join: cheap to count or sample.
 
-        It also has the versions that waiting loads replace and, for a plain log, the other months.
+        It also has the versions that waiting loads replace and, for a plain log, the other months. Given a ``sample`` of
+        the table, it is a sample at the same rate, and the table stays unread.
         """
-        stored = self._stored(_TRACE, months).select(*_TRACE)
+        stored = sample.rows if sample else self._stored(_TRACE, months).select(*_TRACE)
         if not (pending := self._unmerged()):
             return stored
-        return stored.union(self._records().where(_in_loads(pending)).select(*_TRACE))
+        waiting = self._records().where(_in_loads(pending)).select(*_TRACE)
+        return stored.union(waiting.sample(sample.rate, seed=1) if sample else waiting)
+
+    def spread(self, sample: Sample) -> Spread:
+        """How the events are spread over users, judged from the sample that :meth:`sift_once` took."""
+        return Spread.of(self.outline(sample=sample), row_count=sample.row_count, sample_rate=sample.rate)
 
     def sift_once(self, columns: Sequence[str], loads: Sequence[str]) -> SiftedEvents:
         """Sift the table for both :meth:`touched_versions` of ``loads`` and a :meth:`read` of ``columns``.
 
-        ``columns`` must include id, user and time. The suspects are kept in scratch space if both have a use for them.
-        The result is good until a load is accepted or the table is written.
+        ``columns`` must include id, user and time. One scan puts the suspects in scratch space, along with a sample
+        for :meth:`spread`. The result is good until a load is accepted or the table is written.
         """
-        stored = self._stored(columns).select(*columns)
-        if not (pending := self._unmerged()):
-            return self._sifted(stored, loads)
+        pending = self._unmerged()
+        # Without waiting loads, a read has no use for the suspects.
+        stored = self._stored(columns).select(*(columns if pending else _TRACE))
+        ids = self._delivered_ids([*loads, *pending])
+        id_count, rate = ids.count(), min(1.0, SAMPLES_PER_TASK / limits.TASK_ROWS.of(stored))
         # Even a small table is sifted, or all of it would be copied.
-        suspects, cleared = sift(stored, self._delivered_ids([*loads, *pending]), row_count=sys.maxsize)
-        suspects, suspect_count = materialize_counted(suspects, "suspects")
-        return SiftedEvents(suspects, cleared, HotKeys.find(suspects, "event_id", suspect_count))
+        picked, cleared = sift(stored, ids, row_count=sys.maxsize, key_count=id_count, sample_rate=rate)
+        counts = F.array(F.count_if("is_suspect"), F.count_if("is_sampled"))
+        picked, (suspect_count, sample_size) = materialize_with(picked, "suspects", counts)
+        suspects = picked.where("is_suspect").select(*stored.columns)
+        sample = Sample(picked.where("is_sampled").select(*_TRACE), rate, round(sample_size / rate) + id_count)
+        return SiftedEvents(suspects, cleared, HotKeys.find(suspects, "event_id", suspect_count), sample)
 
     def latest_records(self, loads: Sequence[str]) -> DataFrame:
         """The events whose current version came with one of these loads."""
@@ -125,7 +139,7 @@ class EventStore:
 
     def touched_versions(self, loads: Sequence[str], sifted: SiftedEvents | None = None) -> DataFrame:
         """Id, user and time of all versions, replaced ones too, of the events that these loads delivered."""
-        suspects, _, much_copied = sifted or self._sifted(self._stored(_TRACE), loads)
+        suspects, _, much_copied, _ = sifted or self._sifted(self._stored(_TRACE), loads)
         versions = suspects.select(*_TRACE).union(self._records().select(*_TRACE))
         if filesystem.exists(self.spark, self.lake.replaced_events):
             versions = versions.union(self.spark.read.schema(versions.schema).parquet(self.lake.replaced_events))
