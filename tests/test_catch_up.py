@@ -7,7 +7,7 @@ import pytest
 from tests import rows
 from tests.odd_world import LOAD_DATES
 from tests.rows import event, values
-from tests.workload import plans_run, scans_of, shuffles_of
+from tests.workload import plans_run, scans_of, scratch_plans, shuffles_of
 from waypost.operators import limits
 from waypost.operators.spread import SAMPLES_PER_TASK, Spread
 from waypost.plans.incremental import IncrementalTable, UserProfiles, ZoneEvents
@@ -15,7 +15,8 @@ from waypost.plans.landing import land_events
 from waypost.plans.loads import accept_loads
 from waypost.sources import schemas
 from waypost.sources.event_store import EventStore
-from waypost.sources.lake import Lake
+from waypost.sources.lake import Lake, fingerprint
+from waypost.sources.readers import read_parquet
 from waypost.zones.mart import ZONE_COLUMNS
 
 FIRST, SECOND, _ = LOAD_DATES
@@ -158,3 +159,42 @@ def test_profiles_follow_loads_over_an_odd_or_empty_log(spark, tmp_path, log, re
     profiles = UserProfiles(spark, lake_of(tmp_path, log, records))
     build_and_update(profiles)
     assert values(profiles.read(), "user_id", "act_city", "travel_array") == expected
+
+
+def test_building_profiles_scans_the_log_twice_and_still_slices_a_heavy_user(spark, tmp_path):
+    busy = [event(-1, at="B", event_id=10_000 + number) for number in range(600)]
+    profiles = UserProfiles(spark, lake_of(tmp_path, LOG + busy, []))
+    with plans_run(spark) as plans, scratch_plans() as scratch:
+        profiles.catch_up()
+    assert values(profiles.read().groupBy("act_city").count()) == [("A", 600), ("B", 1)]
+    assert len(scans_of(plans, profiles.lake.events)) == 2
+    (tasks,) = shuffles_of(scratch["run-ends"][0], "_slice")
+    assert len(LOG + busy) / tasks <= TASK_ROWS
+
+
+def test_accepting_loads_reads_the_deliveries_once_for_good_records_and_once_for_bad(spark, tmp_path):
+    lake = lake_of(tmp_path, [], ODD_RECORDS)
+    with plans_run(spark) as plans:
+        accept_loads(spark, lake)
+    assert len(scans_of(plans, lake.deliveries)) == 2
+
+
+def test_a_loads_checksum_is_that_of_its_distinct_good_records(spark, tmp_path):
+    lake = lake_of(tmp_path, [], ODD_RECORDS)
+    good = read_parquet(spark, lake.deliveries, schemas.DELIVERIES).dropna(subset="user_id").distinct()
+    expected = {}
+    for day in (SECOND, FIRST, SECOND):
+        accept_loads(spark, lake, [day])
+        expected[day.isoformat()] = fingerprint(good.where(good.load_date == day))
+        assert EventStore(spark, lake).contents()["loads"] == expected
+
+
+@pytest.mark.parametrize(
+    "records, days",
+    [([], None), (ODD_RECORDS[-1:], None), (MOVE, [SECOND]), (MOVE, [])],
+    ids=["empty", "all rejected", "another day", "no day"],
+)
+def test_a_delivery_without_good_records_makes_no_load(spark, tmp_path, records, days):
+    lake = lake_of(tmp_path, [], records)
+    accept_loads(spark, lake, days)
+    assert EventStore(spark, lake).contents()["loads"] == {}

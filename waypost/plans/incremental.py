@@ -77,7 +77,8 @@ class UserProfiles(IncrementalTable):
     uses_cities = True
 
     def build(self, contents: Contents) -> None:
-        self.table.overwrite(user_profile(self.store.read(TRAJECTORY_COLUMNS), self._cities()), contents)
+        events = self.store.read(TRAJECTORY_COLUMNS)
+        self.table.overwrite(user_profile(events, self._cities(), spread=self.store.spread()), contents)
 
     def apply(self, loads: Sequence[str], contents: Contents) -> None:
         sifted = self.store.sift_once(TRAJECTORY_COLUMNS, loads)

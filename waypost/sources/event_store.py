@@ -14,7 +14,7 @@ from functools import cached_property
 from typing import NamedTuple, TypedDict
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.events import EVENT_ORDER
@@ -26,7 +26,7 @@ from waypost.operators.spread import SAMPLES_PER_TASK, Sample, Spread
 from waypost.sources import filesystem, schemas
 from waypost.sources.lake import Lake, checksum
 from waypost.sources.readers import read_events
-from waypost.sources.scratch import materialize, materialize_with
+from waypost.sources.scratch import materialize, materialize_counted, materialize_with
 from waypost.sources.upsert_table import UpsertTable, by_month
 
 # What is remembered of a replaced version: enough to tell which users and months it counted in.
@@ -108,9 +108,14 @@ class EventStore:
         waiting = self._records().where(_in_loads(pending)).select(*_TRACE)
         return stored.union(waiting.sample(sample.rate, seed=1) if sample else waiting)
 
-    def spread(self, sample: Sample) -> Spread:
-        """How the events are spread over users, judged from the sample that :meth:`sift_once` took."""
-        return Spread.of(self.outline(sample=sample), row_count=sample.row_count, sample_rate=sample.rate)
+    def spread(self, sample: Sample | None = None) -> Spread:
+        """How the events are spread over users. That takes one scan, or none given the sample of :meth:`sift_once`."""
+        if sample:
+            return Spread.of(self.outline(sample=sample), row_count=sample.row_count, sample_rate=sample.rate)
+        events = self.outline()
+        rate = _sample_rate(events)
+        drawn, drawn_count = materialize_counted(events.sample(rate, seed=1).hint("rebalance", "event_id"), "sample")
+        return Spread.of(drawn, row_count=round(drawn_count / rate), sample_rate=rate)
 
     def sift_once(self, columns: Sequence[str], loads: Sequence[str]) -> SiftedEvents:
         """Sift the table for both :meth:`touched_versions` of ``loads`` and a :meth:`read` of ``columns``.
@@ -122,7 +127,7 @@ class EventStore:
         # Without waiting loads, a read has no use for the suspects.
         stored = self._stored(columns).select(*(columns if pending else _TRACE))
         ids = self._delivered_ids([*loads, *pending])
-        id_count, rate = ids.count(), min(1.0, SAMPLES_PER_TASK / limits.TASK_ROWS.of(stored))
+        id_count, rate = ids.count(), _sample_rate(stored)
         # Even a small table is sifted, or all of it would be copied.
         picked, cleared = sift(stored, ids, row_count=sys.maxsize, key_count=id_count, sample_rate=rate)
         counts = F.array(F.count_if("is_suspect"), F.count_if("is_sampled"))
@@ -160,9 +165,10 @@ class EventStore:
 
     def accept(self, records: DataFrame) -> None:
         """Store checked delivery records by load. A load that is stored again with further records is applied again."""
-        checksums = records.groupBy("load_date").agg(checksum(records)).collect()
-        write_by_load(records, self.lake.loads)
-        for day, value in checksums:
+        days = write_by_load(records, self.lake.loads)
+        # Reading the loads back is cheaper than checking and deduplicating their records a second time.
+        written = self._records().where(F.col("load_date").isin(days) | F.col("load_date").isNull())
+        for day, value in written.groupBy("load_date").agg(checksum(records)).collect():
             filesystem.create_text(self.spark, f"{self.lake.loads}/load_date={day}/{_MARKER}{day}_{value}")
 
     def merge(self) -> None:
@@ -212,12 +218,18 @@ def _in_loads(loads: Sequence[str]) -> Column:
     return F.col("load_date").isin(*map(date.fromisoformat, loads))
 
 
+def _sample_rate(events: DataFrame) -> float:
+    return min(1.0, SAMPLES_PER_TASK / limits.TASK_ROWS.of(events))
+
+
 def missing_loads(reflected: Contents, wanted: Contents) -> list[str]:
     """The dates of the loads that take a table from one state to another."""
     return [day for day, value in wanted["loads"].items() if reflected["loads"].get(day) != value]
 
 
-def write_by_load(records: DataFrame, path: str) -> None:
-    """Write one partition per load, replacing those loads' earlier partitions and no others."""
-    writer = records.hint("rebalance", "load_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("load_date").parquet(path)
+def write_by_load(records: DataFrame, path: str) -> list[date]:
+    """Write one partition per load, replacing those loads' earlier partitions and no others. Returns their dates."""
+    written = Observation()
+    by_load = records.hint("rebalance", "load_date").observe(written, F.collect_set("load_date").alias("days"))
+    by_load.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(path)
+    return written.get["days"]
