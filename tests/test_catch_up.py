@@ -77,10 +77,21 @@ def test_restating_months_lays_the_load_over_the_log_once(spark, tmp_path):
     zones = ZoneEvents(spark, lake_of(tmp_path, LOG, MOVE))
     plans = build_and_update(zones)
     assert values(zones.read(), "zone_id", "week_event") == [("A", 599), ("B", 1)]
-    assert len(scans_of(plans, zones.lake.events)) == 4
+    assert len(scans_of(plans, zones.lake.events)) == 2
     assert sum("WindowGroupLimit" in plan for plan in plans) == 1
 
 
+def test_building_zones_scans_the_log_twice_and_counts_a_heavy_user_in_small_tasks(spark, tmp_path):
+    log = LOG + 2 * [event(-1, at="B", event_id=10_000 + number) for number in range(900)]
+    zones = ZoneEvents(spark, lake_of(tmp_path, log, []))
+    with plans_run(spark) as plans:
+        zones.catch_up()
+    assert values(zones.read(), "zone_id", "week_event", "week_active_user") == [("A", 600, 600), ("B", 900, 1)]
+    assert len(scans_of(plans, zones.lake.events)) == 2
+    (tasks,) = [count for plan in plans for count in shuffles_of(plan, "_salt")]
+    assert len(log) / tasks <= TASK_ROWS
+
+
 def test_a_landed_logs_positions_are_read_only_for_the_touched_months(spark, tmp_path):
     zones = ZoneEvents(spark, landed(spark, lake_of(tmp_path, [*LOG, event(0, 40, "C", event_id=0)], MOVE)))
     scans = [scan for scan in scans_of(build_and_update(zones), zones.lake.events) if "latitude" in scan]

zone_events_incremental: size tasks from one sample of the log

Symptom: Each update of the zone mart scanned the event log four times, and the first build three times.
Evidence: Two scans in every run only counted the log and looked for heavy users, although an update had already drawn a sample that it never used. On 4.0 million events the query read 47,232,593 rows in 11 scans of the log.
Fix: An update of a plain log sizes its tasks from the sample drawn while looking for replaced events. The build takes size and heavy users from one sample.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1556 -> 1070 s, shuffle 3.06 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 5.61 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 286 -> 286 MB; at 6 GB of input CPU 5461 -> 4258 s, shuffle 19.24 -> 17.41 GB, spill 0.00 -> 0.00 GB, read 56.06 -> 34.45 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 1455 -> 977 s, shuffle 3.38 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 5.59 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 286 -> 286 MB.

@@ -98,7 +98,8 @@ class ZoneEvents(IncrementalTable):
         return by_month(F.col("year"), F.col("month"))
 
     def build(self, contents: Contents) -> None:
-        self.table.overwrite(zone_events(self.store.read(ZONE_COLUMNS), self._cities()), contents)
+        events = self.store.read(ZONE_COLUMNS)
+        self.table.overwrite(zone_events(events, self._cities(), spread=self.store.spread()), contents)
 
     def apply(self, loads: Sequence[str], contents: Contents) -> None:
         # A landed log is filed by month, so most of its columns are better left unread until the months are known.
@@ -106,7 +107,10 @@ class ZoneEvents(IncrementalTable):
         month = self.store.table.partitioning.value
         months = self.store.touched_versions(loads, sifted).agg(F.collect_set(month)).first()[0]
         events = self.store.read(ZONE_COLUMNS, months=months, sifted=sifted)
-        spread = Spread.of(self.store.outline(months), order=["event_id"])
+        if sifted:
+            spread = self.store.spread(sifted.sample)
+        else:
+            spread = Spread.of(self.store.outline(months), order=["event_id"])
         self.table.restate(months, zone_events(events, self._cities(), spread=spread), contents)
 
 
